@@ -45,8 +45,8 @@ def highest_first(score: str, name: str) -> str:
 
 def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
     """The bin, from 0, of a value when ``low..high`` is cut evenly. Edges go up, the maximum stays in the last."""
-    position = f"try_divide(({value} - {low} + {EDGE_TOLERANCE}D) * {bins}, {high} - {low})"
-    return f"if({value} IS NULL, NULL, int(least({position}, {bins - 1})))"
+    position = f"({value} - {low} + {EDGE_TOLERANCE}D) * {bins} / ({high} - {low})"
+    return f"CASE WHEN {value} IS NULL THEN NULL WHEN {high} = {low} THEN 0 ELSE int(least({position}, {bins - 1})) END"
 
 
 def bin_between(value: str, edges: str, max_edges: int, tolerance: float = EDGE_TOLERANCE) -> str:

@@ -69,7 +69,10 @@ def named(**expressions: str) -> list[Column]:
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+    aliased = {name: f"{expression} AS {quoted(name)}" for name, expression in expressions.items()}
+    if aliased.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *aliased.values())
+    return rows.selectExpr(*({name: quoted(name) for name in rows.columns} | aliased).values())
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

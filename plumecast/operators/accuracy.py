@@ -58,7 +58,7 @@ def errors_by_window(errors: DataFrame, keys: Sequence[str], min_rows: int = MIN
 
 
 def pair_with_measurements(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add to each forecast the ``actual`` target of its hour, as last corrected, and the ``error``; null without one."""
+    """Add to each forecast its hour's ``actual`` target, as last corrected, and the ``error``; null without one."""
     measured = latest_per_hour(readings, [TARGET]).select("station_id", "hour", *named(actual=finite(TARGET)))
     hour = hour_number("target_ts")
     paired = derive(forecasts, hour=hour).join(measured, ["station_id", "hour"], "left")

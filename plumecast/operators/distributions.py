@@ -6,21 +6,23 @@ of nearby values and its joins are salted, so that no task ever holds or sorts t
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from plumecast.functions.numeric import EDGE_TOLERANCE
 from plumecast.functions.sql import any_of, array, derive, named, summarise
-from plumecast.operators.series import join_lookup, running_totals
+from plumecast.operators.series import running_totals
+from plumecast.operators.skew import gather_by_key, join_lookup
 from plumecast.operators.variables import melt, name_variables
 from plumecast.sources.files import materialize
 
 MAX_VALUES_PER_TASK = 500_000
 
-# Rises with the value in steps of about 0.02%. The offset keeps the logarithm of the smallest double positive.
-VALUE_SLAB = "if(value = 0, 0L, bigint(signum(value)) * floor((ln(abs(value)) + 746) * 4096))"
+# Rises with the value in steps of about 0.02%, nulls first. The offset keeps every double's logarithm positive.
+VALUE_SLAB = """CASE WHEN value IS NULL THEN -1000000000L WHEN value = 0 THEN 0L
+    ELSE bigint(signum(value)) * floor((ln(abs(value)) + 746) * 4096) END"""
 
 FENCE_WIDTH = 3
 
@@ -41,11 +43,10 @@ class ValueCounts:
         sizes = summarise(stored, groups, size="count(*)")
         return cls(stored, tuple(groups), tuple(sides), not sizes.where(f"size > {MAX_VALUES_PER_TASK}").isEmpty())
 
-    def cumulative(self, sides: Sequence[str]) -> DataFrame:
-        """The values that occur on these sides, with ``<side>_so_far``, ``<side>_total`` and the ``following`` one."""
-        occurring = self.table.where(f"value IS NOT NULL AND {any_of(f'{side} > 0' for side in sides)}")
-        slab = VALUE_SLAB if self.crowded else None
-        return running_totals(occurring, self.groups, ["value"], {side: side for side in sides}, slab)
+    def cumulative(self) -> DataFrame:
+        """The counts with each side's values ``<side>_so_far`` and in ``<side>_total``, and the ``following`` value."""
+        weights = {side: f"nvl2(value, {side}, 0L)" for side in self.sides}
+        return running_totals(self.table, self.groups, ["value"], weights, VALUE_SLAB if self.crowded else None)
 
     def attach(self, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """The counts, each with the columns of its group's row in ``per_group``."""
@@ -59,15 +60,15 @@ class ValueCounts:
         Positions are whole-number fractions, so a quantile that falls on a value is exactly that value.
         """
         side = self.sides[0]
-        picks, between = {}, []
+        ranked = replace(self, table=self.table.where(f"value IS NOT NULL AND {side} > 0"), sides=(side,)).cumulative()
+        holds, quantiles = [], []
         for step in steps:
-            rank = f"({side}_total - 1) * {step} DIV {out_of}"
-            low, high = f"low_{step}", f"high_{step}"
-            picks[low] = f"min(if({side}_so_far > {rank}, value, NULL))"
-            picks[high] = f"min(if({side}_so_far > {rank} + 1, value, NULL))"
-            between.append(f"{low} + (coalesce({high}, {low}) - {low}) * ((size - 1) * {step} % {out_of} / {out_of})")
-        picked = summarise(self.cumulative([side]), self.groups, size=f"max({side}_total)", **picks)
-        return picked.select(*self.groups, *named(quantiles=array(between)))
+            position = f"({side}_total - 1) * {step}"
+            rank, fraction = f"{position} DIV {out_of}", f"({position} % {out_of} / {out_of})"
+            to_next = f"if({rank} + 1 = {side}_so_far, coalesce(following - value, 0), 0)"
+            holds.append(f"{side}_so_far - {rank} BETWEEN 1 AND {side}")
+            quantiles.append(f"max(if({holds[-1]}, value + {to_next} * {fraction}, NULL))")
+        return summarise(ranked.where(any_of(holds)), self.groups, quantiles=array(quantiles))
 
 
 def count_values(
@@ -75,11 +76,11 @@ def count_values(
 ) -> ValueCounts:
     """Count the values of all variables in one scan. ``sides`` names the conditions to count separately."""
     sides = sides or {"n": "true"}
-    flagged = derive(rows.where(any_of(sides.values())), **{side: f"if({sql}, 1, 0)" for side, sql in sides.items()})
-    groups = [*keys, "variable"]
-    long = melt(flagged, [*keys, *sides], variables)
-    counts = summarise(long, [*groups, "value"], **{side: f"sum({side})" for side in sides})
-    return ValueCounts.of(name_variables(counts, variables), groups, list(sides))
+    gathered = gather_by_key(rows.where(any_of(sides.values())), keys)
+    flags = {f"_in_{side}": f"if({condition}, 1, 0)" for side, condition in sides.items()}
+    long = melt(derive(gathered, **flags), [*keys, *flags], variables)
+    counts = summarise(long, [*keys, "variable", "value"], **{side: f"sum(_in_{side})" for side in sides})
+    return ValueCounts.of(name_variables(counts, variables), [*keys, "variable"], list(sides))
 
 
 def describe(counts: ValueCounts) -> DataFrame:

@@ -12,6 +12,7 @@ from plumecast.functions.clock import Calendar
 from plumecast.functions.divergence import (
     jensen_shannon,
     kolmogorov_tail,
+    padded,
     population_stability,
     tally,
     total,
@@ -20,7 +21,7 @@ from plumecast.functions.divergence import (
 from plumecast.functions.numeric import bin_between, equal_width_bin, highest_first
 from plumecast.functions.sql import derive, named, over, string, summarise, unroll
 from plumecast.operators.distributions import ValueCounts, count_values
-from plumecast.operators.series import join_lookup
+from plumecast.operators.skew import join_lookup
 from plumecast.operators.variables import finite_values, melt, name_variables
 from plumecast.settings import DRIFT_LIMITS, PERIODS, DriftLimits
 from plumecast.sources.files import materialize
@@ -35,35 +36,40 @@ def count_by_period(
     return count_values(rows, keys, finite_values(columns), {name: periods.within(name) for name in periods.names})
 
 
-def _per_batch(
-    counts: ValueCounts, per_group: DataFrame, keep: Sequence[str], fields: Callable[[str], Mapping[str, str]]
-) -> DataFrame:
-    """From one row per group, which carries the sizes of all sides, to one row per batch that has rows."""
+def _per_batch(counts: ValueCounts, rows: DataFrame, fields: Callable[[str], Mapping[str, str]]) -> DataFrame:
+    """One row per row and batch, with the reference's count as ``in_reference`` and the batch's as ``in_batch``."""
     reference, *batches = counts.sides
-    sizes = {"n_reference": f"n_{reference}"}
-    records = ({"batch": string(b), "rows": f"rows_{b}", **sizes, "n_batch": f"n_{b}", **fields(b)} for b in batches)
-    return unroll(per_group, [*counts.groups, *keep], records).where("rows > 0").drop("rows")
+    records = ({"batch": string(b), "in_reference": reference, "in_batch": b, **fields(b)} for b in batches)
+    return unroll(rows, counts.groups, records)
+
+
+def _collect_bins(per_bin: DataFrame, groups: Sequence[str], bins: int) -> DataFrame:
+    """From counts per batch and ``bin_no`` (null for missing values) to one row of two count arrays per batch."""
+    collected = summarise(
+        per_bin,
+        [*groups, "batch"],
+        has_rows="sum(in_batch) > 0",
+        single_bin="max(bin_no) = 0",
+        filled="sort_array(collect_list(nvl2(bin_no, struct(bin_no, in_reference, in_batch), NULL)))",
+    )
+    return derive(
+        collected.where("has_rows"),
+        n_reference=total("filled.in_reference"),
+        n_batch=total("filled.in_batch"),
+        reference_bins=padded("filled.in_reference", bins),
+        batch_bins=padded("filled.in_batch", bins),
+    ).drop("has_rows", "filled")
 
 
-def _sizes(counts: ValueCounts) -> dict[str, str]:
-    return {
-        **{f"rows_{side}": f"sum({side})" for side in counts.sides},
-        **{f"n_{side}": f"sum(nvl2(value, {side}, 0))" for side in counts.sides},
-    }
+def _inner_edges(counts: ValueCounts, bins: int) -> DataFrame:
+    """Per group, the distinct quantiles of the reference without the lowest and the highest."""
+    distinct = derive(counts.quantiles(range(bins + 1), bins), cuts="array_distinct(quantiles)")
+    return distinct.select(*counts.groups, *named(edges="slice(cuts, 2, greatest(size(cuts) - 2, 0))"))
 
 
-def _quantile_bins(counts: ValueCounts, bins: int) -> DataFrame:
-    """Per group, the inner ``edges`` between the reference's quantiles and every side's counts in these bins."""
-    distinct = derive(counts.quantiles(range(bins + 1), bins), cuts="array_distinct(quantiles)")
-    edges = distinct.select(*counts.groups, *named(edges="slice(cuts, 2, greatest(size(cuts) - 2, 0))"))
+def _count_between(counts: ValueCounts, edges: DataFrame, bins: int) -> DataFrame:
     binned = derive(counts.attach(edges, "left"), bin_no=bin_between("value", "edges", bins - 1))
-    return summarise(
-        binned,
-        counts.groups,
-        edges=f"array_compact(array({', '.join(f'max(get(edges, {i}))' for i in range(bins - 1))}))",
-        **{f"bins_{side}": tally("bin_no", side, bins) for side in counts.sides},
-        **_sizes(counts),
-    )
+    return summarise(binned, [*counts.groups, "bin_no"], **{side: f"sum({side})" for side in counts.sides})
 
 
 def with_stability(binned: DataFrame, limits: DriftLimits = DRIFT_LIMITS) -> DataFrame:
@@ -78,47 +84,40 @@ def stability(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS) -> DataFr
     A reference with under three distinct quantiles has a single bin and an index of 0, however far the batch has
     moved; ``degenerate`` marks these.
     """
-    reference = counts.sides[0]
-    binned = _per_batch(
-        counts,
-        _quantile_bins(counts, limits.bins),
-        ["edges"],
-        lambda batch: {"reference_bins": f"bins_{reference}", "batch_bins": f"bins_{batch}"},
-    )
-    return derive(with_stability(binned, limits), degenerate=f"{ENOUGH_VALUES} AND size(edges) = 0").drop("edges")
+    per_bin = _count_between(counts, _inner_edges(counts, limits.bins), limits.bins)
+    binned = _collect_bins(_per_batch(counts, per_bin, lambda _: {"bin_no": "bin_no"}), counts.groups, limits.bins)
+    return derive(with_stability(binned, limits), degenerate=f"{ENOUGH_VALUES} AND single_bin").drop("single_bin")
 
 
 def cumulative_distances(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS) -> DataFrame:
     """The largest gap (Kolmogorov-Smirnov) and the area (Wasserstein) between the cumulative distributions."""
-    reference, *batches = counts.sides
-    share = {side: f"try_divide({side}_so_far, {side}_total)" for side in counts.sides}
-    gaps = {batch: f"abs({share[batch]} - {share[reference]})" for batch in batches}
-    distances = summarise(
-        counts.cumulative(counts.sides),
+    reference, *batches = sides = counts.sides
+    share = {side: f"{side}_so_far / greatest({side}_total, 1)" for side in sides}
+    gaps = derive(counts.cumulative(), **{f"gap_{b}": f"abs({share[b]} - {share[reference]})" for b in batches})
+    totals = summarise(
+        gaps,
         counts.groups,
-        **{f"ks_{batch}": f"max({gap})" for batch, gap in gaps.items()},
-        **{f"area_{batch}": f"sum({gap} * coalesce(following - value, 0))" for batch, gap in gaps.items()},
-    )
-    means = {f"mean_{s}": f"try_divide(sum({s} * value), sum(nvl2(value, {s}, 0)))" for s in counts.sides}
-    sizes = summarise(counts.table, counts.groups, **_sizes(counts), **means)
-    measured = _per_batch(
-        counts,
-        sizes.join(distances, list(counts.groups), "left"),
-        [],
-        lambda batch: {
-            "ks": f"ks_{batch}",
-            "wasserstein": f"area_{batch}",
-            "mean_reference": f"mean_{reference}",
-            "mean_batch": f"mean_{batch}",
-        },
-    )
-    measured = derive(
-        measured,
-        ks=f"if({ENOUGH_VALUES}, ks, NULL)",
-        wasserstein=f"if({ENOUGH_VALUES}, wasserstein, NULL)",
-        z=f"if({ENOUGH_VALUES}, ks * sqrt(double(n_reference) * n_batch / (n_reference + n_batch)), NULL)",
+        **{side: f"sum({side})" for side in sides},
+        **{f"n_{side}": f"max({side}_total)" for side in sides},
+        **{f"sum_{side}": f"sum({side} * value)" for side in sides},
+        **{f"ks_{batch}": f"max(gap_{batch})" for batch in batches},
+        **{f"area_{batch}": f"sum(gap_{batch} * coalesce(following - value, 0))" for batch in batches},
     )
-    tested = derive(measured, p_value=kolmogorov_tail("z")).drop("z")
+
+    def figures(batch: str) -> dict[str, str]:
+        enough = f"least(n_{reference}, n_{batch}) >= 2"
+        return {
+            "n_reference": f"n_{reference}",
+            "n_batch": f"n_{batch}",
+            "ks": f"if({enough}, ks_{batch}, NULL)",
+            "wasserstein": f"if({enough}, area_{batch}, NULL)",
+            "mean_reference": f"try_divide(sum_{reference}, n_{reference})",
+            "mean_batch": f"try_divide(sum_{batch}, n_{batch})",
+        }
+
+    measured = _per_batch(counts, totals, figures).where("in_batch > 0").drop("in_reference", "in_batch")
+    scaled = derive(measured, z="ks * sqrt(double(n_reference) * n_batch / greatest(n_reference + n_batch, 1))")
+    tested = derive(scaled, p_value=kolmogorov_tail("z")).drop("z")
     return derive(tested, significant=f"p_value < {limits.significance}D")
 
 
@@ -132,28 +131,25 @@ def jensen_shannon_distance(counts: ValueCounts, limits: DriftLimits = DRIFT_LIM
         **{f"low_{batch}": f"min({value})" for batch, value in either.items()},
         **{f"high_{batch}": f"max({value})" for batch, value in either.items()},
     )
-    binned = derive(
-        counts.attach(ranges),
-        **{f"bin_{b}": equal_width_bin(value, f"low_{b}", f"high_{b}", limits.bins) for b, value in either.items()},
+    pairs = _per_batch(
+        counts, counts.attach(ranges), lambda batch: {"value": "value", "low": f"low_{batch}", "high": f"high_{batch}"}
     )
-    tallied = summarise(
-        binned,
-        counts.groups,
-        **{f"reference_for_{batch}": tally(f"bin_{batch}", reference, limits.bins) for batch in batches},
-        **{f"bins_{batch}": tally(f"bin_{batch}", batch, limits.bins) for batch in batches},
-        **_sizes(counts),
+    per_bin = summarise(
+        derive(pairs.where("in_reference + in_batch > 0"), bin_no=equal_width_bin("value", "low", "high", limits.bins)),
+        [*counts.groups, "batch", "bin_no"],
+        in_reference="sum(in_reference)",
+        in_batch="sum(in_batch)",
     )
-    pairs = _per_batch(counts, tallied, [], lambda b: {"reference_bins": f"reference_for_{b}", "batch_bins": f"bins_{b}"})
-    measured = derive(pairs, js=f"if({ENOUGH_VALUES}, {jensen_shannon('reference_bins', 'batch_bins')}, NULL)")
-    return measured.drop("reference_bins", "batch_bins")
+    distance = f"if(single_bin, 0D, {jensen_shannon('reference_bins', 'batch_bins')})"
+    measured = derive(_collect_bins(per_bin, counts.groups, limits.bins), js=f"if({ENOUGH_VALUES}, {distance}, NULL)")
+    return measured.drop("single_bin", "reference_bins", "batch_bins")
 
 
 def all_measures(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS) -> DataFrame:
     """All four measures side by side, with each batch's variables ranked by their stability index."""
-    shared = [*counts.groups, "batch", "n_reference", "n_batch"]
     report = stability(counts, limits)
     for measure in (cumulative_distances, jensen_shannon_distance):
-        report = report.join(measure(counts, limits), shared)
+        report = report.join(measure(counts, limits).drop("n_reference", "n_batch"), [*counts.groups, "batch"])
     batch = [*(group for group in counts.groups if group != "variable"), "batch"]
     return derive(report, rank_no=f"row_number() {over(batch, highest_first('psi', 'variable'))}")
 
@@ -162,7 +158,7 @@ def summarise_drift(indices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and batch, the worst status, the variable that moved most, and those in alert or warning."""
     entry = "struct(-round(psi, 9) AS place, variable, psi, status)"
     ranked = summarise(indices, [*keys, "batch"], ranking=f"sort_array(collect_list(nvl2(psi, {entry}, NULL)))")
-    alerts, warnings = (f"filter(ranking, item -> item.status = '{status}').variable" for status in ("ALERT", "WARNING"))
+    alerts, warnings = (f"filter(ranking, it -> it.status = '{status}').variable" for status in ("ALERT", "WARNING"))
     return ranked.select(
         *keys,
         "batch",
@@ -178,16 +174,18 @@ def summarise_drift(indices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def reference_bins(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS, min_values: int = 2) -> DataFrame:
     """The reference's quantile bins with their counts and shares: all that later checks need to know of it."""
-    reference = counts.sides[0]
-    binned = _quantile_bins(counts, limits.bins).where(f"n_{reference} >= {min_values}")
-    return derive(binned, bin_no="explode(sequence(0, size(edges)))").select(
+    reference, edges = counts.sides[0], materialize(_inner_edges(counts, limits.bins))
+    every_bin = derive(edges, bin_no="explode(sequence(0, size(edges)))")
+    counted = every_bin.join(_count_between(counts, edges, limits.bins), [*counts.groups, "bin_no"], "left")
+    sized = derive(counted, n_total=f"sum({reference}) {over(counts.groups)}").where(f"n_total >= {min_values}")
+    return sized.select(
         *counts.groups,
         "bin_no",
         *named(
             lower_edge="get(edges, bin_no - 1)",
             upper_edge="get(edges, bin_no)",
-            n_values=f"bins_{reference}[bin_no]",
-            share=f"bins_{reference}[bin_no] / n_{reference}",
+            n_values=f"coalesce({reference}, 0)",
+            share=f"coalesce({reference}, 0) / n_total",
         ),
     )
 
@@ -204,20 +202,18 @@ class FrozenReference:
             bins="sort_array(collect_list(struct(bin_no, lower_edge, n_values)))",
         )
         packed = derive(
-            listed,
-            edges="array_compact(bins.lower_edge)",
-            reference_bins=f"concat(bins.n_values, array_repeat(0L, {limits.bins} - size(bins)))",
+            listed, edges="array_compact(bins.lower_edge)", reference_bins=padded("bins.n_values", limits.bins)
         )
         self._packed = materialize(packed.drop("bins"))
 
     def tally(self, rows: DataFrame, columns: Sequence[str], batch: str) -> DataFrame:
-        """Per key, value of the ``batch`` column and variable, the counts in the reference's bins. Works on streams."""
+        """Per key, variable and value of the ``batch`` column, the counts in the reference's bins. Works on streams."""
         variables = finite_values(columns)
         groups = [*self.keys, "variable"]
         long = name_variables(melt(rows, [*self.keys, batch], variables), variables)
         with_edges = join_lookup(long, self._packed.select(*groups, "edges"), groups, f"{batch}, value", "left")
         binned = derive(with_edges, bin_no=bin_between("value", "edges", self.limits.bins - 1))
-        return summarise(binned, [*groups, batch], batch_bins=tally("bin_no", "1L", self.limits.bins))
+        return summarise(binned, [*groups, batch], batch_bins=tally("bin_no", self.limits.bins))
 
     def stability(self, tallies: DataFrame) -> DataFrame:
         """The stability index and status of each tally."""

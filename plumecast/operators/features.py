@@ -1,14 +1,15 @@
 """The one feature definition that training, batch scoring and streams share."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from plumecast.functions.clock import cyclic, plus_hours
-from plumecast.functions.numeric import finite, finite_log1p
+from plumecast.functions.numeric import finite, finite_log1p, nan_to_null
 from plumecast.functions.sql import all_of, derive, names_where
-from plumecast.operators.gaps import interpolate_hours
-from plumecast.operators.hourly import map_channels, with_ts
+from plumecast.operators.gaps import interpolate
+from plumecast.operators.hourly import densify, map_channels, with_ts
 from plumecast.operators.series import HOURLY, Series, blockwise
 from plumecast.settings import TARGET
 
@@ -51,15 +52,15 @@ class FeatureSpec:
         return tuple(sorted({self.horizon, self.horizon + 1, self.horizon + HOURS_PER_DAY, last_known_week}))
 
     @property
-    def look_backs(self) -> list[tuple[int, int]]:
-        """The ranges of hours, relative to the present one, that the features read."""
-        points = [self.horizon - lag for lag in self.target_lags] + [-HOURS_PER_DAY]
-        return sorted({(point, point) for point in points} | {(1 - window, 0) for window in self.windows})
+    def look_backs(self) -> list[int]:
+        """How many hours before the present one each hour lies that the features read."""
+        lagged = (lag - self.horizon for lag in self.target_lags)
+        return sorted({*lagged, HOURS_PER_DAY, *range(max(self.windows, default=1))})
 
     @property
     def history_hours(self) -> int:
         """How many hours, the present one included, a complete row reaches over."""
-        return 1 - self.look_backs[0][0]
+        return self.look_backs[-1] + 1
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -71,9 +72,9 @@ class FeatureSpec:
         hour_sin, hour_cos = cyclic(f"hour({ahead})", HOURS_PER_DAY)
         day_sin, day_cos = cyclic(f"weekday({ahead})", 7)
         return {
-            **{f"lag{lag}": _target_at(series, self.horizon - lag) for lag in self.target_lags},
+            **{f"lag{lag}": series.shifted("y", self.horizon - lag) for lag in self.target_lags},
             **{f"mean{window}h": _full_mean(series, window) for window in self.windows},
-            "trend": f"y - {_target_at(series, -HOURS_PER_DAY)}",
+            "trend": f"y - {series.shifted('y', -HOURS_PER_DAY)}",
             **{f"{prefix}_lag{self.horizon}": finite_log1p(channel) for prefix, channel in SENSOR_INPUTS.items()},
             **{f"{prefix}_lag{self.horizon}": finite(channel) for prefix, channel in WEATHER_INPUTS.items()},
             "hour_sin": hour_sin,
@@ -92,13 +93,10 @@ class FeatureSpec:
         return names_where({name: f"{name} IS NULL" for name in sorted(self.names)})
 
 
-def _target_at(series: Series, offset: int) -> str:
-    return f"max(y) {series.between(offset, offset)}" if offset else "y"
-
-
-def _full_mean(series: Series, hours: int) -> str:
-    window = series.between(1 - hours, 0)
-    return f"if(count(y) {window} = {hours}, sum(y) {window} / {hours}, NULL)"
+def _full_mean(series: Series, rows: int) -> str:
+    """A window's sum skips nulls but not NaN, so a missing value enters as NaN and voids the mean."""
+    total = f"sum(coalesce(y, double('nan'))) {series.over(f'ROWS {rows - 1} PRECEDING')}"
+    return f"if(row_number() {series.over()} >= {rows}, {nan_to_null(total)} / {rows}, NULL)"
 
 
 NEXT_DAY = FeatureSpec()
@@ -106,26 +104,34 @@ FEATURES = NEXT_DAY.names
 
 
 def add_features(rows: DataFrame, series: Series, spec: FeatureSpec = NEXT_DAY) -> DataFrame:
-    """Add the features and the ``label`` to rows that have ``ts`` and the input channels.
-
-    Steps back are steps in the series' position, so an absent position makes a feature null instead of shifting it.
-    """
+    """Add the features and the ``label`` to rows that have ``ts`` and the input channels and are an hour apart."""
     logged = derive(rows, y=finite_log1p(TARGET))
-    return derive(logged, **spec.expressions(series), label=_target_at(series, spec.horizon)).drop("y")
+    return derive(logged, **spec.expressions(series), label=series.shifted("y", spec.horizon)).drop("y")
 
 
 def hourly_features(
-    hourly: DataFrame, spec: FeatureSpec = NEXT_DAY, max_gap: int = 0, series: Series = HOURLY
+    hourly: DataFrame,
+    spec: FeatureSpec = NEXT_DAY,
+    max_gap: int = 0,
+    series: Series = HOURLY,
+    also: Callable[[Series], Mapping[str, str]] | None = None,
 ) -> DataFrame:
-    """Features and label by the clock, after interpolating gaps of up to ``max_gap`` hours, in a single shuffle."""
+    """Features and label by the clock, so that an absent hour makes a feature null instead of shifting it.
+
+    Gaps of up to ``max_gap`` hours are interpolated first, and an absent hour whose target is filled gets a row.
+    ``also`` gives further window columns to compute on the same grid. All of it takes a single shuffle.
+    """
+    before, after = reach(spec, max_gap)
 
     def compute(block: DataFrame, block_series: Series) -> DataFrame:
+        grid = densify(block, block_series, max(before, after))
         if max_gap:
-            block = interpolate_hours(map_channels(block, finite), block_series, INPUT_CHANNELS, max_gap)
-        return add_features(with_ts(block), block_series, spec)
+            grid = interpolate(grid, block_series, INPUT_CHANNELS, max_gap)
+        if also:
+            grid = derive(grid, **also(block_series))
+        return add_features(with_ts(grid), block_series, spec).where(f"NOT is_added OR {TARGET} IS NOT NULL")
 
-    before, after = reach(spec, max_gap)
-    return blockwise(hourly, series, before, after, compute)
+    return blockwise(map_channels(hourly, finite), series, before, after, compute)
 
 
 def reach(spec: FeatureSpec, max_gap: int) -> tuple[int, int]:

@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from plumecast.functions.clock import epoch_micros, hour_number
+from plumecast.functions.clock import epoch_micros
 from plumecast.functions.numeric import finite
-from plumecast.functions.sql import all_of, any_of, bitmask, derive, named, over, summarise
-from plumecast.operators.hourly import densify
+from plumecast.functions.sql import all_of, any_of, array, bitmask, derive, named, over, summarise
+from plumecast.operators.hourly import latest_per_hour, map_channels
 from plumecast.operators.series import HOURLY, UP_TO_HERE, Series, blockwise, number_rows
 from plumecast.operators.variables import name_variables
 from plumecast.settings import MAX_GAP_HOURS, STATION
@@ -17,34 +17,32 @@ MAX_WINDOW_ROWS = 100_000
 
 
 def interpolate(rows: DataFrame, series: Series, columns: Sequence[str], max_gap: int, time: str = "") -> DataFrame:
-    """Fill every run of at most ``max_gap`` null positions between two finite values, and flag ``<column>_filled``.
+    """Fill every run of at most ``max_gap`` null rows between two finite values, and flag ``<column>_filled``.
 
-    Values lie on a straight line in ``time``, by default the position. A longer run is not shortened, and a run at
-    either end of a series stays null.
+    Values lie on a straight line in ``time``, by default in even steps. A longer run is not shortened, and a run at
+    either end of a series stays null. All columns travel as one array, so the window needs only a few shifts.
     """
-    marks = dict.fromkeys([series.position, time or series.position])
-    behind, ahead = series.over(UP_TO_HERE), series.over(f"ROWS BETWEEN 1 FOLLOWING AND {max_gap} FOLLOWING")
-    neighbours, estimates = {}, {}
-    for column in columns:
-        for name, known in {"value": column, **{mark: f"nvl2({column}, {mark}, NULL)" for mark in marks}}.items():
-            neighbours[f"{column}_{name}_0"] = f"last({known}, true) {behind}"
-            neighbours[f"{column}_{name}_1"] = f"first({known}, true) {ahead}"
-        value, place, moment = (f"{column}_{name}" for name in ("value", series.position, time or series.position))
-        share = f"(({time or series.position} - {moment}_0) / ({moment}_1 - {moment}_0))"
-        is_short = f"{column} IS NULL AND {place}_1 - {place}_0 <= {max_gap + 1}"
-        estimates[f"{column}_estimate"] = f"if({is_short}, {value}_0 + ({value}_1 - {value}_0) * {share}, NULL)"
-
+    steps = range(1, max_gap + 1)
+    neighbours = {f"{side}_{k}": sign * k for side, sign in (("before", -1), ("after", 1)) for k in steps}
+    shifts = {name: series.shifted("cells", k) for name, k in neighbours.items()}
+    if time:
+        shifts |= {f"time_{name}": series.shifted(time, k) for name, k in neighbours.items()}
+
+    def line(back: int, ahead: int) -> str:
+        start, end = (f"time_before_{back}", f"time_after_{ahead}") if time else (f"-{back}", f"{ahead}")
+        share = f"({time or 0} - {start}) / ({end} - {start})"
+        return f"before_{back}[i] + (after_{ahead}[i] - before_{back}[i]) * ({share})"
+
+    # A line through a null is null, so the first line that has a value runs between the nearest known rows.
+    lines = [line(back, length + 1 - back) for length in steps for back in range(1, length + 1)]
+    estimate = finite(f"coalesce({', '.join([*lines, 'NULL'])})")
+    shifted = derive(derive(rows, cells=array(columns)), **shifts)
     filled = derive(
-        derive(derive(rows, **neighbours), **estimates),
-        **{column: f"coalesce({column}, {finite(f'{column}_estimate')})" for column in columns},
-        **{f"{column}_filled": f"{finite(f'{column}_estimate')} IS NOT NULL" for column in columns},
+        derive(shifted, estimates=f"transform(cells, (cell, i) -> if(cell IS NULL, {estimate}, NULL))"),
+        **{column: f"coalesce({column}, get(estimates, {i}))" for i, column in enumerate(columns)},
+        **{f"{column}_filled": f"get(estimates, {i}) IS NOT NULL" for i, column in enumerate(columns)},
     )
-    return filled.select(*rows.columns, *(f"{column}_filled" for column in columns))
-
-
-def interpolate_hours(hourly: DataFrame, series: Series, columns: Sequence[str], max_gap: int) -> DataFrame:
-    """Interpolate by the clock: absent hours count towards a gap, and get a row where they may be filled."""
-    return interpolate(densify(hourly, series, max_gap), series, columns, max_gap)
+    return filled.drop("cells", "estimates", *shifts)
 
 
 def interpolate_rows(
@@ -63,17 +61,18 @@ def interpolate_rows(
     if longest_series <= MAX_WINDOW_ROWS:
         filled = fill(number_rows(timed, keys, ["ts"], slab=None), by_row)
     else:
-        filled = blockwise(number_rows(timed, keys, ["ts"], f"{hour_number('ts')} DIV 24"), by_row, max_gap, max_gap, fill)
+        filled = blockwise(number_rows(timed, keys, ["ts"], slab="to_date(ts)"), by_row, max_gap, max_gap, fill)
     return filled.drop("micros", "seq", "rows_total")
 
 
-def runs(rows: DataFrame, flags: Mapping[str, str], series: Series = HOURLY) -> DataFrame:
-    """Run-length encode named conditions: one row per ``variable`` and stretch of rows with the same ``flag``.
+def runs(readings: DataFrame, flags: Mapping[str, str], series: Series = HOURLY) -> DataFrame:
+    """Run-length encode named conditions over each hour's newest reading.
 
-    All conditions travel as one bitmask, and only the rows at which a run ends are expanded per condition.
+    There is one row per ``variable`` and stretch of rows with the same ``flag``. All conditions are shuffled as one
+    bitmask, and only the rows at which a run ends are expanded per condition.
     """
     position, window = series.position, series.over()
-    masked = rows.select(*series.keys, position, *named(mask=bitmask(flags.values())))
+    masked = latest_per_hour(derive(map_channels(readings), mask=bitmask(flags.values())), ["mask"], series.keys)
     ends = derive(
         masked,
         row_no=f"bigint(row_number() {window})",
@@ -97,9 +96,9 @@ def runs(rows: DataFrame, flags: Mapping[str, str], series: Series = HOURLY) ->
     return name_variables(encoded, flags)
 
 
-def runs_of_nulls(hourly: DataFrame, columns: Sequence[str], series: Series = HOURLY) -> DataFrame:
+def runs_of_nulls(readings: DataFrame, columns: Sequence[str], series: Series = HOURLY) -> DataFrame:
     """The runs of every column: ``flag`` is true for a run of nulls and false for a run of values."""
-    return runs(hourly, {column: f"{column} IS NULL" for column in columns}, series)
+    return runs(readings, {column: f"{column} IS NULL" for column in columns}, series)
 
 
 def profile_nulls(column_runs: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
@@ -116,14 +115,14 @@ def profile_nulls(column_runs: DataFrame, keys: Sequence[str] = STATION) -> Data
     return derive(totals, rank_no=f"row_number() {over(keys, 'n_null DESC, variable')}")
 
 
-def group_outages(hourly: DataFrame, instruments: Mapping[str, Sequence[str]], series: Series = HOURLY) -> DataFrame:
+def group_outages(readings: DataFrame, instruments: Mapping[str, Sequence[str]], series: Series = HOURLY) -> DataFrame:
     """Per series and instrument, the rows in which all or any of its channels are null, and the outages' lengths."""
     flags = {
         f"{scope}:{instrument}": combine(f"{channel} IS NULL" for channel in channels)
         for instrument, channels in instruments.items()
         for scope, combine in (("all", all_of), ("any", any_of))
     }
-    scoped = derive(runs(hourly, flags, series), instrument="substr(variable, 5)", whole="startswith(variable, 'all')")
+    scoped = derive(runs(readings, flags, series), instrument="substr(variable, 5)", whole="variable LIKE 'all:%'")
     all_null, any_null = "sum(if(whole AND flag, n_rows, 0))", "sum(if(NOT whole AND flag, n_rows, 0))"
     return summarise(
         scoped,

@@ -45,15 +45,16 @@ def first_per_hour(readings: DataFrame, columns: Sequence[str], keys: Sequence[s
     return map_channels(first.select(*keys, "hour", "reading.*"))
 
 
-def densify(rows: DataFrame, series: Series = HOURLY, max_gap: int | None = None) -> DataFrame:
+def densify(rows: DataFrame, series: Series = HOURLY, max_added: int | None = None) -> DataFrame:
     """Add a row of nulls, marked ``is_added``, for every absent position inside a series.
 
-    With ``max_gap``, only runs of at most that many absent positions are added.
+    Steps of at most ``max_added`` rows cannot cross a longer gap anyway, so callers that take no larger steps can
+    have each gap padded with only that many.
     """
     position = series.position
     absent = f"coalesce(lead({position}) {series.over()} - {position} - 1, 0)"
-    added = "absent" if max_gap is None else f"if(absent <= {max_gap}, absent, 0)"
-    stepped = derive(derive(rows, absent=absent), step=f"explode(sequence(0L, {added}))")
+    padding = absent if max_added is None else f"least({absent}, {max_added})"
+    stepped = derive(derive(rows, padding=padding), step="explode(sequence(0L, padding))")
     values = {name: f"if(step = 0, {name}, NULL)" for name in rows.columns if name not in (*series.keys, position)}
     return stepped.select(*series.keys, *named(**{position: f"{position} + step"}, is_added="step > 0", **values))
 
@@ -103,10 +104,11 @@ def hours_sent_again(
 def shift_alignment(hourly: DataFrame, shifts: Sequence[int], series: Series = HOURLY) -> DataFrame:
     """Per series and shift, how often the row that many places away is not that many hours away."""
     hour = series.position
+    exactly = [f"{abs(k)} {'PRECEDING' if k < 0 else 'FOLLOWING'}" for k in shifts]
     partners = derive(
         hourly,
-        **{f"error_{i}": f"abs(lead({hour}, {k}) {series.over()} - {hour} - ({k}))" for i, k in enumerate(shifts)},
-        **{f"on_clock_{i}": f"count(*) {series.between(k, k)}" for i, k in enumerate(shifts)},
+        **{f"error_{i}": f"abs({series.shifted(hour, k)} - {hour} - ({k}))" for i, k in enumerate(shifts)},
+        **{f"on_clock_{i}": f"count(*) {series.over(f'RANGE BETWEEN {at} AND {at}')}" for i, at in enumerate(exactly)},
     )
     records = ({"shift_by": str(k), "error": f"error_{i}", "on_clock": f"on_clock_{i}"} for i, k in enumerate(shifts))
     return summarise(

@@ -1,10 +1,9 @@
-"""Windows and joins that stay parallel when a single key holds a large share of the rows."""
+"""Ordered computations that stay parallel when a single key holds a large share of the rows."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plumecast.functions.sql import derive, over, summarise
 from plumecast.settings import STATION
@@ -12,9 +11,6 @@ from plumecast.settings import STATION
 # With its margins, a block stays below the 4096 rows at which a window partition starts to use a sorter.
 BLOCK_SIZE = 3840
 
-MAX_BROADCAST_ROWS = 200_000
-SALTS = 64
-
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -29,10 +25,9 @@ class Series:
     def over(self, frame: str = "") -> str:
         return over(self.keys, self.position, frame)
 
-    def between(self, first: int, last: int) -> str:
-        """The window of positions ``first..last`` relative to the current one, whichever of them exist."""
-        start, end = (f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}" for offset in (first, last))
-        return self.over(f"RANGE BETWEEN {start} AND {end}")
+    def shifted(self, value: str, rows: int) -> str:
+        """A value this many rows later in the series, or earlier if negative."""
+        return f"lead({value}, {rows}) {self.over()}" if rows else value
 
 
 HOURLY = Series()
@@ -97,16 +92,3 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slab
     """Add ``seq``, the row's place in its group counted from 0, and the group's size ``rows_total``."""
     counted = running_totals(rows, keys, order, {"rows": "1L"}, slab)
     return derive(counted, seq="rows_so_far - 1").drop("rows_so_far", "following")
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
-    """Join a stored table of short rows, one per key, onto rows whose keys may be heavily skewed.
-
-    The table is counted first. It is broadcast if small, and otherwise copied so that the rows of a hot key
-    spread over many tasks by the columns in ``salt_by``.
-    """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = derive(rows, salt=f"pmod(hash({salt_by}), {SALTS})")
-    copies = derive(lookup, salt=f"explode(sequence(0, {SALTS - 1}))")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -11,25 +11,28 @@ from pyspark.sql import functions as F
 from plumecast.functions.clock import Calendar
 from plumecast.functions.divergence import tally, total
 from plumecast.functions.numeric import bin_between
-from plumecast.functions.sql import array, derive, double, named, over, string, struct, summarise, unroll
+from plumecast.functions.sql import array, derive, double, named, over, string, struct, summarise
 from plumecast.operators.distributions import ValueCounts
 from plumecast.operators.drift import ENOUGH_VALUES, cumulative_distances, with_stability
+from plumecast.operators.skew import gather_by_key
 from plumecast.operators.variables import finite_values, melt, name_variables
 from plumecast.settings import DRIFT_LIMITS, PERIODS, DriftLimits
 from plumecast.sources.files import materialize
 
-# A sketched quantile is off by at most one part in this many of the rows.
-RANK_ACCURACY = 4000
+# With this many entries per level, a KLL sketch's quantile is off by under 0.04% of the rows 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
 
 # A distribution is stood in for by this many evenly spaced quantiles.
-SKETCH_POINTS = 1000
+SKETCH_POINTS = 2000
 
 # The distinct-count sketch has 2^14 registers, for a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
 
-def _quantiles(value: str, levels: Sequence[float]) -> str:
-    return f"percentile_approx({value}, {array(map(double, levels))}, {RANK_ACCURACY})"
+def sketched_quantiles(value: str, levels: Sequence[float], size: int = QUANTILE_SKETCH_SIZE) -> str:
+    """The aggregate for an array of approximate quantiles, each one of the values; null without values."""
+    sketch = f"kll_sketch_agg_double({value}, {size})"
+    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {array(map(double, levels))}), NULL)"
 
 
 def approx_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -41,13 +44,14 @@ def approx_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
                 "n_values": f"count({value})",
                 "min_value": f"min({value})",
                 "max_value": f"max({value})",
-                "quartiles": _quantiles(value, [0.25, 0.5, 0.75]),
+                "quartiles": sketched_quantiles(value, [0.25, 0.5, 0.75]),
                 "distinct": f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {DISTINCT_SKETCH_BITS})",
             }
         )
         for column, value in finite_values(columns).items()
     }
-    sketched = summarise(rows, keys, profiles=array(profiles.values())).selectExpr(*keys, "inline(profiles)")
+    per_key = summarise(gather_by_key(rows, keys), keys, profiles=array(profiles.values()))
+    sketched = per_key.selectExpr(*keys, "inline(profiles)")
     estimated = derive(
         sketched.where("n_values > 0"),
         q1="quartiles[0]",
@@ -71,7 +75,7 @@ def _sketch(rows: DataFrame, columns: Sequence[str], periods: Calendar, levels:
         n="count(*)",
         low="min(value)",
         high="max(value)",
-        points=_quantiles("value", levels),
+        points=sketched_quantiles("value", levels),
     )
     return materialize(sketches)
 
@@ -88,8 +92,9 @@ def approx_stability(
     # One row per column, whatever the size of the data.
     values = _values_by_period(rows, columns, periods).join(F.broadcast(edges.drop("edges")), "variable")
     binned = derive(values, bin_no=bin_between("value", "inner", bins - 1, tolerance=0.0))
-    tallies = summarise(binned, ["variable", "period"], batch_bins=tally("bin_no", "1L", bins))
-    paired = derive(tallies, reference_bins=f"max(if(period = {string(reference)}, batch_bins, NULL)) {over(['variable'])}")
+    tallies = summarise(binned, ["variable", "period"], batch_bins=tally("bin_no", bins))
+    of_reference = f"max(if(period = {string(reference)}, batch_bins, NULL)) {over(['variable'])}"
+    paired = derive(tallies, reference_bins=of_reference)
     sized = derive(paired, n_reference=total("reference_bins"), n_batch=total("batch_bins"))
     measured = with_stability(sized.where(f"period != {string(reference)} AND {ENOUGH_VALUES}"), limits)
     with_edges = measured.join(F.broadcast(edges.drop("inner")), "variable")
@@ -99,8 +104,8 @@ def approx_stability(
 def approx_distances(rows: DataFrame, columns: Sequence[str], periods: Calendar = PERIODS) -> DataFrame:
     """Kolmogorov-Smirnov and Wasserstein distances of all rows together, from a single scan.
 
-    Each side's cumulative distribution is off by at most ``1 / RANK_ACCURACY + 0.5 / SKETCH_POINTS``, so ``ks`` is
-    within 0.0015, and ``wasserstein`` within 0.0015 times ``value_range``.
+    Each side's cumulative distribution is off by the sketch's error plus ``0.5 / SKETCH_POINTS``, so ``ks`` is
+    within about 0.0013, and ``wasserstein`` within as much of ``value_range``.
     """
     sketches = _sketch(rows, columns, periods, [(i + 0.5) / SKETCH_POINTS for i in range(SKETCH_POINTS)])
     points = summarise(

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from plumecast.functions.clock import day_and_week
 from plumecast.functions.sql import derive, named, over, summarise, unroll
 from plumecast.operators.distributions import ValueCounts
+from plumecast.operators.sketches import sketched_quantiles
 
 # A refused request (4xx) is the caller's fault and does not count against the service.
 IS_ERROR = "status_code >= 500"
 
 RECENT_CALLS = 1000
-LATENCY_RANK_ACCURACY = 1000
+LATENCY_SKETCH_SIZE = 2048
 
 
 def instance_metrics(calls: DataFrame, recent_calls: int = RECENT_CALLS) -> DataFrame:
@@ -58,13 +59,15 @@ def call_totals(calls: DataFrame, keys: Sequence[str], **aggregates: str) -> Dat
 def latency_rollup(calls: DataFrame) -> DataFrame:
     """Totals and sketched latency percentiles per endpoint and day, and per endpoint and week."""
     windowed = unroll(calls, ["endpoint", "status_code", "latency_ms"], day_and_week("ts"))
-    sketch = f"percentile_approx(latency_ms, array(0.5D, 0.95D), {LATENCY_RANK_ACCURACY})"
-    return call_totals(windowed, ["endpoint", "window_days", "window_start"], p50_ms=f"{sketch}[0]", p95_ms=f"{sketch}[1]")
+    percentiles = sketched_quantiles("latency_ms", [0.5, 0.95], LATENCY_SKETCH_SIZE)
+    totals = call_totals(windowed, ["endpoint", "window_days", "window_start"], percentiles=percentiles)
+    return derive(totals, p50_ms="percentiles[0]", p95_ms="percentiles[1]").drop("percentiles")
 
 
 def count_latencies(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Calls and errors per key and distinct latency. Such counts add up, unlike the percentiles they give."""
-    return summarise(derive(calls, value="latency_ms"), [*keys, "value"], n="count(*)", n_errors=f"count_if({IS_ERROR})")
+    latencies = calls.withColumnRenamed("latency_ms", "value")
+    return summarise(latencies, [*keys, "value"], n="count(*)", n_errors=f"count_if({IS_ERROR})")
 
 
 def exact_latency_metrics(latency_counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,11 +18,11 @@ DENSITY_BINS = 40
 
 
 def _channel_counts(spark: SparkSession, data_dir: str) -> ValueCounts:
-    return drift.count_by_period(read_table(spark, data_dir, "readings", spread=True), SITE, CHANNELS)
+    return drift.count_by_period(read_table(spark, data_dir, "readings"), SITE, CHANNELS)
 
 
 def _feature_counts(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> ValueCounts:
-    return drift.count_by_period(read_table(spark, data_dir, "feature_rows", spread=True), keys, FEATURES)
+    return drift.count_by_period(read_table(spark, data_dir, "feature_rows", spread=not keys), keys, FEATURES)
 
 
 def _per_channel(measured: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:
@@ -75,7 +75,7 @@ def psi_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freeze_reference_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each site's ``reference_bins``, so that later batches can be checked without reading the reference."""
-    readings = read_table(spark, data_dir, "readings", spread=True)
+    readings = read_table(spark, data_dir, "readings")
     counts = count_values(readings, SITE, finite_values(CHANNELS), {"reference": PERIODS.within("reference")})
     bins = drift.reference_bins(counts).withColumnRenamed("variable", "channel")
     return Workspace.open(spark, output_dir, "bins").table("reference_bins").replace(bins)
@@ -109,11 +109,11 @@ def drift_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the drift of all stations together against sketched deciles."""
-    indices = sketches.approx_stability(read_table(spark, data_dir, "readings", spread=True), CHANNELS)
+    indices = sketches.approx_stability(read_table(spark, data_dir, "readings"), CHANNELS)
     return _per_channel(indices, [], "edges", "psi", "status")
 
 
 def approx_drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the Kolmogorov-Smirnov and Wasserstein distances of all stations together, within a known error."""
-    distances = sketches.approx_distances(read_table(spark, data_dir, "readings", spread=True), CHANNELS)
+    distances = sketches.approx_distances(read_table(spark, data_dir, "readings"), CHANNELS)
     return _per_channel(distances, [], "value_range", "ks", "wasserstein")

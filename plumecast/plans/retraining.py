@@ -15,7 +15,7 @@ from plumecast.operators.accuracy import with_errors
 from plumecast.operators.decisions import RETRAIN, decide
 from plumecast.operators.distributions import ValueCounts
 from plumecast.operators.features import FEATURES
-from plumecast.operators.series import join_lookup
+from plumecast.operators.skew import join_lookup
 from plumecast.operators.splits import in_segments
 from plumecast.plans.modelling import DEFAULT_ALPHA
 from plumecast.session import run_together
@@ -36,7 +36,7 @@ def retrain_flagged_sites(spark: SparkSession, data_dir: str, output_dir: str |
     A batch that calls for retraining becomes the holdout for the later ones. The refitted models are saved as
     ``candidates`` and the steps as ``decisions``; the production model is not touched.
     """
-    segmented = in_segments(read_table(spark, data_dir, "feature_rows", spread=True))
+    segmented = in_segments(read_table(spark, data_dir, "feature_rows"))
     rows = derive(segmented, segment_no=f"int(array_position({SEGMENT_LIST}, segment)) - 1")
 
     def fit_and_score() -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from plumecast.models.registry import ProductionModel, load_production_model
 from plumecast.operators.accuracy import error_metrics
 from plumecast.operators.features import INPUT_CHANNELS, NEXT_DAY, add_features, hourly_features
 from plumecast.operators.gates import count_impossible
-from plumecast.operators.hourly import continuity, latest_per_hour, with_ts
+from plumecast.operators.hourly import continuity, densify, latest_per_hour, with_ts
 from plumecast.operators.series import HOURLY, Series
 from plumecast.settings import MISSING_CODE, STATION, TARGET
 from plumecast.sources.files import materialize
@@ -159,6 +159,6 @@ def latest_station_forecast(spark: SparkSession, data_dir: str, registry_dir: st
         n_hours=f"count(*) {over(STATION)}",
         age=f"max(hour) {over(STATION)} - hour",
     )
-    newest = add_features(with_ts(hourly.where(f"age < {NEXT_DAY.history_hours}")), HOURLY).where("age = 0")
-    answers = _forecast_newest(newest, "n_hours", model)
+    recent = densify(hourly.where(f"age < {NEXT_DAY.history_hours}"))
+    answers = _forecast_newest(add_features(with_ts(recent), HOURLY).where("age = 0"), "n_hours", model)
     return answers.select(*STATION, "n_hours", *FORECAST_TIMES, "status", "missing_features", "forecast")

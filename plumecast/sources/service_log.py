@@ -6,7 +6,7 @@ from plumecast.functions.clock import parse_time
 from plumecast.functions.sql import derive, named, string
 
 # A call is logged as: 2005-03-13 00:18:34 | INFO     | service.http | POST /predict -> 200 en 23.1 ms
-CALL_RECORD = r"\A.{19} \| [A-Z]+ +\| [^ ]+ \| [A-Z]+ /[^ ]* -> \d{3} en \d+\.\d+ ms\z"
+CALL_RECORD = r"\A[\d-]{10} [\d:]{8} \| [A-Z]+ +\| [^ ]+ \| [A-Z]+ /[^ ]* -> \d{3} en \d+\.\d+ ms\z"
 
 
 def split_calls(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -43,8 +43,12 @@ ROW_GROUP_BYTES = 128 << 20
 DOCUMENT_TABLES = ("raw_files", "score_requests")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Location]:
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     location = Location(spark, path)
     if not location.exists():
         raise MissingTableError(f"The input table '{name}' is missing: there is nothing at {path}")
@@ -77,7 +81,7 @@ def stream_table(
     path, location = _locate(spark, data_dir, name)
     if location.is_file():
         # The file source accepts folders and patterns only, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{name}}}.parquet"
+        path = table_path(data_dir, "{" + name + "}")
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     rows = spark.readStream.load(path, "parquet", SCHEMAS[name], **options)
     return _spread_if_small(rows, name, location) if spread else rows

@@ -7,11 +7,13 @@ same limit tells when an hour is closed: once arrivals have moved past it, only
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from plumecast.functions.clock import hour_number, plus_hours
 from plumecast.functions.sql import derive
+from plumecast.session import run_together
 from plumecast.settings import LATE_AFTER_HOURS
 from plumecast.sources.store import Workspace
 from plumecast.streaming.runner import run_stream
@@ -48,20 +50,24 @@ def follow_readings(readings: DataFrame, workspace: Workspace, step: Callable[[A
 
     Those rows are the job's whole state, kept in the ``state`` table. As a table rather than per-key state, they go
     through the same windows and aggregates as in the batch jobs, and a busy station is never one task's burden.
-    Late rows are counted and appended to ``late_readings``.
+    It is written last, so a replayed batch finds the state it started from. Late rows are counted and appended to
+    ``late_readings``.
     """
     state, late = workspace.table("state"), workspace.table("late_readings")
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        if state.has(tag):
-            return
-        clock, n_late = batch.selectExpr(hour_number("max(received_at)"), f"count_if(NOT {on_time()})").first()
-        if n_late:
-            late.append(batch.where(f"NOT {on_time()}"), tag)
+    def set_aside(batch: DataFrame, tag: str) -> None:
+        if n_late := late.append(batch.where(f"NOT {on_time()}"), tag).count():
             log.warning("Set aside %d late readings in %s", n_late, late.path)
+
+    def advance(batch: DataFrame, tag: str) -> DataFrame:
+        clock = batch.selectExpr(f"coalesce({hour_number('max(received_at)')}, 0)").first()[0]
         remembered = state.read() if state.exists() else None
-        arrivals = Arrivals(batch.where(on_time()), remembered, (clock or 0) - LATE_AFTER_HOURS, tag)
-        state.replace(step(arrivals), tag)
-        state.discard_superseded()
+        return step(Arrivals(batch.where(on_time()), remembered, clock - LATE_AFTER_HOURS, tag))
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        if not state.has(tag):
+            _, to_remember = run_together(workspace.spark, [partial(part, batch, tag) for part in (set_aside, advance)])
+            state.replace(to_remember, tag)
+            state.discard_superseded()
 
     run_stream(readings, workspace, handle)

@@ -6,15 +6,15 @@ from plumecast.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_number
 from plumecast.functions.numeric import is_finite
 from plumecast.functions.sql import all_of, derive, named, summarise
 from plumecast.models.registry import load_production_model
-from plumecast.operators.features import FEATURES, INPUT_CHANNELS, NEXT_DAY, add_features
-from plumecast.operators.hourly import ARRIVAL_ORDER, first_per_hour, map_channels, with_hour, with_ts
-from plumecast.operators.series import HOURLY, UP_TO_HERE, Series, blockwise
+from plumecast.operators.features import FEATURES, INPUT_CHANNELS, NEXT_DAY, hourly_features
+from plumecast.operators.hourly import ARRIVAL_ORDER, first_per_hour, with_hour
+from plumecast.operators.series import UP_TO_HERE, Series
 from plumecast.plans.scoring import FORECAST_TIMES
 from plumecast.settings import LATE_AFTER_HOURS, ROW_KEY, STATION, TARGET
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import stream_table
 from plumecast.streaming.arrivals import STATION_HOUR, Arrivals, follow_readings, on_time
-from plumecast.streaming.runner import run_stream
+from plumecast.streaming.runner import run_stateful
 
 LOOK_BACK = NEXT_DAY.history_hours - 1
 
@@ -34,14 +34,13 @@ def stream_features(
     workspace = Workspace.open(spark, output_dir, "stream-features")
     table, columns = workspace.keyed_table("features", ROW_KEY), ("reading_id", *INPUT_CHANNELS)
 
-    def revise(block: DataFrame, series: Series) -> DataFrame:
-        marked = derive(with_ts(block), last_change=f"max(if(is_fresh, hour, NULL)) {series.over(UP_TO_HERE)}")
-        return add_features(marked, series).where(f"hour - last_change <= {LOOK_BACK}")
+    def last_change(series: Series) -> dict[str, str]:
+        return {"last_change": f"max(if(is_fresh, hour, NULL)) {series.over(UP_TO_HERE)}"}
 
     def step(arrivals: Arrivals) -> DataFrame:
-        known = arrivals.with_remembered(map_channels(with_hour(arrivals.readings).select(*STATION_HOUR, *columns)))
+        known = arrivals.with_remembered(with_hour(arrivals.readings).select(*STATION_HOUR, *columns))
         hours = summarise(known, STATION_HOUR, **{c: f"max_by({c}, reading_id)" for c in (*columns, "is_fresh")})
-        revised = blockwise(hours, HOURLY, LOOK_BACK, 0, revise)
+        revised = hourly_features(hours, also=last_change).where(f"hour - last_change <= {LOOK_BACK}")
         changes = revised.select(*ROW_KEY, *FEATURES, *named(gone=f"NOT {NEXT_DAY.is_complete()}"))
         table.upsert(changes, arrivals.tag, delete_flag="gone")
         return _still_needed(hours, arrivals)
@@ -66,16 +65,16 @@ def stream_scoring(
     workspace = Workspace.open(spark, output_dir, "stream-scoring")
     table = workspace.table("forecasts")
 
-    def as_known_then(block: DataFrame, series: Series) -> DataFrame:
-        windows = (series.between(*reach) for reach in NEXT_DAY.look_backs)
-        came_last = all_of(f"(max(arrival) {window} <= arrival) IS TRUE" for window in windows)
-        marked = derive(derive(with_ts(block), arrival=ARRIVAL_ORDER), came_last=came_last)
-        return add_features(marked, series).where("is_fresh")
+    def came_last(series: Series) -> dict[str, str]:
+        window = max(NEXT_DAY.windows)
+        in_window = f"max(arrival) {series.over(f'ROWS {window - 1} PRECEDING')}"
+        further_back = (series.shifted("arrival", -back) for back in NEXT_DAY.look_backs if back >= window)
+        return {"came_last": all_of(f"{other} <= arrival" for other in (in_window, *further_back))}
 
     def step(arrivals: Arrivals) -> DataFrame:
         hours = arrivals.with_remembered(arrivals.not_remembered(first_per_hour(arrivals.readings, INPUT_CHANNELS)))
-        scored = model.forecast(blockwise(hours, HOURLY, LOOK_BACK, 0, as_known_then))
-        issued = derive(scored, forecast="if(came_last, forecast, NULL)")
+        scored = model.forecast(hourly_features(derive(hours, arrival=ARRIVAL_ORDER), also=came_last))
+        issued = derive(scored.where("is_fresh"), forecast="if(came_last, forecast, NULL)")
         outcome = named(**FORECAST_TIMES, status="nvl2(forecast, 'ok', 'incomplete')")
         table.append(issued.select(*STATION, *outcome, "forecast", "version_no"), arrivals.tag)
         return _still_needed(hours, arrivals)
@@ -105,5 +104,5 @@ def stream_late_labels(
     )
     workspace = Workspace.open(spark, output_dir, "stream-labels")
     table = workspace.table("pairs")
-    run_stream(pairs, workspace, table.append)
+    run_stateful(pairs, workspace, table, table.append)
     return table.read()

@@ -27,7 +27,7 @@ from plumecast.sources.files import materialize
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import stream_table
 from plumecast.streaming.arrivals import STATION_HOUR, Arrivals, follow_readings, on_time
-from plumecast.streaming.runner import run_stream
+from plumecast.streaming.runner import run_stateful, run_stream
 
 QUALITY_WINDOW, QUALITY_SLIDE = "24 hours", "6 hours"
 
@@ -81,7 +81,7 @@ def stream_quality_windows(
     ).select(*SITE, "window_start", "n_rows", "null_share", "n_impossible", "status")
     workspace = Workspace.open(spark, output_dir, "stream-quality")
     windows = workspace.keyed_table("windows", [*SITE, "window_start"])
-    run_stream(judged, workspace, windows.upsert, "update")
+    run_stateful(judged, workspace, windows, windows.upsert, "update")
     return windows.read()
 
 
@@ -105,7 +105,8 @@ def stream_drift(
         weeks.upsert(frozen.stability(tallies).where(ENOUGH_VALUES).selectExpr(*SITE, *columns), tag)
 
     readings = stream_table(spark, data_dir, "readings", files_per_batch, spread=True).where(PERIODS.since(BATCHES[0]))
-    run_stream(frozen.tally(derive(readings, week_start=week_start("ts")), CHANNELS, "week_start"), workspace, handle, "update")
+    tallies = frozen.tally(derive(readings, week_start=week_start("ts")), CHANNELS, "week_start")
+    run_stateful(tallies, workspace, weeks, handle, "update")
     return weeks.read()
 
 
@@ -123,12 +124,17 @@ def stream_outages(
     def step(arrivals: Arrivals) -> DataFrame:
         flags = {"is_live": f"{is_finite(TARGET)} IS TRUE", "is_reported": "false"}
         heard = arrivals.with_remembered(with_hour(arrivals.readings).select(*STATION_HOUR, *named(**flags)))
-        hours = materialize(summarise(heard, STATION_HOUR, **{flag: f"bool_or({flag})" for flag in flags}))
-        newest = hours.selectExpr("coalesce(max(hour), 0)").first()[0]
+        hours = derive(
+            summarise(heard, STATION_HOUR, **{flag: f"bool_or({flag})" for flag in flags}),
+            next_live=f"lead(if(is_live, hour, NULL)) IGNORE NULLS {HOURLY.over()}",
+            is_last=f"{HOURLY.shifted('hour', 1)} IS NULL",
+        )
+        unsettled = f"is_last OR (is_live AND (next_live IS NULL OR next_live > {arrivals.first_open_hour}))"
+        notable = materialize(hours.where(f"{unsettled} OR is_reported OR (is_live AND next_live > hour + 1)"))
+        newest = notable.selectExpr("coalesce(max(hour), 0)").first()[0]
 
-        live = derive(hours.where("is_live"), next_live=f"lead(hour) {HOURLY.over()}")
-        silences = derive(live, n_hours=f"coalesce(next_live - 1, {newest}) - hour")
-        is_outage = f"n_hours > {MAX_GAP_HOURS}"
+        silences = derive(notable, n_hours=f"coalesce(next_live - 1, {newest}) - hour")
+        is_outage = f"(is_live AND n_hours > {MAX_GAP_HOURS})"
         changes = silences.where(f"{is_outage} OR is_reported").select(
             *STATION,
             *named(start_ts=hour_start("hour + 1"), end_ts=hour_start("hour + n_hours")),
@@ -136,10 +142,7 @@ def stream_outages(
             *named(ongoing="next_live IS NULL", cancelled=f"NOT {is_outage}"),
         )
         outages.upsert(changes, arrivals.tag, delete_flag="cancelled")
-
-        unsettled = silences.where(f"next_live IS NULL OR next_live > {arrivals.first_open_hour}")
-        remembered = derive(unsettled, is_reported=is_outage).select(*hours.columns)
-        return remembered.unionByName(hours.where(f"hour = {newest} AND NOT is_live"))
+        return derive(silences.where(unsettled), is_reported=is_outage).select(*STATION_HOUR, *flags)
 
     follow_readings(stream_table(spark, data_dir, "readings", files_per_batch), workspace, step)
     return outages.read()

@@ -1,6 +1,12 @@
-"""Comparing Spark results with DuckDB, and reading the tables that jobs write."""
+"""Comparing Spark results with DuckDB, reading the tables that jobs write, and stopping jobs half way."""
 
+import importlib
+import importlib.util
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -9,10 +15,45 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from plumecast.functions.clock import Calendar
+from plumecast.models.tuning import SearchSpace
 from plumecast.sources.store import Table
 
 FREE_TEXT_COLUMNS = {"detail", "reason"}
 
+SMALL_SEARCH = SearchSpace(
+    forest_trees=4,
+    forest_depths=(4,),
+    forest_min_leaves=(5,),
+    boosting_trees=3,
+    boosting_rates=(0.1,),
+    boosting_depths=(3,),
+)
+
+
+class Stopped(Exception):
+    """Stands in for a lost application."""
+
+
+@contextmanager
+def stop_before_write(table_name: str, after: int = 0) -> Iterator[None]:
+    """Make jobs fail when they come to write the named table, once they have done so ``after`` times."""
+    write, attempts = Table._write, count()
+
+    def write_or_stop(table: Table, *arguments: object) -> DataFrame:
+        if Path(table.path).name == table_name and next(attempts) >= after:
+            raise Stopped
+        return write(table, *arguments)
+
+    with patch.object(Table, "_write", write_or_stop):
+        yield
+
+
+def statement_of(job: Callable) -> str | None:
+    """The SQL that states a job's result, from the module next to the job's own."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for every table in the folder."""
@@ -57,6 +98,12 @@ def read_input(data_dir: str | Path, name: str) -> pd.DataFrame:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pandas()
 
 
+def split_by(rows: pd.DataFrame, calendar: Calendar) -> np.ndarray:
+    """The name of the stretch of the calendar that each row lies in; None before the first."""
+    starts = np.array(list(calendar.starts.values()), "datetime64[us]")
+    return np.array([None, *calendar.names])[np.searchsorted(starts, rows["ts"], "right")]
+
+
 def stored(spark: SparkSession, folder: Path, name: str, file_format: str = "parquet") -> DataFrame:
     """A table that a job wrote into its output folder."""
     return Table(spark, str(folder / name), file_format).read()
