@@ -22,6 +22,7 @@ from plumecast.functions.sql import array, derive, double, named, over, summaris
 from plumecast.models.ensembles import UNLIMITED_DEPTH, uniform_draw
 from plumecast.operators.features import FEATURES
 from plumecast.operators.series import running_totals
+from plumecast.operators.skew import partition_by
 from plumecast.settings import SEED
 from plumecast.sources.files import materialize
 from plumecast.sources.store import Workspace
@@ -139,7 +140,7 @@ def _finish_nodes(bagged: DataFrame, max_depth: int, min_leaf: int) -> DataFrame
         subtree = grow_subtree(x, rows["label"].to_numpy(), rows["weight"].to_numpy(), levels, min_leaf, tie_order)
         return pa.table({key: rows[key][:1] for key in NODE} | {part: [values] for part, values in subtree.items()})
 
-    return bagged.groupBy(*NODE).applyInArrow(finish, SUBTREE_SCHEMA)
+    return partition_by(bagged, NODE).groupBy(*NODE).applyInArrow(finish, SUBTREE_SCHEMA)
 
 
 def _walk_subtrees(visitors: DataFrame, subtrees: DataFrame, busiest: int, outputs: Mapping[int, str]) -> DataFrame:

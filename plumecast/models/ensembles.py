@@ -27,8 +27,10 @@ MAX_ROWS_PER_TASK = 500_000
 
 BOOSTING_MIN_LEAF = 20
 BOOSTING_BINS = 64
+
+# Boosting ends with the first tree that lowers the squared error on the watching rows by less than a thousandth.
 STOPPING_SHARE = 0.1
-STOPPING_TOLERANCE = 1e-4
+STOPPING_TOLERANCE = 1e-3
 
 
 def uniform_draw(*salts: object) -> str:

@@ -7,6 +7,7 @@ of nearby values and its joins are salted, so that no task ever holds or sorts t
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import inf
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame
 from plumecast.functions.numeric import EDGE_TOLERANCE
 from plumecast.functions.sql import any_of, array, derive, named, summarise
 from plumecast.operators.series import running_totals
-from plumecast.operators.skew import gather_by_key, join_lookup
+from plumecast.operators.skew import KeySizes, join_lookup, partition_by
 from plumecast.operators.variables import melt, name_variables
 from plumecast.sources.files import materialize
 
-MAX_VALUES_PER_TASK = 500_000
+MAX_VALUES_PER_TASK = 200_000
 
 # Rises with the value in steps of about 0.02%, nulls first. The offset keeps every double's logarithm positive.
 VALUE_SLAB = """CASE WHEN value IS NULL THEN -1000000000L WHEN value = 0 THEN 0L
@@ -37,22 +38,25 @@ class ValueCounts:
     crowded: bool
 
     @classmethod
-    def of(cls, table: DataFrame, groups: Sequence[str], sides: Sequence[str] = ("n",)) -> Self:
-        """Store counts for repeated use and find out whether any group is too large for one task."""
+    def of(cls, table: DataFrame, groups: Sequence[str], sides: Sequence[str] = ("n",), at_most: float = inf) -> Self:
+        """Store counts for repeated use, and find out whether any group has too many values for one task, unless
+        none can because each has ``at_most`` a known number."""
         stored = materialize(table)
-        sizes = summarise(stored, groups, size="count(*)")
-        return cls(stored, tuple(groups), tuple(sides), not sizes.where(f"size > {MAX_VALUES_PER_TASK}").isEmpty())
+        too_large = summarise(stored, groups, size="count(*)").where(f"size > {MAX_VALUES_PER_TASK}")
+        return cls(stored, tuple(groups), tuple(sides), at_most > MAX_VALUES_PER_TASK and not too_large.isEmpty())
 
     def cumulative(self) -> DataFrame:
         """The counts with each side's values ``<side>_so_far`` and in ``<side>_total``, and the ``following`` value."""
         weights = {side: f"nvl2(value, {side}, 0L)" for side in self.sides}
-        return running_totals(self.table, self.groups, ["value"], weights, VALUE_SLAB if self.crowded else None)
+        if self.crowded:
+            return running_totals(self.table, self.groups, ["value"], weights, VALUE_SLAB)
+        return running_totals(partition_by(self.table, self.groups), self.groups, ["value"], weights)
 
     def attach(self, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """The counts, each with the columns of its group's row in ``per_group``."""
         if self.crowded:
-            return join_lookup(self.table, materialize(per_group), self.groups, "value", how)
-        return self.table.join(per_group, list(self.groups), how)
+            return join_lookup(self.table, materialize(per_group), self.groups, how)
+        return partition_by(self.table, self.groups).join(per_group.hint("shuffle_hash"), list(self.groups), how)
 
     def quantiles(self, steps: Sequence[int], out_of: int) -> DataFrame:
         """Per group, the array ``quantiles`` of the first side at each ``step / out_of``, interpolated linearly.
@@ -76,11 +80,13 @@ def count_values(
 ) -> ValueCounts:
     """Count the values of all variables in one scan. ``sides`` names the conditions to count separately."""
     sides = sides or {"n": "true"}
-    gathered = gather_by_key(rows.where(any_of(sides.values())), keys)
+    counted = rows.where(any_of(sides.values()))
+    sizes = KeySizes.of(counted, keys) if keys else None
     flags = {f"_in_{side}": f"if({condition}, 1, 0)" for side, condition in sides.items()}
-    long = melt(derive(gathered, **flags), [*keys, *flags], variables)
+    long = melt(derive(sizes.gather(counted) if sizes else counted, **flags), [*keys, *flags], variables)
     counts = summarise(long, [*keys, "variable", "value"], **{side: f"sum(_in_{side})" for side in sides})
-    return ValueCounts.of(name_variables(counts, variables), [*keys, "variable"], list(sides))
+    at_most = sizes.largest if sizes else inf
+    return ValueCounts.of(name_variables(counts, variables), [*keys, "variable"], list(sides), at_most)
 
 
 def describe(counts: ValueCounts) -> DataFrame:

@@ -211,7 +211,7 @@ class FrozenReference:
         variables = finite_values(columns)
         groups = [*self.keys, "variable"]
         long = name_variables(melt(rows, [*self.keys, batch], variables), variables)
-        with_edges = join_lookup(long, self._packed.select(*groups, "edges"), groups, f"{batch}, value", "left")
+        with_edges = join_lookup(long, self._packed.select(*groups, "edges"), groups, "left")
         binned = derive(with_edges, bin_no=bin_between("value", "edges", self.limits.bins - 1))
         return summarise(binned, [*groups, batch], batch_bins=tally("bin_no", self.limits.bins))
 

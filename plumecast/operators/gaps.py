@@ -74,7 +74,7 @@ def runs(readings: DataFrame, flags: Mapping[str, str], series: Series = HOURLY)
     position, window = series.position, series.over()
     masked = latest_per_hour(derive(map_channels(readings), mask=bitmask(flags.values())), ["mask"], series.keys)
     ends = derive(
-        masked,
+        series.gather(masked),
         row_no=f"bigint(row_number() {window})",
         series_start=f"first({position}) {series.over(UP_TO_HERE)}",
         next_start=f"lead({position}) {window}",

@@ -12,6 +12,7 @@ from plumecast.functions.clock import hour_number, hour_start
 from plumecast.functions.numeric import nan_to_null
 from plumecast.functions.sql import derive, named, summarise, unroll
 from plumecast.operators.series import HOURLY, Series
+from plumecast.operators.skew import join_lookup
 from plumecast.settings import CHANNELS, STATION
 from plumecast.sources.files import materialize
 
@@ -52,7 +53,7 @@ def densify(rows: DataFrame, series: Series = HOURLY, max_added: int | None = No
     have each gap padded with only that many.
     """
     position = series.position
-    absent = f"coalesce(lead({position}) {series.over()} - {position} - 1, 0)"
+    absent = f"coalesce({series.shifted(position, 1)} - {position} - 1, 0)"
     padding = absent if max_added is None else f"least({absent}, {max_added})"
     stepped = derive(derive(rows, padding=padding), step="explode(sequence(0L, padding))")
     values = {name: f"if(step = 0, {name}, NULL)" for name in rows.columns if name not in (*series.keys, position)}
@@ -62,7 +63,7 @@ def densify(rows: DataFrame, series: Series = HOURLY, max_added: int | None = No
 def absent_hours(hourly: DataFrame, series: Series = HOURLY) -> DataFrame:
     """Every hour inside a series that has no row, with the start and length of the gap it lies in."""
     hour = series.position
-    gaps = derive(hourly, gap_hours=f"lead({hour}) {series.over()} - {hour} - 1").where("gap_hours > 0")
+    gaps = derive(series.gather(hourly), gap_hours=f"{series.shifted(hour, 1)} - {hour} - 1").where("gap_hours > 0")
     listed = derive(gaps, step="explode(sequence(1L, gap_hours))")
     times = named(ts=hour_start(f"{hour} + step"), gap_start=hour_start(f"{hour} + 1"))
     return listed.select(*series.keys, *times, "gap_hours")
@@ -88,7 +89,7 @@ def hours_sent_again(
     hour = [*keys, "hour"]
     timed = with_hour(map_channels(readings))
     repeated = materialize(summarise(timed, hour, n_rows="count(*)").where("n_rows > 1"))
-    ids = summarise(timed.join(repeated, hour, "semi"), [*hour, "reading_id", *channels], copies="count(*)")
+    ids = summarise(join_lookup(timed, repeated, hour, "semi"), [*hour, "reading_id", *channels], copies="count(*)")
     hours = summarise(
         ids,
         hour,
@@ -106,7 +107,7 @@ def shift_alignment(hourly: DataFrame, shifts: Sequence[int], series: Series = H
     hour = series.position
     exactly = [f"{abs(k)} {'PRECEDING' if k < 0 else 'FOLLOWING'}" for k in shifts]
     partners = derive(
-        hourly,
+        series.gather(hourly),
         **{f"error_{i}": f"abs({series.shifted(hour, k)} - {hour} - ({k}))" for i, k in enumerate(shifts)},
         **{f"on_clock_{i}": f"count(*) {series.over(f'RANGE BETWEEN {at} AND {at}')}" for i, at in enumerate(exactly)},
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from plumecast.functions.sql import derive, over, summarise
+from plumecast.operators.skew import partition_by
 from plumecast.settings import STATION
 
 # With its margins, a block stays below the 4096 rows at which a window partition starts to use a sorter.
@@ -25,6 +26,10 @@ class Series:
     def over(self, frame: str = "") -> str:
         return over(self.keys, self.position, frame)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """The rows with each series in one task, ready for any number of windows."""
+        return partition_by(rows, self.keys)
+
     def shifted(self, value: str, rows: int) -> str:
         """A value this many rows later in the series, or earlier if negative."""
         return f"lead({value}, {rows}) {self.over()}" if rows else value
@@ -47,7 +52,8 @@ def blockwise(
     """
     position = series.position
     reach = f"sequence(floor(({position} - {after}) / {BLOCK_SIZE}), floor(({position} + {before}) / {BLOCK_SIZE}))"
-    computed = compute(derive(rows, block=f"explode({reach})"), Series((*series.keys, "block"), position))
+    blocks = Series((*series.keys, "block"), position)
+    computed = compute(blocks.gather(derive(rows, block=f"explode({reach})")), blocks)
     return computed.where(f"block = floor({position} / {BLOCK_SIZE})").drop("block")
 
 

@@ -14,7 +14,7 @@ from plumecast.functions.numeric import bin_between
 from plumecast.functions.sql import array, derive, double, named, over, string, struct, summarise
 from plumecast.operators.distributions import ValueCounts
 from plumecast.operators.drift import ENOUGH_VALUES, cumulative_distances, with_stability
-from plumecast.operators.skew import gather_by_key
+from plumecast.operators.skew import KeySizes
 from plumecast.operators.variables import finite_values, melt, name_variables
 from plumecast.settings import DRIFT_LIMITS, PERIODS, DriftLimits
 from plumecast.sources.files import materialize
@@ -50,7 +50,7 @@ def approx_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
         )
         for column, value in finite_values(columns).items()
     }
-    per_key = summarise(gather_by_key(rows, keys), keys, profiles=array(profiles.values()))
+    per_key = summarise(KeySizes.of(rows, keys).gather(rows), keys, profiles=array(profiles.values()))
     sketched = per_key.selectExpr(*keys, "inline(profiles)")
     estimated = derive(
         sketched.where("n_values > 0"),

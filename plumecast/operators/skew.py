@@ -1,43 +1,80 @@
 """Shuffles and joins that stay parallel when a single key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.functions.sql import derive, quoted
+from plumecast.session import shuffle_tasks
 
 MAX_BROADCAST_ROWS = 200_000
-SALTS = 64
 
+# A stream's hot keys cannot be known beforehand, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 64
 
-def gather_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put each key's rows next to each other in one task, except for hot keys, whose rows stay where they are.
 
-    Aggregates that keep much state per key, such as value counts and sketches, shrink nothing in a task that sees
-    only a few rows of each key; after this they do. A key is hot if it would fill a whole task, so there are never
-    more hot keys than tasks, and one pass over the key columns finds them.
+def partition_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The shuffle that a window over these keys needs anyway, at full width.
+
+    Adaptive execution sizes tasks by compressed bytes, and would leave most cores idle for rows as narrow as these.
+    """
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *map(quoted, keys))
+
+
+@dataclass(frozen=True)
+class KeySizes:
+    """The row count of a table's largest key, and the hashes of its hot keys.
+
+    A key is hot if it would fill two tasks, so there are always fewer hot keys than tasks.
     """
-    if not keys:
-        return rows
-    columns = [quoted(key) for key in keys]
-    key, tasks = f"xxhash64({', '.join(columns)})", int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = dict(rows.selectExpr(f"{key} AS key").rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
-    n_rows = sizes.pop(None, 0)
-    hot = [f"{hashed}L" for hashed, size in sizes.items() if size * tasks > n_rows]
-    is_hot = f"{key} IN ({', '.join(hot)})" if hot else "false"
-    gathered = rows.where(f"NOT {is_hot}").repartition(*columns).unionByName(rows.where(is_hot))
-    return gathered.sortWithinPartitions(*columns)
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
-    """Join a stored table of short rows, one per key, onto rows whose keys may be heavily skewed.
-
-    The table is counted first. It is broadcast if small, and otherwise copied so that the rows of a hot key
-    spread over many tasks by the columns in ``salt_by``.
+
+    keys: Sequence[str]
+    largest: int
+    hot: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Measure them in one pass over the key columns."""
+        tasks = shuffle_tasks(rows.sparkSession)
+        counts = rows.selectExpr(f"{_hash_of(keys)} AS key").rollup("key").count()
+        sizes = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
+        n_rows = sizes.pop(None, 0)
+        return cls(keys, max(sizes.values(), default=0), [key for key, n in sizes.items() if n * tasks > 2 * n_rows])
+
+    def is_hot(self) -> str:
+        return f"{_hash_of(self.keys)} IN ({', '.join(f'{key}L' for key in self.hot)})" if self.hot else "false"
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Put each key's rows next to each other in one task, except for hot keys, whose rows stay where they are.
+
+        Aggregates that keep much state per key, such as value counts and sketches, shrink nothing in a task that
+        sees only a few rows of each key; after this they do.
+        """
+        gathered = partition_by(rows.where(f"NOT {self.is_hot()}"), self.keys)
+        if self.hot:
+            gathered = gathered.unionByName(rows.where(self.is_hot()))
+        return gathered.sortWithinPartitions(*map(quoted, self.keys))
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored table of short rows, one per key, onto stored rows whose keys may be heavily skewed.
+
+    The table is counted first and broadcast if it is small. Otherwise its rows for the hot keys are copied, and the
+    rows of such a key meet one copy or another according to the file split that they were read from.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = derive(rows, salt=f"pmod(hash({salt_by}), {SALTS})")
-    copies = derive(lookup, salt=f"explode(sequence(0, {SALTS - 1}))")
+    if rows.isStreaming:
+        n_copies = str(STREAM_SALTS)
+    else:
+        n_copies = f"if({KeySizes.of(rows, keys).is_hot()}, {4 * shuffle_tasks(rows.sparkSession)}, 1)"
+    salted = derive(rows, salt=f"pmod(spark_partition_id(), {n_copies})")
+    copies = derive(lookup, salt=f"explode(sequence(0, {n_copies} - 1))")
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -63,7 +63,7 @@ def _error_per_holdout(rows: DataFrame, fits: DataFrame) -> DataFrame:
     holdouts = f"explode(sequence({FIRST_HOLDOUT}, least(segment_no, {LAST_SEGMENT - 1})))"
     judged = derive(rows.where(f"segment_no >= {FIRST_HOLDOUT}"), holdout_no=holdouts)
     models = fits.select(*MODEL_KEY, "n_fit", *ridge.PREDICTION_COLUMNS)
-    predicted = derive(join_lookup(judged, models, MODEL_KEY, "station_id, ts"), prediction=ridge.joined_prediction())
+    predicted = derive(join_lookup(judged, models, MODEL_KEY), prediction=ridge.joined_prediction())
     errors = summarise(
         with_errors(predicted), [*MODEL_KEY, "n_fit", "segment_no"], n_rows="count(*)", mae="avg(abs(error))"
     )

@@ -24,6 +24,13 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or one per core if it has not chosen any."""
+    settings = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
+    chosen = (spark.conf.get(name, None) for name in settings)
+    return int(next(filter(None, chosen), spark.sparkContext.defaultParallelism))
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 

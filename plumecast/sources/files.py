@@ -25,9 +25,9 @@ class Location:
     def size(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
-    def folders_holding(self, file_name: str) -> list[str]:
-        """Names of the subfolders that contain a file of this name."""
-        found = self._fs.globStatus(self._hadoop_path(self._path, f"*/{file_name}")) or []
+    def folders_holding(self, file_name: str, pattern: str = "*") -> list[str]:
+        """Names of the subfolders that match the pattern and contain a file of this name."""
+        found = self._fs.globStatus(self._hadoop_path(self._path, f"{pattern}/{file_name}")) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
     def read_text(self, name: str) -> str:

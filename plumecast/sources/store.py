@@ -74,11 +74,11 @@ class Table:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(commit.tag == tag for commit in self._listed(SUCCESS_FILE))
+        return bool(self._listed(SUCCESS_FILE, tag))
 
     def tagged(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
-        return self.rows_of(*(commit for commit in self._listed(SUCCESS_FILE) if commit.tag == tag))
+        return self.rows_of(*self._listed(SUCCESS_FILE, tag))
 
     def read(self) -> DataFrame:
         commits = self.commits()
@@ -116,8 +116,8 @@ class Table:
     def _combine(self, first: DataFrame, later: DataFrame) -> DataFrame:
         return first.unionByName(later)
 
-    def _listed(self, marker: str) -> list[Commit]:
-        return [Commit.from_folder(name) for name in self._location.folders_holding(marker)]
+    def _listed(self, marker: str, tag: str = "*") -> list[Commit]:
+        return [Commit.from_folder(name) for name in self._location.folders_holding(marker, f"????????-????-{tag}")]
 
     def _next_number(self) -> int:
         return 1 + max((commit.number for commit in self._listed(SCHEMA_FILE)), default=0)

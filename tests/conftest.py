@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from plumecast.session import start_session
+from plumecast.sources.store import Table
 from tests.network import write_network
+from tests.support import stoppable
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +24,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", stoppable(Table._write))
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables: a network of 25 stations."""

@@ -3,16 +3,17 @@
 import importlib
 import importlib.util
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import count
+from fnmatch import fnmatch
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.functions.clock import Calendar
@@ -35,18 +36,41 @@ class Stopped(Exception):
     """Stands in for a lost application."""
 
 
-@contextmanager
-def stop_before_write(table_name: str, after: int = 0) -> Iterator[None]:
-    """Make jobs fail when they come to write the named table, once they have done so ``after`` times."""
-    write, attempts = Table._write, count()
+_writes_left: dict[str, int] = {}
+
+
+def stoppable(write: Callable) -> Callable:
+    """Wrap the method that writes a table, so that :func:`stop_before_write` can make it fail."""
 
     def write_or_stop(table: Table, *arguments: object) -> DataFrame:
-        if Path(table.path).name == table_name and next(attempts) >= after:
-            raise Stopped
+        for pattern in list(_writes_left):
+            if fnmatch(table.path, pattern):
+                _writes_left[pattern] -= 1
+                if _writes_left[pattern] < 0:
+                    raise Stopped
         return write(table, *arguments)
 
-    with patch.object(Table, "_write", write_or_stop):
+    return write_or_stop
+
+
+@contextmanager
+def stop_before_write(folder: Path, table_name: str, after: int = 0) -> Iterator[None]:
+    """Make jobs fail when they come to write the named table in the folder, once they have done so ``after`` times."""
+    pattern = f"{folder}*/{table_name}"
+    _writes_left[pattern] = after
+    try:
         yield
+    finally:
+        del _writes_left[pattern]
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Start the work of a module's selected test cases at once, since most of its time at this size is planning."""
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {item.name: pool.submit(run, **item.callspec.params) for item in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 def statement_of(job: Callable) -> str | None:

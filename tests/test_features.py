@@ -65,7 +65,7 @@ def test_refreshes_keep_the_stored_table_equal_to_a_rebuild(spark, tmp_path):
 
     rows = hours(1, "2004-12-20", 1100)
     del rows[301:304]
-    with stop_before_write("progress", after=1), pytest.raises(Stopped):
+    with stop_before_write(tmp_path, "progress", after=1), pytest.raises(Stopped):
         refresh()
     rows += [rows[300] | {"c6h6_gt": 50.0, "received_at": at("2005-03-01")}]
     rows += [row | NOTHING | {"received_at": at("2005-03-02")} for row in rows[700:704]]

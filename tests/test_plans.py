@@ -22,7 +22,7 @@ def plan_of(capsys):
 @pytest.fixture
 def skewed(spark):
     """Rows of which one key holds a third."""
-    return spark.range(0, 24_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
+    return spark.range(0, 24_000, numPartitions=32).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
 
 
 @pytest.fixture
@@ -63,11 +63,11 @@ def test_recent_calls_are_limited_before_the_shuffle(spark, sample_dir, plan_of)
 
 def test_a_hot_key_is_not_gathered_in_one_task(skewed, fixed_partitions):
     assert largest_share(skewed.repartition("key")) > 1 / 3
-    gathered = skew.gather_by_key(skewed, ["key"])
+    gathered = skew.KeySizes.of(skewed, ["key"]).gather(skewed)
     assert largest_share(gathered) < 0.15 and gathered.count() == skewed.count()
 
 
 def test_a_large_lookup_is_joined_with_salt(skewed, fixed_partitions, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
-    joined = skew.join_lookup(skewed, skewed.select("key").distinct(), ["key"], "id")
+    joined = skew.join_lookup(skewed, skewed.select("key").distinct(), ["key"])
     assert largest_share(joined) < 0.2 and joined.count() == skewed.count()

@@ -100,7 +100,7 @@ def test_cleaning_fills_short_gaps_in_time_and_publishes_only_after_both_gates(s
     assert rows_of(report, "nulls_before", "n_filled", "nulls_left") == [(10, 4, 6)]
 
     later = readings_frame(spark, tmp_path / "later", hours(5, "2004-05-01", 12))
-    with stop_before_write("gate_results"), pytest.raises(Stopped):
+    with stop_before_write(tmp_path, "gate_results"), pytest.raises(Stopped):
         cleaning.clean(later, Workspace(spark, str(tmp_path)), FEW_ROWS)
     assert rows_of(stored(spark, tmp_path, "processed"), "station_id") == [(1,)] * 16
 

@@ -1,11 +1,9 @@
 """Every job whose result can be stated in SQL returns exactly that, on the sample tables and on the odd network."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from plumecast.catalog import JOBS
-from tests.support import assert_same_rows, connect, statement_of
+from tests.support import assert_same_rows, connect, side_by_side, statement_of
 
 STATEMENTS = {name: statement_of(job) for name, job in JOBS.items() if statement_of(job)}
 
@@ -17,21 +15,14 @@ def folders(sample_dir, network_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected jobs, started side by side, since most of their time at this size goes into planning."""
-
-    def run(name, tables):
-        return JOBS[name](spark, folders[tables]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    with side_by_side(request, lambda name, tables: JOBS[name](spark, folders[tables]).toArrow()) as started:
+        yield started
 
 
 @pytest.mark.parametrize("tables", ["sample", "network"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_matches_sql(name, tables, results, folders):
-    actual = results[name, tables].result()
+def test_result_matches_sql(request, results, folders, name, tables):
+    actual = results[request.node.name].result()
     assert len(actual) > 0
     with connect(folders[tables]) as connection:
         assert_same_rows(actual, connection, STATEMENTS[name])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plumecast.catalog import JOBS
-from tests.support import assert_matches_sql, read_input, statement_of, stop_before_write, stored
+from tests.support import assert_matches_sql, read_input, side_by_side, statement_of, stop_before_write, stored
 
 # Cuts that fall inside outages, between readings and their corrections, and between forecasts and their labels.
 CUTS = np.array(["2004-10-20 07:00", "2005-01-30 12:00", "2005-02-11 20:00", "2005-02-13 12:00"], "datetime64[us]")
@@ -47,24 +47,36 @@ def deliver(source, folder, tables, pieces):
             os.utime(path, (1e9 + n_delivered,) * 2)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_micro_batches_and_a_stop_do_not_change_the_result(spark, network_dir, tmp_path, name):
-    job, (tables, stop_table), out = JOBS[name], STREAMS[name], tmp_path / "out"
-    (tmp_path / "model_versions.parquet").symlink_to(f"{network_dir}/model_versions.parquet")
+def run_with_interruptions(spark, source, folder, name):
+    job, (tables, stop_table), out = JOBS[name], STREAMS[name], folder / "out"
+    (folder / "model_versions.parquet").symlink_to(f"{source}/model_versions.parquet")
     pieces = [4, 1, 3, 0, 2] if name == "stream_upsert_hours" else range(5)
 
-    deliver(network_dir, tmp_path, tables, pieces[:3])
-    with stop_before_write(stop_table, after=1), pytest.raises(StreamingQueryException, match="Stopped"):
-        job(spark, str(tmp_path), out, files_per_batch=1)
-    deliver(network_dir, tmp_path, tables, pieces[3:])
-    job(spark, str(tmp_path), out, files_per_batch=1)
+    deliver(source, folder, tables, pieces[:3])
+    with stop_before_write(out, stop_table, after=1), pytest.raises(StreamingQueryException, match="Stopped"):
+        job(spark, str(folder), out, files_per_batch=1)
+    deliver(source, folder, tables, pieces[3:])
+    job(spark, str(folder), out, files_per_batch=1)
 
     # Without its last commit record, the stream replays a batch whose output is already complete.
     for record in (out / "checkpoint" / "commits").glob("*4*"):
         record.unlink()
-    assert_matches_sql(job(spark, str(tmp_path), out, files_per_batch=1), network_dir, statement_of(job))
+    return job(spark, str(folder), out, files_per_batch=1), out
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, network_dir, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
+    with side_by_side(request, lambda name: run_with_interruptions(spark, network_dir, folders[name], name)) as started:
+        yield started
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_micro_batches_and_a_stop_do_not_change_the_result(request, outcomes, spark, network_dir, name):
+    result, out = outcomes[request.node.name].result()
+    assert_matches_sql(result, network_dir, statement_of(JOBS[name]))
 
-    if stop_table == "state":
+    if STREAMS[name][1] == "state":
         readings = read_input(network_dir, "readings")
         n_late = (readings["received_at"] - readings["ts"] > timedelta(hours=48)).sum()
         assert stored(spark, out, "late_readings").count() == n_late > 0
