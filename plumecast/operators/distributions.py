@@ -39,8 +39,10 @@ class ValueCounts:
 
     @classmethod
     def of(cls, table: DataFrame, groups: Sequence[str], sides: Sequence[str] = ("n",), at_most: float = inf) -> Self:
-        """Store counts for repeated use, and find out whether any group has too many values for one task, unless
-        none can because each has ``at_most`` a known number."""
+        """Store counts for repeated use, and find out whether any group has too many values for one task.
+
+        A known bound on a group's values, ``at_most``, spares that check if it is low enough.
+        """
         stored = materialize(table)
         too_large = summarise(stored, groups, size="count(*)").where(f"size > {MAX_VALUES_PER_TASK}")
         return cls(stored, tuple(groups), tuple(sides), at_most > MAX_VALUES_PER_TASK and not too_large.isEmpty())

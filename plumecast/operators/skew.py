@@ -17,11 +17,16 @@ STREAM_SALTS = 64
 
 
 def partition_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The shuffle that a window over these keys needs anyway, at full width.
+    """The shuffle that a window over these keys needs anyway, at its full width.
 
-    Adaptive execution sizes tasks by compressed bytes, and would leave most cores idle for rows as narrow as these.
+    Adaptive execution merges tasks by compressed bytes, which leaves most cores idle for rows as narrow as these.
+    Merging is allowed only where the session has far more partitions than cores.
     """
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *map(quoted, keys))
+    spark, columns = rows.sparkSession, [quoted(key) for key in keys]
+    tasks = shuffle_tasks(spark)
+    if tasks > 4 * spark.sparkContext.defaultParallelism:
+        return rows.repartition(*columns)
+    return rows.repartition(tasks, *columns)
 
 
 @dataclass(frozen=True)

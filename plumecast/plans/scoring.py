@@ -11,11 +11,12 @@ from plumecast.functions.numeric import finite
 from plumecast.functions.sql import derive, named, over, string, summarise
 from plumecast.models.registry import ProductionModel, load_production_model
 from plumecast.operators.accuracy import error_metrics
-from plumecast.operators.features import INPUT_CHANNELS, NEXT_DAY, add_features, hourly_features
+from plumecast.operators.features import FEATURES, INPUT_CHANNELS, NEXT_DAY, add_features, hourly_features
+from plumecast.operators.filters import CountingFilter
 from plumecast.operators.gates import count_impossible
 from plumecast.operators.hourly import continuity, densify, latest_per_hour, with_ts
 from plumecast.operators.series import HOURLY, Series
-from plumecast.settings import MISSING_CODE, STATION, TARGET
+from plumecast.settings import MISSING_CODE, ROW_KEY, STATION, TARGET
 from plumecast.sources.files import materialize
 from plumecast.sources.observations import list_observations, parse_requests
 from plumecast.sources.store import Workspace
@@ -141,14 +142,16 @@ def score_station_hours(
     """Backfill forecasts for every station and hour that has all features.
 
     Nothing is filled, so no forecast depends on a later reading. The result replaces ``version_<n>/forecasts``, and
-    ``coverage`` beside it counts each station's hours that were dropped as incomplete.
+    ``dropped_rows`` beside it has the number of hours that were incomplete.
     """
     model = load_production_model(spark, data_dir, registry_dir)
-    hours = model.forecast(hourly_features(latest_per_hour(read_table(spark, data_dir, "readings"), INPUT_CHANNELS)))
-    scored = materialize(hours.select(*STATION, *named(**FORECAST_TIMES), "version_no", "forecast"))
+    hours = hourly_features(latest_per_hour(read_table(spark, data_dir, "readings"), INPUT_CHANNELS))
+    complete = CountingFilter(hours.select(*ROW_KEY, *FEATURES), NEXT_DAY.is_complete())
+    scored = model.forecast(complete.rows).select(*STATION, *named(**FORECAST_TIMES), "version_no", "forecast")
     workspace = Workspace.open(spark, output_dir, "backfill").child(f"version_{model.version_no}")
-    coverage = summarise(scored, STATION, n_hours="count(*)", n_dropped="count_if(forecast IS NULL)")
-    return workspace.replace(forecasts=scored.where("forecast IS NOT NULL"), coverage=coverage)["forecasts"]
+    forecasts = workspace.table("forecasts").replace(scored)
+    workspace.table("dropped_rows").replace(complete.report())
+    return forecasts
 
 
 def latest_station_forecast(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:

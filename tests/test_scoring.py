@@ -68,7 +68,7 @@ def test_a_backfill_replaces_only_its_own_version(spark, tmp_path):
         data = write_tables(tmp_path, readings=numbered(hours(1, "2005-01-01", n_hours)), model_versions=versions)
         scoring.score_station_hours(spark, data, tmp_path)
     assert [stored(spark, tmp_path, f"version_{number}/forecasts").count() for number in (2, 10)] == [2, 3]
-    assert rows_of(stored(spark, tmp_path, "version_10/coverage"), "n_hours", "n_dropped") == [(147, 144)]
+    assert rows_of(stored(spark, tmp_path, "version_10/dropped_rows"), "n_dropped") == [(144,)]
 
 
 @pytest.mark.parametrize(
