@@ -1,15 +1,17 @@
-"""The command line: one subcommand per job, with the job's plain parameters as options."""
+"""The command line: one subcommand per job, with the job's parameters as options."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from plumecast.catalog import JOBS
 from plumecast.models.registry import NoProductionModelError
 from plumecast.plans.ingestion import import_logger_folder
 from plumecast.session import start_session
-from plumecast.sources.store import MissingTableError
+from plumecast.sources.store import FILE_OPTIONS, MissingTableError
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +26,23 @@ OPTION_TYPES = {
 }
 
 
+def _settings_like(defaults: object) -> Callable[[str], object]:
+    def json_object(text: str) -> object:
+        return replace(defaults, **json.loads(text))
+
+    return json_object
+
+
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        if parameter.default is inspect.Parameter.empty:
+        option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if default is inspect.Parameter.empty:
             command.add_argument(parameter.name)
-        elif parameter.annotation in OPTION_TYPES:
-            option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, default=parameter.default, **OPTION_TYPES[parameter.annotation])
+        elif is_dataclass(default):
+            explanation = f"a JSON object that overrides any of {json.dumps(asdict(default))}"
+            command.add_argument(option, default=default, type=_settings_like(default), help=explanation)
+        else:
+            command.add_argument(option, default=default, **OPTION_TYPES[parameter.annotation])
     command.set_defaults(job=job)
 
 
@@ -38,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plumecast", description="Run a job on the tables in a folder.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="print this many rows of the result")
+    parser.add_argument("--save", metavar="PATH", help="write the whole result to this new folder")
+    parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="the format to save in")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in (import_logger_folder, *JOBS.values()):
         description = inspect.getdoc(job).replace("``", "")
@@ -47,14 +61,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it refused its input: a missing table or model, or a failed hard rule."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, n_shown = options.pop("job"), options.pop("master"), options.pop("show")
+    """Run one job. The exit status is 1 if it refused its input or stopped before its last stage."""
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("plumecast").setLevel(logging.INFO)
+    spark, parameters = start_session(options.master), list(inspect.signature(options.job).parameters)[1:]
     try:
-        job(start_session(master), **options).show(n_shown, truncate=False)
+        result = options.job(spark, **{name: getattr(options, name) for name in parameters})
     except (MissingTableError, NoProductionModelError, ValueError) as refusal:
         log.error("%s", refusal)
         return 1
-    return 0
+    if options.save:
+        result.write.save(options.save, options.format, **FILE_OPTIONS)
+        result = spark.read.load(options.save, options.format, result.schema, **FILE_OPTIONS)
+    result.show(options.show, truncate=False)
+    return int("stopped_at" in result.columns and result.first()["stopped_at"] is not None)

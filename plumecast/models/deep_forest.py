@@ -29,6 +29,7 @@ from plumecast.sources.store import Workspace
 
 MAX_TASK_ROWS = 100_000
 CANDIDATE_CUTS = 32
+JOINS_PER_LINEAGE = 6
 MIN_GAIN = 1e-12
 
 # Cumulative Poisson(1) probabilities: how often a row is drawn into a tree's bootstrap sample.
@@ -189,6 +190,8 @@ class DeepForest:
                     break
                 levels.append(splits)
                 bagged = _descend(bagged, splits).where("node > 0").drop("node_mean")
+                if len(levels) % JOINS_PER_LINEAGE == 0:
+                    bagged = materialize(bagged)
         return cls(levels, materialize(_finish_nodes(bagged, max_depth, min_leaf)), n_trees, features)
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from plumecast.sources.store import Workspace
 UNLIMITED_DEPTH = 30
 
 # Every partition builds a histogram of every open node, so small tables are faster in few partitions.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
 
 BOOSTING_MIN_LEAF = 20

@@ -1,5 +1,6 @@
 from plumecast.catalog import JOBS
 from plumecast.cli import build_parser, main
+from plumecast.settings import GateLimits
 
 
 def test_every_job_has_a_command():
@@ -8,7 +9,17 @@ def test_every_job_has_a_command():
     assert "drift_psi" in parser.format_help()
 
 
-def test_the_command_line_passes_options_and_signals_failure(spark, network_dir, tmp_path, capsys):
-    assert main(["--show", "1", "longer_horizon_features", network_dir, "--horizon", "72", "--lags", "72", "96"]) == 0
+def test_settings_are_overridden_by_json():
+    options = build_parser().parse_args(["run_all_stages", "data", "--limits", '{"min_rows": 5}'])
+    assert options.limits == GateLimits(min_rows=5)
+
+
+def test_a_job_gets_its_options_and_its_result_is_saved(spark, network_dir, tmp_path, capsys):
+    job = ["longer_horizon_features", network_dir, "--horizon", "72", "--lags", "72", "96"]
+    assert main(["--show", "1", "--save", str(tmp_path / "result"), "--format", "csv", *job]) == 0
     assert "lag96" in capsys.readouterr().out
+    assert next(tmp_path.glob("result/*.csv")).read_text().startswith("station_id,ts,lag72,lag96,mean3h")
+
+
+def test_missing_input_is_a_failure(spark, tmp_path):
     assert main(["run_all_stages", str(tmp_path)]) == 1
