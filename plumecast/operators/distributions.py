@@ -30,12 +30,16 @@ FENCE_WIDTH = 3
 
 @dataclass(frozen=True)
 class ValueCounts:
-    """A table with a row per group and distinct ``value`` (null for missing) and a count column for each side."""
+    """A table with a row per group and distinct ``value`` (null for missing) and a count column for each side.
+
+    Where one of the grouping columns is ``variable``, it is an index into ``variables``.
+    """
 
     table: DataFrame
     groups: tuple[str, ...]
     sides: tuple[str, ...]
     crowded: bool
+    variables: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, table: DataFrame, groups: Sequence[str], sides: Sequence[str] = ("n",), at_most: float = inf) -> Self:
@@ -47,6 +51,10 @@ class ValueCounts:
         too_large = summarise(stored, groups, size="count(*)").where(f"size > {MAX_VALUES_PER_TASK}")
         return cls(stored, tuple(groups), tuple(sides), at_most > MAX_VALUES_PER_TASK and not too_large.isEmpty())
 
+    def with_names(self, result: DataFrame) -> DataFrame:
+        """A result derived from the counts, with each variable's name in place of its index."""
+        return name_variables(result, self.variables) if self.variables else result
+
     def cumulative(self) -> DataFrame:
         """The counts with each side's values ``<side>_so_far`` and in ``<side>_total``, and the ``following`` value."""
         weights = {side: f"nvl2(value, {side}, 0L)" for side in self.sides}
@@ -87,8 +95,8 @@ def count_values(
     flags = {f"_in_{side}": f"if({condition}, 1, 0)" for side, condition in sides.items()}
     long = melt(derive(sizes.gather(counted) if sizes else counted, **flags), [*keys, *flags], variables)
     counts = summarise(long, [*keys, "variable", "value"], **{side: f"sum(_in_{side})" for side in sides})
-    at_most = sizes.largest if sizes else inf
-    return ValueCounts.of(name_variables(counts, variables), [*keys, "variable"], list(sides), at_most)
+    stored = ValueCounts.of(counts, [*keys, "variable"], list(sides), sizes.largest if sizes else inf)
+    return replace(stored, variables=tuple(variables))
 
 
 def describe(counts: ValueCounts) -> DataFrame:
@@ -128,4 +136,4 @@ def describe(counts: ValueCounts) -> DataFrame:
         skew_value=f"""CASE WHEN n_values < 3 THEN NULL WHEN n_distinct = 1 THEN 0D
             ELSE try_divide({third_moment}, pow({variance}, 1.5D)) * {correction} END""",
     )
-    return described.drop("m1", "m2", "m3")
+    return counts.with_names(described.drop("m1", "m2", "m3"))

@@ -19,7 +19,7 @@ from plumecast.functions.divergence import (
     traffic_light,
 )
 from plumecast.functions.numeric import bin_between, equal_width_bin, highest_first
-from plumecast.functions.sql import derive, named, over, string, summarise, unroll
+from plumecast.functions.sql import array, derive, named, over, string, summarise, unroll
 from plumecast.operators.distributions import ValueCounts, count_values
 from plumecast.operators.skew import join_lookup
 from plumecast.operators.variables import finite_values, melt, name_variables
@@ -86,7 +86,8 @@ def stability(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS) -> DataFr
     """
     per_bin = _count_between(counts, _inner_edges(counts, limits.bins), limits.bins)
     binned = _collect_bins(_per_batch(counts, per_bin, lambda _: {"bin_no": "bin_no"}), counts.groups, limits.bins)
-    return derive(with_stability(binned, limits), degenerate=f"{ENOUGH_VALUES} AND single_bin").drop("single_bin")
+    scored = derive(with_stability(binned, limits), degenerate=f"{ENOUGH_VALUES} AND single_bin")
+    return counts.with_names(scored.drop("single_bin"))
 
 
 def cumulative_distances(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS) -> DataFrame:
@@ -118,7 +119,7 @@ def cumulative_distances(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS
     measured = _per_batch(counts, totals, figures).where("in_batch > 0").drop("in_reference", "in_batch")
     scaled = derive(measured, z="ks * sqrt(double(n_reference) * n_batch / greatest(n_reference + n_batch, 1))")
     tested = derive(scaled, p_value=kolmogorov_tail("z")).drop("z")
-    return derive(tested, significant=f"p_value < {limits.significance}D")
+    return counts.with_names(derive(tested, significant=f"p_value < {limits.significance}D"))
 
 
 def jensen_shannon_distance(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS) -> DataFrame:
@@ -142,7 +143,7 @@ def jensen_shannon_distance(counts: ValueCounts, limits: DriftLimits = DRIFT_LIM
     )
     distance = f"if(single_bin, 0D, {jensen_shannon('reference_bins', 'batch_bins')})"
     measured = derive(_collect_bins(per_bin, counts.groups, limits.bins), js=f"if({ENOUGH_VALUES}, {distance}, NULL)")
-    return measured.drop("single_bin", "reference_bins", "batch_bins")
+    return counts.with_names(measured.drop("single_bin", "reference_bins", "batch_bins"))
 
 
 def all_measures(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS) -> DataFrame:
@@ -178,7 +179,7 @@ def reference_bins(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS, min_
     every_bin = derive(edges, bin_no="explode(sequence(0, size(edges)))")
     counted = every_bin.join(_count_between(counts, edges, limits.bins), [*counts.groups, "bin_no"], "left")
     sized = derive(counted, n_total=f"sum({reference}) {over(counts.groups)}").where(f"n_total >= {min_values}")
-    return sized.select(
+    return counts.with_names(sized).select(
         *counts.groups,
         "bin_no",
         *named(
@@ -208,12 +209,12 @@ class FrozenReference:
 
     def tally(self, rows: DataFrame, columns: Sequence[str], batch: str) -> DataFrame:
         """Per key, variable and value of the ``batch`` column, the counts in the reference's bins. Works on streams."""
-        variables = finite_values(columns)
-        groups = [*self.keys, "variable"]
-        long = name_variables(melt(rows, [*self.keys, batch], variables), variables)
-        with_edges = join_lookup(long, self._packed.select(*groups, "edges"), groups, "left")
+        groups, index = [*self.keys, "variable"], f"int(array_position({array(map(string, columns))}, variable)) - 1"
+        edges = derive(self._packed, variable=index).select(*groups, "edges")
+        with_edges = join_lookup(melt(rows, [*self.keys, batch], finite_values(columns)), edges, groups, "left")
         binned = derive(with_edges, bin_no=bin_between("value", "edges", self.limits.bins - 1))
-        return summarise(binned, [*groups, batch], batch_bins=tally("bin_no", self.limits.bins))
+        tallies = summarise(binned, [*groups, batch], batch_bins=tally("bin_no", self.limits.bins))
+        return name_variables(tallies, columns)
 
     def stability(self, tallies: DataFrame) -> DataFrame:
         """The stability index and status of each tally."""

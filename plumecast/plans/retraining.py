@@ -5,6 +5,8 @@ segment that can be the holdout. All of them are fitted and measured together, i
 walk through the batches then only picks among a site's few rows.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.functions.numeric import relative_change
@@ -13,7 +15,6 @@ from plumecast.models import ridge
 from plumecast.operators import drift
 from plumecast.operators.accuracy import with_errors
 from plumecast.operators.decisions import RETRAIN, decide
-from plumecast.operators.distributions import ValueCounts
 from plumecast.operators.features import FEATURES
 from plumecast.operators.skew import join_lookup
 from plumecast.operators.splits import in_segments
@@ -81,7 +82,7 @@ def _drift_per_holdout(rows: DataFrame) -> DataFrame:
         unseen = {batch: "0L" if batch in seen else batch for batch in BATCHES}
         scenarios.append({"holdout_no": str(holdout_no), "reference": " + ".join(seen), **unseen})
     table = unroll(by_segment.table, [*by_segment.groups, "value"], scenarios)
-    counts = ValueCounts(table, (*MODEL_KEY, "variable"), ("reference", *BATCHES), by_segment.crowded)
+    counts = replace(by_segment, table=table, groups=(*MODEL_KEY, "variable"), sides=("reference", *BATCHES))
     return summarise(drift.stability(counts), [*MODEL_KEY, "batch"], max_psi="max(psi)")
 
 

@@ -7,6 +7,7 @@ from plumecast.operators import distributions, drift, skew
 from plumecast.plans import drift as drift_jobs
 from plumecast.plans import drift_sql, quality, quality_sql
 from plumecast.settings import DRIFT_LIMITS
+from plumecast.streaming import monitoring, monitoring_sql
 from tests.support import assert_matches_sql, rows_of
 
 SHIFTS = (0, 1, 3, 8, 40)
@@ -77,6 +78,7 @@ def test_any_table_may_have_awkward_column_names(spark):
         (drift_jobs.drift_wasserstein, drift_sql.DRIFT_WASSERSTEIN),
         (drift_jobs.drift_any_table, drift_sql.DRIFT_ANY_TABLE),
         (quality.describe_channels, quality_sql.DESCRIBE_CHANNELS),
+        (monitoring.stream_drift, monitoring_sql.STREAM_DRIFT),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

@@ -83,6 +83,7 @@ def test_nodes_too_large_for_a_task_are_split_by_spark(spark, train_and_test, tm
     expected = [error_ratio(in_tasks, name) for name in outputs.values()]
 
     monkeypatch.setattr(deep_forest, "MAX_TASK_ROWS", 200)
+    monkeypatch.setattr(deep_forest, "JOINS_PER_LINEAGE", 2)
     export_model(DeepForest.fit(train, 6, 30, 5), Workspace(spark, str(tmp_path)), {})
     forest = load_model(Workspace(spark, str(tmp_path)))
     assert len(forest.levels) >= 2 and forest.n_trees == 6
@@ -115,6 +116,8 @@ def test_the_default_ensembles_gain_a_tenth_over_persistence(spark, sample_dir,
     metrics = stored(spark, tmp_path, "metrics").where("segment = 'validation'").first()
     assert metrics["mae"] == pytest.approx(errors["prediction"])
     assert (tmp_path / metrics["model_folder"] / "card.json").exists()
+    if job is modelling.random_forest_forecast:
+        assert stored(spark, tmp_path, "importances").toPandas()["importance"].sum() == pytest.approx(1)
 
 
 def test_a_restarted_search_repeats_no_fit(spark, data_dir, tmp_path):
