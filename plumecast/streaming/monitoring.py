@@ -47,7 +47,7 @@ def stream_request_metrics(
         touched = added = counts.append(count_latencies(with_hour(batch), key), tag)
         if len(counts.commits()) > 1:
             earliest = added.selectExpr("coalesce(min(hour), 0)").first()[0]
-            touched = counts.read().where(f"hour >= {earliest}").join(added, key, "semi")
+            touched = counts.read().where(f"hour >= {earliest}").join(added.select(*key).distinct(), key, "semi")
         metrics = exact_latency_metrics(touched, key)
         timed = derive(metrics, window_start=hour_start("hour"), calls_per_minute="n_calls / 60")
         figures = ("n_calls", "n_errors", "availability", "calls_per_minute", "mean_ms", "p50_ms", "p95_ms", "max_ms")
