@@ -1,5 +1,6 @@
 """The one feature definition that training, batch scoring and streams share."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -39,7 +40,7 @@ class FeatureSpec:
     windows: tuple[int, ...] = (3, 24)
 
     def __post_init__(self) -> None:
-        if min(self.horizon, *self.windows, 1) < 1:
+        if any(hours < 1 for hours in (self.horizon, *self.windows)):
             raise ValueError("The horizon and all windows must be at least one hour")
         if too_recent := [lag for lag in self.target_lags if lag < self.horizon]:
             raise LeakageError(f"Lags {too_recent} are shorter than the horizon of {self.horizon} hours")
@@ -48,7 +49,7 @@ class FeatureSpec:
     def target_lags(self) -> tuple[int, ...]:
         if self.lags is not None:
             return tuple(self.lags)
-        last_known_week = -(-self.horizon // HOURS_PER_WEEK) * HOURS_PER_WEEK
+        last_known_week = math.ceil(self.horizon / HOURS_PER_WEEK) * HOURS_PER_WEEK
         return tuple(sorted({self.horizon, self.horizon + 1, self.horizon + HOURS_PER_DAY, last_known_week}))
 
     @property

@@ -1,7 +1,4 @@
-"""Approximate profiles and drift, for histories whose exact value counts cost too much.
-
-Each task reduces its rows to fixed-size sketches, so only sketches are shuffled.
-"""
+"""Approximate profiles and drift from fixed-size sketches, for histories whose exact value counts cost too much."""
 
 from collections.abc import Sequence
 
@@ -11,7 +8,7 @@ from pyspark.sql import functions as F
 from plumecast.functions.clock import Calendar
 from plumecast.functions.divergence import tally, total
 from plumecast.functions.numeric import bin_between
-from plumecast.functions.sql import array, derive, double, named, over, string, struct, summarise
+from plumecast.functions.sql import array, derive, double, named, over, string, summarise, unroll
 from plumecast.operators.distributions import ValueCounts
 from plumecast.operators.drift import ENOUGH_VALUES, cumulative_distances, with_stability
 from plumecast.operators.skew import KeySizes
@@ -28,38 +25,60 @@ SKETCH_POINTS = 2000
 # The distinct-count sketch has 2^14 registers, for a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+# The sketches of this many tasks are merged in a first step, and the aggregate that merges each kind of result.
+MERGE_FAN_IN = 500
+MERGED_BY = {
+    "count": "sum",
+    "count_if": "sum",
+    "sum": "sum",
+    "min": "min",
+    "max": "max",
+    "kll_sketch_agg_double": "kll_merge_agg_double",
+    "hll_sketch_agg": "hll_union_agg",
+}
+
+
+def quantile_sketch(value: str, size: int = QUANTILE_SKETCH_SIZE) -> str:
+    return f"kll_sketch_agg_double({value}, {size})"
+
+
+def quantiles_of(sketch: str, levels: Sequence[float]) -> str:
+    """An array of approximate quantiles, each one of the values, from a sketch that is not empty."""
+    return f"kll_sketch_get_quantile_double({sketch}, {array(map(double, levels))})"
+
 
-def sketched_quantiles(value: str, levels: Sequence[float], size: int = QUANTILE_SKETCH_SIZE) -> str:
-    """The aggregate for an array of approximate quantiles, each one of the values; null without values."""
-    sketch = f"kll_sketch_agg_double({value}, {size})"
-    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {array(map(double, levels))}), NULL)"
+def summarise_in_two_steps(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Aggregate keys that occur in nearly every task, without one task having to merge all their sketches."""
+    bundled = derive(rows, bundle=f"spark_partition_id() DIV {MERGE_FAN_IN}")
+    merges = {name: f"{MERGED_BY[sql.partition('(')[0]]}({name})" for name, sql in aggregates.items()}
+    return summarise(summarise(bundled, [*keys, "bundle"], **aggregates), keys, **merges)
 
 
 def approx_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key and column: exact count and extremes, approximate quartiles and number of distinct values."""
-    profiles = {
-        column: struct(
-            {
-                "variable": string(column),
-                "n_values": f"count({value})",
-                "min_value": f"min({value})",
-                "max_value": f"max({value})",
-                "quartiles": sketched_quantiles(value, [0.25, 0.5, 0.75]),
-                "distinct": f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {DISTINCT_SKETCH_BITS})",
-            }
-        )
-        for column, value in finite_values(columns).items()
-    }
-    per_key = summarise(KeySizes.of(rows, keys).gather(rows), keys, profiles=array(profiles.values()))
-    sketched = per_key.selectExpr(*keys, "inline(profiles)")
+    aggregates, records = {}, []
+    for i, (column, value) in enumerate(finite_values(columns).items()):
+        figures = {
+            "n_values": f"count({value})",
+            "min_value": f"min({value})",
+            "max_value": f"max({value})",
+            "ranks": quantile_sketch(value),
+            "hashes": f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {DISTINCT_SKETCH_BITS})",
+        }
+        aggregates |= {f"{name}_{i}": sql for name, sql in figures.items()}
+        records.append({"variable": string(column), **{name: f"{name}_{i}" for name in figures}})
+
+    sizes = KeySizes.of(rows, keys)
+    per_key = (summarise_in_two_steps if sizes.hot else summarise)(sizes.gather(rows), keys, **aggregates)
+    sketched = unroll(per_key, keys, records).where("n_values > 0")
     estimated = derive(
-        sketched.where("n_values > 0"),
+        derive(sketched, quartiles=quantiles_of("ranks", [0.25, 0.5, 0.75])),
         q1="quartiles[0]",
         median_value="quartiles[1]",
         q3="quartiles[2]",
-        n_distinct="least(hll_sketch_estimate(`distinct`), n_values)",
+        n_distinct="least(hll_sketch_estimate(hashes), n_values)",
     )
-    return estimated.drop("quartiles", "distinct")
+    return estimated.drop("ranks", "hashes", "quartiles")
 
 
 def _values_by_period(rows: DataFrame, columns: Sequence[str], periods: Calendar) -> DataFrame:
@@ -69,15 +88,15 @@ def _values_by_period(rows: DataFrame, columns: Sequence[str], periods: Calendar
 
 def _sketch(rows: DataFrame, columns: Sequence[str], periods: Calendar, levels: Sequence[float]) -> DataFrame:
     """One stored row per period and column. Sketches depend on merge order, so they are computed only once."""
-    sketches = summarise(
+    sketches = summarise_in_two_steps(
         _values_by_period(rows, columns, periods),
         ["period", "variable"],
         n="count(*)",
         low="min(value)",
         high="max(value)",
-        points=sketched_quantiles("value", levels),
+        ranks=quantile_sketch("value"),
     )
-    return materialize(sketches)
+    return materialize(derive(sketches, points=quantiles_of("ranks", levels)).drop("ranks"))
 
 
 def approx_stability(

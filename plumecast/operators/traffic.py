@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from plumecast.functions.clock import day_and_week
 from plumecast.functions.sql import derive, named, over, summarise, unroll
 from plumecast.operators.distributions import ValueCounts
-from plumecast.operators.sketches import sketched_quantiles
+from plumecast.operators.sketches import quantile_sketch, quantiles_of, summarise_in_two_steps
 
 # A refused request (4xx) is the caller's fault and does not count against the service.
 IS_ERROR = "status_code >= 500"
@@ -43,25 +43,26 @@ def instance_metrics(calls: DataFrame, recent_calls: int = RECENT_CALLS) -> Data
     return totals.join(latencies, keys)
 
 
-def call_totals(calls: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Calls, errors, and mean and highest latency per key, and any further aggregates."""
-    return summarise(
-        calls,
-        keys,
-        n_calls="count(*)",
-        n_errors=f"count_if({IS_ERROR})",
-        mean_ms="avg(latency_ms)",
-        max_ms="max(latency_ms)",
-        **aggregates,
-    )
+def call_totals(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Calls, errors and mean latency per key."""
+    return summarise(calls, keys, n_calls="count(*)", n_errors=f"count_if({IS_ERROR})", mean_ms="avg(latency_ms)")
 
 
 def latency_rollup(calls: DataFrame) -> DataFrame:
     """Totals and sketched latency percentiles per endpoint and day, and per endpoint and week."""
-    windowed = unroll(calls, ["endpoint", "status_code", "latency_ms"], day_and_week("ts"))
-    percentiles = sketched_quantiles("latency_ms", [0.5, 0.95], LATENCY_SKETCH_SIZE)
-    totals = call_totals(windowed, ["endpoint", "window_days", "window_start"], percentiles=percentiles)
-    return derive(totals, p50_ms="percentiles[0]", p95_ms="percentiles[1]").drop("percentiles")
+    window = ["endpoint", "window_days", "window_start"]
+    totals = summarise_in_two_steps(
+        unroll(calls, ["endpoint", "status_code", "latency_ms"], day_and_week("ts")),
+        window,
+        n_calls="count(*)",
+        n_errors=f"count_if({IS_ERROR})",
+        total_ms="sum(latency_ms)",
+        max_ms="max(latency_ms)",
+        ranks=quantile_sketch("latency_ms", LATENCY_SKETCH_SIZE),
+    )
+    latencies = named(mean_ms="total_ms / n_calls", max_ms="max_ms", p50_ms="percentiles[0]", p95_ms="percentiles[1]")
+    estimated = derive(totals, percentiles=quantiles_of("ranks", [0.5, 0.95]))
+    return estimated.select(*window, "n_calls", "n_errors", *latencies)
 
 
 def count_latencies(calls: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from plumecast.operators import sketches
 from plumecast.plans import drift, quality, service
 from plumecast.settings import CHANNELS, PERIODS
 from tests.support import read_input, split_by
@@ -43,6 +44,16 @@ def test_channel_profile(spark, any_dir):
             assert_near_rank(row[name], own, level, 0.001)
 
 
+def test_sketches_of_a_hot_key_merge_within_the_same_error(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_FAN_IN", 3)
+    n = 300_000
+    rows = spark.range(0, n + 1, 1, 12).selectExpr(f"id DIV {n} AS k", "double(id) AS x", "double(NULL) AS y")
+    hot, lone = sketches.approx_profile(rows, ["k"], ["x", "y"]).orderBy("k").collect()
+    assert [hot["q1"], hot["median_value"], hot["q3"]] == pytest.approx([n / 4, n / 2, 3 * n / 4], abs=0.001 * n)
+    assert (hot["n_values"], hot["n_distinct"]) == (n, pytest.approx(n, rel=0.05))
+    assert (lone["n_values"], lone["n_distinct"], lone["median_value"]) == (1, 1, n)
+
+
 def test_stability_is_exact_for_its_sketched_edges(spark, any_dir):
     values = sorted_values(finite_cells(any_dir), ["period", "channel"])
     rows = drift.approx_drift_psi(spark, any_dir).collect()
