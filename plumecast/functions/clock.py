@@ -39,6 +39,11 @@ def plus_hours(ts: str, hours: int) -> str:
     return f"({ts} + INTERVAL {hours} HOURS)"
 
 
+def hour_instant(ts: str) -> str:
+    """The start of the hour as a TIMESTAMP, which watermarks need, reading station time as UTC."""
+    return f"timestamp_micros({hour_number(ts)} * {MICROS_PER_HOUR}L)"
+
+
 def epoch_micros(ts: str) -> str:
     within_hour = f"minute({ts}) * 60000000L + bigint(extract(SECOND FROM {ts}) * 1000000)"
     return f"({hour_number(ts)} * {MICROS_PER_HOUR}L + {within_hour})"

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from plumecast.functions.clock import hour_number, plus_hours
+from plumecast.functions.clock import hour_instant, hour_number, plus_hours
 from plumecast.functions.sql import derive
 from plumecast.session import run_together
 from plumecast.settings import LATE_AFTER_HOURS
@@ -27,6 +27,19 @@ def on_time(happened: str = "ts", arrived: str = "received_at") -> str:
     return f"{arrived} <= {plus_hours(happened, LATE_AFTER_HOURS)}"
 
 
+def watermarked(rows: DataFrame, event_time: str, arrived: str = "received_at") -> DataFrame:
+    """Add ``event_time`` with a watermark that no row that came in time can fall behind.
+
+    One station whose clock runs ahead would push a plain watermark past everybody else's rows. Spark takes the
+    lowest of a query's watermarks, so a second one follows the arrival times, on a branch that yields no rows.
+    """
+
+    def marked(time: str) -> DataFrame:
+        return derive(rows, event_time=time).withWatermark("event_time", f"{LATE_AFTER_HOURS + 1} hours")
+
+    return marked(event_time).unionByName(marked(hour_instant(arrived)).where("event_time IS NULL"))
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """One micro-batch of readings that came in time, with the hours that the batch before it chose to remember."""

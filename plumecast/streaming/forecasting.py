@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumecast.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_number
+from plumecast.functions.clock import epoch_micros, hour_instant
 from plumecast.functions.numeric import is_finite
 from plumecast.functions.sql import all_of, derive, named, summarise
 from plumecast.models.registry import load_production_model
@@ -10,10 +10,10 @@ from plumecast.operators.features import FEATURES, INPUT_CHANNELS, NEXT_DAY, hou
 from plumecast.operators.hourly import ARRIVAL_ORDER, first_per_hour, with_hour
 from plumecast.operators.series import UP_TO_HERE, Series
 from plumecast.plans.scoring import FORECAST_TIMES
-from plumecast.settings import LATE_AFTER_HOURS, ROW_KEY, STATION, TARGET
+from plumecast.settings import ROW_KEY, STATION, TARGET
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import stream_table
-from plumecast.streaming.arrivals import STATION_HOUR, Arrivals, follow_readings, on_time
+from plumecast.streaming.arrivals import STATION_HOUR, Arrivals, follow_readings, on_time, watermarked
 from plumecast.streaming.runner import run_stateful
 
 LOOK_BACK = NEXT_DAY.history_hours - 1
@@ -90,16 +90,17 @@ def stream_late_labels(
 
     Both streams are watermarked by the hour being forecast, so rows leave the join's state when that hour closes.
     """
-
-    def by_target_hour(rows: DataFrame, micros: str, row_id: str, *columns: str) -> DataFrame:
-        timed = rows.selectExpr(*STATION, f"timestamp_micros({micros}) AS event_time", row_id, *columns)
-        return timed.withWatermark("event_time", f"{LATE_AFTER_HOURS + 1} hours").dropDuplicates([row_id, "event_time"])
-
     forecasts = stream_table(spark, data_dir, "forecast_log", files_per_batch).where(on_time("base_ts", "issued_at"))
     readings = stream_table(spark, data_dir, "readings", files_per_batch).where(f"{on_time()} AND {is_finite(TARGET)}")
-    issued = by_target_hour(forecasts, epoch_micros("target_ts"), "forecast_id", "target_ts", "forecast")
-    measured = by_target_hour(readings, f"{hour_number('ts')} * {MICROS_PER_HOUR}", "reading_id", f"{TARGET} AS actual")
-    pairs = issued.join(measured, [*STATION, "event_time"]).selectExpr(
+    key = [*STATION, "event_time"]
+
+    def once_each(rows: DataFrame, row_id: str, *columns: str) -> DataFrame:
+        return rows.selectExpr(*key, row_id, *columns).dropDuplicates([row_id, "event_time"])
+
+    forecasts = watermarked(forecasts, f"timestamp_micros({epoch_micros('target_ts')})", "issued_at")
+    issued = once_each(forecasts, "forecast_id", "target_ts", "forecast")
+    measured = once_each(watermarked(readings, hour_instant("ts")), "reading_id", f"{TARGET} AS actual")
+    pairs = issued.join(measured, key).selectExpr(
         "forecast_id", "reading_id", *STATION, "target_ts", "forecast", "actual", "actual - forecast AS residual"
     )
     workspace = Workspace.open(spark, output_dir, "stream-labels")

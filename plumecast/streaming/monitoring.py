@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.functions.clock import MICROS_PER_HOUR, hour_number, hour_start, week_start
+from plumecast.functions.clock import MICROS_PER_HOUR, hour_instant, hour_start, week_start
 from plumecast.functions.numeric import is_finite, nan_to_null
 from plumecast.functions.sql import derive, named, summarise
 from plumecast.operators.drift import ENOUGH_VALUES, FrozenReference
@@ -12,21 +12,11 @@ from plumecast.operators.hourly import with_hour
 from plumecast.operators.series import HOURLY
 from plumecast.operators.traffic import count_latencies, exact_latency_metrics
 from plumecast.plans.drift import freeze_reference_bins
-from plumecast.settings import (
-    BATCHES,
-    CHANNELS,
-    HISTORY_LIMITS,
-    LATE_AFTER_HOURS,
-    MAX_GAP_HOURS,
-    PERIODS,
-    SITE,
-    STATION,
-    TARGET,
-)
+from plumecast.settings import BATCHES, CHANNELS, HISTORY_LIMITS, MAX_GAP_HOURS, PERIODS, SITE, STATION, TARGET
 from plumecast.sources.files import materialize
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import stream_table
-from plumecast.streaming.arrivals import STATION_HOUR, Arrivals, follow_readings, on_time
+from plumecast.streaming.arrivals import STATION_HOUR, Arrivals, follow_readings, on_time, watermarked
 from plumecast.streaming.runner import run_stateful, run_stream
 
 QUALITY_WINDOW, QUALITY_SLIDE = "24 hours", "6 hours"
@@ -61,15 +51,10 @@ def stream_quality_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``windows`` current: each site's missing targets and impossible values over a sliding day."""
-    faults = derive(
-        stream_table(spark, data_dir, "readings", files_per_batch).where(on_time()),
-        event_time=f"timestamp_micros({hour_number('ts')} * {MICROS_PER_HOUR})",
-        is_null=f"{nan_to_null(TARGET)} IS NULL",
-        impossible=count_impossible(),
-    )
+    readings = stream_table(spark, data_dir, "readings", files_per_batch).where(on_time())
+    faults = named(is_null=f"{nan_to_null(TARGET)} IS NULL", impossible=count_impossible())
     totals = (
-        faults.select(*SITE, "event_time", "is_null", "impossible")
-        .withWatermark("event_time", f"{LATE_AFTER_HOURS} hours")
+        watermarked(readings.select(*SITE, "ts", "received_at", *faults), hour_instant("ts"))
         .groupBy(*SITE, F.window("event_time", QUALITY_WINDOW, QUALITY_SLIDE))
         .agg(*named(n_rows="count(*)", null_share="count_if(is_null) / count(*)", n_impossible="sum(impossible)"))
     )

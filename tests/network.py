@@ -109,6 +109,7 @@ def _readings() -> list[dict]:
             *hours(9, "2005-02-03", 180, site=2),
             *hours(10, "2004-09-30 23:00", 5, site=10),
             *silent,
+            *(row | {"received_at": at("2004-10-02")} for row in hours(12, "2005-02-20", 30, site=9)),
         ]
     )
     return rows + [row for row in rows if row["station_id"] in (3, 8)][::45]
@@ -199,7 +200,7 @@ def _forecasts(readings: Sequence[dict]) -> list[dict]:
     for i, row in enumerate([row for row in readings if row["station_id"] > 2] + list(readings[::40])):
         base = row["ts"] if i % 7 == 0 else row["ts"].replace(minute=0)
         delay = (49 * HOUR, 48 * HOUR, 30 * HOUR)[i % 50] if i % 50 < 3 else 55 * MINUTE
-        times = {"base_ts": base, "target_ts": base + 24 * HOUR, "issued_at": base + delay}
+        times = {"base_ts": base, "target_ts": base + 24 * HOUR, "issued_at": min(base, row["received_at"]) + delay}
         forecasts.append(row | times | {"forecast_id": i, "model_version": "vV"[i % 3 == 0], "forecast": i % 13 * 1.25})
     return forecasts + forecasts[::30]
 

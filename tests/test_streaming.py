@@ -30,6 +30,9 @@ STREAMS = {
     "stream_outages": (["readings"], "state"),
 }
 
+# How to read the state that Spark keeps for the streams with a watermark.
+WATERMARKED_STATE = {"stream_quality_windows": {}, "stream_late_labels": {"joinSide": "left"}}
+
 
 def deliver(source, folder, tables, pieces):
     """Put some of the five pieces of each table into the folder, to be picked up in the order given."""
@@ -81,3 +84,6 @@ def test_micro_batches_and_a_stop_do_not_change_the_result(request, outcomes, sp
         n_late = (readings["received_at"] - readings["ts"] > timedelta(hours=48)).sum()
         assert stored(spark, out, "late_readings").count() == n_late > 0
         assert stored(spark, out, "state").groupBy("station_id").count().where("count > 144 + 49").isEmpty()
+    if name in WATERMARKED_STATE:
+        state = spark.read.load(str(out / "checkpoint"), "statestore", **WATERMARKED_STATE[name])
+        assert 0 < state.count() < result.count() / 4
