@@ -56,6 +56,13 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"array_compact({array(f'if({condition}, {string(name)}, NULL)' for name, condition in conditions.items())})"
 
 
+def let(result: str, /, **bindings: str) -> str:
+    """An expression with names for its parts. Each is computed once, even inside a lambda, and may use earlier ones."""
+    for name, value in reversed(bindings.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
 def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """A window clause."""
     partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""

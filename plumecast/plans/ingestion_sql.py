@@ -99,9 +99,10 @@ FROM (SELECT file_id, {sorted_list("name", "expected")} AS present,
 
 MISSING_CODE_REPORT = f"""
 WITH {_PARSED},
-sizes AS (SELECT file_id, count(*) AS n_rows FROM body GROUP BY file_id),
+sizes AS (SELECT file_id, count(line_no) AS n_rows FROM raw_files LEFT JOIN body USING (file_id) GROUP BY file_id),
 channels AS (SELECT *, unnest([{each("'@'", CHANNELS)}]) AS channel, unnest([{_CHANNEL_NAMES}]) AS name FROM sizes)
-SELECT file_id, n_rows, channel, count(*) FILTER (number = -200) AS n_coded, 100 * n_coded / n_rows AS coded_pct
+SELECT file_id, n_rows, channel, count(*) FILTER (number = -200) AS n_coded,
+    100 * n_coded / nullif(n_rows, 0) AS coded_pct
 FROM channels LEFT JOIN cells USING (file_id, name) GROUP BY file_id, n_rows, channel
 """
 

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from plumecast.operators import skew
+from plumecast.operators.gates import judge_deliveries
 from plumecast.operators.traffic import instance_metrics
 from plumecast.plans import exploration, features, monitoring
+from plumecast.sources.logger_files import parse_files
 from plumecast.sources.tables import read_table
 
 
@@ -49,6 +51,11 @@ def test_features_take_two_shuffles_and_no_python(spark, sample_dir, plan_of):
     assert plan.count("Exchange") == 2 and "partial_max_by" in plan and "Python" not in plan
 
 
+def test_files_are_parsed_once_and_judged_without_a_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(judge_deliveries(parse_files(read_table(spark, sample_dir, "raw_files"))))
+    assert "Exchange" not in plan and plan.count("split(substr(content") == 1
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir, plan_of):
     profile = plan_of(exploration.hour_of_day_profile(spark, sample_dir), "formatted")
     assert "ReadSchema: struct<site_id:bigint,ts:timestamp_ntz,c6h6_gt:double>" in profile
