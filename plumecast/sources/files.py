@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
+
 
 class Location:
     """A path on a Hadoop-compatible file system, for the bookkeeping that the DataFrame API does not offer."""
@@ -51,6 +56,10 @@ class Location:
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
+    def remove_now(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -83,10 +92,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers.
 
     Unlike a cache, the scratch table survives the loss of executors and tells the optimizer its true size.
-    It is removed when the application ends.
+    It is removed at the end of the enclosing ``scratch_scope``, or else when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = scratch_folder(spark)
     rows.write.parquet(path)
     Location(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path that the enclosing ``scratch_scope`` will clear."""
+    path = new_folder(spark, "scratch")
+    if (made := _scratch_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the scratch tables made inside the block when it ends. Yields the list of their paths."""
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield made
+    finally:
+        _scratch_in_scope.reset(token)
+        for path in made:
+            Location(spark, path).remove_now()
+
+
+def keep_last_scratch(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Run steps that end by materializing their result, and remove the scratch tables that led up to it."""
+    with scratch_scope(spark) as made:
+        result = compute()
+        kept = made.pop()
+    if (outer := _scratch_in_scope.get()) is not None:
+        outer.append(kept)
+    return result
