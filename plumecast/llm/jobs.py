@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.llm import bpe, decontamination, language, quality
+from plumecast.llm import bpe, decontamination, language, licenses, passages, quality, repeats, secrets, similarity
 from plumecast.llm.arrays import bounds_of
 from plumecast.llm.corpus import read_documents
 from plumecast.sources.tables import read_table
@@ -22,6 +22,18 @@ def site_aware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(read_documents(spark, data_dir), labels, host=F.col("source"), path=F.col("lang"))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the credentials in each document. Its source stands in for a file path."""
+    docs, path = read_documents(spark, data_dir), F.col("source")
+    forest = secrets.train_forest(secrets.starter_findings(docs, path))
+    return secrets.scan_secrets(docs, forest, path).select("doc_id", "n_secrets", "findings", "redacted")
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take out of each document the passages of 50 words or more that nearly repeat an earlier one."""
+    return passages.remove_repeated_passages(read_documents(spark, data_dir))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. A quarter of them is ``held_out`` of training, to measure accuracy on."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -36,6 +48,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contamination(read_documents(spark, data_dir), benchmark)
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all strings of 200 bytes that occur twice: what each document loses, and a digest of what is left."""
+    return repeats.remove_repeats(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the known licences that each document is or carries."""
+    return licenses.scan_licenses(read_documents(spark, data_dir), licenses.known_licenses(spark))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates and its number of links."""
+    return similarity.jaccard_join(read_documents(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode each document: its token count, and digests of the ids and of the decoded text."""
     vocabulary = bpe.Vocabulary(vocabulary_path)
