@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +23,9 @@ from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, keyed, stored, whol
 from plumecast.llm.tokens import Alphabet
 
 MAX_Q = 8
-MAX_HITS_AT_ONCE = 1 << 20
-SCAN_PORTION = 1 << 17
+MAX_HITS_AT_ONCE = 1 << 18
+ALIGNED_AT_ONCE = 1 << 11
+SCAN_PORTION = 1 << 20
 
 
 class Matching(NamedTuple):
@@ -78,32 +78,42 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return corpus.join(broadcast_if_few(leaking), "doc", "anti").select("row.*")
 
 
-def banded_alignment(pattern: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
-    """The fewest edits that turn the pattern into a part of the text on diagonals low to high, and where it ends.
+def banded_alignments(
+    patterns: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, strips: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Align each pattern with a part of its strip of text. Returns the fewest edits and the first end that has them.
 
-    Beyond its ends, the text is taken to match nothing.
+    Patterns and strips are padded rows. The band has one diagonal for each way to lay a padded pattern on its strip.
+    An alignment is given up once it is over its budget, and then reports one edit more than that.
     """
-    width = high - low + 1
-    places = np.arange(low, high + len(pattern))
-    strip = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
-    slope = np.arange(width)
-    edits = np.zeros(width, np.int64)
-    for symbol, facing in zip(pattern, sliding_window_view(strip, width)):
-        reached = edits + (facing != symbol)
+    width = strips.shape[1] - patterns.shape[1] + 1
+    fewest, ends = budgets + 1, np.zeros_like(lengths)
+    running, patterns, strips = np.arange(len(lengths)), patterns.T.copy(), strips.T.copy()
+    edits = np.zeros((width, len(running)), np.int16)
+    slope = np.arange(width, dtype=np.int16)[:, None]
+    for done in range(1, len(patterns) + 1):
+        reached = edits + (strips[done - 1 : done - 1 + width] != patterns[done - 1])
         np.minimum(reached[:-1], edits[1:] + 1, out=reached[:-1])
         edits = np.minimum.accumulate(reached - slope) + slope
-    best = int(edits.argmin())
-    return int(edits[best]), min(low + best + len(pattern), len(text))
+        hopeful, complete = edits.min(axis=0) <= budgets[running], lengths[running] == done
+        if not (goes_on := hopeful & ~complete).all():
+            found = hopeful & complete
+            fewest[running[found]] = edits[:, found].min(axis=0)
+            ends[running[found]] = edits[:, found].argmin(axis=0) + done
+            if not len(running := running[goes_on]):
+                break
+            patterns, strips, edits = (table.compress(goes_on, axis=1) for table in (patterns, strips, edits))
+    return fewest, ends
 
 
 class GramIndex:
     """The q-grams of passages that share one q, in a hash table. A collision can only add to a band's count."""
 
     def __init__(self, passages: Sequence[Passage]):
-        self.passages = passages
         self._q = passages[0].q
-        lengths = np.array([len(passage.symbols) for passage in passages])
-        budgets = np.array([passage.budget for passage in passages])
+        self._item_ids = pa.array([passage.item_id for passage in passages], pa.int64())
+        self._lengths = lengths = np.array([len(passage.symbols) for passage in passages])
+        self._budgets = budgets = np.array([passage.budget for passage in passages])
         self._needed = lengths + 1 - self._q * (budgets + 1)
         self._reach = int((lengths + budgets).max())
         self._bin_bits = int(budgets.max()).bit_length()
@@ -111,6 +121,8 @@ class GramIndex:
         n_grams = lengths - self._q + 1
         self._slot_bits = int(n_grams.sum()).bit_length() + 2
         symbols = np.concatenate([passage.symbols for passage in passages])
+        self._patterns = np.zeros((len(passages), lengths.max()), np.uint32)
+        self._patterns[np.arange(lengths.max()) < lengths[:, None]] = symbols
         slots = self._slots(symbols)[ranges(bounds_of(lengths)[:-1], n_grams)]
         self._n_entries = np.bincount(slots, minlength=1 << self._slot_bits).astype(np.int32)
         self._first_entry = bounds_of(self._n_entries).astype(np.int32)
@@ -124,8 +136,37 @@ class GramIndex:
         hashes >>= 64 - self._slot_bits
         return hashes.view(np.int64)
 
-    def bands(self, symbols: np.ndarray, offset: int = 0) -> Iterator[tuple[int, int, int]]:
-        """The passage, and the lowest and highest diagonal, of each band that reaches its passage's bound.
+    def occurrences(self, symbols: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """The best occurrence of each passage in each of several texts. A band is aligned in every text it touches."""
+        passage_nos, lows = self._bands(symbols)
+        margin, longest = self._budgets.max(), self._patterns.shape[1]
+        lows, reach = lows - margin, (2 << self._bin_bits) + 2 * margin + longest - 1
+        first_rows, last_rows = row_of(np.clip([lows, lows + reach - 1], 0, len(symbols) - 1), bounds)
+        n_rows = last_rows - first_rows + 1
+        rows, passage_nos, lows = ranges(first_rows, n_rows), np.repeat(passage_nos, n_rows), np.repeat(lows, n_rows)
+
+        edits, ends = np.zeros((2, len(rows)), np.int64)
+        for start in range(0, len(rows), ALIGNED_AT_ONCE):
+            part = slice(start, start + ALIGNED_AT_ONCE)
+            places, nos = lows[part, None] + np.arange(reach), passage_nos[part]
+            inside = (places >= bounds[rows[part], None]) & (places < bounds[rows[part] + 1, None] - 1)
+            strips = symbols.take(places, mode="clip") * inside
+            edits[part], ends[part] = banded_alignments(self._patterns[nos], self._lengths[nos], self._budgets[nos], strips)
+
+        ends = np.minimum(lows + ends, bounds[rows + 1] - 1)
+        order = np.lexsort((ends, edits, pairs := rows * len(self._lengths) + passage_nos))
+        best = order[run_starts(pairs[order])]
+        best = best[edits[best] <= self._budgets[passage_nos[best]]]
+        return {
+            "row": rows[best],
+            "item_id": self._item_ids.take(passage_nos[best]),
+            "end": ends[best],
+            "length": self._lengths[passage_nos[best]],
+            "edits": edits[best],
+        }
+
+    def _bands(self, symbols: np.ndarray, offset: int = 0) -> np.ndarray:
+        """The passage and the lowest diagonal of each band that reaches its passage's bound, as two rows.
 
         A band is two neighbouring bins, each wider than any budget. A text that has too many hits for memory is
         halved, with room for a whole occurrence in the overlap.
@@ -133,17 +174,13 @@ class GramIndex:
         hits = self._hits(symbols, limit=MAX_HITS_AT_ONCE if len(symbols) > 4 * self._reach else np.inf)
         if hits is None:
             half = len(symbols) // 2
-            yield from self.bands(symbols[: half + self._reach], offset)
-            yield from self.bands(symbols[half:], offset + half)
-            return
+            return np.hstack([self._bands(symbols[: half + self._reach], offset), self._bands(symbols[half:], offset + half)])
         bins = np.sort(hits) >> self._bin_bits
         gap = int(self._needed.min()) - 1
         promising = np.unique(bins[np.flatnonzero(bins[gap:] - bins[: max(len(bins) - gap, 0)] <= 1)])
         shared = np.searchsorted(bins, promising + 2) - np.searchsorted(bins, promising)
         passage_nos, diagonals = np.divmod(promising << self._bin_bits, 1 << 32)
-        enough = shared >= self._needed[passage_nos]
-        for passage_no, low in zip(passage_nos[enough].tolist(), (diagonals[enough] + offset - self._reach).tolist()):
-            yield passage_no, low, low + (2 << self._bin_bits) - 1
+        return np.array([passage_nos, diagonals + offset - self._reach])[:, shared >= self._needed[passage_nos]]
 
     def _hits(self, symbols: np.ndarray, limit: float) -> np.ndarray | None:
         if len(symbols) > limit:
@@ -199,27 +236,7 @@ def _scan(block: pa.Table, edit_rate: float, batches: Iterable[pa.RecordBatch])
 
     for batch in in_portions(batches, "text", SCAN_PORTION):
         symbols, bounds, places = alphabet.fold(batch["text"])
-        found = [
-            (row, passage.item_id, int(places[bounds[row] + end - 1]) + 1, len(passage.symbols), edits)
-            for index in indexes
-            for row, passage, edits, end in _verified(index, symbols, bounds)
-        ]
-        if found:
-            rows, *columns = (pa.array(column, pa.int64()) for column in zip(*found))
-            yield pa.record_batch([batch["doc"].take(rows), *columns], ["doc", "item_id", "end", "length", "edits"])
-
-
-def _verified(index: GramIndex, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Passage, int, int]]:
-    """Align each band within every text that it touches, and keep a passage's best occurrence per text."""
-    best: dict[tuple[int, int], tuple[int, int]] = {}
-    for passage_no, low, high in index.bands(symbols):
-        _, pattern, budget = index.passages[passage_no]
-        first_row, last_row = row_of(np.clip([low, high + len(pattern)], 0, len(symbols) - 1), bounds).tolist()
-        for row in range(first_row, last_row + 1):
-            start, text = int(bounds[row]), symbols[bounds[row] : bounds[row + 1]][:-1]
-            known = best.get((row, passage_no), (budget + 1, 0))
-            if known[0] > 0 and len(text) >= len(pattern) - budget:
-                aligned = banded_alignment(pattern, text, low - budget - start, high + budget - start)
-                if aligned[0] < known[0]:
-                    best[row, passage_no] = aligned
-    return ((row, index.passages[passage_no], *aligned) for (row, passage_no), aligned in best.items())
+        for index in indexes:
+            found = index.occurrences(symbols, bounds)
+            docs = batch["doc"].take(found.pop("row"))
+            yield pa.record_batch({"doc": docs, **found, "end": places[found["end"] - 1] + 1})
