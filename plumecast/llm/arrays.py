@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Small enough for the arrays derived from a portion to stay in the processor's cache.
 PORTION_SIZE = 1 << 18
@@ -29,7 +30,7 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str, size: int = PORT
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Call ``work`` on blocks of whole groups, sorted by a numeric key. The caller must bound each group's size.
 

@@ -10,10 +10,11 @@ one, and the split into words depends on a few characters on either side; the ag
 
 import json
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, map_groups
 from plumecast.llm.corpus import KEY_TYPE, keyed, use_small_batches
@@ -85,26 +87,55 @@ class Vocabulary:
         return str(data, "utf-8", "replace")
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+class FromIds(NamedTuple):
+    """A result column that is computed from each document's ids."""
+
+    arrow_type: pa.DataType
+    compute: Callable[[np.ndarray], object]
+
+
+IDS = FromIds(pa.list_(pa.int32()), np.asarray)
+N_TOKENS = FromIds(pa.int64(), len)
+
+
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS, **columns: FromIds
+) -> DataFrame:
     """One row per document: ``doc_id`` and its token ``ids``, none for a null or empty text.
 
     No special token is added, but one that is spelled out in a text gets its id. A text of up to ``leaf_chars``
     characters is a single leaf and is encoded where it is read; the value changes the plan only.
+
+    Other ``columns`` may be asked for instead of ``ids``. They are computed where the ids are, which are larger than
+    the text and so costly to send to another Python worker.
     """
-    corpus = keyed(docs).select("doc", "text")
+    corpus, columns = keyed(docs).select("doc", "text"), columns or {"ids": IDS}
+    schema = pa.schema({"doc_id": pa.int64(), **{name: column.arrow_type for name, column in columns.items()}})
+
+    def results(keys: pa.Array, encodings: Sequence[np.ndarray]) -> pa.RecordBatch:
+        computed = (list(map(column.compute, encodings)) for column in columns.values())
+        return pa.record_batch([keys.field("doc_id"), *computed], schema=schema)
+
+    def encode_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, "text"):
+            yield results(batch["doc"], list(map(vocabulary.encode, batch["text"].to_pylist())))
+
+    def join_leaves(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows in _rows_by_document(block):
+            ids = concatenate([block["ids"][row].values.to_numpy() for row in rows], vocabulary)
+            yield results(block["doc"].take(rows[:1]), [ids])
+
     is_leaf = F.char_length("text") <= leaf_chars
-    encode = partial(_encode_leaves, vocabulary)
-    tree = f"tree BIGINT, doc {KEY_TYPE}, leaf_no BIGINT"
+    leaf = f"tree BIGINT, doc {KEY_TYPE}, leaf_no BIGINT"
     leaves = (
         corpus.where(~is_leaf)
         .select(F.xxhash64("doc").alias("tree"), "doc", "text")
-        .mapInArrow(partial(_cut_leaves, leaf_chars), f"{tree}, text STRING")
+        .mapInArrow(partial(_cut_leaves, leaf_chars), f"{leaf}, text STRING")
         .repartition("tree", "leaf_no")
-        .mapInArrow(encode, f"{tree}, ids ARRAY<INT>")
+        .mapInArrow(partial(_encode_leaves, vocabulary), f"{leaf}, ids ARRAY<INT>")
     )
-    result = f"doc {KEY_TYPE}, ids ARRAY<INT>"
-    joined = map_groups(leaves, "tree", partial(_join_trees, vocabulary), result)
-    return corpus.where(is_leaf).mapInArrow(encode, result).unionByName(joined).select("doc.doc_id", "ids")
+    result = from_arrow_schema(schema)
+    return corpus.where(is_leaf).mapInArrow(encode_in_place, result).union(map_groups(leaves, "tree", join_leaves, result))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -160,11 +191,6 @@ def _require_plain_byte_level(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE vocabularies with ids in the order of their merges are supported")
 
 
-def _id_lists(encodings: Sequence[np.ndarray]) -> pa.Array:
-    offsets = bounds_of([len(ids) for ids in encodings]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(encodings))
-
-
 def _cut_leaves(leaf_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, text in enumerate(batch["text"]):
@@ -176,17 +202,16 @@ def _cut_leaves(leaf_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
 def _encode_leaves(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, "text"):
         encodings = [vocabulary.encode(text) for text in batch["text"].to_pylist()]
-        yield batch.drop_columns("text").append_column("ids", _id_lists(encodings))
+        yield batch.drop_columns("text").append_column("ids", pa.array(encodings, IDS.arrow_type))
 
 
-def _join_trees(vocabulary: Vocabulary, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _rows_by_document(leaves: pa.RecordBatch) -> Iterable[list[int]]:
+    """Each document's rows in the order of its leaves. Two documents may share the hash that they were grouped by."""
     rows_of: dict[tuple, list[int]] = {}
-    docs = block["doc"].to_pylist()
-    for row in np.argsort(block["leaf_no"].to_numpy()).tolist():
-        rows_of.setdefault(tuple(docs[row].values()), []).append(row)
-    for rows in rows_of.values():
-        ids = concatenate([block["ids"][row].values.to_numpy() for row in rows], vocabulary)
-        yield pa.record_batch({"doc": block["doc"].take(rows[:1]), "ids": _id_lists([ids])})
+    keys = leaves["doc"].to_pylist()
+    for row in np.argsort(leaves["leaf_no"].to_numpy()).tolist():
+        rows_of.setdefault(tuple(keys[row].values()), []).append(row)
+    return rows_of.values()
 
 
 def _decoded(ids: Column, vocabulary: Vocabulary) -> Column:

@@ -1,14 +1,12 @@
 """Each operator with its production parameters, applied to the whole table ``documents`` of a data folder."""
 
-import hashlib
-from itertools import pairwise
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.llm import bpe, decontamination, language, licenses, passages, quality, repeats, secrets, similarity
-from plumecast.llm.arrays import bounds_of
 from plumecast.llm.corpus import read_documents
 from plumecast.sources.tables import read_table
 
@@ -72,17 +70,10 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode each document: its token count, and digests of the ids and of the decoded text."""
     vocabulary = bpe.Vocabulary(vocabulary_path)
-    encoded = bpe.encode_documents(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "STRING")("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    return bpe.encode_documents(
+        read_documents(spark, data_dir),
+        vocabulary,
+        n_tokens=bpe.N_TOKENS,
+        ids_sha256=bpe.FromIds(pa.string(), lambda ids: sha256(ids.astype("<u4")).hexdigest()),
+        decoded_sha256=bpe.FromIds(pa.string(), lambda ids: sha256(vocabulary.decode(ids).encode()).hexdigest()),
     )
-
-
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    """The digest of each list as little-endian 32-bit integers."""
-    values = lists.flatten().to_numpy().astype("<u4")
-    bounds = bounds_of(lists.value_lengths().to_numpy())
-    return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
