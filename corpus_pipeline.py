@@ -4,6 +4,7 @@ Each stage takes all that the one before it kept. All but the last return the co
 Null is an ordinary value in every column but the text, and an empty table passes through every stage.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, their number, and the ``text`` decoded from them. A null text has no tokens."""
     vocabulary = bpe.Vocabulary()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "text")
+    decoded = bpe.FromIds(pa.string(), vocabulary.decode)
+    return bpe.encode_documents(docs, vocabulary, n_tokens=bpe.N_TOKENS, ids=bpe.IDS, text=decoded)
 
 
 STAGES = [
