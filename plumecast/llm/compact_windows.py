@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from plumecast.llm.arrays import mix, row_of, run_starts, sliding_min
+from plumecast.llm.arrays import bounds_of, mix, row_of, run_starts, sliding_min
 
 LOWER_HALF = np.uint64((1 << 32) - 1)
 WINDOWS_AT_ONCE = 4096
@@ -34,8 +34,8 @@ def cartesian_nodes(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
 def compact_windows(tokens: np.ndarray, bounds: np.ndarray, width: int, n_hashes: int) -> Iterator[dict[str, np.ndarray]]:
     """For each hash function, the compact windows of several texts' hashed tokens.
 
-    A window has the ``row`` of its text, its min-hash as ``signature``, its ``centre``, and the ``first`` and ``last``
-    start of the subsequences of ``width`` tokens that it holds. Of equal tokens, the leftmost is the minimum.
+    A window has the ``row`` of its text, its min-hash as ``signature``, its ``centre``, and the range from ``start``
+    to ``end`` in which its subsequences of ``width`` tokens begin. Of equal tokens, the leftmost is the minimum.
     """
     # A zero before each text is smaller than any token, so no window reaches across it.
     walled = np.insert(tokens, bounds, 0)
@@ -50,25 +50,29 @@ def compact_windows(tokens: np.ndarray, bounds: np.ndarray, width: int, n_hashes
             "row": row,
             "signature": mix(walled[centre] + seed).view(np.int64),
             "centre": centre - origin,
-            "first": np.maximum(left, centre - width + 1) - origin,
-            "last": np.minimum(centre, right - width + 1) - origin,
+            "start": np.maximum(left, centre - width + 1) - origin,
+            "end": np.minimum(centre, right - width + 1) + 1 - origin,
         }
         yield {name: values[centre >= origin] for name, values in windows.items()}
 
 
-def aligned_jaccard(first: np.ndarray, second: np.ndarray, width: int) -> np.ndarray:
-    """The Jaccard similarity of the token sets of each two windows that start at the same place in two sequences."""
-    differing = np.cumsum(np.append(0, first != second))
-    similarity = np.ones(len(first) - width + 1)
-    unequal = np.flatnonzero(differing[width:] > differing[:-width])
+def aligned_jaccard(first: np.ndarray, second: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The Jaccard similarity of the token sets of the two windows that begin at each start in two sequences."""
+    similarity = np.ones(len(starts))
+    unequal = np.flatnonzero(window_sums(first != second, starts, width))
     for low in range(0, len(unequal), WINDOWS_AT_ONCE):
-        starts = unequal[low : low + WINDOWS_AT_ONCE]
-        one, other = sliding_window_view(first, width)[starts], sliding_window_view(second, width)[starts]
+        part = unequal[low : low + WINDOWS_AT_ONCE]
+        one, other = (sliding_window_view(tokens, width)[starts[part]] for tokens in (first, second))
         union = _count_distinct(np.hstack([one, other]))
-        similarity[starts] = (_count_distinct(one) + _count_distinct(other) - union) / union
+        similarity[part] = (_count_distinct(one) + _count_distinct(other) - union) / union
     return similarity
 
 
+def window_sums(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    totals = bounds_of(values)
+    return totals[starts + width] - totals[starts]
+
+
 def _count_distinct(rows: np.ndarray) -> np.ndarray:
     rows = np.sort(rows, axis=1)
     return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)

@@ -5,9 +5,9 @@ their min-hash. Each window is linked with the first one in the corpus that has
 documents makes a million links rather than their square. An interval join then finds the starts at which enough links
 to the same place overlap, and those passages are verified on their shingles.
 
-The first holder of a signature may share a mere fragment, and so hide a true source. A passage is therefore also linked
-with the first one that has all of its signatures at once. If even that is not alike, the few passages with these
-signatures are grouped by their exact words. No verbatim repeat escapes.
+The first holder of a signature may share a mere fragment, and so hide a true source. The few passages that have an
+earlier holder for every signature and are still whole after that are grouped by their exact words. So no passage of the
+input is left whole in two separate places.
 """
 
 import re
@@ -18,21 +18,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, mix, ranges
-from plumecast.llm.compact_windows import aligned_jaccard, compact_windows
+from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, mix, ranges, row_of
+from plumecast.llm.compact_windows import aligned_jaccard, compact_windows, window_sums
 from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, keyed, stored
-from plumecast.llm.spans import merge_spans
+from plumecast.llm.spans import covered, map_documents, merge_spans, number_groups
 from plumecast.llm.tokens import SHINGLE_WORDS, hash_words, rolling_shingles, split_words
 from plumecast.operators.skew import join_lookup
 from plumecast.sources.files import keep_last_scratch
 
-WORDS_AT_ONCE = 1 << 16
 ROUNDING = 1e-12
 
-WINDOWS = f"signature BIGINT, doc {KEY_TYPE}, centre INT, first INT, last INT"
+WINDOWS = f"signature BIGINT, doc {KEY_TYPE}, centre INT, start INT, end INT"
+INTERVALS = f"doc {KEY_TYPE}, source {KEY_TYPE}, shift INT, start INT, end INT"
+INTERVAL_NAMES = ["doc", "source", "shift", "start", "end"]
 MATCHES = f"doc {KEY_TYPE}, start INT, end INT, source_id BIGINT, similarity DOUBLE"
 
 
@@ -45,8 +47,8 @@ class Likeness(NamedTuple):
     min_words: int = 50
     similarity: float = 0.8
     shingle_words: int = SHINGLE_WORDS
-    n_hashes: int = 6
-    recall: float = 0.99
+    n_hashes: int = 4
+    recall: float = 0.95
 
     @property
     def width(self) -> int:
@@ -62,7 +64,7 @@ class Likeness(NamedTuple):
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_passages``, ``n_removed_words``, the ``passages`` and the ``text`` left.
 
-    A passage goes if it is alike to one that starts earlier, in a document with a lower id or in the same one, so the
+    A passage goes if it is alike to an earlier one, in a document with a lower id or further up in the same, so the
     first occurrence stays. It is reported by its ``start`` and ``end`` in words, the lowest ``source_id`` and the best
     ``similarity``. It begins and ends with a shingle that its source has, and is at least ``min_words`` long. Shorter
     texts stay as they are, and a null text becomes the empty one.
@@ -88,103 +90,104 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
 def _repeated_passages(corpus: DataFrame, likeness: Likeness) -> DataFrame:
     words = stored(corpus.mapInArrow(partial(_hash_words, likeness), f"doc {KEY_TYPE}, words BINARY"))
-    windows = words.mapInArrow(partial(_windows, likeness), WINDOWS)
-    repeated = stored(windows.groupBy("signature").count().where("count > 1").drop("count"))
-    shared = stored(join_lookup(windows, repeated, ["signature"]))
-    words = stored(words.join(broadcast_if_few(stored(shared.select("doc").distinct())), "doc"))
-
-    combined = stored(_intersect_hashes(shared, likeness.n_hashes))
-    votes = shared.withColumn("votes", F.lit(1)).unionByName(combined.withColumn("votes", F.lit(likeness.n_hashes)))
-    links = stored(_link_to_first(votes, "signature"))
-    matches = stored(_verified(_interval_join(links, likeness.agreeing_hashes), words, likeness))
-
-    unconfirmed = (
-        links.where(f"votes = {likeness.n_hashes}")
-        .join(merge_spans(matches), "doc", "left")
-        .where(f"spans IS NULL OR NOT exists(spans, s -> s.start <= first AND last + {likeness.min_words} <= s.end)")
-    )
-    doubtful = join_lookup(combined, stored(unconfirmed.select("signature").distinct()), ["signature"])
-    matches = matches.unionByName(_verbatim_matches(doubtful, words, likeness.min_words))
+    intervals = keep_last_scratch(corpus.sparkSession, lambda: stored(_linked_intervals(words, likeness)))
+    matches = stored(_verified(intervals.where("source IS NOT NULL"), words, likeness))
+    shadowed = _untouched(intervals.where("source IS NULL"), merge_spans(matches), likeness.min_words)
+    matches = matches.unionByName(_verbatim_matches(stored(shadowed), words, likeness.min_words))
     return merge_spans(matches, source_id=F.min("source_id"), similarity=F.max("similarity"))
 
 
-def _intersect_hashes(windows: DataFrame, n_hashes: int) -> DataFrame:
-    """The ranges of starts that lie in one window of every hash function, with their signatures combined."""
-    both_ends = "stack(2, first, 1, centre, last + 1, -1, -centre) AS (first, n, centre)"
-    edges = windows.selectExpr("doc", "signature", both_ends)
-    so_far = Window.partitionBy("doc").orderBy("first")
-    running = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return edges.select(
-        F.bit_xor("signature").over(running).alias("signature"),
+def _linked_intervals(words: DataFrame, likeness: Likeness) -> DataFrame:
+    windows = words.mapInArrow(partial(_windows, likeness), WINDOWS)
+    repeated = stored(windows.groupBy("signature").count().where("count > 1").drop("count"))
+    shared = stored(windows.join(repeated, "signature", "semi"))
+    links = _link_to_first(shared, likeness.min_words, "start", "end").selectExpr(
         "doc",
-        F.floor(F.sum("centre").over(running) / n_hashes).cast("int").alias("centre"),
-        "first",
-        (F.lead("first").over(so_far) - 1).alias("last"),
-        F.sum("n").over(running).alias("n"),
-    ).where(f"n = {n_hashes} AND first <= last").drop("n")
+        "source.doc AS source",
+        "shift",
+        "start",
+        "end",
+        "greatest(start, source.start + shift) AS common_start",
+        "least(end, source.end + shift) AS common_end",
+    )
+    return map_documents(links, partial(_interval_join, likeness), INTERVALS)
+
 
+def _link_to_first(windows: DataFrame, min_words: int, *details: str) -> DataFrame:
+    """The later windows of each signature, with the first as their ``source`` and the ``shift`` from it.
 
-def _link_to_first(windows: DataFrame, *keys: str) -> DataFrame:
-    """Each window but the first of its key, with that ``source`` and the ``shift`` from it."""
-    firsts = windows.groupBy(*keys).agg(F.min(F.struct("doc", "centre", "first", "last")).alias("source"))
+    A passage is alike to any that it largely overlaps, so one that overlaps its source is no repeat.
+    """
+    firsts = windows.groupBy("signature").agg(F.min(F.struct("doc", "centre", *details)).alias("source"))
     return (
-        join_lookup(windows, stored(firsts), keys)
+        join_lookup(windows, stored(firsts), ["signature"])
         .withColumn("shift", F.expr("centre - source.centre"))
-        .where("doc != source.doc OR shift != 0")
+        .where(f"doc != source.doc OR shift >= {min_words}")
     )
 
 
-def _interval_join(links: DataFrame, needed: int) -> DataFrame:
-    """For each source and shift, the range of starts around those that ``needed`` links cover at once.
+def _interval_join(likeness: Likeness, links: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The ranges of starts to verify, one for each source and shift whose links overlap deeply enough.
 
-    With the intervals' beginnings and ends sorted apart, such starts lie between a beginning and the end that stands
-    ``needed - 1`` places earlier.
+    A verbatim repeat has a link for every hash function, though maybe to different places. Starts like that are
+    returned too, without a source, and each of their links is worth verifying on its own.
     """
-    intervals = links.selectExpr(
-        "doc",
-        "source.doc AS source",
-        "shift",
-        "votes",
-        "greatest(first, source.first + shift) AS first",
-        "least(last, source.last + shift) AS last",
-    ).where("first <= last")
-    ends = (F.sort_array(F.flatten(F.collect_list(F.array_repeat(end, "votes")))).alias(end) for end in ("first", "last"))
-    overlaps = f"""filter(zip_with(slice(first, {needed}, size(first)), last, (first, last) -> struct(first, last)),
-        range -> range.first <= range.last)"""
-    return (
-        intervals.groupBy("doc", "source", "shift")
-        .agg(*ends)
-        .withColumn("ranges", F.expr(overlaps))
-        .where("size(ranges) > 0")
-        .selectExpr("doc", "source", "shift", "array_min(ranges.first) AS first", "array_max(ranges.last) AS last")
+    start, end, common_start, common_end = (
+        links[name].to_numpy() for name in ("start", "end", "common_start", "common_end")
     )
+    doc_nos, doc_rows = number_groups(*links["doc"].flatten())
+    full_docs, full_starts, full_ends = covered(doc_nos, start, end, np.ones_like(start), likeness.n_hashes)
+    unsourced = [pa.nulls(len(full_docs), links[name].type) for name in ("source", "shift")]
+    yield pa.record_batch([links["doc"].take(doc_rows[full_docs]), *unsourced, full_starts, full_ends], INTERVAL_NAMES)
+
+    usable = common_start < common_end
+    n_full_begun = np.searchsorted((full_docs << 32) + full_starts, (doc_nos << 32) + common_end)
+    n_full_over = np.searchsorted((full_docs << 32) + full_ends, (doc_nos << 32) + common_start, side="right")
+    votes = usable * np.where(n_full_begun > n_full_over, likeness.agreeing_hashes, 1)
+    pair_nos, pair_rows = number_groups(pa.array(doc_nos), *links["source"].flatten(), links["shift"])
+    chosen = np.unique(covered(pair_nos, common_start, common_end, votes, likeness.agreeing_hashes)[0])
+
+    lows, highs = np.full(len(pair_rows), end.max()), np.zeros(len(pair_rows), end.dtype)
+    np.minimum.at(lows, pair_nos[usable], common_start[usable])
+    np.maximum.at(highs, pair_nos[usable], common_end[usable])
+    pairs = links.select(["doc", "source", "shift"]).take(pair_rows[chosen])
+    yield pa.record_batch([*pairs.columns, lows[chosen], highs[chosen]], INTERVAL_NAMES)
 
 
 def _verified(candidates: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
     """Only a candidate's own words leave each join, so a long source of many passages is never copied whole."""
-    size = f"4 * (last - first + {likeness.min_words})"
-    with_source = (
-        stored(candidates)
-        .join(words.withColumnRenamed("doc", "source"), "source")
-        .selectExpr("doc", "source", "first", "last", f"substring(words, 4 * (first - shift) + 1, {size}) AS theirs")
-    )
+
+    def words_from(start: str) -> Column:
+        return F.expr(f"substring(words, 4 * ({start}) + 1, 4 * (end - start + {likeness.min_words - 1}))")
+
+    with_source = candidates.join(words.withColumnRenamed("doc", "source"), "source")
     return (
-        stored(with_source)
+        stored(with_source.withColumn("theirs", words_from("start - shift")).drop("words"))
         .join(words, "doc")
-        .selectExpr("doc", "source.doc_id AS source_id", "first", "theirs", f"substring(words, 4 * first + 1, {size}) AS own")
+        .select("doc", F.col("source.doc_id").alias("source_id"), "start", "theirs", words_from("start").alias("own"))
         .mapInArrow(partial(_verify, likeness), MATCHES)
     )
 
 
-def _verbatim_matches(windows: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
+def _untouched(intervals: DataFrame, removed: DataFrame, min_words: int) -> DataFrame:
+    """The parts of ranges of starts whose passages lie wholly between the removed spans."""
+    gaps = f"""zip_with(array_prepend(spans.end, 0), spans.start,
+        (low, high) -> (greatest(start, low) AS start, least(end, high - {min_words - 1}) AS end))"""
+    return (
+        intervals.join(removed, "doc", "left")
+        .withColumn("spans", F.coalesce("spans", F.array()))
+        .selectExpr("doc", f"inline(filter({gaps}, gap -> gap.start < gap.end))")
+    )
+
+
+def _verbatim_matches(intervals: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
     passages = (
-        windows.join(words, "doc")
-        .selectExpr("signature", "doc", "words", "explode(sequence(first, last)) AS centre")
-        .selectExpr("signature", "doc", "centre", f"xxhash64(substring(words, 4 * centre + 1, {4 * min_words})) AS wording")
+        words.join(broadcast_if_few(intervals), "doc")
+        .selectExpr("doc", "words", "explode(sequence(start, end - 1)) AS centre")
+        .selectExpr("doc", "centre", f"unhex(md5(substring(words, 4 * centre + 1, {4 * min_words}))) AS signature")
     )
-    passages = stored(passages).withColumns({"first": F.col("centre"), "last": F.col("centre")})
-    return _link_to_first(passages, "signature", "wording").selectExpr(
-        "doc", "first AS start", f"first + {min_words} AS end", "source.doc.doc_id AS source_id", "1D AS similarity"
+    return _link_to_first(stored(passages), min_words).selectExpr(
+        "doc", "centre AS start", f"centre + {min_words} AS end", "source.doc.doc_id AS source_id", "1D AS similarity"
     )
 
 
@@ -197,51 +200,55 @@ def _hash_words(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield hashed.filter(np.diff(bounds) >= likeness.min_words)
 
 
-def _shingles(words: bytes | np.ndarray, likeness: Likeness) -> np.ndarray:
-    return rolling_shingles(mix(np.frombuffer(words, np.uint32).astype(np.uint64)), likeness.shingle_words)
+def _tokens(words: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of texts that are given as four bytes per word, and their bounds."""
+    shingles = rolling_shingles(mix(words.view(np.uint32).astype(np.uint64)), likeness.shingle_words)
+    n_tokens = np.diff(bounds) // 4 - likeness.shingle_words + 1
+    return shingles[ranges(bounds[:-1] // 4, n_tokens)], bounds_of(n_tokens)
 
 
 def _windows(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, "words", 4 * WORDS_AT_ONCE):
-        data, bounds = bytes_of(batch["words"])
-        n_tokens = np.diff(bounds) // 4 - likeness.shingle_words + 1
-        tokens = _shingles(data, likeness)[ranges(bounds[:-1] // 4, n_tokens)]
-        for found in compact_windows(tokens, bounds_of(n_tokens), likeness.width, likeness.n_hashes):
-            places = {name: found[name].astype(np.int32) for name in ("centre", "first", "last")}
+    for batch in in_portions(batches, "words"):
+        tokens, bounds = _tokens(*bytes_of(batch["words"]), likeness)
+        for found in compact_windows(tokens, bounds, likeness.width, likeness.n_hashes):
+            places = {name: np.int32(found[name]) for name in ("centre", "start", "end")}
             yield pa.record_batch({"signature": found["signature"], "doc": batch["doc"].take(found["row"]), **places})
 
 
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [
-            (row, *match)
-            for row, (own, theirs) in enumerate(zip(batch["own"].to_pylist(), batch["theirs"].to_pylist()))
-            for match in _alike_runs(own, theirs, likeness)
-        ]
-        if found:
-            rows, starts, ends, similarities = map(np.array, zip(*found))
-            matched = batch.select(["doc", "source_id", "first"]).take(rows)
-            starts, ends = (np.int32(matched["first"].to_numpy() + places) for places in (starts, ends))
-            columns = [matched["doc"], starts, ends, matched["source_id"], similarities]
-            yield pa.record_batch(columns, ["doc", "start", "end", "source_id", "similarity"])
-
-
-def _alike_runs(own: bytes, theirs: bytes, likeness: Likeness) -> Iterator[tuple[int, int, float]]:
-    """The start, end and best similarity of each run of overlapping windows that are alike, cut to shared shingles."""
-    if own == theirs:
-        yield 0, len(own) // 4, 1.0
-        return
-    tokens, source_tokens = _shingles(own, likeness), _shingles(theirs, likeness)
-    known = set(source_tokens.tolist())
-    shared = np.flatnonzero([token in known for token in tokens.tolist()])
-    if not len(shared) or shared[-1] - shared[0] + 1 < likeness.width:
-        return
-    similarity = aligned_jaccard(tokens, source_tokens, likeness.width)
-    alike = np.flatnonzero(similarity >= likeness.similarity - ROUNDING)
-    for run in np.split(alike, np.flatnonzero(np.diff(alike) > likeness.min_words) + 1) if len(alike) else ():
-        inside = shared[slice(*np.searchsorted(shared, [run[0], run[-1] + likeness.width]))]
-        if inside[-1] - inside[0] + 1 >= likeness.width:
-            yield inside[0], inside[-1] + likeness.shingle_words, similarity[run].max()
+    """Each run of overlapping windows that are alike, cut to the shingles that its source has."""
+    for batch in in_portions(batches, "own"):
+        (own, bounds), (theirs, _) = bytes_of(batch["own"]), bytes_of(batch["theirs"])
+        tokens, token_bounds = _tokens(own, bounds, likeness)
+        source_tokens, _ = _tokens(theirs, bounds, likeness)
+        salts = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(token_bounds))
+        is_shared = pc.is_in(tokens + salts, pa.array(source_tokens + salts)).to_numpy(zero_copy_only=False)
+
+        # A window with too many different shingles that the source lacks cannot be alike.
+        foreign, is_new = np.flatnonzero(~is_shared), np.zeros(len(tokens), bool)
+        is_new[foreign[np.unique((tokens + salts)[foreign], return_index=True)[1]]] = True
+        starts = ranges(token_bounds[:-1], np.diff(token_bounds) - likeness.width + 1)
+        starts = starts[window_sums(is_new, starts, likeness.width) <= (1 - likeness.similarity + ROUNDING) * likeness.width]
+        similarity = aligned_jaccard(tokens, source_tokens, starts, likeness.width)
+        alike = similarity >= likeness.similarity - ROUNDING
+        if not alike.any():
+            continue
+
+        starts, shared = starts[alike], np.flatnonzero(is_shared)
+        rows = row_of(starts, token_bounds)
+        runs = np.flatnonzero((np.diff(rows, prepend=-1) > 0) | (np.diff(starts, prepend=0) > likeness.min_words))
+        first = shared[np.searchsorted(shared, starts[runs])]
+        last = shared[np.searchsorted(shared, np.maximum.reduceat(starts, runs) + likeness.width) - 1]
+        matched = batch.select(["doc", "source_id", "start"]).take(rows[runs])
+        origins = matched["start"].to_numpy() - token_bounds[rows[runs]]
+        matches = {
+            "doc": matched["doc"],
+            "start": np.int32(origins + first),
+            "end": np.int32(origins + last + likeness.shingle_words),
+            "source_id": matched["source_id"],
+            "similarity": np.maximum.reduceat(similarity[alike], runs),
+        }
+        yield pa.record_batch(matches).filter(last - first + 1 >= likeness.width)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

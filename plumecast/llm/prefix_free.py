@@ -44,11 +44,10 @@ class Parser:
         smallest = sliding_min(narrow, self.max_gap + 1)
         return np.flatnonzero((smallest == narrow[: len(smallest)]) | (smallest == narrow[self.max_gap :]))
 
-    def occurrences(self, data: np.ndarray, bounds: np.ndarray, low: int, high: int) -> dict[str, np.ndarray]:
+    def occurrences(self, data: np.ndarray, bounds: np.ndarray, low: int, high: int) -> tuple[np.ndarray, ...]:
         """Assign each string of ``min_length`` bytes that starts from low to before high to its first whole phrase.
 
-        For each occurrence of a phrase: its hash, the ``row`` of its text, and the ``start`` and the number of the
-        consecutive strings that are assigned to it.
+        For each occurrence of a phrase: its hash, and the start and end of the piece of text that holds its strings.
         """
         hashes = rolling_hashes(data[low : high + self.min_length])
         triggers = self.triggers(hashes)
@@ -59,8 +58,8 @@ class Parser:
         rows = row_of(anchors, bounds)
         starts = np.maximum(np.concatenate([[low], anchors])[:-1], bounds[rows])
         ends = np.minimum(np.minimum(anchors, high), bounds[rows + 1] - self.min_length + 1)
-        found = {"phrase": phrases.view(np.int64), "row": rows, "start": starts - bounds[rows], "n": ends - starts}
-        return {name: values[starts < ends] for name, values in found.items()}
+        used = starts < ends
+        return phrases.view(np.int64)[used], starts[used], ends[used] + self.min_length - 1
 
     def suffix_order(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The suffix array of some pieces of text, for the suffixes of at least ``min_length`` bytes.

@@ -2,10 +2,11 @@
 
 The corpus is parsed where it is read, and its dictionary of phrases is counted by an aggregate. Suffixes that agree in
 their first ``min_length`` bytes also agree in their first whole phrase. So the corpus' suffix array falls apart into
-independent parts by that phrase, and a phrase that occurs once needs no sorting at all. Only the bytes around repeated
-phrases are shuffled, and each task orders their suffixes from the suffix arrays of its dictionary and its parse.
+independent parts by that phrase, and a phrase that occurs once needs no sorting at all.
 
-Hashes only decide what meets in a task. What is removed is decided by comparing bytes.
+The more repetitive the text, the less is left of the rest too: occurrences with the same surroundings are sorted as
+one. They are recognised by two independent 64-bit hashes. Only the bytes of different surroundings are shuffled, and
+each task orders their suffixes from the suffix arrays of its dictionary and its parse.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,40 +14,39 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.arrays import bytes_of, map_groups
+from plumecast.llm.arrays import bytes_of, map_groups, row_of, run_starts
 from plumecast.llm.corpus import KEY_TYPE, keyed, stored
 from plumecast.llm.prefix_free import Parser
-from plumecast.llm.spans import merge_spans
+from plumecast.llm.spans import covered, map_documents, number_groups
 from plumecast.operators.skew import join_lookup
 from plumecast.sources.files import keep_last_scratch
 
 MIN_LENGTH = 200
-MAX_OCCURRENCES_PER_TASK = 1 << 14
+MAX_PIECES_PER_PHRASE = 1 << 14
 PARSED_AT_ONCE = 1 << 16
 
+SPAN = f"doc {KEY_TYPE}, start INT, end INT"
 KEPT_BYTES = """binary(array_join(zip_with(
     array_prepend(spans.end, 0), array_append(spans.start, length(bytes)),
     (low, high) -> string(substring(bytes, low + 1, high - low))), ''))"""
 
 
-def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_occurrences: int = MAX_OCCURRENCES_PER_TASK
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int = MAX_PIECES_PER_PHRASE) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, the removed ``spans`` of its UTF-8 bytes, and the ``kept`` bytes.
 
     A byte goes if it is covered by a string of ``min_length`` bytes that also starts anywhere else, in the same
     document or another. All occurrences go, overlapping ones too, and a span may cut a character in two. No string
     crosses documents, so null, empty and short texts stay whole.
 
-    A phrase with more than ``max_occurrences`` is not gathered in one task. That changes the plan only.
+    A phrase in more than ``max_pieces`` different surroundings is not gathered in one task. That changes the plan only.
     """
     parser = Parser(min_length)
     corpus = keyed(docs).select("doc", F.col("text").cast("binary").alias("bytes"))
-    spans = keep_last_scratch(docs.sparkSession, lambda: stored(merge_spans(_repeats(corpus, parser, max_occurrences))))
+    spans = keep_last_scratch(docs.sparkSession, lambda: stored(_repeats(corpus, parser, max_pieces)))
     return (
         corpus.join(spans, "doc", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
@@ -54,71 +54,90 @@ def remove_repeats(
     )
 
 
-def _repeats(corpus: DataFrame, parser: Parser, max_occurrences: int) -> DataFrame:
-    pieces = keep_last_scratch(corpus.sparkSession, lambda: stored(_pieces(corpus, parser, max_occurrences)))
-    ordinary, crowded = pieces.where("NOT crowded").drop("crowded"), pieces.where("crowded")
-    spans = map_groups(ordinary, "phrase", partial(_sort_pieces, parser), f"doc {KEY_TYPE}, start INT, end INT")
-    return spans if crowded.isEmpty() else spans.unionByName(_count_strings(crowded, parser.min_length))
+def _repeats(corpus: DataFrame, parser: Parser, max_pieces: int) -> DataFrame:
+    """Each document's ``spans``. A piece is the text that holds the strings assigned to one occurrence of a phrase.
+
+    Every piece of a repeated phrase is first taken to be repeated as a whole. A piece that has no twin takes that
+    back with a negative weight, and adds the part of it that sorting shows to be repeated.
+    """
+    phrases = corpus.mapInArrow(partial(_parse, parser, False), "phrase BIGINT")
+    dictionary = stored(phrases.groupBy("phrase").count().where("count > 1").drop("count"))
+    parse = corpus.mapInArrow(partial(_parse, parser, True), f"phrase BIGINT, digest BIGINT, {SPAN}")
+    occurrences = stored(parse.join(dictionary, "phrase", "semi"))
+
+    example = F.struct(F.first("doc.doc_id").alias("doc_id"), F.first("doc.variant").alias("variant")).alias("doc")
+    ends = (F.first(name).alias(name) for name in ("start", "end"))
+    pieces = stored(occurrences.groupBy("phrase", "digest").agg(example, *ends, F.expr("count(*) = 1 AS alone")))
+    weighted = (
+        occurrences.selectExpr("doc", "start", "end", "1 AS weight")
+        .union(pieces.where("alone").selectExpr("doc", "start", "end", "-1"))
+        .union(_partial_repeats(corpus, pieces, parser, max_pieces).selectExpr("doc", "start", "end", "1"))
+    )
+    return map_documents(weighted, _sum_spans, f"doc {KEY_TYPE}, spans ARRAY<STRUCT<start: INT, end: INT>>")
+
+
+def _partial_repeats(corpus: DataFrame, pieces: DataFrame, parser: Parser, max_pieces: int) -> DataFrame:
+    """The repeated span of each lone piece. Its strings all overlap, so it has at most one."""
+    sizes = pieces.groupBy("phrase").agg(F.expr("any(alone) AS open"), F.expr(f"count(*) > {max_pieces} AS crowded"))
+    open_phrases = stored(sizes.where("open").drop("open"))
+    wanted = F.sort_array(F.collect_list(F.struct("start", "end", "phrase", "alone", "crowded"))).alias("wanted")
+    fetched = stored(
+        corpus.join(stored(join_lookup(pieces, open_phrases, ["phrase"]).groupBy("doc").agg(wanted)), "doc")
+        .select("doc", "bytes", F.inline("wanted"))
+        .selectExpr("phrase", "doc", "start", "alone", "crowded", "substring(bytes, start + 1, end - start) AS piece")
+    )
+    spans = map_groups(fetched.where("NOT crowded"), "phrase", partial(_sort_pieces, parser), SPAN)
+    if not open_phrases.where("crowded").isEmpty():
+        spans = spans.union(_count_strings(fetched.where("crowded"), parser.min_length))
+    return stored(spans)
 
 
-def _pieces(corpus: DataFrame, parser: Parser, max_occurrences: int) -> DataFrame:
-    """For each occurrence of a repeated phrase, the piece of text that holds the strings assigned to it."""
-    parse = stored(corpus.mapInArrow(partial(_parse, parser), f"phrase BIGINT, doc {KEY_TYPE}, start INT, n INT"))
-    dictionary = parse.groupBy("phrase").count()
-    repeated = stored(dictionary.where("count > 1").selectExpr("phrase", f"count > {max_occurrences} AS crowded"))
-    occurrence = F.struct("phrase", "crowded", "start", "n")
-    by_document = join_lookup(parse, repeated, ["phrase"]).groupBy("doc").agg(F.collect_list(occurrence).alias("found"))
+def _count_strings(crowded: DataFrame, min_length: int) -> DataFrame:
+    """The same spans for phrases with too many pieces for a task, from an aggregate over their strings' digests."""
+    strings = crowded.withColumn("place", F.expr(f"explode(sequence(0, length(piece) - {min_length}))")).selectExpr(
+        "phrase", f"xxhash64(substring(piece, place + 1, {min_length})) AS digest", "doc", "start", "place", "alone"
+    )
+    repeated = stored(strings.groupBy("phrase", "digest").count().where("count > 1").drop("count"))
     return (
-        corpus.join(stored(by_document), "doc")
-        .select("doc", "bytes", F.inline(F.array_sort("found", lambda first, second: first.start - second.start)))
-        .selectExpr("phrase", "crowded", "doc", "start", f"substring(bytes, start + 1, n + {parser.min_length - 1}) AS piece")
+        join_lookup(strings.where("alone"), repeated, ["phrase", "digest"])
+        .groupBy("doc", "start")
+        .agg(F.min("place").alias("low"), F.max("place").alias("high"))
+        .selectExpr("doc", "start + low", f"start + high + {min_length}")
     )
 
 
-def _parse(parser: Parser, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(parser: Parser, with_pieces: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = bytes_of(batch["bytes"])
         for low in range(0, len(data), PARSED_AT_ONCE):
-            found = parser.occurrences(data, bounds, low, low + PARSED_AT_ONCE)
-            places = {name: found[name].astype(np.int32) for name in ("start", "n")}
-            yield pa.record_batch({"phrase": found["phrase"], "doc": batch["doc"].take(found["row"]), **places})
+            phrases, starts, ends = parser.occurrences(data, bounds, low, low + PARSED_AT_ONCE)
+            columns = {"phrase": phrases}
+            if with_pieces:
+                rows, raw = row_of(starts, bounds), data[low : low + PARSED_AT_ONCE + parser.min_length].tobytes()
+                pieces = [raw[start:end] for start, end in zip((starts - low).tolist(), (ends - low).tolist())]
+                columns |= {
+                    "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64),
+                    "doc": batch["doc"].take(rows),
+                    "start": np.int32(starts - bounds[rows]),
+                    "end": np.int32(ends - bounds[rows]),
+                }
+            yield pa.record_batch(columns)
 
 
 def _sort_pieces(parser: Parser, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The repeated span of each piece. Its strings all overlap, so it has at most one.
-
-    A piece that occurs twice is repeated as a whole. It is sorted, once, only if a lone piece shares its phrase.
-    """
-    encoded, phrases = pc.dictionary_encode(block["piece"]), block["phrase"].to_numpy()
-    piece_nos, lengths = encoded.indices.to_numpy(), pc.binary_length(encoded.dictionary).to_numpy()
-    alone = np.bincount(piece_nos) == 1
-    low, high = np.zeros_like(lengths), np.where(alone, 0, lengths)
-
-    unsettled = np.unique(piece_nos[np.isin(phrases, phrases[alone[piece_nos]])])
-    if len(unsettled):
-        data, bounds = bytes_of(encoded.dictionary.take(unsettled))
-        repeated = parser.repeated_starts(data, bounds)
-        found = np.searchsorted(repeated, bounds)
-        hit = np.flatnonzero((found[:-1] < found[1:]) & alone[unsettled])
-        low[unsettled[hit]] = repeated[found[hit]] - bounds[hit]
-        high[unsettled[hit]] = repeated[found[hit + 1] - 1] - bounds[hit] + parser.min_length
-
-    starts = block["start"].to_numpy()
-    spans = pa.record_batch({"doc": block["doc"], "start": starts + low[piece_nos], "end": starts + high[piece_nos]})
-    yield spans.filter(high[piece_nos] > 0)
-
-
-def _count_strings(crowded: DataFrame, min_length: int) -> DataFrame:
-    """The same spans for phrases too frequent for a task. Equal pieces collapse, then their strings are counted."""
-    occurrences = crowded.withColumn("digest", F.unhex(F.sha2("piece", 256)))
-    strings = stored(occurrences.groupBy("digest", "piece").count()).selectExpr(
-        "digest",
-        "count",
-        f"posexplode(transform(sequence(1, length(piece) - {min_length - 1}), at -> substring(piece, at, {min_length})))"
-        " AS (offset, string)",
-    )
-    repeated = stored(strings.groupBy("string").agg(F.sum("count").alias("n")).where("n > 1").drop("n"))
-    extents = join_lookup(strings, repeated, ["string"]).groupBy("digest").agg(F.min("offset"), F.max("offset"))
-    return join_lookup(occurrences.drop("piece"), stored(extents.toDF("digest", "low", "high")), ["digest"]).selectExpr(
-        "doc", "start + low AS start", f"start + high + {min_length} AS end"
-    )
+    data, bounds = bytes_of(block["piece"])
+    repeated = parser.repeated_starts(data, bounds)
+    found = np.searchsorted(repeated, bounds)
+    rows = np.flatnonzero((found[:-1] < found[1:]) & block["alone"].to_numpy(zero_copy_only=False))
+    origins = block["start"].to_numpy()[rows] - bounds[rows]
+    starts, ends = origins + repeated[found[rows]], origins + repeated[found[rows + 1] - 1] + parser.min_length
+    yield pa.record_batch({"doc": block["doc"].take(rows), "start": np.int32(starts), "end": np.int32(ends)})
+
+
+def _sum_spans(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    doc_nos, examples = number_groups(*block["doc"].flatten())
+    doc_nos, starts, ends = covered(doc_nos, *(block[name].to_numpy() for name in ("start", "end", "weight")), depth=1)
+    firsts = run_starts(doc_nos)
+    runs = pa.record_batch({"start": starts, "end": ends}).to_struct_array()
+    spans = pa.ListArray.from_arrays(np.int32([*firsts, len(runs)]), runs)
+    yield pa.record_batch({"doc": block["doc"].take(examples[doc_nos[firsts]]), "spans": spans})

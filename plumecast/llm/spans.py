@@ -1,8 +1,15 @@
 """Half-open ranges of positions within documents."""
 
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumecast.llm.arrays import map_groups, run_starts
+
 
 def merge_spans(spans: DataFrame, **summaries: Column) -> DataFrame:
     """From rows of ``doc``, ``start`` and ``end``, each document's maximal runs as the ascending array ``spans``.
@@ -11,11 +18,42 @@ def merge_spans(spans: DataFrame, **summaries: Column) -> DataFrame:
     """
     order = Window.partitionBy("doc").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    fields = {"start": F.min("start"), "end": F.max("end"), **summaries}
     return (
         spans.withColumn("opens", F.col("start") > reach)
         .withColumn("run", F.count_if("opens").over(order))
         .groupBy("doc", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *(s.alias(name) for name, s in summaries.items()))
+        .agg(*(field.alias(name) for name, field in fields.items()))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", *summaries))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
     )
+
+
+def map_documents(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Call ``work`` on blocks that hold all rows of some documents."""
+    return map_groups(rows.withColumn("doc_hash", F.xxhash64("doc")), "doc_hash", work, schema)
+
+
+def number_groups(*columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row that is the same for rows equal in these columns, and a row for each number."""
+    numbers = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        codes = pc.dictionary_encode(column, null_encoding="encode").indices.to_numpy()
+        numbers = pc.dictionary_encode(numbers << 32 | codes).indices.to_numpy().astype(np.int64)
+    examples = np.zeros(numbers.max() + 1, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
+
+def covered(
+    groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The group, start and end of each maximal range over which a group's spans weigh at least ``depth``, in order."""
+    places = np.concatenate([(groups << 32) + starts, (groups << 32) + ends])
+    order = np.argsort(places)
+    distinct = run_starts(places[order])
+    deep = np.cumsum(np.add.reduceat(np.concatenate([weights, -weights])[order], distinct)) >= depth
+    edge_groups, edges = np.divmod(places[order[distinct[np.diff(deep, prepend=False)]]], 1 << 32)
+    return edge_groups[::2], edges[::2].astype(np.int32), edges[1::2].astype(np.int32)
