@@ -122,12 +122,14 @@ def in_equal_bins(values: str, keys: str, bins: int) -> str:
         SELECT * FROM bins LEFT JOIN placed USING ({keys}, bin_no))"""
 
 
+def impossible_among(channels: Iterable[str]) -> str:
+    return " + ".join("(({} NOT BETWEEN {} AND {}) IS TRUE)::INT".format(name, *VALID_RANGES[name]) for name in channels)
+
+
 READINGS = f"(SELECT * REPLACE ({each('CASE WHEN NOT isnan(@) THEN @ END AS @', CHANNELS)}) FROM readings)"
 HOURLY = one_per_hour(READINGS)
 
-IMPOSSIBLE_VALUES = " + ".join(
-    f"(({channel} NOT BETWEEN {low} AND {high}) IS TRUE)::INT" for channel, (low, high) in VALID_RANGES.items()
-)
+IMPOSSIBLE_VALUES = impossible_among(VALID_RANGES)
 PERIOD = f"CASE WHEN ts >= '2004-03-10' AND ts < '2004-10-01' THEN 'reference' ELSE {segment_of('ts')} END"
 
 FEATURE_LIST = each("@", FEATURES)

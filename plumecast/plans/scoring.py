@@ -16,7 +16,7 @@ from plumecast.operators.filters import CountingFilter
 from plumecast.operators.gates import count_impossible
 from plumecast.operators.hourly import continuity, densify, latest_per_hour, with_ts
 from plumecast.operators.series import HOURLY, Series
-from plumecast.settings import MISSING_CODE, ROW_KEY, STATION, TARGET
+from plumecast.settings import MISSING_CODE, ROW_KEY, STATION, TARGET, VALID_RANGES
 from plumecast.sources.files import materialize
 from plumecast.sources.observations import list_observations, parse_requests
 from plumecast.sources.store import Workspace
@@ -130,9 +130,14 @@ def backtest_batch_requests(spark: SparkSession, data_dir: str, registry_dir: st
 
 
 def audit_request_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find valid requests whose absent or repeated hours or impossible values scoring would take at face value."""
-    observations = list_observations(_parsed_requests(spark, data_dir))
-    audited = continuity(observations, ["request_id"], impossible_values=count_impossible())
+    """Find valid requests whose absent or repeated hours or impossible values scoring would take at face value.
+
+    Only what scoring reads is audited: the input channels, and for a single forecast the hours of history it needs.
+    """
+    needed = f"endpoint != {string(SINGLE_ENDPOINT)} OR seq > n_observations - {NEXT_DAY.history_hours}"
+    observations = list_observations(_parsed_requests(spark, data_dir), "endpoint").where(needed)
+    ranges = {channel: bounds for channel, bounds in VALID_RANGES.items() if channel in INPUT_CHANNELS}
+    audited = continuity(observations, ["request_id"], impossible_values=count_impossible(ranges))
     return derive(audited, trustworthy="absent_hours + repeated_hours + impossible_values = 0")
 
 

@@ -9,10 +9,10 @@ from plumecast.plans.common_sql import (
     FORECAST,
     HAS_FEATURES,
     HOURLY,
-    IMPOSSIBLE_VALUES,
     PRODUCTION_MODEL,
     each,
     hours_between,
+    impossible_among,
     on_grid,
     with_features,
 )
@@ -89,9 +89,12 @@ FROM batch_forecasts LEFT JOIN measured USING (request_id, target_ts) GROUP BY r
 AUDIT_REQUEST_HISTORIES = f"""
 {_REQUESTS}
 SELECT request_id, count(*) AS n_rows, {hours_between("min(h)", "max(h)")} + 1 - count(DISTINCT h) AS absent_hours,
-    count(*) - count(DISTINCT h) AS repeated_hours, sum({IMPOSSIBLE_VALUES})::BIGINT AS impossible_values,
+    count(*) - count(DISTINCT h) AS repeated_hours,
+    sum({impossible_among(["c6h6_gt", "temp_c", "rh", "ah"])})::BIGINT AS impossible_values,
     absent_hours + repeated_hours + impossible_values = 0 AS trustworthy
-FROM (SELECT *, date_trunc('hour', ts) AS h FROM observations) GROUP BY request_id
+FROM (SELECT *, date_trunc('hour', ts) AS h FROM observations
+      QUALIFY endpoint != '/predict' OR row_number() OVER (PARTITION BY request_id ORDER BY seq DESC) <= 145)
+GROUP BY request_id
 """
 
 SCORE_STATION_HOURS = f"""

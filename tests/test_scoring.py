@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from plumecast.models.forecaster import LinearForecaster
@@ -6,7 +8,7 @@ from plumecast.plans import monitoring, scoring
 from plumecast.sources.observations import parse_requests
 from plumecast.sources.tables import SCHEMAS, small_frame
 from plumecast.streaming.forecasting import stream_scoring
-from tests.network import hours, model_versions, numbered, request_body, write_tables
+from tests.network import at, hours, model_versions, numbered, overwrite, request_body, write_tables
 from tests.support import rows_of, stored
 
 TIME = '"datetime": "2005-01-03T07:00:00"'
@@ -26,6 +28,10 @@ BODIES = [
     (body(f'{TIME}, "rh": "damp", "NMHC(GT)": [], "note": "[\\"1e5\\"]", "RH": 4'), 4.0),
     (' {"historial": 5, "historial": [{' + TIME + ', "RH": 5}]}\n', 5.0),
     (body(f'{TIME}, "RH": 3, "RH": "damp"'), "bad_number"),
+    (body(f'{TIME}, "RH": -1e999'), -math.inf),
+    (body(rf'{TIME}, "note": "\\", "RH": "4"'), 4.0),
+    *((body(f'{TIME}, "RH": "{text}"'), "bad_number") for text in (r"4e1", "Infinity", "~4")),
+    (r'{"historial": "[{\"~datetime\": \"~2005-01-03T07:00:00\"}]"}', "no_history"),
     *((body(f'{TIME}, "RH": {value}'), "bad_number") for value in ('"4e1"', '"NaN"', '"4."', '" 4"', '"4\\n"', "true")),
     *((body(f'{TIME}, "RH": {value}'), "bad_json") for value in ("NaN", "Infinity", "01", "+1", ".5", "'4'", "4,")),
     *((body(TIME) + tail, "bad_json") for tail in ("x", "}", "]", ",", "{}", ", null", ", {}]", ",null]")),
@@ -84,3 +90,25 @@ def test_jobs_stop_without_a_production_model(spark, tmp_path, job):
 def test_a_model_with_unknown_features_is_refused():
     with pytest.raises(ValueError, match="wind"):
         ProductionModel(1, "ridge", LinearForecaster(0.0, {"wind": 1.0}))
+
+
+def test_the_audit_looks_only_at_what_scoring_reads(spark, tmp_path):
+    def history(position, **values):
+        return request_body(overwrite(hours(1, "2005-01-01", 150), [position], **values))
+
+    cases = [
+        ("/predict", history(149, nox_gt=-200)),
+        ("/predict", history(4, rh=140)),
+        ("/predict", history(5, rh=140, temp_c=-200)),
+        ("/predict/batch", history(4, rh=140)),
+        ("/predict", history(100, ts=at("2005-01-05 05:00"))),
+    ]
+    requests = [{"request_id": n, "endpoint": endpoint, "body": text} for n, (endpoint, text) in enumerate(cases)]
+    audit = scoring.audit_request_histories(spark, write_tables(tmp_path, score_requests=requests))
+    assert rows_of(audit, *audit.columns) == [
+        (0, 145, 0, 0, 0, True),
+        (1, 145, 0, 0, 0, True),
+        (2, 145, 0, 0, 2, False),
+        (3, 150, 0, 0, 1, False),
+        (4, 145, 1, 1, 0, False),
+    ]
