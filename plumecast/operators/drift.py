@@ -208,7 +208,7 @@ class FrozenReference:
         self._packed = materialize(packed.drop("bins"))
 
     def tally(self, rows: DataFrame, columns: Sequence[str], batch: str) -> DataFrame:
-        """Per key, variable and value of the ``batch`` column, the counts in the reference's bins. Works on streams."""
+        """Per key, variable and value of the ``batch`` column, the counts in the reference's bins."""
         groups, index = [*self.keys, "variable"], f"int(array_position({array(map(string, columns))}, variable)) - 1"
         edges = derive(self._packed, variable=index).select(*groups, "edges")
         with_edges = join_lookup(melt(rows, [*self.keys, batch], finite_values(columns)), edges, groups, "left")

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,5 +44,5 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     The first failure is raised after the actions that already started have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        inheriting = [partial(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return list(pool.map(lambda action: action(), inheriting))

@@ -3,6 +3,7 @@
 Every write goes to a new folder, ``<table>/<number>-<full|part>-<tag>``, and counts only once Spark has put its
 ``_SUCCESS`` marker there. A table is its newest full write plus the partial ones after it. Nothing is overwritten,
 so readers never see half a write, and a write whose tag is already there is skipped, so a retry doubles nothing.
+A partial write tagged ``fold_<number>`` stands for all the writes from that number up to its own.
 """
 
 import json
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 SCHEMA_FILE = "_schema.json"
 SUCCESS_FILE = "_SUCCESS"
+FOLD_TAG = "fold_"
+MAX_UNFOLDED_WRITES = 8
 FILE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "header": "true",
@@ -49,6 +52,13 @@ class Commit:
         number, kind, tag = name.split("-", 2)
         return cls(int(number), kind == "full", tag)
 
+    @property
+    def supersedes_from(self) -> int:
+        """The number of the first write that no longer counts because of this one."""
+        if self.is_full:
+            return 0
+        return int(self.tag.removeprefix(FOLD_TAG)) if self.tag.startswith(FOLD_TAG) else self.number + 1
+
     @property
     def folder(self) -> str:
         return f"{self.number:08d}-{'full' if self.is_full else 'part'}-{self.tag}"
@@ -66,8 +76,12 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table now, oldest first."""
-        finished = self._listed(SUCCESS_FILE)
-        return finished[max((i for i, commit in enumerate(finished) if commit.is_full), default=0) :]
+        current: list[Commit] = []
+        for commit in self._listed(SUCCESS_FILE):
+            while current and current[-1].number >= commit.supersedes_from:
+                current.pop()
+            current.append(commit)
+        return current
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -106,6 +120,24 @@ class Table:
         """Fold all writes into one, which keeps reads fast after many small ones."""
         self.replace(self.read())
 
+    def fold(self) -> None:
+        """Once there are many writes, merge the newest into one.
+
+        It goes back as far as the writes are not much larger than what follows them. A row is thus rewritten only
+        when the data around it has grown by half, and the bulk of a large table is left alone.
+        """
+        commits = self.commits()
+        if len(commits) <= MAX_UNFOLDED_WRITES:
+            return
+        sizes = [Location(self.spark, f"{self.path}/{commit.folder}").size() for commit in commits]
+        first = len(commits) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            self.compact()
+        else:
+            self.append(self._merge(self.rows_of(*commits[first:])), f"{FOLD_TAG}{commits[first].number}")
+
     def discard_superseded(self) -> None:
         """Remove the versions that this very object wrote and has since replaced."""
         current = self.commits()
@@ -116,6 +148,9 @@ class Table:
     def _combine(self, first: DataFrame, later: DataFrame) -> DataFrame:
         return first.unionByName(later)
 
+    def _merge(self, partial_writes: DataFrame) -> DataFrame:
+        return partial_writes
+
     def _listed(self, marker: str, tag: str = "*") -> list[Commit]:
         return [Commit.from_folder(name) for name in self._location.folders_holding(marker, f"????????-????-{tag}")]
 
@@ -154,15 +189,17 @@ class KeyedTable(Table):
             self.replace(changes.where("NOT _deleted").drop("_deleted"), tag)
 
     def _combine(self, first: DataFrame, later: DataFrame) -> DataFrame:
-        changed_keys = later.select(*self.keys)
-        rivals, order = later, "_commit DESC"
+        changed_keys, rivals = later.select(*self.keys), later
         if self.version:
             challenged = derive(first.join(changed_keys, self.keys, "semi"), _deleted="false", _commit="0")
-            rivals, order = later.unionByName(challenged), f"{self.version} DESC, {order}"
-        ranked = derive(rivals, _rank=f"row_number() {over(self.keys, order)}")
-        winners = ranked.where("_rank = 1 AND NOT _deleted").select(*first.columns)
+            rivals = later.unionByName(challenged)
+        winners = self._merge(rivals).where("NOT _deleted").select(*first.columns)
         return winners.unionByName(first.join(changed_keys, self.keys, "anti"))
 
+    def _merge(self, partial_writes: DataFrame) -> DataFrame:
+        order = f"{self.version} DESC, _commit DESC" if self.version else "_commit DESC"
+        return derive(partial_writes, _rank=f"row_number() {over(self.keys, order)}").where("_rank = 1").drop("_rank")
+
 
 @dataclass(frozen=True)
 class Workspace:

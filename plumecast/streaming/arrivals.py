@@ -2,27 +2,89 @@
 
 Lateness is judged by each row's own two times, not by a watermark, so it does not depend on micro-batches. The
 same limit tells when an hour is closed: once arrivals have moved past it, only late rows can still name it.
+
+That holds only if micro-batches come in order of arrival. Within one batch any order will do, so a backlog of files
+that overlap in time is fine when taken at once. A batch that reaches back too far stops the stream before it writes.
 """
 
+import json
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from plumecast.functions.clock import hour_instant, hour_number, plus_hours
-from plumecast.functions.sql import derive
+from plumecast.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_instant, hour_number, plus_hours
+from plumecast.functions.sql import derive, named, string, summarise
 from plumecast.session import run_together
 from plumecast.settings import LATE_AFTER_HOURS
-from plumecast.sources.store import Workspace
-from plumecast.streaming.runner import run_stream
+from plumecast.sources.files import Location, materialize
+from plumecast.sources.store import Table, Workspace
+from plumecast.streaming.runner import BatchHandler, run_stream
 
 log = logging.getLogger(__name__)
 
 STATION_HOUR = ["station_id", "hour"]
 
 
+class OutOfOrderError(ValueError):
+    """A micro-batch holds rows that the state kept so far can no longer do justice to."""
+
+
+class ArrivalClock:
+    """How far each feed's arrivals have come, kept as a small record per micro-batch."""
+
+    RECORD, COMPLETE = "arrivals.json", "_SUCCESS"
+
+    def __init__(self, workspace: Workspace):
+        self._folder = Location(workspace.spark, workspace.path("arrival_clock"))
+        self._written: str | None = None
+
+    def admit(self, times: DataFrame, tag: str, strict: bool = False) -> int:
+        """Check a batch's :func:`arrival_times`, move the clock, and return the first hour that is still open.
+
+        No row may name a closed hour. For jobs in which the first arrival wins, ``strict`` also refuses any row that
+        arrived before one that is already processed.
+        """
+        records = self._folder.folders_holding(self.COMPLETE)
+        last = json.loads(self._folder.read_text(f"{records[-1]}/{self.RECORD}")) if records else {"no": 0, "marks": {}}
+        marks = last["marks"]
+        if last.get("tag") != tag:
+            extents = summarise(times, ["feed"], hour="min(hour)", first="min(arrival)", last="max(arrival)")
+            for feed, hour, first, newest in extents.collect():
+                mark = marks.get(feed)
+                if mark and (hour < _first_open_hour(mark) or (strict and first < mark)):
+                    raise OutOfOrderError(
+                        f"The files of '{feed}' are not in order of arrival: {tag} reaches back behind the batches "
+                        "before it. Nothing of it was written. Run the job into a new folder, without files_per_batch."
+                    )
+                marks[feed] = max(mark or newest, newest)
+            self._record({"no": last["no"] + 1, "tag": tag, "marks": marks})
+        return min(map(_first_open_hour, marks.values()), default=0)
+
+    def _record(self, record: dict) -> None:
+        name = f"{record['no']:012d}-{uuid.uuid4().hex[:8]}"
+        self._folder.create_text(f"{name}/{self.RECORD}", json.dumps(record))
+        self._folder.create_text(f"{name}/{self.COMPLETE}", "")
+        if self._written:
+            self._folder.remove(self._written)
+        self._written = name
+
+
+def _first_open_hour(arrival: list[int]) -> int:
+    return arrival[0] // MICROS_PER_HOUR - LATE_AFTER_HOURS
+
+
+def arrival_times(
+    rows: DataFrame, feed: str, happened: str = "ts", arrived: str = "received_at", row_id: str = "reading_id"
+) -> DataFrame:
+    """The ``hour`` that each row names, and its place in the order of ``arrival``."""
+    arrival = f"array({epoch_micros(arrived)}, {row_id})"
+    return rows.select(*named(feed=string(feed), hour=hour_number(happened), arrival=arrival))
+
+
 def on_time(happened: str = "ts", arrived: str = "received_at") -> str:
     return f"{arrived} <= {plus_hours(happened, LATE_AFTER_HOURS)}"
 
@@ -58,29 +120,47 @@ class Arrivals:
         return hours if self.remembered is None else hours.join(self.remembered, STATION_HOUR, "anti")
 
 
-def follow_readings(readings: DataFrame, workspace: Workspace, step: Callable[[Arrivals], DataFrame]) -> None:
-    """Run ``step`` on each micro-batch. It writes its results and returns the rows to remember for the next.
+def follow_readings(
+    readings: DataFrame, workspace: Workspace, step: Callable[[Arrivals], DataFrame], sink: Table, strict: bool = False
+) -> None:
+    """Run ``step`` on each micro-batch. It writes to the ``sink`` and returns the rows to remember for the next.
 
     Those rows are the job's whole state, kept in the ``state`` table. As a table rather than per-key state, they go
     through the same windows and aggregates as in the batch jobs, and a busy station is never one task's burden.
     It is written last, so a replayed batch finds the state it started from. Late rows are counted and appended to
     ``late_readings``.
     """
-    state, late = workspace.table("state"), workspace.table("late_readings")
+    state, late, clock = workspace.table("state"), workspace.table("late_readings"), ArrivalClock(workspace)
 
     def set_aside(batch: DataFrame, tag: str) -> None:
         if n_late := late.append(batch.where(f"NOT {on_time()}"), tag).count():
             log.warning("Set aside %d late readings in %s", n_late, late.path)
 
-    def advance(batch: DataFrame, tag: str) -> DataFrame:
-        clock = batch.selectExpr(f"coalesce({hour_number('max(received_at)')}, 0)").first()[0]
-        remembered = state.read() if state.exists() else None
-        return step(Arrivals(batch.where(on_time()), remembered, clock - LATE_AFTER_HOURS, tag))
-
     def handle(batch: DataFrame, tag: str) -> None:
         if not state.has(tag):
-            _, to_remember = run_together(workspace.spark, [partial(part, batch, tag) for part in (set_aside, advance)])
+            in_time = batch.where(on_time())
+            first_open_hour = clock.admit(arrival_times(in_time, "readings"), tag, strict)
+            arrivals = Arrivals(in_time, state.read() if state.exists() else None, first_open_hour, tag)
+            _, to_remember = run_together(workspace.spark, [partial(set_aside, batch, tag), partial(step, arrivals)])
             state.replace(to_remember, tag)
             state.discard_superseded()
 
-    run_stream(readings, workspace, handle)
+    run_stream(readings, workspace, handle, [sink, late])
+
+
+def run_watermarked(
+    stream: DataFrame, times: DataFrame, workspace: Workspace, sink: Table, write: BatchHandler, mode: str = "append"
+) -> None:
+    """Run a stream whose state Spark keeps, and stop rather than let its watermark drop a row that came in time.
+
+    The inputs' :func:`arrival_times` ride along with the output, so that they can be checked before it is written.
+    Spark advances the state while a batch is being read, so even a replayed batch is read to its end.
+    """
+    clock = ArrivalClock(workspace)
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        both = materialize(batch)
+        clock.admit(both.where("feed IS NOT NULL"), tag)
+        write(both.where("feed IS NULL").select(*stream.columns), tag)
+
+    run_stream(stream.unionByName(times, allowMissingColumns=True), workspace, handle, [sink], mode)

@@ -13,8 +13,15 @@ from plumecast.plans.scoring import FORECAST_TIMES
 from plumecast.settings import ROW_KEY, STATION, TARGET
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import stream_table
-from plumecast.streaming.arrivals import STATION_HOUR, Arrivals, follow_readings, on_time, watermarked
-from plumecast.streaming.runner import run_stateful
+from plumecast.streaming.arrivals import (
+    STATION_HOUR,
+    Arrivals,
+    arrival_times,
+    follow_readings,
+    on_time,
+    run_watermarked,
+    watermarked,
+)
 
 LOOK_BACK = NEXT_DAY.history_hours - 1
 
@@ -45,7 +52,7 @@ def stream_features(
         table.upsert(changes, arrivals.tag, delete_flag="gone")
         return _still_needed(hours, arrivals)
 
-    follow_readings(stream_table(spark, data_dir, "readings", files_per_batch), workspace, step)
+    follow_readings(stream_table(spark, data_dir, "readings", files_per_batch), workspace, step, table)
     return table.read()
 
 
@@ -79,7 +86,7 @@ def stream_scoring(
         table.append(issued.select(*STATION, *outcome, "forecast", "version_no"), arrivals.tag)
         return _still_needed(hours, arrivals)
 
-    follow_readings(stream_table(spark, data_dir, "readings", files_per_batch), workspace, step)
+    follow_readings(stream_table(spark, data_dir, "readings", files_per_batch), workspace, step, table, strict=True)
     return table.read().drop("version_no")
 
 
@@ -92,6 +99,7 @@ def stream_late_labels(
     """
     forecasts = stream_table(spark, data_dir, "forecast_log", files_per_batch).where(on_time("base_ts", "issued_at"))
     readings = stream_table(spark, data_dir, "readings", files_per_batch).where(f"{on_time()} AND {is_finite(TARGET)}")
+    forecast_times = arrival_times(forecasts, "forecast_log", "target_ts", "issued_at", "forecast_id")
     key = [*STATION, "event_time"]
 
     def once_each(rows: DataFrame, row_id: str, *columns: str) -> DataFrame:
@@ -105,5 +113,5 @@ def stream_late_labels(
     )
     workspace = Workspace.open(spark, output_dir, "stream-labels")
     table = workspace.table("pairs")
-    run_stateful(pairs, workspace, table, table.append)
+    run_watermarked(pairs, forecast_times.union(arrival_times(readings, "readings")), workspace, table, table.append)
     return table.read()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from plumecast.functions.clock import MICROS_PER_HOUR, hour_instant, hour_start, week_start
 from plumecast.functions.numeric import is_finite, nan_to_null
-from plumecast.functions.sql import derive, named, summarise
+from plumecast.functions.sql import array, derive, named, summarise
 from plumecast.operators.drift import ENOUGH_VALUES, FrozenReference
+from plumecast.operators.filters import near_values_of
 from plumecast.operators.gates import count_impossible
 from plumecast.operators.hourly import with_hour
 from plumecast.operators.series import HOURLY
@@ -14,14 +15,30 @@ from plumecast.operators.traffic import count_latencies, exact_latency_metrics
 from plumecast.plans.drift import freeze_reference_bins
 from plumecast.settings import BATCHES, CHANNELS, HISTORY_LIMITS, MAX_GAP_HOURS, PERIODS, SITE, STATION, TARGET
 from plumecast.sources.files import materialize
-from plumecast.sources.store import Workspace
+from plumecast.sources.store import Table, Workspace
 from plumecast.sources.tables import stream_table
-from plumecast.streaming.arrivals import STATION_HOUR, Arrivals, follow_readings, on_time, watermarked
-from plumecast.streaming.runner import run_stateful, run_stream
+from plumecast.streaming.arrivals import (
+    STATION_HOUR,
+    Arrivals,
+    arrival_times,
+    follow_readings,
+    on_time,
+    run_watermarked,
+    watermarked,
+)
+from plumecast.streaming.runner import run_stream
 
 QUALITY_WINDOW, QUALITY_SLIDE = "24 hours", "6 hours"
 
 
+def _add_counts(table: Table, counts: DataFrame, keys: list[str], tag: str) -> DataFrame:
+    """Append partial counts, and return all that are stored for the keys that they touch. The last key is a time."""
+    added = table.append(counts, tag)
+    if len(table.commits()) == 1:
+        return added
+    return table.read().where(near_values_of(added, keys[-1])).join(added.select(*keys).distinct(), keys, "semi")
+
+
 def stream_request_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -34,16 +51,12 @@ def stream_request_metrics(
     counts, windows = workspace.table("latency_counts"), workspace.keyed_table("windows", ["endpoint", "window_start"])
 
     def handle(batch: DataFrame, tag: str) -> None:
-        touched = added = counts.append(count_latencies(with_hour(batch), key), tag)
-        if len(counts.commits()) > 1:
-            earliest = added.selectExpr("coalesce(min(hour), 0)").first()[0]
-            touched = counts.read().where(f"hour >= {earliest}").join(added.select(*key).distinct(), key, "semi")
-        metrics = exact_latency_metrics(touched, key)
+        metrics = exact_latency_metrics(_add_counts(counts, count_latencies(with_hour(batch), key), key, tag), key)
         timed = derive(metrics, window_start=hour_start("hour"), calls_per_minute="n_calls / 60")
         figures = ("n_calls", "n_errors", "availability", "calls_per_minute", "mean_ms", "p50_ms", "p95_ms", "max_ms")
         windows.upsert(timed.select("endpoint", "window_start", *figures), tag)
 
-    run_stream(stream_table(spark, data_dir, "request_log", files_per_batch), workspace, handle)
+    run_stream(stream_table(spark, data_dir, "request_log", files_per_batch), workspace, handle, [counts, windows])
     return windows.read()
 
 
@@ -66,7 +79,7 @@ def stream_quality_windows(
     ).select(*SITE, "window_start", "n_rows", "null_share", "n_impossible", "status")
     workspace = Workspace.open(spark, output_dir, "stream-quality")
     windows = workspace.keyed_table("windows", [*SITE, "window_start"])
-    run_stateful(judged, workspace, windows, windows.upsert, "update")
+    run_watermarked(judged, arrival_times(readings, "readings"), workspace, windows, windows.upsert, "update")
     return windows.read()
 
 
@@ -76,7 +89,7 @@ def stream_drift(
     """Keep ``weekly_drift`` current: each site's weeks of production readings against its frozen reference.
 
     The ``reference_bins`` are stored before the stream first starts and never change. Every reading counts, however
-    late, so the state is a set of bin counts for every site, week and channel.
+    late: each micro-batch appends to ``bin_counts``, and the weeks that it touches are worked out again from there.
     """
     workspace = Workspace.open(spark, output_dir, "stream-drift")
     bins = workspace.table("reference_bins")
@@ -84,14 +97,17 @@ def stream_drift(
         freeze_reference_bins(spark, data_dir, workspace.root)
     frozen = FrozenReference(bins.read().withColumnRenamed("channel", "variable"), SITE)
     weeks = workspace.keyed_table("weekly_drift", [*SITE, "week_start", "channel"])
+    counts, key = workspace.table("bin_counts"), [*SITE, "variable", "first_day"]
 
-    def handle(tallies: DataFrame, tag: str) -> None:
-        columns = ("week_start", "variable AS channel", "n_batch AS n_values", "psi", "status")
-        weeks.upsert(frozen.stability(tallies).where(ENOUGH_VALUES).selectExpr(*SITE, *columns), tag)
+    def handle(batch: DataFrame, tag: str) -> None:
+        tallies = frozen.tally(derive(batch, first_day=f"unix_date({week_start('ts')})"), CHANNELS, "first_day")
+        summed = array(f"sum(batch_bins[{bin_no}])" for bin_no in range(frozen.limits.bins))
+        judged = frozen.stability(summarise(_add_counts(counts, tallies, key, tag), key, batch_bins=summed))
+        columns = ("date_from_unix_date(first_day) AS week_start", "variable AS channel", "n_batch AS n_values")
+        weeks.upsert(judged.where(ENOUGH_VALUES).selectExpr(*SITE, *columns, "psi", "status"), tag)
 
     readings = stream_table(spark, data_dir, "readings", files_per_batch, spread=True).where(PERIODS.since(BATCHES[0]))
-    tallies = frozen.tally(derive(readings, week_start=week_start("ts")), CHANNELS, "week_start")
-    run_stateful(tallies, workspace, weeks, handle, "update")
+    run_stream(readings, workspace, handle, [counts, weeks])
     return weeks.read()
 
 
@@ -129,5 +145,5 @@ def stream_outages(
         outages.upsert(changes, arrivals.tag, delete_flag="cancelled")
         return derive(silences.where(unsettled), is_reported=is_outage).select(*STATION_HOUR, *flags)
 
-    follow_readings(stream_table(spark, data_dir, "readings", files_per_batch), workspace, step)
+    follow_readings(stream_table(spark, data_dir, "readings", files_per_batch), workspace, step, outages)
     return outages.read()
