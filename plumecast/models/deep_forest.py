@@ -5,9 +5,13 @@ assembles its forests in the memory of one process and cannot grow it. Here, fol
 (VLDB 2009), nodes with many rows are split level by level with aggregations and joins, and every node that is
 small enough is finished by one task. Prediction sends rows down the same way.
 
+The size of a node decides only where it is split, never how. Both ways choose among the same quantile cuts by the
+same formula and order of ties, and labels are rounded to a binary grid on which their sums are exact.
+
 Each node keeps its mean, so one forest also answers for any smaller depth limit.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,28 +21,37 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from plumecast.functions.sql import array, derive, double, named, over, summarise
-from plumecast.models.ensembles import UNLIMITED_DEPTH, uniform_draw
+from plumecast.functions.sql import derive, named, over, summarise
+from plumecast.models.ensembles import UNLIMITED_DEPTH
+from plumecast.operators.distributions import count_values
 from plumecast.operators.features import FEATURES
 from plumecast.operators.series import running_totals
-from plumecast.operators.skew import partition_by
-from plumecast.settings import SEED
-from plumecast.sources.files import materialize
+from plumecast.operators.skew import join_lookup, partition_by
+from plumecast.settings import ROW_KEY, SEED
+from plumecast.sources.files import Location, materialize
 from plumecast.sources.store import Workspace
 
 MAX_TASK_ROWS = 100_000
-CANDIDATE_CUTS = 32
+BINS = 128
+LABEL_GRID = 1 << 20
 JOINS_PER_LINEAGE = 6
-MIN_GAIN = 1e-12
 
-# Cumulative Poisson(1) probabilities: how often a row is drawn into a tree's bootstrap sample.
-DRAWS_AT_MOST = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
+# Trees whose roots fit in a task all start from the same rows, so this many share one copy of them.
+TREES_PER_TASK = 25
+
+# Cumulative Poisson(1) probabilities, out of a prime: how often a row is drawn into a tree's bootstrap sample.
+PRIME = (1 << 31) - 1
+DRAWS_AT_MOST = tuple(int(PRIME * p) for p in accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
 
 # Node 1 is a tree's root, and node n has the children 2n and 2n + 1. A row at node 0 has reached a large leaf.
 NODE = ["tree", "node"]
 SUBTREE_SCHEMA = """tree INT, node BIGINT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, left_child ARRAY<INT>,
     mean ARRAY<DOUBLE>, gains ARRAY<DOUBLE>"""
+SHAPE_FILE = "forest.json"
 
 
 def grow_subtree(
@@ -49,26 +62,26 @@ def grow_subtree(
     # For each feature, the rows of the open nodes: node after node, and by that feature's value within a node.
     order, sizes = np.argsort(columns, axis=1), np.array([len(y)])
     row_offsets = np.arange(len(columns))[:, None] * len(y)
-    built, gains, n_nodes, residual = [], np.zeros(len(columns)), 0, np.zeros(len(y))
+    built, gains, n_nodes, weighted = [], np.zeros(len(columns)), 0, weight * y
     while len(sizes):
         rows, starts = order[0], np.cumsum(sizes) - sizes
         owner, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(rows))
-        total = np.add.reduceat(weight[rows], starts)
-        mean = np.add.reduceat(weight[rows] * y[rows], starts) / total
+        total, summed = np.add.reduceat(weight[rows], starts), np.add.reduceat(weighted[rows], starts)
+        mean = summed / total
 
-        # Residuals sum to zero within each node, so one running sum scores every cut of every node.
-        residual[rows] = weight[rows] * (y[rows] - mean[owner])
         left = np.cumsum(weight[order], axis=1) - (np.cumsum(total) - total)[owner]
-        score = np.cumsum(residual[order], axis=1) ** 2 / np.maximum(left * (total[owner] - left), 1)
+        left_sum = np.cumsum(weighted[order], axis=1) - (np.cumsum(summed) - summed)[owner]
+        excess = left_sum - left * mean[owner]
+        score = excess * excess / np.maximum(left * (total[owner] - left), 1) * total[owner]
         values = columns.ravel()[order + row_offsets]
         score[:, :-1] *= values[:, :-1] != values[:, 1:]
         n_left = place - starts[owner] + 1
         allowed = (np.minimum(n_left, sizes[owner] - n_left) >= min_leaf) & (len(built) < levels)
-        gain_at = score.max(axis=0) * allowed * total[owner]
+        gain_at = score.max(axis=0) * allowed
 
         gain = np.maximum.reduceat(gain_at, starts)
         cut = np.minimum.reduceat(np.where(gain_at == gain[owner], place, len(rows)), starts)
-        best, splits = score[:, cut].argmax(axis=0), gain > MIN_GAIN
+        best, splits = score[:, cut].argmax(axis=0), gain > 0
         threshold = (values[best, cut].astype(float) + values[best, cut + splits]) / 2
         first_child, n_children = 2 * (np.cumsum(splits) - 1), 2 * splits.sum()
         n_nodes += len(sizes)
@@ -95,76 +108,102 @@ def _depth_of(node: int) -> int:
     return node.bit_length() - 1
 
 
-def _at_roots(rows: DataFrame, features: Sequence[str], n_trees: int) -> DataFrame:
-    vectors = derive(rows, x=array(f"float({feature})" for feature in features))
-    return derive(vectors, tree=f"explode(sequence(0, {n_trees - 1}))", node="1L")
+def _quantile_cuts(train: DataFrame, features: Sequence[str]) -> list[list[float]]:
+    """For each feature, the values at which its exact quantile bins end."""
+    ranked = count_values(train, [], {feature: feature for feature in features}).cumulative()
+    ends_bin = f"n_so_far < n_total AND n_so_far * {BINS} DIV n_total > (n_so_far - n) * {BINS} DIV n_total"
+    cuts = dict(summarise(ranked.where(ends_bin), ["variable"], cuts="sort_array(collect_list(value))").collect())
+    return [cuts.get(variable, []) for variable in range(len(features))]
+
+
+def _with_bins(rows: DataFrame, features: Sequence[str], cuts: Sequence[Sequence[float]]) -> DataFrame:
+    @F.arrow_udf("ARRAY<TINYINT>")
+    def bins(*columns: pa.Array) -> pa.Array:
+        x = np.column_stack([np.searchsorted(own, column) for own, column in zip(cuts, columns)]).astype(np.int8)
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(cuts), x.ravel())
+
+    return rows.withColumn("x", bins(*features))
+
+
+def _at_roots(rows: DataFrame, n_trees: int, together: int) -> DataFrame:
+    """A copy of each row for every bundle of trees, which goes by the number of its first ``tree``."""
+    return derive(rows, tree=f"explode(sequence(0, {n_trees - 1}, {together}))", node="1L")
 
 
-def _bootstrap(train: DataFrame, features: Sequence[str], n_trees: int) -> DataFrame:
-    drawn = derive(_at_roots(train, features, n_trees), draw=uniform_draw("tree", SEED))
-    weight = " + ".join(f"double(draw > {double(p)})" for p in DRAWS_AT_MOST)
-    return drawn.where(f"draw > {double(DRAWS_AT_MOST[0])}").select(*NODE, "x", "label", "draw", *named(weight=weight))
+def _bootstrap_weights(draws: np.ndarray, tree: int) -> np.ndarray:
+    return np.searchsorted(DRAWS_AT_MOST, ((draws & PRIME) + tree * (draws >> 32 & PRIME)) % PRIME).astype(float)
 
 
-def _split_large_nodes(bagged: DataFrame, cuts: Sequence[Sequence[float]], min_leaf: int, may_split: bool) -> DataFrame:
-    """The mean and the best of the candidate splits of each node too large for a task; no feature for a leaf."""
+def _bootstrap(rows: DataFrame) -> DataFrame:
+    """The same weights in SQL."""
+    draw = f"((draw & {PRIME}) + tree * (shiftright(draw, 32) & {PRIME})) % {PRIME}"
+    return derive(rows, weight=" + ".join(f"double({draw} > {n})" for n in DRAWS_AT_MOST)).where("weight > 0")
+
+
+def _split_large_nodes(bagged: DataFrame, n_features: int, min_leaf: int, may_split: bool) -> DataFrame:
+    """The mean and the best split of each node too large for a task; no feature for a leaf."""
     large = materialize(summarise(bagged, NODE, n="count(*)").where(f"n > {MAX_TASK_ROWS}"))
-    ceilings = (
-        f"CASE {' '.join(f'WHEN x[{i}] <= {double(cut)} THEN {double(cut)}' for cut in own)} ELSE double('inf') END"
-        for i, own in enumerate(cuts)
-    )
-    binned = bagged.join(large, NODE, "semi").selectExpr(
-        *NODE, "weight", "label", f"posexplode({array(ceilings)}) AS (feature, threshold)"
-    )
-    bins = summarise(binned, [*NODE, "feature", "threshold"], n="count(*)", w="sum(weight)", s="sum(weight * label)")
-    sides = running_totals(bins, [*NODE, "feature"], ["threshold"], {"n": "n", "w": "w", "s": "s"})
-    gain = "pow(s_so_far - w_so_far * s_total / w_total, 2) * w_total / (w_so_far * (w_total - w_so_far))"
+    cells = join_lookup(bagged, large, NODE, "semi").selectExpr(*NODE, "weight", "label", "posexplode(x) AS (feature, bin)")
+    bins = summarise(cells, [*NODE, "feature", "bin"], n="count(*)", w="sum(weight)", s="sum(weight * label)")
+    sides = running_totals(bins, [*NODE, "feature"], ["bin"], {"n": "n", "w": "w", "s": "s"})
+    excess = "(s_so_far - w_so_far * (s_total / w_total))"
+    gain = f"{excess} * {excess} / (w_so_far * (w_total - w_so_far)) * w_total"
     scored = derive(sides, gain=f"if({may_split} AND least(n_so_far, n_total - n_so_far) >= {min_leaf}, {gain}, 0D)")
-    best = derive(scored, place=f"row_number() {over(NODE, 'gain DESC, feature, threshold')}").where("place = 1")
-    outcome = named(feature=f"if(gain > {MIN_GAIN}D, feature, NULL)", node_mean="s_total / w_total")
-    return best.select(*NODE, "threshold", "gain", *outcome)
+    preference = f"gain DESC, n_so_far, pmod(feature + tree, {n_features})"
+    best = derive(scored, place=f"row_number() {over(NODE, preference)}").where("place = 1")
+    outcome = named(
+        feature="if(gain > 0, feature, NULL)", threshold="(double(bin) + following) / 2", node_mean="s_total / w_total"
+    )
+    return best.select(*NODE, "gain", *outcome)
 
 
 def _descend(rows: DataFrame, splits: DataFrame) -> DataFrame:
     """Move the rows at these nodes one level down, and give them the ``node_mean`` of the node they leave."""
     child = "nvl2(feature, 2 * node + int(x[feature] > threshold), 0L)"
-    moved = derive(rows.join(splits, NODE, "left"), node=f"nvl2(node_mean, {child}, node)")
+    moved = derive(join_lookup(rows, splits, NODE, "left"), node=f"nvl2(node_mean, {child}, node)")
     return moved.drop("feature", "threshold", "gain")
 
 
-def _finish_nodes(bagged: DataFrame, max_depth: int, min_leaf: int) -> DataFrame:
-    def finish(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
-        tree, node, x = rows["tree"][0].as_py(), rows["node"][0].as_py(), _matrix(rows)
-        tie_order = np.random.default_rng([SEED, tree, node]).permutation(x.shape[1])
-        levels = max_depth - _depth_of(node)
-        subtree = grow_subtree(x, rows["label"].to_numpy(), rows["weight"].to_numpy(), levels, min_leaf, tie_order)
-        return pa.table({key: rows[key][:1] for key in NODE} | {part: [values] for part, values in subtree.items()})
+def _finish_nodes(rows: DataFrame, n_trees: int, together: int, max_depth: int, min_leaf: int) -> DataFrame:
+    def finish(arrived: pa.Table) -> pa.Table:
+        first, node, x = arrived["tree"][0].as_py(), arrived["node"][0].as_py(), _matrix(arrived)
+        labels, draws, subtrees = arrived["label"].to_numpy(), arrived["draw"].to_numpy(), []
+        for tree in range(first, min(first + together, n_trees)):
+            weights, tie_order = _bootstrap_weights(draws, tree), np.roll(np.arange(x.shape[1]), tree)
+            if (drawn := weights > 0).any():
+                sample = (x[drawn], labels[drawn], weights[drawn])
+                subtrees.append(grow_subtree(*sample, max_depth - _depth_of(node), min_leaf, tie_order))
+        return pa.Table.from_pylist([{"tree": first, "node": node, **subtree} for subtree in subtrees], schema)
 
-    return partition_by(bagged, NODE).groupBy(*NODE).applyInArrow(finish, SUBTREE_SCHEMA)
+    schema = to_arrow_schema(StructType.fromDDL(SUBTREE_SCHEMA))
+    return partition_by(rows, NODE).groupBy(*NODE).applyInArrow(finish, SUBTREE_SCHEMA)
 
 
-def _walk_subtrees(visitors: DataFrame, subtrees: DataFrame, busiest: int, outputs: Mapping[int, str]) -> DataFrame:
-    """One vote per row and tree. Rows may far outnumber those a node was grown from, so they visit in portions."""
+def _walk_subtrees(visitors: DataFrame, subtrees: DataFrame, portions: int, outputs: Mapping[int, str]) -> DataFrame:
+    """The summed votes of a node's subtrees for each row. Rows may far outnumber those that the node was grown from,
+    so they visit in portions.
+    """
 
-    def walk(arrived: pa.Table, subtree: pa.Table) -> pa.Table:
-        votes = {name: arrived[name] for name in ("row_id", *outputs.values())}
-        if len(arrived):
+    def walk(arrived: pa.Table, trees: pa.Table) -> pa.Table:
+        votes = {name: np.zeros(len(arrived)) for name in outputs.values()}
+        for tree in range(len(trees) if len(arrived) else 0):
             parts = ("feature", "threshold", "left_child", "mean")
-            feature, threshold, left_child, mean = (subtree[part][0].values.to_numpy() for part in parts)
-            x, at = _matrix(arrived), np.zeros(len(arrived), np.int32)
-            for depth in range(_depth_of(subtree["node"][0].as_py()), max(outputs) + 1):
+            feature, threshold, left_child, mean = (trees[part][tree].values.to_numpy() for part in parts)
+            x, at, top = _matrix(arrived), np.zeros(len(arrived), np.int32), _depth_of(trees["node"][tree].as_py())
+            votes |= {name: arrived[name] for depth, name in outputs.items() if depth < top}
+            for depth in range(top, max(outputs) + 1):
                 if depth in outputs:
-                    votes[outputs[depth]] = mean[at]
+                    votes[outputs[depth]] += mean[at]
                 moving = np.flatnonzero(feature[at] >= 0)
                 here = at[moving]
                 at[moving] = left_child[here] + (x[moving, feature[here]] > threshold[here])
-        return pa.table(votes)
+        return pa.table({"row_id": arrived["row_id"], "n_votes": np.full(len(arrived), len(trees)), **votes})
 
-    portions, group = busiest // MAX_TASK_ROWS + 1, [*NODE, "portion"]
+    group = [*NODE, "portion"]
     queued = derive(visitors, portion=f"pmod(hash(row_id), {portions})").groupBy(*group)
     copies = derive(subtrees.drop("gains"), portion=f"explode(sequence(0, {portions - 1}))").groupBy(*group)
-    return queued.cogroup(copies).applyInArrow(walk, visitors.select("row_id", *outputs.values()).schema.toNullable())
+    fields = ["row_id BIGINT", "n_votes BIGINT", *(f"{name} DOUBLE" for name in outputs.values())]
+    return queued.cogroup(copies).applyInArrow(walk, ", ".join(fields))
 
 
 @dataclass(frozen=True)
@@ -173,44 +212,50 @@ class DeepForest:
 
     levels: Sequence[DataFrame]
     subtrees: DataFrame
-    n_trees: int
     features: Sequence[str]
+    n_trees: int
+    cuts: Sequence[Sequence[float]]
 
     @classmethod
     def fit(
         cls, train: DataFrame, n_trees: int, max_depth: int, min_leaf: int, features: Sequence[str] = FEATURES
     ) -> Self:
-        bagged, levels = _bootstrap(train, features, n_trees), []
-        if train.count() > MAX_TASK_ROWS:
-            shares = [k / CANDIDATE_CUTS for k in range(CANDIDATE_CUTS)]
-            cuts = [np.unique(np.float32(own)).tolist() for own in train.approxQuantile(list(features), shares, 0.001)]
+        cuts, levels = _quantile_cuts(train, features), []
+        drawn = named(label=f"rint(label * {LABEL_GRID}) / {LABEL_GRID}", draw=f"xxhash64({', '.join(ROW_KEY)}, {SEED})")
+        binned = _with_bins(train, features, cuts).select("x", *drawn)
+        if train.count() <= MAX_TASK_ROWS:
+            rows = _at_roots(binned, n_trees, TREES_PER_TASK)
+        else:
+            rows = _bootstrap(_at_roots(materialize(binned), n_trees, 1))
             for depth in range(max_depth + 1):
-                splits = materialize(_split_large_nodes(bagged, cuts, min_leaf, may_split=depth < max_depth))
+                splits = materialize(_split_large_nodes(rows, len(features), min_leaf, may_split=depth < max_depth))
                 if splits.isEmpty():
                     break
                 levels.append(splits)
-                bagged = _descend(bagged, splits).where("node > 0").drop("node_mean")
+                rows = _descend(rows, splits).where("node > 0").drop("node_mean")
                 if len(levels) % JOINS_PER_LINEAGE == 0:
-                    bagged = materialize(bagged)
-        return cls(levels, materialize(_finish_nodes(bagged, max_depth, min_leaf)), n_trees, features)
+                    rows = materialize(rows)
+        subtrees = _finish_nodes(rows.drop("weight"), n_trees, 1 if levels else TREES_PER_TASK, max_depth, min_leaf)
+        return cls(levels, materialize(subtrees), features, n_trees, cuts)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.predict_at_depths(rows, {UNLIMITED_DEPTH: "prediction"})
 
     def predict_at_depths(self, rows: DataFrame, outputs: Mapping[int, str]) -> DataFrame:
         """Add, under the name given for each depth, the prediction of the forest cut off at that depth."""
-        numbered = materialize(derive(rows, row_id="monotonically_increasing_id()"))
-        routed = _at_roots(numbered, self.features, self.n_trees).select("row_id", *NODE, "x")
+        numbered = materialize(derive(_with_bins(rows, self.features, self.cuts), row_id="monotonically_increasing_id()"))
+        routed = _at_roots(numbered.select("row_id", "x"), self.n_trees, 1 if self.levels else TREES_PER_TASK)
         routed = derive(routed, **dict.fromkeys(outputs.values(), "double(NULL)"))
         for level, splits in enumerate(self.levels):
             reached = {name: f"coalesce(node_mean, {name})" for depth, name in outputs.items() if depth >= level}
             routed = derive(_descend(routed, splits), **reached).drop("node_mean")
 
-        visitors, finished = routed.where("node > 0"), routed.where("node = 0").select("row_id", *outputs.values())
-        busiest = summarise(visitors, NODE, n="count(*)").selectExpr("coalesce(max(n), 0)").first()[0]
-        votes = _walk_subtrees(visitors, self.subtrees, busiest, outputs).unionByName(finished)
-        averages = summarise(votes, ["row_id"], **{name: f"avg({name})" for name in outputs.values()})
-        return numbered.join(averages, "row_id").drop("row_id")
+        visitors = routed.where("node > 0")
+        portions = summarise(visitors, NODE, n="count(*)").selectExpr(f"nvl(max(n), 0) DIV {MAX_TASK_ROWS} + 1").first()[0]
+        finished = routed.where("node = 0").selectExpr("row_id", "1L AS n_votes", *outputs.values())
+        votes = _walk_subtrees(visitors, self.subtrees, portions, outputs).unionByName(finished)
+        averages = summarise(votes, ["row_id"], **{name: f"sum({name}) / sum(n_votes)" for name in outputs.values()})
+        return numbered.drop("x").join(averages, "row_id").drop("row_id")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error."""
@@ -223,10 +268,11 @@ class DeepForest:
 
     def save(self, folder: Workspace) -> None:
         folder.replace(subtrees=self.subtrees, **{f"level_{i}": splits for i, splits in enumerate(self.levels)})
+        shape = json.dumps({"n_trees": self.n_trees, "cuts": self.cuts})
+        Location(folder.spark, folder.root).create_text(SHAPE_FILE, shape)
 
     @classmethod
     def load(cls, folder: Workspace, features: Sequence[str]) -> Self:
         tables = (folder.table(f"level_{i}") for i in range(UNLIMITED_DEPTH + 1))
         levels, subtrees = [table.read() for table in tables if table.exists()], folder.table("subtrees").read()
-        n_trees = sum(nodes.where("node = 1").count() for nodes in (subtrees, *levels[:1]))
-        return cls(levels, subtrees, n_trees, features)
+        return cls(levels, subtrees, features, **json.loads(Location(folder.spark, folder.root).read_text(SHAPE_FILE)))

@@ -22,16 +22,15 @@ from plumecast.sources.store import Workspace
 UNLIMITED_DEPTH = 30
 
 # Every partition builds a histogram of every open node, so small tables are faster in few partitions.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
+TASKS_BEFORE_GROWING = 32
 
+# No leaf holds under 20 rows or a 64th of them, so a boosted tree has at most 64 leaves however large the data.
 BOOSTING_MIN_LEAF = 20
+BOOSTING_MAX_LEAVES = 64
 BOOSTING_BINS = 64
 
-# Boosting ends with the first tree that lowers the squared error on the watching rows by less than a thousandth.
-STOPPING_SHARE = 0.1
-STOPPING_TOLERANCE = 1e-3
-
 
 def uniform_draw(*salts: object) -> str:
     """A number in 0..1 that looks random but depends only on the row's key, so a retried task draws the same."""
@@ -43,14 +42,14 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _training_set(rows: DataFrame, n_rows: int, features: Sequence[str], *keep: str) -> Iterator[DataFrame]:
-    """The rows as cached vectors, in an order that does not depend on how they were stored."""
-    spark = rows.sparkSession
-    enable_checkpoints(spark)
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-    tasks = max(1, busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def _training_set(rows: DataFrame, n_rows: int, features: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows as cached vectors. Spark ML draws per partition, so the layout depends on the rows alone: not on how
+    they were stored, nor on the cluster.
+    """
+    enable_checkpoints(rows.sparkSession)
+    tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, TASKS_BEFORE_GROWING), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     ordered = rows.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-    vectors = _with_vector(ordered, features).select("features", "label", *keep).cache()
+    vectors = _with_vector(ordered, features).select("features", "label").cache()
     try:
         yield vectors
     finally:
@@ -127,22 +126,34 @@ class BoostedTrees(_Ensemble):
 
     @classmethod
     def fit(
-        cls, train: DataFrame, max_trees: int, max_depth: int, learning_rate: float, features: Sequence[str] = FEATURES
+        cls,
+        train: DataFrame,
+        n_trees: int,
+        max_depth: int,
+        learning_rate: float,
+        features: Sequence[str] = FEATURES,
+        stop_early: bool = True,
     ) -> Self:
-        """A tenth of the train rows watches the fit and ends it when another tree no longer helps."""
-        marked = derive(train, watching=f"{uniform_draw(SEED)} < {STOPPING_SHARE}D")
-        n_rows, n_watching = marked.selectExpr("count(*)", "count_if(watching)").first()
-        can_split = n_rows >= 2 * BOOSTING_MIN_LEAF
+        """Fit on all train rows. With ``stop_early``, end before a tree that gains no more than chance would give it.
+
+        That is judged on the train rows themselves, so none has to be held back. By the principle of minimum
+        description length, each leaf must explain ln(rows * cuts) / rows of the variance to pay for itself.
+        """
+        n_rows, leaves = train.count(), min(2**max_depth, BOOSTING_MAX_LEAVES)
         estimator = GBTRegressor(
-            maxIter=max_trees if can_split else 1,
+            maxIter=n_trees,
             maxDepth=max_depth,
             stepSize=learning_rate,
             minInstancesPerNode=BOOSTING_MIN_LEAF,
+            minWeightFractionPerNode=1 / leaves if leaves < 2**max_depth else 0.0,
             maxBins=BOOSTING_BINS,
-            validationTol=STOPPING_TOLERANCE,
             seed=SEED,
         )
-        if can_split and n_watching:
-            estimator.setValidationIndicatorCol("watching")
-        with _training_set(marked, n_rows, features, "watching") as vectors:
+        with _training_set(train, n_rows, features) as vectors:
+            if stop_early:
+                cost = min(leaves / n_rows, 1 / BOOSTING_MIN_LEAF) * math.log(n_rows * len(features) * BOOSTING_BINS)
+                # A shrunken step realises this share of what its tree explains.
+                realised = learning_rate * (2 - learning_rate)
+                estimator.setParams(validationIndicatorCol="watching", validationTol=realised * cost)
+                vectors = derive(vectors, watching="explode(array(false, true))")
             return cls([estimator.fit(vectors)], features)

@@ -30,8 +30,8 @@ BODIES = [
     (body(f'{TIME}, "RH": 3, "RH": "damp"'), "bad_number"),
     (body(f'{TIME}, "RH": -1e999'), -math.inf),
     (body(rf'{TIME}, "note": "\\", "RH": "4"'), 4.0),
-    *((body(f'{TIME}, "RH": "{text}"'), "bad_number") for text in (r"4e1", "Infinity", "~4")),
-    (r'{"historial": "[{\"~datetime\": \"~2005-01-03T07:00:00\"}]"}', "no_history"),
+    *((body(f'{TIME}, "RH": "{text}"'), "bad_number") for text in (r"4\u00651", "Infinity", "~4")),
+    (r'{"historial": "\u005b{\"~datetime\": \"~2005-01-03T07:00:00\"}]"}', "no_history"),
     *((body(f'{TIME}, "RH": {value}'), "bad_number") for value in ('"4e1"', '"NaN"', '"4."', '" 4"', '"4\\n"', "true")),
     *((body(f'{TIME}, "RH": {value}'), "bad_json") for value in ("NaN", "Infinity", "01", "+1", ".5", "'4'", "4,")),
     *((body(TIME) + tail, "bad_json") for tail in ("x", "}", "]", ",", "{}", ", null", ", {}]", ",null]")),

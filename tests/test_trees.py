@@ -2,8 +2,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from plumecast.models import deep_forest
+from plumecast.models import deep_forest, ensembles
 from plumecast.models.deep_forest import DeepForest, grow_subtree
 from plumecast.models.registry import export_model, load_model
 from plumecast.models.tuning import BOOSTING, FOREST, TreeSetting
@@ -76,21 +77,17 @@ def test_trees_beat_persistence_on_later_rows_and_survive_export(spark, train_an
     assert_same_tables(load_model(folder).predict(test).toArrow(), predicted.toArrow())
 
 
-def test_nodes_too_large_for_a_task_are_split_by_spark(spark, train_and_test, tmp_path, monkeypatch):
+def test_the_task_limit_changes_where_nodes_are_split_but_no_prediction(spark, train_and_test, tmp_path, monkeypatch):
     train, test = train_and_test
     outputs = {0: "root", 1: "stump", 30: "prediction"}
-    in_tasks = DeepForest.fit(train, 6, 30, 5).predict_at_depths(test, outputs)
-    expected = [error_ratio(in_tasks, name) for name in outputs.values()]
+    in_tasks = DeepForest.fit(train, 6, 30, 2).predict_at_depths(test, outputs).toArrow()
 
-    monkeypatch.setattr(deep_forest, "MAX_TASK_ROWS", 200)
+    monkeypatch.setattr(deep_forest, "MAX_TASK_ROWS", 150)
     monkeypatch.setattr(deep_forest, "JOINS_PER_LINEAGE", 2)
-    export_model(DeepForest.fit(train, 6, 30, 5), Workspace(spark, str(tmp_path)), {})
+    export_model(DeepForest.fit(train.repartition(3), 6, 30, 2), Workspace(spark, str(tmp_path)), {})
     forest = load_model(Workspace(spark, str(tmp_path)))
     assert len(forest.levels) >= 2 and forest.n_trees == 6
-    predicted = spark.createDataFrame(forest.predict_at_depths(test, outputs).toArrow())
-    assert predicted.count() == test.count()
-    assert error_ratio(predicted, "root") == pytest.approx(expected[0])
-    assert [error_ratio(predicted, name) for name in outputs.values()] == pytest.approx(expected, rel=0.1)
+    assert_same_tables(forest.predict_at_depths(test, outputs).toArrow(), in_tasks)
     importances = forest.importances()
     assert set(sorted(importances, key=importances.get)[-3:]) == {"lag24", "lag168", "mean3h"}
 
@@ -104,6 +101,42 @@ def test_a_large_node_that_cannot_be_split_never_goes_to_a_task(train_and_test,
     assert predictions == pytest.approx([train.selectExpr("avg(label)").first()[0]] * test.count(), abs=0.05)
 
 
+def test_the_forest_is_the_same_on_any_number_of_cores(train_and_test, monkeypatch):
+    train, test = train_and_test
+    monkeypatch.setattr(ensembles, "MIN_ROWS_PER_TASK", 100)
+    predicted = []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predicted.append(TreeSetting(FOREST, 2, 5, min_leaf=5).fit(train.repartition(cores)).predict(test).toArrow())
+    assert_same_tables(*predicted)
+
+
+def test_every_train_row_reaches_the_boosted_fit(train_and_test):
+    train, _ = train_and_test
+    model = TreeSetting(BOOSTING, 300, 2, learning_rate=0.1).fit(train)
+    # Each leaf is the mean of its rows, so the residuals of exactly the fitted rows sum to zero.
+    assert model.predict(train).selectExpr("avg(label - prediction)").first()[0] == pytest.approx(0, abs=1e-12)
+    assert 1 < model.n_trees < 300
+
+
+def test_boosting_runs_all_rounds_when_asked_and_its_trees_stay_small(train_and_test, monkeypatch):
+    monkeypatch.setattr(ensembles, "BOOSTING_MAX_LEAVES", 5)
+    model = TreeSetting(BOOSTING, 25, None, learning_rate=0.1).fit(train_and_test[0], stop_early=False)
+    assert model.n_trees == 25 and max(tree.numNodes for tree in model.members[0].trees) <= 2 * 5 - 1
+
+
+def test_the_default_grid_has_twelve_settings(spark, tmp_path):
+    data = write_tables(tmp_path, feature_rows=feature_rows(1, 1, "2004-08-10", 50))
+    result = modelling.tree_grid_search(spark, data)
+    forests = [(FOREST, depth, leaf, None) for depth in (10, 18, None) for leaf in (1, 5)]
+    boosters = [(BOOSTING, depth, None, rate) for rate in (0.05, 0.1) for depth in (4, 8, None)]
+    rows = result.orderBy("algorithm", "setting_no").collect()
+    assert [(row.algorithm, row.max_depth, row.min_leaf, row.learning_rate) for row in rows] == boosters + forests
+    for own in (rows[:6], rows[6:]):
+        assert [row for row in own if row.is_best] == [min(own, key=lambda row: row.cv_mae_log)]
+    assert all(row.n_test == 40 and 0 < row.cv_mae_log < 1 for row in rows)
+
+
 @pytest.mark.parametrize("job", [modelling.random_forest_forecast, modelling.boosted_trees_forecast])
 def test_the_default_ensembles_gain_a_tenth_over_persistence(spark, sample_dir, tmp_path, job):
     rows = read_input(sample_dir, "feature_rows")
