@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from plumecast.plans import (
     cleaning,
+    cycle,
     drift,
     exploration,
     features,
@@ -26,6 +27,7 @@ from plumecast.streaming import monitoring as live_monitoring
 
 MODULES = (
     stages,
+    cycle,
     ingestion,
     quality,
     cleaning,

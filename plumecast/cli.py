@@ -8,7 +8,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 
 from plumecast.catalog import JOBS
+from plumecast.models.algorithms import Algorithm
 from plumecast.models.registry import NoProductionModelError
+from plumecast.operators.gates import ColumnRule
 from plumecast.plans.ingestion import import_logger_folder
 from plumecast.session import start_session
 from plumecast.sources.store import FILE_OPTIONS, MissingTableError
@@ -21,6 +23,13 @@ OPTION_TYPES = {
     str | None: {},
     int: {"type": int},
     int | None: {"type": int},
+    tuple[str, ...]: {"nargs": "+"},
+    Sequence[ColumnRule]: {
+        "type": lambda text: [ColumnRule(**rule) for rule in json.loads(text)],
+        "help": 'a JSON list such as [{"code": "frost", "hard": false, "offences": {"temp_c": "count_if(temp_c < 0)"}}]',
+    },
+    # Forecasters are code, so they can be supplied from Python only.
+    Sequence[Algorithm]: {"help": argparse.SUPPRESS, "choices": ()},
     tuple[int, ...]: {"type": int, "nargs": "+"},
     tuple[int, ...] | None: {"type": int, "nargs": "+"},
 }

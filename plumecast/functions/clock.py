@@ -5,7 +5,8 @@ time zone, which is why ``date_trunc`` and casts to TIMESTAMP are avoided.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from plumecast.functions.sql import string
 
@@ -88,6 +89,20 @@ class Calendar:
     def names(self) -> tuple[str, ...]:
         return tuple(self.starts)
 
+    @property
+    def batches(self) -> tuple[str, ...]:
+        """The segments of a model's life that follow its first two, train and validation."""
+        return self.names[2:]
+
+    @property
+    def periods(self) -> Self:
+        """The same segments with train and validation as one ``reference``, which drift compares each batch with."""
+        first = self.starts[self.names[0]]
+        return replace(self, starts={"reference": first, **{batch: self.starts[batch] for batch in self.batches}})
+
+    def start_of(self, name: str) -> str:
+        return timestamp(self.starts[name])
+
     def name_of(self, ts: str = "ts") -> str:
         """The name of the stretch that holds a time; null before the first."""
         cases = (f"WHEN {self.since(name, ts)} THEN {string(name)}" for name in reversed(self.names))
@@ -95,10 +110,21 @@ class Calendar:
 
     def since(self, name: str, ts: str = "ts") -> str:
         """Whether a time lies in the named stretch or a later one."""
-        return f"{ts} >= {timestamp(self.starts[name])}"
+        return f"{ts} >= {self.start_of(name)}"
 
     def within(self, name: str, ts: str = "ts") -> str:
         """Whether a time lies in the named stretch, as plain comparisons that reach the file scan."""
         later = self.names[self.names.index(name) + 1 :]
-        end = f" AND {ts} < {timestamp(self.starts[later[0]])}" if later else ""
+        end = f" AND {ts} < {self.start_of(later[0])}" if later else ""
         return f"({self.since(name, ts)}{end})"
+
+
+@dataclass(frozen=True)
+class TrailingCalendar(Calendar):
+    """Stretches that move with each row's ``anchor`` column. Each starts so many hours from it, negative for before."""
+
+    starts: Mapping[str, int]
+    anchor: str
+
+    def start_of(self, name: str) -> str:
+        return plus_hours(self.anchor, self.starts[name])

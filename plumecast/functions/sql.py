@@ -48,7 +48,8 @@ def how_many(conditions: Iterable[str]) -> str:
 
 def bitmask(conditions: Iterable[str]) -> str:
     """Up to 63 conditions packed into one number, the first in the lowest bit."""
-    return "(" + " + ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions)) + ")"
+    bits = (f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
+    return "(" + (" + ".join(bits) or "0L") + ")"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

@@ -3,17 +3,20 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumecast.functions.clock import plus_hours
 from plumecast.functions.numeric import concentration
 from plumecast.functions.sql import array, derive, string, summarise
 from plumecast.models.deep_forest import DeepForest
 from plumecast.models.ensembles import BoostedTrees, RandomForest
 from plumecast.models.forecaster import Forecaster, LinearForecaster
-from plumecast.operators.features import FEATURES, NEXT_DAY
+from plumecast.operators.features import NEXT_DAY, FeatureSpec
 from plumecast.operators.series import number_rows
+from plumecast.settings import TARGET
 from plumecast.sources.files import Location
 from plumecast.sources.store import MissingTableError, Workspace
 from plumecast.sources.tables import read_table
@@ -21,6 +24,7 @@ from plumecast.sources.tables import read_table
 CANDIDATE = "candidate"
 PRODUCTION = "production"
 CARD_FILE = "card.json"
+REGISTRY_FOLDER = "registry"
 MODEL_TYPES = {kind.__name__: kind for kind in (LinearForecaster, RandomForest, BoostedTrees, DeepForest)}
 
 
@@ -28,18 +32,44 @@ class NoProductionModelError(LookupError):
     """A job needs the production model, and none has been registered."""
 
 
-def export_model(model: Forecaster, folder: Workspace, card: Mapping[str, Any]) -> None:
-    """Write a model into an unused folder. Its JSON card, with the input schema, comes last and completes it."""
+def loadable[T: type](kind: T) -> T:
+    """Let exports of a further kind of forecaster be read back. A card can name no class but these."""
+    MODEL_TYPES[kind.__name__] = kind
+    return kind
+
+
+def export_model(model: Forecaster, folder: Workspace, card: Mapping[str, Any], spec: FeatureSpec = NEXT_DAY) -> None:
+    """Write a model into an unused folder. Its JSON card, which says how to build its input, comes last."""
     model.save(folder)
-    described = {**card, "model_type": type(model).__name__, "input_schema": dict.fromkeys(model.features, "double")}
+    described = {
+        **card,
+        "model_type": loadable(type(model)).__name__,
+        "target": TARGET,
+        "log_target": True,
+        "horizon_hours": spec.horizon,
+        "lag_hours": spec.target_lags,
+        "window_hours": spec.windows,
+        "features": spec.names,
+        "input_schema": dict.fromkeys(model.features, "double"),
+    }
     Location(folder.spark, folder.root).create_text(CARD_FILE, json.dumps(described, indent=2, default=str))
 
 
+def _read_card(folder: Workspace) -> dict[str, Any]:
+    return json.loads(Location(folder.spark, folder.root).read_text(CARD_FILE))
+
+
 def load_model(folder: Workspace) -> Forecaster:
-    card = json.loads(Location(folder.spark, folder.root).read_text(CARD_FILE))
+    card = _read_card(folder)
     return MODEL_TYPES[card["model_type"]].load(folder, tuple(card["input_schema"]))
 
 
+def load_feature_spec(folder: Workspace) -> FeatureSpec:
+    """The features that an exported model was trained on."""
+    card = _read_card(folder)
+    return FeatureSpec(card["horizon_hours"], tuple(card["lag_hours"]), tuple(card["window_hours"]))
+
+
 class Registry:
     """Model versions and aliases, numbered separately for each combination of ``keys`` (without any, just once)."""
 
@@ -58,8 +88,8 @@ class Registry:
         self.versions.append(numbered.where("is_new").selectExpr("seq + 1 AS version_no", *winners.columns))
         return self.versions.read()
 
-    def point_at_newest(self, *aliases: str) -> None:
-        newest = summarise(self.versions.read(), self.keys, version_no="max(version_no)")
+    def point_at_newest(self, *aliases: str, among: str = "true") -> None:
+        newest = summarise(self.versions.read().where(among), self.keys, version_no="max(version_no)")
         self.aliases.upsert(derive(newest, alias=f"explode({array(map(string, aliases))})"))
 
     def with_alias(self, alias: str) -> DataFrame:
@@ -75,23 +105,35 @@ class ProductionModel:
     version_no: int
     algorithm: str
     forecaster: Forecaster
+    spec: FeatureSpec = NEXT_DAY
+    registered_at: datetime | None = None
 
     def __post_init__(self) -> None:
-        if unknown := sorted(set(self.forecaster.features) - set(FEATURES)):
+        if unknown := sorted(set(self.forecaster.features) - set(self.spec.names)):
             raise ValueError(f"Model version {self.version_no} needs features that cannot be built: {unknown}")
 
+    @property
+    def forecast_times(self) -> dict[str, str]:
+        """The hour that a row's forecast is made at, and the hour that it is for."""
+        return {"base_ts": "ts", "target_ts": plus_hours("ts", self.spec.horizon)}
+
     def forecast(self, rows: DataFrame) -> DataFrame:
         """Replace the features by ``version_no`` and a ``forecast`` in µg/m³, which is null if one is missing."""
-        padded = derive(rows, is_complete=NEXT_DAY.is_complete(), **{f: f"coalesce({f}, 0D)" for f in FEATURES})
+        features = self.spec.names
+        padded = derive(rows, is_complete=self.spec.is_complete(), **{f: f"coalesce({f}, 0D)" for f in features})
         return derive(
             self.forecaster.predict(padded),
             version_no=f"{self.version_no}L",
             forecast=f"if(is_complete, round({concentration('prediction')}, 2), NULL)",
-        ).drop("prediction", "is_complete", *FEATURES)
+        ).drop("prediction", "is_complete", *features)
 
 
 def load_production_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> ProductionModel:
-    """The highest version in the ``model_versions`` table, or the production model of training's ``registry_dir``."""
+    """The production model of training's ``registry_dir``, or of the registry inside ``data_dir`` if there is one,
+    or else the highest version in the ``model_versions`` table.
+    """
+    if not registry_dir and Location(spark, f"{data_dir}/{REGISTRY_FOLDER}").exists():
+        registry_dir = f"{data_dir}/{REGISTRY_FOLDER}"
     try:
         if registry_dir:
             versions = Registry(Workspace(spark, str(registry_dir))).with_alias(PRODUCTION)
@@ -103,7 +145,8 @@ def load_production_model(spark: SparkSession, data_dir: str, registry_dir: str
     if version is None:
         raise NoProductionModelError(f"No production model is registered in {registry_dir or data_dir}")
     if registry_dir:
-        forecaster = load_model(Workspace(spark, f"{registry_dir}/{version['model_folder']}"))
+        folder = Workspace(spark, f"{registry_dir}/{version['model_folder']}")
+        forecaster, spec = load_model(folder), load_feature_spec(folder)
     else:
-        forecaster = LinearForecaster.from_version(version.asDict())
-    return ProductionModel(version["version_no"], version["algorithm"], forecaster)
+        forecaster, spec = LinearForecaster.from_version(version.asDict()), NEXT_DAY
+    return ProductionModel(version["version_no"], version["algorithm"], forecaster, spec, version["registered_at"])

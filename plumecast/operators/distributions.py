@@ -1,7 +1,7 @@
 """Exact order statistics from value counts.
 
-Sensors repeat their values, so counting each distinct value shrinks the data before the first shuffle, and every
-exact statistic follows from the counts. Where a group still has very many distinct values, it is cut into slabs
+Sensors repeat their values, so counting each distinct value shrinks the data a great deal, and every exact
+statistic follows from the counts. Where a group still has very many distinct values, it is cut into slabs
 of nearby values and its joins are salted, so that no task ever holds or sorts the whole group.
 """
 
@@ -86,12 +86,19 @@ class ValueCounts:
 
 
 def count_values(
-    rows: DataFrame, keys: Sequence[str], variables: Mapping[str, str], sides: Mapping[str, str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    variables: Mapping[str, str],
+    sides: Mapping[str, str] | None = None,
+    sizes: KeySizes | None = None,
 ) -> ValueCounts:
-    """Count the values of all variables in one scan. ``sides`` names the conditions to count separately."""
+    """Count the values of all variables together. ``sides`` names the conditions to count separately.
+
+    Each key's rows are gathered first, but for hot keys. Unless their ``sizes`` are given, a scan of the keys finds them.
+    """
     sides = sides or {"n": "true"}
     counted = rows.where(any_of(sides.values()))
-    sizes = KeySizes.of(counted, keys) if keys else None
+    sizes = sizes or (KeySizes.of(counted, keys) if keys else None)
     flags = {f"_in_{side}": f"if({condition}, 1, 0)" for side, condition in sides.items()}
     long = melt(derive(sizes.gather(counted) if sizes else counted, **flags), [*keys, *flags], variables)
     counts = summarise(long, [*keys, "variable", "value"], **{side: f"sum(_in_{side})" for side in sides})

@@ -19,7 +19,7 @@ from plumecast.functions.divergence import (
     traffic_light,
 )
 from plumecast.functions.numeric import bin_between, equal_width_bin, highest_first
-from plumecast.functions.sql import array, derive, named, over, string, summarise, unroll
+from plumecast.functions.sql import array, derive, double, named, over, string, summarise, unroll
 from plumecast.operators.distributions import ValueCounts, count_values
 from plumecast.operators.skew import join_lookup
 from plumecast.operators.variables import finite_values, melt, name_variables
@@ -61,9 +61,10 @@ def _collect_bins(per_bin: DataFrame, groups: Sequence[str], bins: int) -> DataF
     ).drop("has_rows", "filled")
 
 
-def _inner_edges(counts: ValueCounts, bins: int) -> DataFrame:
+def _inner_edges(counts: ValueCounts, limits: DriftLimits) -> DataFrame:
     """Per group, the distinct quantiles of the reference without the lowest and the highest."""
-    distinct = derive(counts.quantiles(range(bins + 1), bins), cuts="array_distinct(quantiles)")
+    apart = f"filter(quantiles, (edge, i) -> i = 0 OR edge - get(quantiles, i - 1) > {double(limits.edge_gap)})"
+    distinct = derive(counts.quantiles(range(limits.bins + 1), limits.bins), cuts=apart)
     return distinct.select(*counts.groups, *named(edges="slice(cuts, 2, greatest(size(cuts) - 2, 0))"))
 
 
@@ -84,7 +85,7 @@ def stability(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS) -> DataFr
     A reference with under three distinct quantiles has a single bin and an index of 0, however far the batch has
     moved; ``degenerate`` marks these.
     """
-    per_bin = _count_between(counts, _inner_edges(counts, limits.bins), limits.bins)
+    per_bin = _count_between(counts, _inner_edges(counts, limits), limits.bins)
     binned = _collect_bins(_per_batch(counts, per_bin, lambda _: {"bin_no": "bin_no"}), counts.groups, limits.bins)
     scored = derive(with_stability(binned, limits), degenerate=f"{ENOUGH_VALUES} AND single_bin")
     return counts.with_names(scored.drop("single_bin"))
@@ -175,7 +176,7 @@ def summarise_drift(indices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def reference_bins(counts: ValueCounts, limits: DriftLimits = DRIFT_LIMITS, min_values: int = 2) -> DataFrame:
     """The reference's quantile bins with their counts and shares: all that later checks need to know of it."""
-    reference, edges = counts.sides[0], materialize(_inner_edges(counts, limits.bins))
+    reference, edges = counts.sides[0], materialize(_inner_edges(counts, limits))
     every_bin = derive(edges, bin_no="explode(sequence(0, size(edges)))")
     counted = every_bin.join(_count_between(counts, edges, limits.bins), [*counts.groups, "bin_no"], "left")
     sized = derive(counted, n_total=f"sum({reference}) {over(counts.groups)}").where(f"n_total >= {min_values}")

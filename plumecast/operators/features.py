@@ -85,6 +85,15 @@ class FeatureSpec:
             "is_weekend": f"double(weekday({ahead}) >= 5)",
         }
 
+    def known_on_arrival(self, series: Series) -> dict[str, str]:
+        """For each feature that looks back, whether the hours it reads had come by the row's own ``arrival``."""
+        newest = {
+            **{f"lag{lag}": series.shifted("arrival", self.horizon - lag) for lag in self.target_lags},
+            **{f"mean{hours}h": f"max(arrival) {series.over(f'ROWS {hours - 1} PRECEDING')}" for hours in self.windows},
+            "trend": series.shifted("arrival", -HOURS_PER_DAY),
+        }
+        return {name: f"{arrival} <= arrival" for name, arrival in newest.items()}
+
     def is_complete(self) -> str:
         """Whether a row has every feature."""
         return all_of(f"{name} IS NOT NULL" for name in self.names)

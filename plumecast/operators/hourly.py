@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from plumecast.functions.clock import hour_number, hour_start
+from plumecast.functions.clock import hour_number, hour_start, plus_hours
 from plumecast.functions.numeric import nan_to_null
 from plumecast.functions.sql import derive, named, summarise, unroll
 from plumecast.operators.series import HOURLY, Series
 from plumecast.operators.skew import join_lookup
-from plumecast.settings import CHANNELS, STATION
+from plumecast.settings import CHANNELS, LATE_AFTER_HOURS, STATION
 from plumecast.sources.files import materialize
 
 ARRIVAL_ORDER = "struct(received_at, reading_id)"
@@ -25,6 +25,11 @@ def map_channels(rows: DataFrame, function: Callable[[str], str] = nan_to_null)
     return derive(rows, **{channel: function(channel) for channel in CHANNELS if channel in present})
 
 
+def on_time(happened: str = "ts", arrived: str = "received_at") -> str:
+    """Whether a row came soon enough for a live job to wait for it."""
+    return f"{arrived} <= {plus_hours(happened, LATE_AFTER_HOURS)}"
+
+
 def with_hour(rows: DataFrame) -> DataFrame:
     return derive(rows, hour=hour_number("ts"))
 

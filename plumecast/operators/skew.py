@@ -38,10 +38,10 @@ class KeySizes:
     hot: Sequence[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Measure them in one pass over the key columns."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Self:
+        """Measure them in one pass over the key columns, or over a table that has each key's rows as ``weight``."""
         tasks = shuffle_tasks(rows.sparkSession)
-        counts = rows.selectExpr(f"{_hash_of(keys)} AS key").rollup("key").count()
+        counts = derive(rows, _key=_hash_of(keys)).rollup("_key").agg(F.expr(f"sum({weight}) AS count"))
         sizes = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
         n_rows = sizes.pop(None, 0)
         return cls(keys, max(sizes.values(), default=0), [key for key, n in sizes.items() if n * tasks > 2 * n_rows])

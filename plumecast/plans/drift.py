@@ -4,87 +4,108 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumecast.functions.clock import Calendar
 from plumecast.functions.sql import array, derive, quoted, string, summarise
 from plumecast.operators import drift, sketches
 from plumecast.operators.distributions import ValueCounts, count_values
 from plumecast.operators.features import FEATURES
 from plumecast.operators.histograms import histogram
 from plumecast.operators.variables import finite_values, floating_point_columns, melt, name_variables
-from plumecast.settings import BATCHES, CHANNELS, PERIODS, SITE, STATION
+from plumecast.settings import CHANNELS, DRIFT_LIMITS, SEGMENTS, SITE, STATION, DriftLimits
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import read_table
 
 DENSITY_BINS = 40
 
 
-def _channel_counts(spark: SparkSession, data_dir: str) -> ValueCounts:
-    return drift.count_by_period(read_table(spark, data_dir, "readings"), SITE, CHANNELS)
+def _channel_counts(spark: SparkSession, data_dir: str, segments: Calendar) -> ValueCounts:
+    return drift.count_by_period(read_table(spark, data_dir, "readings"), SITE, CHANNELS, segments.periods)
 
 
-def _feature_counts(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> ValueCounts:
-    return drift.count_by_period(read_table(spark, data_dir, "feature_rows", spread=not keys), keys, FEATURES)
+def _feature_counts(spark: SparkSession, data_dir: str, keys: Sequence[str], segments: Calendar) -> ValueCounts:
+    rows = read_table(spark, data_dir, "feature_rows", spread=not keys)
+    return drift.count_by_period(rows, keys, FEATURES, segments.periods)
 
 
 def _per_channel(measured: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:
     return measured.selectExpr(*keys, "batch", "variable AS channel", "n_reference", "n_batch", *figures)
 
 
-def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_psi(
+    spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS, limits: DriftLimits = DRIFT_LIMITS
+) -> DataFrame:
     """Give each site's channels a population stability index and a traffic light for every batch."""
-    return _per_channel(drift.stability(_channel_counts(spark, data_dir)), SITE, "psi", "status")
+    return _per_channel(drift.stability(_channel_counts(spark, data_dir, segments), limits), SITE, "psi", "status")
 
 
-def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_ks(
+    spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS, limits: DriftLimits = DRIFT_LIMITS
+) -> DataFrame:
     """Run the two-sample Kolmogorov-Smirnov test for each site, batch and channel."""
-    distances = drift.cumulative_distances(_channel_counts(spark, data_dir))
+    distances = drift.cumulative_distances(_channel_counts(spark, data_dir, segments), limits)
     return _per_channel(distances, SITE, "ks", "p_value", "significant")
 
 
-def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_wasserstein(spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS) -> DataFrame:
     """Measure how far each channel's distribution has moved, in the channel's own unit."""
-    distances = drift.cumulative_distances(_channel_counts(spark, data_dir))
+    distances = drift.cumulative_distances(_channel_counts(spark, data_dir, segments))
     return _per_channel(distances, SITE, "wasserstein", "mean_reference", "mean_batch")
 
 
-def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_jensen_shannon(
+    spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS, limits: DriftLimits = DRIFT_LIMITS
+) -> DataFrame:
     """Measure each channel's drift on a scale from 0 to 1, comparable across units."""
-    return _per_channel(drift.jensen_shannon_distance(_channel_counts(spark, data_dir)), SITE, "js")
+    return _per_channel(drift.jensen_shannon_distance(_channel_counts(spark, data_dir, segments), limits), SITE, "js")
 
 
-def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS, limits: DriftLimits = DRIFT_LIMITS
+) -> DataFrame:
     """Compare every model feature in each batch with the reference by all four measures, pooling all stations."""
     measures = ("psi", "status", "degenerate", "ks", "p_value", "significant", "wasserstein", "js")
-    report = drift.all_measures(_feature_counts(spark, data_dir, []))
+    report = drift.all_measures(_feature_counts(spark, data_dir, [], segments), limits)
     return report.selectExpr("batch", "variable AS feature", *measures, "mean_reference", "mean_batch", "rank_no")
 
 
-def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_summary(
+    spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS, limits: DriftLimits = DRIFT_LIMITS
+) -> DataFrame:
     """Sum up each site's batch in one status, with the feature that moved most and those in alert or warning."""
-    return drift.summarise_drift(drift.stability(_feature_counts(spark, data_dir, SITE)), SITE)
+    return drift.summarise_drift(drift.stability(_feature_counts(spark, data_dir, SITE, segments), limits), SITE)
 
 
-def psi_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_by_batch(
+    spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS, limits: DriftLimits = DRIFT_LIMITS
+) -> DataFrame:
     """Lay each station's stability indices side by side, one row per feature and one column per batch."""
-    indices = drift.stability(_feature_counts(spark, data_dir, STATION)).withColumnRenamed("variable", "feature")
-    columns = {f"psi_{batch}": f"max(if(batch = {string(batch)}, psi, NULL))" for batch in BATCHES}
+    counts = _feature_counts(spark, data_dir, STATION, segments)
+    indices = drift.stability(counts, limits).withColumnRenamed("variable", "feature")
+    columns = {f"psi_{batch}": f"max(if(batch = {string(batch)}, psi, NULL))" for batch in segments.batches}
     wide = summarise(indices, [*STATION, "feature"], **columns, max_psi="max(psi)")
     stations = read_table(spark, data_dir, "feature_rows").select(*STATION).distinct()
     every_feature = derive(stations, feature=f"explode({array(map(string, FEATURES))})")
     return every_feature.join(wide, [*STATION, "feature"], "left")
 
 
-def freeze_reference_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def freeze_reference_bins(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    segments: Calendar = SEGMENTS,
+    limits: DriftLimits = DRIFT_LIMITS,
+) -> DataFrame:
     """Store each site's ``reference_bins``, so that later batches can be checked without reading the reference."""
     readings = read_table(spark, data_dir, "readings")
-    counts = count_values(readings, SITE, finite_values(CHANNELS), {"reference": PERIODS.within("reference")})
+    counts = count_values(readings, SITE, finite_values(CHANNELS), {"reference": segments.periods.within("reference")})
     bins = drift.reference_bins(counts).withColumnRenamed("variable", "channel")
     return Workspace.open(spark, output_dir, "bins").table("reference_bins").replace(bins)
 
 
-def density_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_by_period(spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS) -> DataFrame:
     """Give each feature's density in the reference and in every batch, pooling all stations."""
-    rows = read_table(spark, data_dir, "feature_rows").where(PERIODS.since("reference"))
-    values = melt(derive(rows, period_name=PERIODS.name_of()), ["period_name"], finite_values(FEATURES))
+    rows = read_table(spark, data_dir, "feature_rows").where(segments.periods.since("reference"))
+    values = melt(derive(rows, period_name=segments.periods.name_of()), ["period_name"], finite_values(FEATURES))
     bins = histogram(values, ["period_name", "variable"], DENSITY_BINS)
     return name_variables(bins, FEATURES).withColumnRenamed("variable", "feature")
 
@@ -107,13 +128,15 @@ def drift_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_drift_psi(
+    spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS, limits: DriftLimits = DRIFT_LIMITS
+) -> DataFrame:
     """Check the drift of all stations together against sketched deciles."""
-    indices = sketches.approx_stability(read_table(spark, data_dir, "readings"), CHANNELS)
+    indices = sketches.approx_stability(read_table(spark, data_dir, "readings"), CHANNELS, segments.periods, limits)
     return _per_channel(indices, [], "edges", "psi", "status")
 
 
-def approx_drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_drift_distances(spark: SparkSession, data_dir: str, segments: Calendar = SEGMENTS) -> DataFrame:
     """Estimate the Kolmogorov-Smirnov and Wasserstein distances of all stations together, within a known error."""
-    distances = sketches.approx_distances(read_table(spark, data_dir, "readings"), CHANNELS)
+    distances = sketches.approx_distances(read_table(spark, data_dir, "readings"), CHANNELS, segments.periods)
     return _per_channel(distances, [], "value_range", "ks", "wasserstein")

@@ -16,6 +16,7 @@ from plumecast.plans.common_sql import (
     segment_of,
     with_features,
 )
+from plumecast.streaming.ingestion_sql import FIRST_ARRIVALS
 
 _VALUES = (*FEATURES, "label")
 
@@ -75,3 +76,26 @@ SELECT station_id, feature, count(*) AS n_rows, {pearson("value", "label")} AS c
     (abs(correlation) >= 0.999) IS TRUE AS leaks
 FROM {long("feature_rows", FEATURES, "feature")} GROUP BY station_id, feature
 """
+
+TRAINING_SERVING_SKEW = f"""
+WITH firsts AS {FIRST_ARRIVALS},
+too_late AS (
+    SELECT a.station_id, a.ts, list(back) AS backs
+    FROM (SELECT *, unnest(range(1, 25) || [144]) AS back FROM firsts) a
+    JOIN firsts b ON b.station_id = a.station_id AND b.ts = a.ts - to_hours(back)
+    WHERE (b.received_at, b.reading_id) > (a.received_at, a.reading_id) GROUP BY ALL),
+live AS (
+    SELECT station_id, ts, feature, value AS live_value
+    FROM {long(with_features(on_grid("(SELECT * FROM firsts)")), FEATURES, "feature")}
+    LEFT JOIN too_late USING (station_id, ts)
+    WHERE reading_id IS NOT NULL AND list_has_any(backs, CASE feature WHEN 'lag25' THEN [1] WHEN 'mean3h' THEN [1, 2]
+        WHEN 'mean24h' THEN range(24) WHEN 'lag48' THEN [24] WHEN 'trend' THEN [24] WHEN 'lag168' THEN [144] END)
+        IS NOT TRUE),
+compared AS (
+    SELECT station_id, feature, abs(value - live_value) AS gap
+    FROM {long(f"({BUILD_FEATURE_TABLE})", FEATURES, "feature")} LEFT JOIN live USING (station_id, ts, feature))
+SELECT station_id, feature, count(*) AS n_rows, count(*) - count(gap) AS n_unavailable,
+    count(*) FILTER (gap > 1e-9) AS n_different, avg(gap) FILTER (gap > 1e-9) AS mean_difference,
+    max(gap) FILTER (gap > 1e-9) AS max_difference
+FROM compared GROUP BY ALL
+"""

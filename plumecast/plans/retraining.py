@@ -9,6 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumecast.functions.clock import Calendar
 from plumecast.functions.numeric import relative_change
 from plumecast.functions.sql import array, derive, named, over, string, summarise, unroll
 from plumecast.models import ridge
@@ -20,48 +21,62 @@ from plumecast.operators.skew import join_lookup
 from plumecast.operators.splits import in_segments
 from plumecast.plans.modelling import DEFAULT_ALPHA
 from plumecast.session import run_together
-from plumecast.settings import BATCHES, SEGMENTS, SITE
+from plumecast.settings import RETRAIN_POLICY, SEGMENTS, SITE, RetrainPolicy
 from plumecast.sources.files import materialize
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import read_table
 
-# Segments are numbered by their place in this list; the first holdout is validation.
-SEGMENT_LIST = array(map(string, SEGMENTS.names))
-FIRST_HOLDOUT, LAST_SEGMENT = 1, len(SEGMENTS.names) - 1
+# Segments are numbered from 0; the first holdout is validation.
+FIRST_HOLDOUT = 1
 MODEL_KEY = [*SITE, "holdout_no"]
 
 
-def retrain_flagged_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrain_flagged_sites(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    segments: Calendar = SEGMENTS,
+    policy: RetrainPolicy = RETRAIN_POLICY,
+) -> DataFrame:
     """Judge each site's batches in order with a ridge model fitted on everything before its holdout segment.
 
     A batch that calls for retraining becomes the holdout for the later ones. The refitted models are saved as
     ``candidates`` and the steps as ``decisions``; the production model is not touched.
     """
-    segmented = in_segments(read_table(spark, data_dir, "feature_rows"))
-    rows = derive(segmented, segment_no=f"int(array_position({SEGMENT_LIST}, segment)) - 1")
+    segmented = in_segments(read_table(spark, data_dir, "feature_rows"), segments=segments)
+    rows = derive(segmented, segment_no=f"int(array_position({_names(segments)}, segment)) - 1")
 
     def fit_and_score() -> tuple[DataFrame, DataFrame]:
-        fits = materialize(_fit_every_holdout(rows))
-        return fits, materialize(_error_per_holdout(rows, fits))
+        fits = materialize(_fit_every_holdout(rows, segments))
+        return fits, materialize(_error_per_holdout(rows, fits, segments))
 
-    (fits, errors), drifts = run_together(spark, [fit_and_score, lambda: materialize(_drift_per_holdout(rows))])
+    (fits, errors), drifts = run_together(spark, [fit_and_score, lambda: materialize(_drift_per_holdout(rows, segments))])
     workspace = Workspace.open(spark, output_dir, "retraining")
-    steps = workspace.table("decisions").replace(_walk(decide(errors.join(drifts, [*MODEL_KEY, "batch"]))))
+    possible_steps = decide(errors.join(drifts, [*MODEL_KEY, "batch"]), policy)
+    steps = workspace.table("decisions").replace(_walk(possible_steps, segments))
     refits = steps.where("retrain").select(*SITE, *named(holdout_no="segment_no", holdout="batch"))
     workspace.table("candidates").replace(fits.join(refits, MODEL_KEY).drop("holdout_no"))
     return steps.drop("segment_no", "holdout_no")
 
 
-def _fit_every_holdout(rows: DataFrame) -> DataFrame:
-    before_last = ridge.gather_stations(rows.where(f"segment_no < {LAST_SEGMENT}"))
+def _names(segments: Calendar) -> str:
+    return array(map(string, segments.names))
+
+
+def _last(segments: Calendar) -> int:
+    return len(segments.names) - 1
+
+
+def _fit_every_holdout(rows: DataFrame, segments: Calendar) -> DataFrame:
+    before_last = ridge.gather_stations(rows.where(f"segment_no < {_last(segments)}"))
     partials = ridge.partial_moments(before_last, [*SITE, "segment_no"])
-    reused = derive(partials, holdout_no=f"explode(sequence(segment_no + 1, {LAST_SEGMENT}))")
+    reused = derive(partials, holdout_no=f"explode(sequence(segment_no + 1, {_last(segments)}))")
     return ridge.fit_ridge(reused, MODEL_KEY, [DEFAULT_ALPHA])
 
 
-def _error_per_holdout(rows: DataFrame, fits: DataFrame) -> DataFrame:
+def _error_per_holdout(rows: DataFrame, fits: DataFrame, segments: Calendar) -> DataFrame:
     """For each possible holdout that has rows, the error on every later batch and its growth since the holdout."""
-    holdouts = f"explode(sequence({FIRST_HOLDOUT}, least(segment_no, {LAST_SEGMENT - 1})))"
+    holdouts = f"explode(sequence({FIRST_HOLDOUT}, least(segment_no, {_last(segments) - 1})))"
     judged = derive(rows.where(f"segment_no >= {FIRST_HOLDOUT}"), holdout_no=holdouts)
     models = fits.select(*MODEL_KEY, "n_fit", *ridge.PREDICTION_COLUMNS)
     predicted = derive(join_lookup(judged, models, MODEL_KEY), prediction=ridge.joined_prediction())
@@ -70,25 +85,25 @@ def _error_per_holdout(rows: DataFrame, fits: DataFrame) -> DataFrame:
     )
     compared = derive(errors, holdout_mae=f"max(if(segment_no = holdout_no, mae, NULL)) {over(MODEL_KEY)}")
     later = compared.where("segment_no > holdout_no AND holdout_mae IS NOT NULL")
-    return derive(later, batch=f"{SEGMENT_LIST}[segment_no]", degradation=relative_change("mae", "holdout_mae"))
+    return derive(later, batch=f"{_names(segments)}[segment_no]", degradation=relative_change("mae", "holdout_mae"))
 
 
-def _drift_per_holdout(rows: DataFrame) -> DataFrame:
+def _drift_per_holdout(rows: DataFrame, segments: Calendar) -> DataFrame:
     """For each possible holdout, every later batch's highest stability index against all rows up to the holdout."""
-    by_segment = drift.count_by_period(rows, SITE, FEATURES, SEGMENTS)
+    by_segment = drift.count_by_period(rows, SITE, FEATURES, segments)
     scenarios = []
-    for holdout_no in range(FIRST_HOLDOUT, LAST_SEGMENT):
-        seen = SEGMENTS.names[: holdout_no + 1]
-        unseen = {batch: "0L" if batch in seen else batch for batch in BATCHES}
+    for holdout_no in range(FIRST_HOLDOUT, _last(segments)):
+        seen = segments.names[: holdout_no + 1]
+        unseen = {batch: "0L" if batch in seen else batch for batch in segments.batches}
         scenarios.append({"holdout_no": str(holdout_no), "reference": " + ".join(seen), **unseen})
     table = unroll(by_segment.table, [*by_segment.groups, "value"], scenarios)
-    counts = replace(by_segment, table=table, groups=(*MODEL_KEY, "variable"), sides=("reference", *BATCHES))
+    counts = replace(by_segment, table=table, groups=(*MODEL_KEY, "variable"), sides=("reference", *segments.batches))
     return summarise(drift.stability(counts), [*MODEL_KEY, "batch"], max_psi="max(psi)")
 
 
-def _walk(possible_steps: DataFrame) -> DataFrame:
+def _walk(possible_steps: DataFrame, segments: Calendar) -> DataFrame:
     """Keep, for each site and batch, the step judged against the holdout that is in force by then."""
-    step = f"""struct(segment_no, holdout_no, batch, {SEGMENT_LIST}[holdout_no] AS holdout, n_fit, n_rows, mae,
+    step = f"""struct(segment_no, holdout_no, batch, {_names(segments)}[holdout_no] AS holdout, n_fit, n_rows, mae,
         degradation, max_psi, decision = {string(RETRAIN)} AS retrain)"""
     sites = summarise(possible_steps, SITE, steps=f"sort_array(collect_list({step}))")
     in_force = f"coalesce(array_max(filter(taken, earlier -> earlier.retrain).segment_no), {FIRST_HOLDOUT})"

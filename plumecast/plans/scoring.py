@@ -1,17 +1,16 @@
 """Forecasting with the production model, for stored requests and for the stations' own histories.
 
 Jobs that need the model take a ``registry_dir``, to use the one that training registered there instead of the one
-in the ``model_versions`` table.
+in the ``model_versions`` table. They build the features, and forecast for the horizon, that the model was trained on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumecast.functions.clock import plus_hours
 from plumecast.functions.numeric import finite
 from plumecast.functions.sql import derive, named, over, string, summarise
 from plumecast.models.registry import ProductionModel, load_production_model
 from plumecast.operators.accuracy import error_metrics
-from plumecast.operators.features import FEATURES, INPUT_CHANNELS, NEXT_DAY, add_features, hourly_features
+from plumecast.operators.features import INPUT_CHANNELS, NEXT_DAY, add_features, hourly_features
 from plumecast.operators.filters import CountingFilter
 from plumecast.operators.gates import count_impossible
 from plumecast.operators.hourly import continuity, densify, latest_per_hour, with_ts
@@ -28,8 +27,6 @@ BATCH_ENDPOINT = "/predict/batch"
 # The service trusts its callers to send consecutive hours: within a request, a step back is the observation before.
 WITHIN_REQUEST = Series(("request_id",), "seq")
 
-FORECAST_TIMES = {"base_ts": "ts", "target_ts": plus_hours("ts", NEXT_DAY.horizon)}
-
 
 def _parsed_requests(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
     requests = read_table(spark, data_dir, "score_requests", spread=True)
@@ -40,11 +37,11 @@ def _forecast_newest(newest: DataFrame, history_length: str, model: ProductionMo
     """Add ``status``, ``missing_features`` and, where the status is 'ok', the forecast, to each series' last row."""
     judged = derive(
         newest,
-        status=f"""CASE WHEN {history_length} < {NEXT_DAY.history_hours} THEN 'too_short'
-            WHEN {NEXT_DAY.is_complete()} THEN 'ok' ELSE 'incomplete' END""",
+        status=f"""CASE WHEN {history_length} < {model.spec.history_hours} THEN 'too_short'
+            WHEN {model.spec.is_complete()} THEN 'ok' ELSE 'incomplete' END""",
     )
-    explained = derive(judged, missing_features=f"if(status = 'incomplete', {NEXT_DAY.missing()}, NULL)")
-    return derive(model.forecast(explained), forecast="if(status = 'ok', forecast, NULL)", **FORECAST_TIMES)
+    explained = derive(judged, missing_features=f"if(status = 'incomplete', {model.spec.missing()}, NULL)")
+    return derive(model.forecast(explained), forecast="if(status = 'ok', forecast, NULL)", **model.forecast_times)
 
 
 def validate_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,9 +74,9 @@ def score_latest_requests(
     """
     model = load_production_model(spark, data_dir, registry_dir)
     parsed = _parsed_requests(spark, data_dir, SINGLE_ENDPOINT)
-    needed = list_observations(parsed).where(f"seq > n_observations - {NEXT_DAY.history_hours}")
-    newest = add_features(needed, WITHIN_REQUEST).where("seq = n_observations")
-    answer = {name: f"if(status = 'ok', {name}, NULL)" for name in (*FORECAST_TIMES, "version_no", "forecast")}
+    needed = list_observations(parsed).where(f"seq > n_observations - {model.spec.history_hours}")
+    newest = add_features(needed, WITHIN_REQUEST, model.spec).where("seq = n_observations")
+    answer = {name: f"if(status = 'ok', {name}, NULL)" for name in (*model.forecast_times, "version_no", "forecast")}
     answered = _forecast_newest(newest, "n_observations", model).select(
         "request_id", "status", "missing_features", *named(**answer, reason="nullif(status, 'ok')")
     )
@@ -92,10 +89,10 @@ def score_latest_requests(
 
 
 def _forecast_every_observation(parsed: DataFrame, model: ProductionModel) -> DataFrame:
-    complete = add_features(list_observations(parsed), WITHIN_REQUEST).where(NEXT_DAY.is_complete())
+    complete = add_features(list_observations(parsed), WITHIN_REQUEST, model.spec).where(model.spec.is_complete())
     dropped = f"n_observations - count(*) {over(WITHIN_REQUEST.keys)}"
     return model.forecast(complete).select(
-        "request_id", "seq", *named(**FORECAST_TIMES), "version_no", "forecast", *named(n_dropped=dropped)
+        "request_id", "seq", *named(**model.forecast_times), "version_no", "forecast", *named(n_dropped=dropped)
     )
 
 
@@ -150,9 +147,9 @@ def score_station_hours(
     ``dropped_rows`` beside it has the number of hours that were incomplete.
     """
     model = load_production_model(spark, data_dir, registry_dir)
-    hours = hourly_features(latest_per_hour(read_table(spark, data_dir, "readings"), INPUT_CHANNELS))
-    complete = CountingFilter(hours.select(*ROW_KEY, *FEATURES), NEXT_DAY.is_complete())
-    scored = model.forecast(complete.rows).select(*STATION, *named(**FORECAST_TIMES), "version_no", "forecast")
+    hours = hourly_features(latest_per_hour(read_table(spark, data_dir, "readings"), INPUT_CHANNELS), model.spec)
+    complete = CountingFilter(hours.select(*ROW_KEY, *model.spec.names), model.spec.is_complete())
+    scored = model.forecast(complete.rows).select(*STATION, *named(**model.forecast_times), "version_no", "forecast")
     workspace = Workspace.open(spark, output_dir, "backfill").child(f"version_{model.version_no}")
     forecasts = workspace.table("forecasts").replace(scored)
     workspace.table("dropped_rows").replace(complete.report())
@@ -162,11 +159,14 @@ def score_station_hours(
 def latest_station_forecast(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Give each station's next-day forecast from its newest hour, or say why none is possible."""
     model = load_production_model(spark, data_dir, registry_dir)
-    hourly = derive(
-        latest_per_hour(read_table(spark, data_dir, "readings"), INPUT_CHANNELS),
-        n_hours=f"count(*) {over(STATION)}",
-        age=f"max(hour) {over(STATION)} - hour",
-    )
-    recent = densify(hourly.where(f"age < {NEXT_DAY.history_hours}"))
-    answers = _forecast_newest(add_features(with_ts(recent), HOURLY).where("age = 0"), "n_hours", model)
-    return answers.select(*STATION, "n_hours", *FORECAST_TIMES, "status", "missing_features", "forecast")
+    hourly = latest_per_hour(read_table(spark, data_dir, "readings"), INPUT_CHANNELS)
+    return forecast_stations(hourly, model).drop("version_no")
+
+
+def forecast_stations(hourly: DataFrame, model: ProductionModel) -> DataFrame:
+    """From one row per station and hour, each station's forecast from its newest hour, with the model's version."""
+    ages = named(n_hours=f"count(*) {over(STATION)}", age=f"max(hour) {over(STATION)} - hour")
+    recent = hourly.select(*STATION, "hour", *INPUT_CHANNELS, *ages).where(f"age < {model.spec.history_hours}")
+    newest = add_features(with_ts(densify(recent)), HOURLY, model.spec).where("age = 0")
+    outcome = ("status", "missing_features", "forecast", "version_no")
+    return _forecast_newest(newest, "n_hours", model).select(*STATION, "n_hours", *model.forecast_times, *outcome)

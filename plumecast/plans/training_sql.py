@@ -1,5 +1,20 @@
 """The results of :mod:`plumecast.plans.training` that need no fitting, in DuckDB SQL."""
 
+from plumecast.operators.features import FEATURES
+from plumecast.plans.common_sql import PREDICTION, PRODUCTION_MODEL, each
+
+PRODUCTION_MODEL_INFO = f"""
+WITH errors AS (
+    SELECT count(*) AS n_validation, avg(abs(error)) AS mae_validation, sqrt(avg(error * error)) AS rmse_validation,
+        CASE WHEN min(label) < max(label) THEN 1 - avg(error * error) / var_pop(exp(label)) END AS r2_validation
+    FROM (SELECT label, exp(label) - exp({PREDICTION}) AS error FROM feature_rows, {PRODUCTION_MODEL}
+          WHERE ts >= '2004-08-16' AND ts < '2004-10-01'))
+SELECT version_no, algorithm, registered_at, 'C6H6(GT)' AS target, 24 AS horizon_hours, true AS log_target,
+    [24, 25, 48, 168] AS lag_hours, [3, 24] AS window_hours, [{each("'@'", FEATURES)}] AS features,
+    145 AS history_hours, errors.*
+FROM {PRODUCTION_MODEL}, errors
+"""
+
 SELECT_MODEL = """
 WITH finished AS (SELECT * FROM model_runs WHERE isfinite(mae_validation)),
 baselines AS (SELECT experiment_id, arg_min(mae_validation, run_id) AS baseline_mae FROM finished

@@ -1,8 +1,9 @@
 """The sensor network's vocabulary and the default thresholds of every job."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from plumecast.functions.clock import Calendar
+from plumecast.functions.clock import Calendar, TrailingCalendar
 
 # Column name of each channel and its label in logger files and JSON, in the order loggers write them.
 CHANNEL_LABELS = {
@@ -59,6 +60,9 @@ STATION = ("station_id",)
 SITE = ("site_id",)
 ROW_KEY = ("station_id", "ts")
 
+# The site of stations that are known from logger files alone, which name none.
+UNASSIGNED_SITE = 0
+
 # First day of each segment of the model's life. Drift compares each batch with train and validation together.
 SEGMENTS = Calendar(
     {
@@ -69,8 +73,26 @@ SEGMENTS = Calendar(
         "batch3": "2005-02-01",
     }
 )
-BATCHES = SEGMENTS.names[2:]
-PERIODS = Calendar({"reference": SEGMENTS.starts["train"], **{batch: SEGMENTS.starts[batch] for batch in BATCHES}})
+BATCHES = SEGMENTS.batches
+PERIODS = SEGMENTS.periods
+
+
+@dataclass(frozen=True)
+class TrailingSegments:
+    """Segments that end with a station's newest hour: one batch, validation before it, and train before that."""
+
+    batch_days: int = 14
+    validation_days: int = 14
+    train_days: int = 365_000
+
+    def calendar(self, newest_hour: str) -> TrailingCalendar:
+        batch = 1 - 24 * self.batch_days
+        validation = batch - 24 * self.validation_days
+        starts = {"train": validation - 24 * self.train_days, "validation": validation, "recent": batch}
+        return TrailingCalendar(starts, newest_hour)
+
+
+TRAILING_SEGMENTS = TrailingSegments()
 
 
 @dataclass(frozen=True)
@@ -80,6 +102,7 @@ class GateLimits:
     min_rows: int = 8000
     max_target_null_share: float = 0.10
     max_duplicate_share: float = 0.01
+    ranges: Mapping[str, tuple[float, float]] = field(default_factory=VALID_RANGES.copy)
 
 
 HISTORY_LIMITS = GateLimits()
@@ -88,12 +111,13 @@ DELIVERY_LIMITS = GateLimits(min_rows=500)
 
 @dataclass(frozen=True)
 class DriftLimits:
-    """How drift is measured and when it is worth a warning or an alert."""
+    """How drift is measured and when it is worth a warning or an alert. Bin edges within ``edge_gap`` count as one."""
 
     bins: int = 10
     psi_warning: float = 0.10
     psi_alert: float = 0.25
     significance: float = 0.05
+    edge_gap: float = 0.0
 
 
 DRIFT_LIMITS = DriftLimits()

@@ -1,4 +1,7 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder, read with a declared schema."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder, read with a declared schema.
+
+A flow may also publish a table that it keeps under such a name. Its output folder then serves as ``data_dir``.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
@@ -8,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumecast.functions.sql import derive
 from plumecast.operators.features import FEATURES
-from plumecast.settings import CHANNELS
+from plumecast.operators.fingerprints import data_version
+from plumecast.operators.skew import join_lookup
+from plumecast.settings import CHANNELS, ROW_KEY, STATION, UNASSIGNED_SITE
 from plumecast.sources.files import Location
-from plumecast.sources.store import MissingTableError
+from plumecast.sources.store import MissingTableError, Table, Workspace
 
 
 def _doubles(names: Iterable[str]) -> str:
@@ -61,6 +67,31 @@ def _spread_if_small(rows: DataFrame, name: str, location: Location) -> DataFram
     return rows.repartition(cores) if location.is_file() and location.size() < cores * bytes_per_task else rows
 
 
+def publish(workspace: Workspace, name: str, table: Table) -> None:
+    """Let a table inside the workspace, with one row per station and time, be read as the input table of this name.
+
+    Only a pointer is written. The workspace's table ``stations`` supplies each row's site.
+    """
+    pointer = {"folder": table.path.removeprefix(f"{workspace.root}/")}
+    workspace.table(f"published/{name}", "json").replace(small_frame(workspace.spark, [pointer], "folder STRING"))
+
+
+def read_published(workspace: Workspace, name: str) -> DataFrame:
+    pointer = workspace.table(f"published/{name}", "json")
+    rows = workspace.keyed_table(pointer.read().first()["folder"], ROW_KEY).read()
+    rows = join_lookup(rows, workspace.table("stations").read(), STATION, "left").fillna({"site_id": UNASSIGNED_SITE})
+    if name == "readings":
+        # With one row per hour, no reading supersedes another.
+        rows = derive(rows, reading_id=f"xxhash64({', '.join(ROW_KEY)})", received_at="coalesce(received_at, ts)")
+    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def listing_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A version of an input table from the names, sizes and times of its files, none of which is opened."""
+    files = spark.read.load(_locate(spark, data_dir, name)[0], "binaryFile", recursiveFileLookup=True)
+    return data_version(files.select("path", "length", "modificationTime"))
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, spread: bool = False, as_stored: bool = False
 ) -> DataFrame:
@@ -69,6 +100,9 @@ def read_table(
     Jobs that do much work per row pass ``spread``: a single file too small to give every core a split is then
     dealt out to all of them. Larger tables are never shuffled for this.
     """
+    supplied, published = (Location(spark, path) for path in (table_path(data_dir, name), f"{data_dir}/published/{name}"))
+    if not supplied.exists() and published.exists():
+        return read_published(Workspace(spark, str(data_dir).rstrip("/")), name)
     path, location = _locate(spark, data_dir, name)
     rows = spark.read.load(path, "parquet", None if as_stored else SCHEMAS.get(name))
     return _spread_if_small(rows, name, location) if spread else rows

@@ -16,8 +16,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from plumecast.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_instant, hour_number, plus_hours
+from plumecast.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_instant, hour_number
 from plumecast.functions.sql import derive, named, string, summarise
+from plumecast.operators.hourly import on_time
 from plumecast.session import run_together
 from plumecast.settings import LATE_AFTER_HOURS
 from plumecast.sources.files import Location, materialize
@@ -85,10 +86,6 @@ def arrival_times(
     return rows.select(*named(feed=string(feed), hour=hour_number(happened), arrival=arrival))
 
 
-def on_time(happened: str = "ts", arrived: str = "received_at") -> str:
-    return f"{arrived} <= {plus_hours(happened, LATE_AFTER_HOURS)}"
-
-
 def watermarked(rows: DataFrame, event_time: str, arrived: str = "received_at") -> DataFrame:
     """Add ``event_time`` with a watermark that no row that came in time can fall behind.
 

@@ -6,10 +6,9 @@ from plumecast.functions.clock import epoch_micros, hour_instant
 from plumecast.functions.numeric import is_finite
 from plumecast.functions.sql import all_of, derive, named, summarise
 from plumecast.models.registry import load_production_model
-from plumecast.operators.features import FEATURES, INPUT_CHANNELS, NEXT_DAY, hourly_features
-from plumecast.operators.hourly import ARRIVAL_ORDER, first_per_hour, with_hour
+from plumecast.operators.features import FEATURES, INPUT_CHANNELS, NEXT_DAY, FeatureSpec, hourly_features
+from plumecast.operators.hourly import ARRIVAL_ORDER, first_per_hour, on_time, with_hour
 from plumecast.operators.series import UP_TO_HERE, Series
-from plumecast.plans.scoring import FORECAST_TIMES
 from plumecast.settings import ROW_KEY, STATION, TARGET
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import stream_table
@@ -18,17 +17,14 @@ from plumecast.streaming.arrivals import (
     Arrivals,
     arrival_times,
     follow_readings,
-    on_time,
     run_watermarked,
     watermarked,
 )
 
-LOOK_BACK = NEXT_DAY.history_hours - 1
 
-
-def _still_needed(hours: DataFrame, arrivals: Arrivals) -> DataFrame:
+def _still_needed(hours: DataFrame, arrivals: Arrivals, spec: FeatureSpec = NEXT_DAY) -> DataFrame:
     """The hours that the features of an open hour can read."""
-    return hours.where(f"hour >= {arrivals.first_open_hour - LOOK_BACK}").drop("is_fresh")
+    return hours.where(f"hour > {arrivals.first_open_hour - spec.history_hours}").drop("is_fresh")
 
 
 def stream_features(
@@ -47,7 +43,7 @@ def stream_features(
     def step(arrivals: Arrivals) -> DataFrame:
         known = arrivals.with_remembered(with_hour(arrivals.readings).select(*STATION_HOUR, *columns))
         hours = summarise(known, STATION_HOUR, **{c: f"max_by({c}, reading_id)" for c in (*columns, "is_fresh")})
-        revised = hourly_features(hours, also=last_change).where(f"hour - last_change <= {LOOK_BACK}")
+        revised = hourly_features(hours, also=last_change).where(f"hour - last_change < {NEXT_DAY.history_hours}")
         changes = revised.select(*ROW_KEY, *FEATURES, *named(gone=f"NOT {NEXT_DAY.is_complete()}"))
         table.upsert(changes, arrivals.tag, delete_flag="gone")
         return _still_needed(hours, arrivals)
@@ -73,18 +69,15 @@ def stream_scoring(
     table = workspace.table("forecasts")
 
     def came_last(series: Series) -> dict[str, str]:
-        window = max(NEXT_DAY.windows)
-        in_window = f"max(arrival) {series.over(f'ROWS {window - 1} PRECEDING')}"
-        further_back = (series.shifted("arrival", -back) for back in NEXT_DAY.look_backs if back >= window)
-        return {"came_last": all_of(f"{other} <= arrival" for other in (in_window, *further_back))}
+        return {"came_last": all_of(model.spec.known_on_arrival(series).values())}
 
     def step(arrivals: Arrivals) -> DataFrame:
         hours = arrivals.with_remembered(arrivals.not_remembered(first_per_hour(arrivals.readings, INPUT_CHANNELS)))
-        scored = model.forecast(hourly_features(derive(hours, arrival=ARRIVAL_ORDER), also=came_last))
+        scored = model.forecast(hourly_features(derive(hours, arrival=ARRIVAL_ORDER), model.spec, also=came_last))
         issued = derive(scored.where("is_fresh"), forecast="if(came_last, forecast, NULL)")
-        outcome = named(**FORECAST_TIMES, status="nvl2(forecast, 'ok', 'incomplete')")
+        outcome = named(**model.forecast_times, status="nvl2(forecast, 'ok', 'incomplete')")
         table.append(issued.select(*STATION, *outcome, "forecast", "version_no"), arrivals.tag)
-        return _still_needed(hours, arrivals)
+        return _still_needed(hours, arrivals, model.spec)
 
     follow_readings(stream_table(spark, data_dir, "readings", files_per_batch), workspace, step, table, strict=True)
     return table.read().drop("version_no")

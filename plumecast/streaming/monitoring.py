@@ -3,17 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.functions.clock import MICROS_PER_HOUR, hour_instant, hour_start, week_start
+from plumecast.functions.clock import MICROS_PER_HOUR, Calendar, hour_instant, hour_start, week_start
 from plumecast.functions.numeric import is_finite, nan_to_null
 from plumecast.functions.sql import array, derive, named, summarise
 from plumecast.operators.drift import ENOUGH_VALUES, FrozenReference
 from plumecast.operators.filters import near_values_of
 from plumecast.operators.gates import count_impossible
-from plumecast.operators.hourly import with_hour
+from plumecast.operators.hourly import on_time, with_hour
 from plumecast.operators.series import HOURLY
 from plumecast.operators.traffic import count_latencies, exact_latency_metrics
 from plumecast.plans.drift import freeze_reference_bins
-from plumecast.settings import BATCHES, CHANNELS, HISTORY_LIMITS, MAX_GAP_HOURS, PERIODS, SITE, STATION, TARGET
+from plumecast.settings import (
+    CHANNELS,
+    DRIFT_LIMITS,
+    HISTORY_LIMITS,
+    MAX_GAP_HOURS,
+    SEGMENTS,
+    SITE,
+    STATION,
+    TARGET,
+    DriftLimits,
+    GateLimits,
+)
 from plumecast.sources.files import materialize
 from plumecast.sources.store import Table, Workspace
 from plumecast.sources.tables import stream_table
@@ -22,7 +33,6 @@ from plumecast.streaming.arrivals import (
     Arrivals,
     arrival_times,
     follow_readings,
-    on_time,
     run_watermarked,
     watermarked,
 )
@@ -61,11 +71,15 @@ def stream_request_metrics(
 
 
 def stream_quality_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    limits: GateLimits = HISTORY_LIMITS,
 ) -> DataFrame:
     """Keep ``windows`` current: each site's missing targets and impossible values over a sliding day."""
     readings = stream_table(spark, data_dir, "readings", files_per_batch).where(on_time())
-    faults = named(is_null=f"{nan_to_null(TARGET)} IS NULL", impossible=count_impossible())
+    faults = named(is_null=f"{nan_to_null(TARGET)} IS NULL", impossible=count_impossible(limits.ranges))
     totals = (
         watermarked(readings.select(*SITE, "ts", "received_at", *faults), hour_instant("ts"))
         .groupBy(*SITE, F.window("event_time", QUALITY_WINDOW, QUALITY_SLIDE))
@@ -75,7 +89,7 @@ def stream_quality_windows(
         totals,
         window_start=hour_start(f"unix_micros(window.start) DIV {MICROS_PER_HOUR}"),
         status=f"""CASE WHEN n_impossible > 0 THEN 'hard'
-            WHEN null_share > {HISTORY_LIMITS.max_target_null_share}D THEN 'soft' ELSE 'ok' END""",
+            WHEN null_share > {limits.max_target_null_share}D THEN 'soft' ELSE 'ok' END""",
     ).select(*SITE, "window_start", "n_rows", "null_share", "n_impossible", "status")
     workspace = Workspace.open(spark, output_dir, "stream-quality")
     windows = workspace.keyed_table("windows", [*SITE, "window_start"])
@@ -84,7 +98,12 @@ def stream_quality_windows(
 
 
 def stream_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    segments: Calendar = SEGMENTS,
+    limits: DriftLimits = DRIFT_LIMITS,
 ) -> DataFrame:
     """Keep ``weekly_drift`` current: each site's weeks of production readings against its frozen reference.
 
@@ -94,8 +113,8 @@ def stream_drift(
     workspace = Workspace.open(spark, output_dir, "stream-drift")
     bins = workspace.table("reference_bins")
     if not bins.exists():
-        freeze_reference_bins(spark, data_dir, workspace.root)
-    frozen = FrozenReference(bins.read().withColumnRenamed("channel", "variable"), SITE)
+        freeze_reference_bins(spark, data_dir, workspace.root, segments, limits)
+    frozen = FrozenReference(bins.read().withColumnRenamed("channel", "variable"), SITE, limits)
     weeks = workspace.keyed_table("weekly_drift", [*SITE, "week_start", "channel"])
     counts, key = workspace.table("bin_counts"), [*SITE, "variable", "first_day"]
 
@@ -106,8 +125,8 @@ def stream_drift(
         columns = ("date_from_unix_date(first_day) AS week_start", "variable AS channel", "n_batch AS n_values")
         weeks.upsert(judged.where(ENOUGH_VALUES).selectExpr(*SITE, *columns, "psi", "status"), tag)
 
-    readings = stream_table(spark, data_dir, "readings", files_per_batch, spread=True).where(PERIODS.since(BATCHES[0]))
-    run_stream(readings, workspace, handle, [counts, weeks])
+    readings = stream_table(spark, data_dir, "readings", files_per_batch, spread=True)
+    run_stream(readings.where(segments.since(segments.batches[0])), workspace, handle, [counts, weeks])
     return weeks.read()
 
 

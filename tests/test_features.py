@@ -7,7 +7,7 @@ from plumecast.operators.features import FEATURES, FeatureSpec, LeakageError
 from plumecast.plans import features, features_sql
 from plumecast.settings import ROW_KEY
 from plumecast.sources.store import Workspace
-from tests.network import HOUR, NOTHING, at, feature_rows, hours, numbered, write_tables
+from tests.network import HOUR, MINUTE, NOTHING, at, feature_rows, hours, numbered, write_tables
 from tests.support import Stopped, assert_matches_sql, rows_of, stop_before_write, stored
 
 
@@ -69,6 +69,7 @@ def test_refreshes_keep_the_stored_table_equal_to_a_rebuild(spark, tmp_path):
         refresh()
     rows += [rows[300] | {"c6h6_gt": 50.0, "received_at": at("2005-03-01")}]
     rows += [row | NOTHING | {"received_at": at("2005-03-02")} for row in rows[700:704]]
+    assert set(rows_of(refresh(), "change_type")) == {("insert",)}
     changes = refresh()
     assert set(rows_of(changes, "change_type")) == {("update",), ("delete",)}
     updated = rows_of(changes.where("change_type = 'update'"), "ts")
@@ -84,3 +85,23 @@ def test_the_embargo_drops_rows_whose_label_crosses_a_cut(spark, tmp_path):
     assert rows_of(summary, "segment", "n_rows", "n_crossing") == [("train", 24, 0), ("validation", 12, 0)]
     train_alone = spark.read.parquet(str(next(tmp_path.glob("segments/*/segment=train"))))
     assert train_alone.select(*FEATURES).count() == 24
+
+
+@pytest.mark.parametrize(("table", "after"), [("intervals", 0), ("changes", 0), ("features", 1), ("progress", 1)])
+def test_a_refresh_that_stops_before_any_write_ends_the_same(spark, tmp_path, table, after):
+    data = write_tables(tmp_path, readings=numbered(hours(1, "2005-01-20", 320)))
+    with stop_before_write(tmp_path, table, after), pytest.raises(Stopped):
+        features.refresh_features_incrementally(spark, data, tmp_path)
+    for changes in (features.refresh_features_incrementally(spark, data, tmp_path), stored(spark, tmp_path, "changes")):
+        assert_matches_sql(changes.drop("segment"), data, features_sql.REFRESH_FEATURES_INCREMENTALLY)
+
+
+def test_skew_comes_from_corrections_and_from_hours_that_came_too_late(spark, tmp_path):
+    rows = hours(1, "2005-01-01", 170, c6h6_gt=1.0)
+    rows[143]["received_at"] += 90 * MINUTE
+    rows.append(rows[145] | {"c6h6_gt": 3.0, "received_at": at("2005-02-01")})
+    skew = features.training_serving_skew(spark, write_tables(tmp_path, readings=numbered(rows)))
+    found = {row.feature: row[2:] for row in skew.collect()}
+    assert found["lag24"] == pytest.approx((2, 0, 1, math.log(2), math.log(2)))
+    assert found["mean3h"] == pytest.approx((2, 1, 1, math.log(2) / 3, math.log(2) / 3))
+    assert (found["lag25"], found["lag48"]) == ((2, 1, 0, None, None), (2, 0, 0, None, None))

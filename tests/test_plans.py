@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from plumecast.operators import skew
-from plumecast.operators.gates import judge_deliveries
+from plumecast.operators.gates import judge_deliveries, measure
 from plumecast.operators.traffic import instance_metrics
-from plumecast.plans import exploration, features, monitoring
+from plumecast.plans import exploration, features, monitoring, quality
 from plumecast.sources.logger_files import parse_files
 from plumecast.sources.tables import read_table
 
@@ -63,6 +64,25 @@ def test_scans_read_only_what_is_needed(spark, sample_dir, plan_of):
     assert "GreaterThanOrEqual(ts,2004-08-16T00:00), LessThan(ts,2004-10-01T00:00)" in overlay
 
 
+def test_the_gates_shuffle_no_channel(spark, sample_dir, plan_of):
+    plan = plan_of(measure(read_table(spark, sample_dir, "readings"), "input"), "formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", plan)
+    assert shuffled and not any("pt08" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(("job", "n_scans"), [(exploration.exploration_report, 3), (quality.diagnose_data_quality, 4)])
+def test_reports_share_their_scans_of_the_readings(spark, network_dir, monkeypatch, job, n_scans):
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    job(spark, network_dir).write.save(format="noop", mode="append")
+    assert "".join(plans).count("Relation [reading_id") == n_scans
+
+
 def test_recent_calls_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(instance_metrics(read_table(spark, sample_dir, "request_log")))
     assert re.search(r"WindowGroupLimit .* 1000, Partial", plan)

@@ -112,3 +112,24 @@ def test_long_series_are_filled_in_blocks_with_the_same_result(spark, tmp_path,
     monkeypatch.setattr(series, "BLOCK_SIZE", 7)
     assert_same_tables(gaps.interpolate_rows(readings, KEPT_CHANNELS, longest_series=10**9).toArrow(), whole)
     assert any(whole["rh_filled"].to_pylist())
+
+
+def test_a_callers_rules_run_beside_built_in_ones_and_name_their_columns(spark, tmp_path, caplog):
+    rows = hours(1, "2005-01-01", 30, temp_c=-3.0) + hours(2, "2005-01-01", 2, rh=140.0, ah=-1.0)
+    data = write_tables(tmp_path, readings=numbered(rows))
+    rules = [gates.range_rule(), gates.ColumnRule("frost", False, {"temp_c": "count_if(temp_c < 0)"})]
+    with pytest.raises(gates.QualityError, match="R05 in ah, rh"):
+        quality.gate_with_caller_rules(spark, data, tmp_path, rules, expected_rows=33, stop=True)
+    verdicts = stored(spark, tmp_path, "rule_results")
+    assert rows_of(verdicts, *verdicts.columns) == [
+        (1, "R05", True, True, [], [], False),
+        (1, "frost", False, False, ["temp_c"], [30], False),
+        (2, "R05", True, False, ["ah", "rh"], [2, 2], True),
+        (2, "frost", False, True, [], [], True),
+    ]
+    assert "32 rows, but 33 were expected" in caplog.text
+
+    quality.diagnose_data_quality(spark, data, tmp_path)
+    failed = stored(spark, tmp_path, "gate_results").where("rule_code = 'R05' AND NOT passed")
+    assert rows_of(failed, "detail") == [("impossible values: 4 in rh, ah (must be = 0)",)]
+    assert rows_of(stored(spark, tmp_path, "schema_checks"), "rule_code", "passed") == [("R01", True)]
