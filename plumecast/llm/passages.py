@@ -91,43 +91,45 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 def _repeated_passages(corpus: DataFrame, likeness: Likeness) -> DataFrame:
     words = stored(corpus.mapInArrow(partial(_hash_words, likeness), f"doc {KEY_TYPE}, words BINARY"))
     intervals = keep_last_scratch(corpus.sparkSession, lambda: stored(_linked_intervals(words, likeness)))
-    matches = stored(_verified(intervals.where("source IS NOT NULL"), words, likeness))
-    shadowed = _untouched(intervals.where("source IS NULL"), merge_spans(matches), likeness.min_words)
-    matches = matches.unionByName(_verbatim_matches(stored(shadowed), words, likeness.min_words))
-    return merge_spans(matches, source_id=F.min("source_id"), similarity=F.max("similarity"))
+    merge = partial(merge_spans, source_id=F.min("source_id"), similarity=F.max("similarity"))
+    removed = stored(merge(_verified(intervals.where("source IS NOT NULL"), words, likeness)))
+    shadowed = stored(_untouched(intervals.where("source IS NULL"), removed, likeness.min_words))
+    verbatim = _verbatim_matches(shadowed, words, likeness.min_words)
+    return merge(removed.select("doc", F.inline("spans")).unionByName(verbatim))
 
 
 def _linked_intervals(words: DataFrame, likeness: Likeness) -> DataFrame:
     windows = words.mapInArrow(partial(_windows, likeness), WINDOWS)
     repeated = stored(windows.groupBy("signature").count().where("count > 1").drop("count"))
     shared = stored(windows.join(repeated, "signature", "semi"))
-    links = _link_to_first(shared, likeness.min_words, "start", "end").selectExpr(
+    links = _link_to_first(shared, "signature", likeness.min_words, "start", "end").selectExpr(
         "doc",
         "source.doc AS source",
         "shift",
         "start",
         "end",
         "greatest(start, source.start + shift) AS common_start",
-        "least(end, source.end + shift) AS common_end",
+        "if(is_apart, least(end, source.end + shift), 0) AS common_end",
     )
     return map_documents(links, partial(_interval_join, likeness), INTERVALS)
 
 
-def _link_to_first(windows: DataFrame, min_words: int, *details: str) -> DataFrame:
-    """The later windows of each signature, with the first as their ``source`` and the ``shift`` from it.
+def _link_to_first(windows: DataFrame, key: str, min_words: int, *details: str) -> DataFrame:
+    """The later windows of each key, with the first as their ``source`` and the ``shift`` from it.
 
-    A passage is alike to any that it largely overlaps, so one that overlaps its source is no repeat.
+    A passage is alike to any that it largely overlaps, so it is a repeat only if it ``is_apart`` from its source.
     """
-    firsts = windows.groupBy("signature").agg(F.min(F.struct("doc", "centre", *details)).alias("source"))
+    firsts = windows.groupBy(key).agg(F.min(F.struct("doc", "centre", *details)).alias("source"))
     return (
-        join_lookup(windows, stored(firsts), ["signature"])
+        join_lookup(windows, stored(firsts), [key])
         .withColumn("shift", F.expr("centre - source.centre"))
-        .where(f"doc != source.doc OR shift >= {min_words}")
+        .withColumn("is_apart", F.expr(f"doc != source.doc OR shift >= {min_words}"))
+        .where("is_apart OR shift > 0")
     )
 
 
 def _interval_join(likeness: Likeness, links: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The ranges of starts to verify, one for each source and shift whose links overlap deeply enough.
+    """The ranges of starts to verify: those in which links with one source and shift overlap deeply enough.
 
     A verbatim repeat has a link for every hash function, though maybe to different places. Starts like that are
     returned too, without a source, and each of their links is worth verifying on its own.
@@ -145,13 +147,13 @@ def _interval_join(likeness: Likeness, links: pa.RecordBatch) -> Iterator[pa.Rec
     n_full_over = np.searchsorted((full_docs << 32) + full_ends, (doc_nos << 32) + common_start, side="right")
     votes = usable * np.where(n_full_begun > n_full_over, likeness.agreeing_hashes, 1)
     pair_nos, pair_rows = number_groups(pa.array(doc_nos), *links["source"].flatten(), links["shift"])
-    chosen = np.unique(covered(pair_nos, common_start, common_end, votes, likeness.agreeing_hashes)[0])
+    deep_pairs, deep_starts, _ = covered(pair_nos, common_start, common_end, votes, likeness.agreeing_hashes)
 
-    lows, highs = np.full(len(pair_rows), end.max()), np.zeros(len(pair_rows), end.dtype)
-    np.minimum.at(lows, pair_nos[usable], common_start[usable])
-    np.maximum.at(highs, pair_nos[usable], common_end[usable])
-    pairs = links.select(["doc", "source", "shift"]).take(pair_rows[chosen])
-    yield pa.record_batch([*pairs.columns, lows[chosen], highs[chosen]], INTERVAL_NAMES)
+    # Links whose passages overlap are verified together. Those further apart are not, or all between them would be.
+    pairs, lows, highs = covered(pair_nos, common_start, common_end + likeness.min_words, votes, 1)
+    chosen = np.unique(row_of((deep_pairs << 32) + deep_starts, (pairs << 32) + lows))
+    places = links.select(["doc", "source", "shift"]).take(pair_rows[pairs[chosen]])
+    yield pa.record_batch([*places.columns, lows[chosen], highs[chosen] - likeness.min_words], INTERVAL_NAMES)
 
 
 def _verified(candidates: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
@@ -184,9 +186,10 @@ def _verbatim_matches(intervals: DataFrame, words: DataFrame, min_words: int) ->
     passages = (
         words.join(broadcast_if_few(intervals), "doc")
         .selectExpr("doc", "words", "explode(sequence(start, end - 1)) AS centre")
-        .selectExpr("doc", "centre", f"unhex(md5(substring(words, 4 * centre + 1, {4 * min_words}))) AS signature")
+        .selectExpr("doc", "centre", f"unhex(md5(substring(words, 4 * centre + 1, {4 * min_words}))) AS wording")
     )
-    return _link_to_first(stored(passages), min_words).selectExpr(
+    repeats = _link_to_first(stored(passages), "wording", min_words).where("is_apart")
+    return repeats.selectExpr(
         "doc", "centre AS start", f"centre + {min_words} AS end", "source.doc.doc_id AS source_id", "1D AS similarity"
     )
 
