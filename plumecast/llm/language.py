@@ -31,6 +31,7 @@ SCORING_PORTION = 1 << 20
 STEADY_CHARS = 200
 # The cost of a character varies by at least this many bits, however alike a handful of held-back texts may be.
 MIN_DEVIATION = 1.0
+EXCESS_STEP = 1 / 16
 
 VERDICT = "lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, n_symbols BIGINT, rejected BOOLEAN"
 
@@ -203,10 +204,10 @@ def _rejection_limits(held: DataFrame, trial: Sequence[CharacterModel], false_re
     verdicts = identify_language(held, trial).where("cross_entropy IS NOT NULL")
     scored = stored(verdicts.select("lang_pred", "cross_entropy", "n_symbols"))
     usual = stored(scored.groupBy("lang_pred").agg(F.round(F.avg("cross_entropy"), 3).alias("usual_bits")))
-    excess = F.ceil((F.col("cross_entropy") - F.col("usual_bits")) / _spread(F.col("n_symbols")))
+    excess = (F.col("cross_entropy") - F.col("usual_bits")) / _spread(F.col("n_symbols"))
     histograms = (
         join_lookup(scored, usual, ["lang_pred"])
-        .groupBy("lang_pred", "usual_bits", excess.alias("excess"))
+        .groupBy("lang_pred", "usual_bits", (F.ceil(excess / EXCESS_STEP) * EXCESS_STEP).alias("excess"))
         .count()
         .groupBy("lang_pred", "usual_bits")
         .agg(F.sort_array(F.collect_list(F.array("excess", "count"))))
