@@ -74,7 +74,7 @@ class Vocabulary:
             return np.array(self._for_runs.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
         if self._for_leaves is None:
             added = set(self._added.values())
-            ranks = {token: rank for rank, token in enumerate(self._spellings.to_pylist()) if token and rank not in added}
+            ranks = {token: n for n, token in enumerate(self._spellings.to_pylist()) if token and n not in added}
             self._for_leaves = tiktoken.Encoding(
                 "leaves", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=self._added
             )
@@ -135,7 +135,8 @@ def encode_documents(
         .mapInArrow(partial(_encode_leaves, vocabulary), f"{leaf}, ids ARRAY<INT>")
     )
     result = from_arrow_schema(schema)
-    return corpus.where(is_leaf).mapInArrow(encode_in_place, result).union(map_groups(leaves, "tree", join_leaves, result))
+    joined = map_groups(leaves, "tree", join_leaves, result)
+    return corpus.where(is_leaf).mapInArrow(encode_in_place, result).union(joined)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -31,7 +31,9 @@ def cartesian_nodes(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return left, centres, right
 
 
-def compact_windows(tokens: np.ndarray, bounds: np.ndarray, width: int, n_hashes: int) -> Iterator[dict[str, np.ndarray]]:
+def compact_windows(
+    tokens: np.ndarray, bounds: np.ndarray, width: int, n_hashes: int
+) -> Iterator[dict[str, np.ndarray]]:
     """For each hash function, the compact windows of several texts' hashed tokens.
 
     A window has the ``row`` of its text, its min-hash as ``signature``, its ``centre``, and the range from ``start``

@@ -151,7 +151,8 @@ class GramIndex:
             places, nos = lows[part, None] + np.arange(reach), passage_nos[part]
             inside = (places >= bounds[rows[part], None]) & (places < bounds[rows[part] + 1, None] - 1)
             strips = symbols.take(places, mode="clip") * inside
-            edits[part], ends[part] = banded_alignments(self._patterns[nos], self._lengths[nos], self._budgets[nos], strips)
+            sought = (self._patterns[nos], self._lengths[nos], self._budgets[nos])
+            edits[part], ends[part] = banded_alignments(*sought, strips)
 
         ends = np.minimum(lows + ends, bounds[rows + 1] - 1)
         order = np.lexsort((ends, edits, pairs := rows * len(self._lengths) + passage_nos))
@@ -174,7 +175,8 @@ class GramIndex:
         hits = self._hits(symbols, limit=MAX_HITS_AT_ONCE if len(symbols) > 4 * self._reach else np.inf)
         if hits is None:
             half = len(symbols) // 2
-            return np.hstack([self._bands(symbols[: half + self._reach], offset), self._bands(symbols[half:], offset + half)])
+            first, second = symbols[: half + self._reach], symbols[half:]
+            return np.hstack([self._bands(first, offset), self._bands(second, offset + half)])
         bins = np.sort(hits) >> self._bin_bits
         gap = int(self._needed.min()) - 1
         promising = np.unique(bins[np.flatnonzero(bins[gap:] - bins[: max(len(bins) - gap, 0)] <= 1)])

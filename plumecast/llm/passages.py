@@ -199,7 +199,8 @@ def _hash_words(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterat
     for batch in in_portions(batches, "text"):
         words, bounds = split_words(batch["text"])
         buffers = [None, pa.py_buffer(4 * bounds.astype(np.int32)), pa.py_buffer(hash_words(words).astype(np.uint32))]
-        hashed = pa.record_batch({"doc": batch["doc"], "words": pa.Array.from_buffers(pa.binary(), len(batch), buffers)})
+        packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+        hashed = pa.record_batch({"doc": batch["doc"], "words": packed})
         yield hashed.filter(np.diff(bounds) >= likeness.min_words)
 
 
@@ -231,7 +232,8 @@ def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         foreign, is_new = np.flatnonzero(~is_shared), np.zeros(len(tokens), bool)
         is_new[foreign[np.unique((tokens + salts)[foreign], return_index=True)[1]]] = True
         starts = ranges(token_bounds[:-1], np.diff(token_bounds) - likeness.width + 1)
-        starts = starts[window_sums(is_new, starts, likeness.width) <= (1 - likeness.similarity + ROUNDING) * likeness.width]
+        tolerated = (1 - likeness.similarity + ROUNDING) * likeness.width
+        starts = starts[window_sums(is_new, starts, likeness.width) <= tolerated]
         similarity = aligned_jaccard(tokens, source_tokens, starts, likeness.width)
         alike = similarity >= likeness.similarity - ROUNDING
         if not alike.any():

@@ -45,20 +45,22 @@ class Parser:
         return np.flatnonzero((smallest == narrow[: len(smallest)]) | (smallest == narrow[self.max_gap :]))
 
     def occurrences(self, data: np.ndarray, bounds: np.ndarray, low: int, high: int) -> tuple[np.ndarray, ...]:
-        """Assign each string of ``min_length`` bytes that starts from low to before high to its first whole phrase.
+        """Assign each string of ``min_length`` bytes to the first whole phrase after its first byte.
 
-        For each occurrence of a phrase: its hash, and the start and end of the piece of text that holds its strings.
+        For each phrase that begins from low to before high: its hash, and the start and end of the piece of text that
+        holds its strings. Pieces depend on their text alone, not on where a batch or this range happens to end.
         """
-        hashes = rolling_hashes(data[low : high + self.min_length])
+        origin = max(low - self.max_gap, 0)
+        hashes = rolling_hashes(data[origin : high + self.min_length])
         triggers = self.triggers(hashes)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
         phrases = sums[triggers[1:] + self.max_gap + 1] - sums[triggers[:-1]]
 
-        anchors = low + triggers[:-1]
+        anchors = origin + triggers[:-1]
         rows = row_of(anchors, bounds)
-        starts = np.maximum(np.concatenate([[low], anchors])[:-1], bounds[rows])
-        ends = np.minimum(np.minimum(anchors, high), bounds[rows + 1] - self.min_length + 1)
-        used = starts < ends
+        starts = np.maximum(np.concatenate([[origin], anchors])[:-1], bounds[rows])
+        ends = np.minimum(anchors, bounds[rows + 1] - self.min_length + 1)
+        used = (starts < ends) & (low <= anchors) & (anchors < high)
         return phrases.view(np.int64)[used], starts[used], ends[used] + self.min_length - 1
 
     def suffix_order(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -73,7 +73,8 @@ def score_quality(
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     site = [F.coalesce(part.cast("string"), F.lit("")).alias(name) for name, part in (("host", host), ("path", path))]
     measure = F.arrow_udf(_signals, "ARRAY<FLOAT>")
-    measured = stored(docs.select("doc_id", *site, measure(whole_text()).alias("signals")).join(known, "doc_id", "left"))
+    measured = docs.select("doc_id", *site, measure(whole_text()).alias("signals"))
+    measured = stored(measured.join(known, "doc_id", "left"))
 
     classifier = _fit(measured, max_training_rows)
     judged = (

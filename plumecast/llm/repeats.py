@@ -109,12 +109,13 @@ def _count_strings(crowded: DataFrame, min_length: int) -> DataFrame:
 def _parse(parser: Parser, with_pieces: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = bytes_of(batch["bytes"])
+        raw = data.tobytes()
         for low in range(0, len(data), PARSED_AT_ONCE):
             phrases, starts, ends = parser.occurrences(data, bounds, low, low + PARSED_AT_ONCE)
             columns = {"phrase": phrases}
             if with_pieces:
-                rows, raw = row_of(starts, bounds), data[low : low + PARSED_AT_ONCE + parser.min_length].tobytes()
-                pieces = [raw[start:end] for start, end in zip((starts - low).tolist(), (ends - low).tolist())]
+                rows = row_of(starts, bounds)
+                pieces = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
                 columns |= {
                     "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64),
                     "doc": batch["doc"].take(rows),

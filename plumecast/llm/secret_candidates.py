@@ -14,7 +14,9 @@ MIN_WORD_LETTERS = 4
 
 # Words that tell what a neighbouring string is.
 SECRET_WORDS = "passw(?:or)?d|passphrase|pwd|secret|token|credentials?|auth(?:orization)?|bearer|key"
-HARMLESS_WORDS = r"\b(?:commit|revision|sha\d*|md5|checksum|digest|hash|etag|integrity|uuid|guid|id|version|base64|public)\b"
+HARMLESS_WORDS = (
+    r"\b(?:commit|revision|sha\d*|md5|checksum|digest|hash|etag|integrity|uuid|guid|id|version|base64|public)\b"
+)
 EXAMPLE_WORDS = r"example|sample|dummy|placeholder|fake|changeme|redacted|your|xxxx|\*\*\*\*"
 
 # How the keys of some large services begin, by their own documentation.

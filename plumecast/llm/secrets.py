@@ -89,10 +89,11 @@ def train_forest(
     """
     spark = findings.sparkSession
     columns = [_or_empty(F.col(name)).alias(name) for name in CANDIDATE_COLUMNS]
-    usable = findings.dropna(subset=["value", "is_secret"]).select(*columns, F.col("is_secret").cast("int").alias("label"))
+    label = F.col("is_secret").cast("int").alias("label")
+    usable = findings.dropna(subset=["value", "is_secret"]).select(*columns, label)
     with scratch_scope(spark):
         usable = stored(usable.distinct().withColumn("draw", F.xxhash64(*CANDIDATE_COLUMNS, "label", F.lit(seed))))
-        true, false = (usable.where(f"label = {label}").orderBy("draw").limit(max_per_class) for label in (1, 0))
+        true, false = (usable.where(f"label = {kind}").orderBy("draw").limit(max_per_class) for kind in (1, 0))
         sample = stored(true.union(false))
         if sample.isEmpty():
             raise ValueError("There are no labelled findings to learn from")
@@ -107,7 +108,8 @@ def train_forest(
 
         described = stored(sample.select("draw", "label", features(*CANDIDATE_COLUMNS).alias("features")))
         # Spark ML draws its bootstrap per partition, so only a fixed layout gives the same forest on every cluster.
-        training = described.coalesce(1).sortWithinPartitions("draw").withColumn("features", array_to_vector("features"))
+        ordered = described.coalesce(1).sortWithinPartitions("draw")
+        training = ordered.withColumn("features", array_to_vector("features"))
         model = RandomForestClassifier(
             numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed, maxMemoryInMB=32
         ).fit(training)

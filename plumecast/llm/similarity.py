@@ -88,14 +88,16 @@ def _classify(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     sign = partial(_sign, similarity.shingle_words, *similarity.banding())
     texts = corpus.select("doc", "text")
     signed = stored(texts.mapInArrow(sign, f"doc {KEY_TYPE}, digest BINARY, size BIGINT, bands ARRAY<BIGINT>"))
-    sets = stored(signed.groupBy("digest", "size", "bands").agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
+    alike = signed.groupBy("digest", "size", "bands")
+    sets = stored(alike.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
 
     links = _links(sets, texts, similarity)
     followers = connected_components(links.select("digest", "leader")).withColumnRenamed("node", "digest")
     classed = stored(
         sets.join(followers, "digest", "left")
         .join(links.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "digest", "left")
-        .selectExpr("digest", "doc", "copies", "nvl(leader, digest) AS leader", "copies - 1 + nvl(n_links, 0) AS n_links")
+        .withColumns({"leader": F.expr("nvl(leader, digest)"), "n_links": F.expr("copies - 1 + nvl(n_links, 0)")})
+        .drop("size", "bands")
     )
     heads = stored(classed.groupBy("leader").agg(F.min("doc").alias("head"), F.sum("copies").alias("class_size")))
     by_set = stored(join_lookup(classed, heads, ["leader"]).select("digest", "head", "class_size", "n_links"))
@@ -123,7 +125,9 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     involved = stored(involved.join(cliques, "digest", "left"))
     tiles = tiles.unionByName(_cut_into_tiles(stored(crowded.join(cliques, "digest", "left")), block_load))
     totals = stored(involved.where("clique IS NOT NULL").groupBy("clique").agg(F.sum("copies").alias("total")))
-    implied = join_lookup(involved, totals, ["clique"]).selectExpr("digest", "total - copies AS n_links", "clique AS leader")
+    implied = join_lookup(involved, totals, ["clique"]).selectExpr(
+        "digest", "total - copies AS n_links", "clique AS leader"
+    )
     return stored(_compare_tiles(tiles.join(involved, "digest"), texts, similarity).unionByName(implied))
 
 
@@ -136,11 +140,13 @@ def _cliques(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     @F.arrow_udf("DOUBLE")
     def jaccard(first: pa.Array, second: pa.Array) -> pa.Array:
         pairs = zip(_gram_sets(first, similarity.shingle_words), _gram_sets(second, similarity.shingle_words))
-        return pa.array([(len(a) + len(b)) / len(_sorted_set(np.concatenate([a, b]))) - 1 for a, b in pairs], pa.float64())
+        ratios = [(len(a) + len(b)) / len(_sorted_set(np.concatenate([a, b]))) - 1 for a, b in pairs]
+        return pa.array(ratios, pa.float64())
 
     centrality = crowded.groupBy("digest").agg(F.sum("bucket_load").alias("centrality"))
-    pivots = crowded.join(centrality, "digest").groupBy("bucket").agg(F.max(F.struct("centrality", "digest")).alias("pivot"))
-    chosen = join_lookup(crowded, stored(pivots), ["bucket"]).groupBy("digest").agg(F.max("pivot").digest.alias("clique"))
+    most_central = F.max(F.struct("centrality", "digest")).alias("pivot")
+    pivots = stored(crowded.join(centrality, "digest").groupBy("bucket").agg(most_central))
+    chosen = join_lookup(crowded, pivots, ["bucket"]).groupBy("digest").agg(F.max("pivot").digest.alias("clique"))
     return stored(
         stored(chosen.join(texts, "digest"))
         .join(texts.toDF("pivot_text", "clique"), "clique")

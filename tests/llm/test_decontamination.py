@@ -61,7 +61,8 @@ def test_the_filter_keeps_edits_that_are_spread_to_destroy_most_grams(prose, mon
     for length in range(20, 257, 7):
         item, budget = prose.text(80).replace(" ", "z")[:length], length // 10
         step = length // (budget + 1)
-        damaged = "".join(change.format(c) if n % step == 0 and n <= step * budget else c for n, c in enumerate(item, 1))
+        places = range(step, step * budget + 1, step)
+        damaged = "".join(change.format(c) if n in places else c for n, c in enumerate(item, 1))
         text = symbols_of(f"{prose.text(length, 'west')}{damaged}{prose.text(length, 'west')} ")
         found = GramIndex([Passage(1, symbols_of(item), budget)]).occurrences(text, np.array([0, len(text)]))
         assert len(found["edits"]) == 1
@@ -71,7 +72,8 @@ def test_case_and_punctuation_hide_nothing_and_a_part_of_a_long_item_counts(spar
     item, long_item = prose.text(30), prose.text(400)
     restyled = "Quiz:  " + item.upper().replace(" ", ",\n")
     halves = [(3, "a " + item[:90]), (4, item[90:] + " b")]
-    docs = frame(spark, [(1, restyled + "?!"), (2, long_item[500:1100]), *halves]).coalesce(1).sortWithinPartitions("doc_id")
+    rows = [(1, restyled + "?!"), (2, long_item[500:1100]), *halves]
+    docs = frame(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
     found = by_id(find_contamination(docs, frame(spark, [(7, item), (8, long_item)], BENCHMARK)))
     assert [tuple(leak) for leak in found[1].leaks] == [(7, len(restyled), len(item), 0)]
     assert [found[doc_id].n_items for doc_id in (2, 3, 4)] == [1, 0, 0]

@@ -9,7 +9,8 @@ PAIR = "a STRING, b STRING"
 
 def test_a_sketch_is_every_shingle_hash_under_the_threshold(spark, prose):
     words = prose.words(3_000)
-    every, some = frame(spark, [(1, " ".join(words))]).select(sketch(F.col("text"), 1), sketch(F.col("text"), 0.1)).first()
+    docs = frame(spark, [(1, " ".join(words))])
+    every, some = docs.select(sketch(F.col("text"), 1), sketch(F.col("text"), 0.1)).first()
     assert len(every) == len({tuple(words[at : at + 5]) for at in range(len(words) - 4)})
     assert some == [value for value in every if value <= 0.1 * LARGEST_HASH]
     assert len(some) == pytest.approx(300, rel=0.2)

@@ -71,11 +71,13 @@ def test_rejection_keeps_to_its_rate_and_catches_unknown_languages(spark, prose,
 
 
 def test_odd_rows(spark, prose, models):
-    rows = [(1, None), (2, ""), (3, "12 + 3 = ²?"), (None, prose.text(300_000, "west")), (4, "𝒜"), *[(5, "GLIZIO!")] * 2]
+    long = prose.text(300_000, "west")
+    rows = [(1, None), (2, ""), (3, "12 + 3 = ²?"), (None, long), (4, "𝒜"), *[(5, "GLIZIO!")] * 2]
     docs = with_clashing_columns(frame(spark, rows))
     found = language.identify_language(docs, models).orderBy("doc_id").collect()
     assert [model.lang for model in models] == list(SYLLABLES)
-    assert [(row.lang_pred, row.score, row.rejected) for row in found[:4]] == [("west", 1, False), *[("und", 0, True)] * 3]
+    verdicts = [(row.lang_pred, row.score, row.rejected) for row in found]
+    assert verdicts[:4] == [("west", 1, False), *[("und", 0, True)] * 3]
     assert found[4].lang_pred in SYLLABLES and found[5] == found[6] and found[5].lang_pred == "south"
     assert language.identify_language(docs.limit(0), models).isEmpty()
 

@@ -11,8 +11,8 @@ def test_faithful_copies_match_and_changed_ones_do_not(spark, prose):
         bsd = bsd.replace(f"{number}. ", "* ")
     # The copyright holders are made up for the test.
     cases = [
-        (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019 Jo Bloggs\r\n\r\n{MIT.upper()}", ["MIT"], True, "permissive"),
-        (textwrap.indent("© 2001 Acme\n" + textwrap.fill(MIT.replace('"', "“"), 37), " // "), ["MIT"], True, "permissive"),
+        (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019 Acme\r\n\r\n{MIT.upper()}", ["MIT"], True, "permissive"),
+        (textwrap.indent("© Acme\n" + textwrap.fill(MIT.replace('"', "“"), 37), " // "), ["MIT"], True, "permissive"),
         (f"Copyright 2020 Acme, Inc. All rights reserved.\n{bsd}", ["BSD-3-Clause"], True, "permissive"),
         (ZLIB.replace("acknowledgment", "acknowledgement"), ["Zlib"], True, "permissive"),
         (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), ["MIT"], True, "permissive"),
@@ -20,7 +20,7 @@ def test_faithful_copies_match_and_changed_ones_do_not(spark, prose):
         (f"{MIT}The Software shall be used for Good, not Evil.", [], False, "unknown"),
         (f"{textwrap.indent(FULL_TEXTS['MPL-2.0'], '# ')}\nimport os", ["MPL-2.0"], False, "copyleft"),
         (f"{prose.text(50)}\nThis project is released under the GPLv3.", ["GPL-3.0-only"], False, "copyleft"),
-        ("Licensed under CC BY-NC 4.0.\n/* SPDX-License-Identifier: MIT */", ["CC-BY-NC-4.0", "MIT"], False, "restricted"),
+        ("Licensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: MIT", ["CC-BY-NC-4.0", "MIT"], False, "restricted"),
         ("This is not released under the MIT License.", [], False, "unknown"),
         ("News.\n(c) 1999 Acme. All Rights Reserved", ["LicenseRef-All-Rights-Reserved"], False, "reserved"),
     ]
@@ -39,7 +39,8 @@ def test_every_known_wording_names_its_own_licence_alone(spark):
 
 
 def test_odd_rows_and_a_callers_licences(spark, prose):
-    own = [("Own-1", "restricted", "Ask first."), ("Own-2", None, "ask FIRST"), ("Blank", "permissive", "..."), ("None", None, None)]
+    own = [("Own-1", "restricted", "Ask first."), ("Own-2", None, "ask FIRST")]
+    own += [("Blank", "permissive", "..."), ("None", None, None)]
     licenses = frame(spark, own * 2, "license_id STRING, terms STRING, text STRING")
     long = "\n".join([*(prose.text(9) for _ in range(30_000)), "-" * 100_000, "\n" * 100_000, "Ask first!"])
     docs = with_clashing_columns(frame(spark, [(1, None), (2, ""), (3, "?"), (None, long), *[(4, "Ask first")] * 2]))

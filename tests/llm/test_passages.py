@@ -15,7 +15,8 @@ def seen_before(texts: dict, n_words: int) -> dict[int, set[int]]:
     for doc_id, text in sorted(texts.items()):
         words, covered[doc_id] = text.lower().split(), set()
         for start in range(len(words) - n_words + 1):
-            if first_seen.setdefault(" ".join(words[start : start + n_words]), (doc_id, start)) <= (doc_id, start - n_words):
+            run = " ".join(words[start : start + n_words])
+            if first_seen.setdefault(run, (doc_id, start)) <= (doc_id, start - n_words):
                 covered[doc_id].update(range(start, start + n_words))
     return covered
 

@@ -26,10 +26,12 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, prose,
         104: "Съешь же ещё этих мягких французских булок",
         105: None,
     }
-    rows = [(n, text, ["north", "south"][n % 2] if n < 100 else None, "web", 0) for n, text in (clean | planted).items()]
+    labels = {n: ["north", "south"][n % 2] for n in clean}
+    rows = [(n, text, labels.get(n), "web", 0) for n, text in (clean | planted).items()]
     frame(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     encoded = by_id(corpus_pipeline.run(spark, str(tmp_path)))
-    assert {n: row.text for n, row in encoded.items()} == clean | {103: planted[103].replace(SECRET, "password=[SECRET]")}
+    redacted = planted[103].replace(SECRET, "password=[SECRET]")
+    assert {n: row.text for n, row in encoded.items()} == clean | {103: redacted}
     assert all(row.n_tokens == len(row.ids) > 0 for row in encoded.values())
 
 

@@ -31,7 +31,8 @@ def test_the_same_text_is_judged_by_its_site_and_sparse_sites_shrink(spark):
         "unseen.example/a": (0, 0),
     }
     pages = [(site, label) for site, (good, bad) in sites.items() for label in [1] * good + [0] * bad + [None]]
-    docs = frame(spark, [(n, f"https://WWW.{site}/{n}.html", "the same text") for n, (site, _) in enumerate(pages)], PAGES)
+    rows = [(n, f"https://WWW.{site}/{n}.html", "the same text") for n, (site, _) in enumerate(pages)]
+    docs = frame(spark, rows, PAGES)
     labels = frame(spark, [(n, label) for n, (_, label) in enumerate(pages)], LABELS)
     found = by_id(score_quality(docs, labels, *site_of(F.col("url"))))
     quality = {site: found[n].quality for n, (site, label) in enumerate(pages) if label is None}

@@ -37,7 +37,8 @@ def repetitive_texts(prose) -> dict:
         texts.append("".join(source[at : at + size] + prose.text(prose.randint(0, 8)) for at, size in cuts))
     texts += ["".join(prose.choices("ab", weights=[30, 1], k=900)) for _ in range(6)]
     exact = prose.text(90, "west")
-    return dict(enumerate([*texts, f"<{exact[:200]}>", f"[{exact[:200]}]", f"<{exact[201:400]}>", f"[{exact[201:400]}]"]))
+    texts += [f"{mark}{part}{mark}" for part in (exact[:200], exact[201:400]) for mark in "<["]
+    return dict(enumerate(texts))
 
 
 @pytest.mark.parametrize(("min_length", "max_pieces"), [(200, 10_000), (200, 3), (23, 10_000)])
