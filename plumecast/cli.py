@@ -26,7 +26,7 @@ OPTION_TYPES = {
     tuple[str, ...]: {"nargs": "+"},
     Sequence[ColumnRule]: {
         "type": lambda text: [ColumnRule(**rule) for rule in json.loads(text)],
-        "help": 'a JSON list such as [{"code": "frost", "hard": false, "offences": {"temp_c": "count_if(temp_c < 0)"}}]',
+        "help": 'a JSON list like [{"code": "frost", "hard": false, "offences": {"temp_c": "count_if(temp_c < 0)"}}]',
     },
     # Forecasters are code, so they can be supplied from Python only.
     Sequence[Algorithm]: {"help": argparse.SUPPRESS, "choices": ()},

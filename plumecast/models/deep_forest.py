@@ -143,7 +143,8 @@ def _bootstrap(rows: DataFrame) -> DataFrame:
 def _split_large_nodes(bagged: DataFrame, n_features: int, min_leaf: int, may_split: bool) -> DataFrame:
     """The mean and the best split of each node too large for a task; no feature for a leaf."""
     large = materialize(summarise(bagged, NODE, n="count(*)").where(f"n > {MAX_TASK_ROWS}"))
-    cells = join_lookup(bagged, large, NODE, "semi").selectExpr(*NODE, "weight", "label", "posexplode(x) AS (feature, bin)")
+    inside = join_lookup(bagged, large, NODE, "semi")
+    cells = inside.selectExpr(*NODE, "weight", "label", "posexplode(x) AS (feature, bin)")
     bins = summarise(cells, [*NODE, "feature", "bin"], n="count(*)", w="sum(weight)", s="sum(weight * label)")
     sides = running_totals(bins, [*NODE, "feature"], ["bin"], {"n": "n", "w": "w", "s": "s"})
     excess = "(s_so_far - w_so_far * (s_total / w_total))"
@@ -221,7 +222,8 @@ class DeepForest:
         cls, train: DataFrame, n_trees: int, max_depth: int, min_leaf: int, features: Sequence[str] = FEATURES
     ) -> Self:
         cuts, levels = _quantile_cuts(train, features), []
-        drawn = named(label=f"rint(label * {LABEL_GRID}) / {LABEL_GRID}", draw=f"xxhash64({', '.join(ROW_KEY)}, {SEED})")
+        row_hash = f"xxhash64({', '.join(ROW_KEY)}, {SEED})"
+        drawn = named(label=f"rint(label * {LABEL_GRID}) / {LABEL_GRID}", draw=row_hash)
         binned = _with_bins(train, features, cuts).select("x", *drawn)
         if train.count() <= MAX_TASK_ROWS:
             rows = _at_roots(binned, n_trees, TREES_PER_TASK)
@@ -243,7 +245,8 @@ class DeepForest:
 
     def predict_at_depths(self, rows: DataFrame, outputs: Mapping[int, str]) -> DataFrame:
         """Add, under the name given for each depth, the prediction of the forest cut off at that depth."""
-        numbered = materialize(derive(_with_bins(rows, self.features, self.cuts), row_id="monotonically_increasing_id()"))
+        binned = _with_bins(rows, self.features, self.cuts)
+        numbered = materialize(derive(binned, row_id="monotonically_increasing_id()"))
         routed = _at_roots(numbered.select("row_id", "x"), self.n_trees, 1 if self.levels else TREES_PER_TASK)
         routed = derive(routed, **dict.fromkeys(outputs.values(), "double(NULL)"))
         for level, splits in enumerate(self.levels):
@@ -251,7 +254,8 @@ class DeepForest:
             routed = derive(_descend(routed, splits), **reached).drop("node_mean")
 
         visitors = routed.where("node > 0")
-        portions = summarise(visitors, NODE, n="count(*)").selectExpr(f"nvl(max(n), 0) DIV {MAX_TASK_ROWS} + 1").first()[0]
+        busiest = summarise(visitors, NODE, n="count(*)").selectExpr("coalesce(max(n), 0)").first()[0]
+        portions = busiest // MAX_TASK_ROWS + 1
         finished = routed.where("node = 0").selectExpr("row_id", "1L AS n_votes", *outputs.values())
         votes = _walk_subtrees(visitors, self.subtrees, portions, outputs).unionByName(finished)
         averages = summarise(votes, ["row_id"], **{name: f"sum({name}) / sum(n_votes)" for name in outputs.values()})

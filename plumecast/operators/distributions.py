@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from plumecast.functions.numeric import EDGE_TOLERANCE
-from plumecast.functions.sql import any_of, array, derive, named, summarise
+from plumecast.functions.sql import any_of, array, derive, named, struct, summarise
 from plumecast.operators.series import running_totals
 from plumecast.operators.skew import KeySizes, join_lookup, partition_by
 from plumecast.operators.variables import melt, name_variables
@@ -91,17 +91,23 @@ def count_values(
     variables: Mapping[str, str],
     sides: Mapping[str, str] | None = None,
     sizes: KeySizes | None = None,
+    partner: str | None = None,
 ) -> ValueCounts:
     """Count the values of all variables together. ``sides`` names the conditions to count separately.
 
-    Each key's rows are gathered first, but for hot keys. Unless their ``sizes`` are given, a scan of the keys finds them.
+    Each key's rows are gathered first, hot keys in parts. Unless ``sizes`` are given, a scan of the keys finds those.
+    With a ``partner`` expression, each value also gets a summary of the partner's values in the same rows.
     """
     sides = sides or {"n": "true"}
     counted = rows.where(any_of(sides.values()))
     sizes = sizes or (KeySizes.of(counted, keys) if keys else None)
     flags = {f"_in_{side}": f"if({condition}, 1, 0)" for side, condition in sides.items()}
-    long = melt(derive(sizes.gather(counted) if sizes else counted, **flags), [*keys, *flags], variables)
-    counts = summarise(long, [*keys, "variable", "value"], **{side: f"sum(_in_{side})" for side in sides})
+    carried, totals = flags, {side: f"sum(_in_{side})" for side in sides}
+    if partner:
+        summary = struct({name: f"{name}(_partner)" for name in ("count", "avg", "var_pop", "min", "max")})
+        carried, totals = flags | {"_partner": partner}, totals | {"partner": summary}
+    long = melt(derive(sizes.gather(counted) if sizes else counted, **carried), [*keys, *carried], variables)
+    counts = summarise(long, [*keys, "variable", "value"], **totals)
     stored = ValueCounts.of(counts, [*keys, "variable"], list(sides), sizes.largest if sizes else inf)
     return replace(stored, variables=tuple(variables))
 

@@ -50,14 +50,17 @@ class KeySizes:
         return f"{_hash_of(self.keys)} IN ({', '.join(f'{key}L' for key in self.hot)})" if self.hot else "false"
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Put each key's rows next to each other in one task, except for hot keys, whose rows stay where they are.
+        """Put each key's rows next to each other in one task, or for a hot key, those of each file split.
 
         Aggregates that keep much state per key, such as value counts and sketches, shrink nothing in a task that
         sees only a few rows of each key; after this they do.
         """
-        gathered = partition_by(rows.where(f"NOT {self.is_hot()}"), self.keys)
         if self.hot:
-            gathered = gathered.unionByName(rows.where(self.is_hot()))
+            tasks = shuffle_tasks(rows.sparkSession)
+            task = f"int(pmod({_hash_of(self.keys)}, {tasks})) + if({self.is_hot()}, spark_partition_id(), 0)"
+            gathered = derive(rows, _task=task).repartitionById(tasks, "_task").drop("_task")
+        else:
+            gathered = partition_by(rows, self.keys)
         return gathered.sortWithinPartitions(*map(quoted, self.keys))
 
 

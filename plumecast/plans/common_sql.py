@@ -123,7 +123,8 @@ def in_equal_bins(values: str, keys: str, bins: int) -> str:
 
 
 def impossible_among(channels: Iterable[str]) -> str:
-    return " + ".join("(({} NOT BETWEEN {} AND {}) IS TRUE)::INT".format(name, *VALID_RANGES[name]) for name in channels)
+    ranges = ((name, *VALID_RANGES[name]) for name in channels)
+    return " + ".join(f"(({name} NOT BETWEEN {low} AND {high}) IS TRUE)::INT" for name, low, high in ranges)
 
 
 READINGS = f"(SELECT * REPLACE ({each('CASE WHEN NOT isnan(@) THEN @ END AS @', CHANNELS)}) FROM readings)"

@@ -129,10 +129,12 @@ WITH channels AS (
     SELECT station_id, channel, count(*) AS n_rows, count(*) - count(value) AS n_null,
         count(*) FILTER (value NOT BETWEEN low AND high) AS n_outside, count(*) FILTER (isfinite(value)) AS n_finite,
         count(DISTINCT value) FILTER (isfinite(value)) AS n_distinct
-    FROM {long(READINGS, CHANNELS)} LEFT JOIN (VALUES {_RANGES}) ranges(channel, low, high) USING (channel) GROUP BY ALL),
+    FROM {long(READINGS, CHANNELS)} LEFT JOIN (VALUES {_RANGES}) ranges(channel, low, high) USING (channel)
+    GROUP BY ALL),
 offences AS (
     SELECT station_id, 'R05' AS rule_code, true AS hard, channel AS name, n_outside AS n FROM channels
-    UNION ALL SELECT station_id, 'stuck', true, channel, if(n_finite >= 24 AND n_distinct = 1, n_finite, 0) FROM channels
+    UNION ALL SELECT station_id, 'stuck', true, channel, if(n_finite >= 24 AND n_distinct = 1, n_finite, 0)
+              FROM channels
     UNION ALL SELECT station_id, 'sparse', false, channel, if(n_null > n_rows / 2, n_null, 0)
               FROM channels WHERE channel <> 'nmhc_gt'
     UNION ALL SELECT station_id, 'off_hour', false, 'ts', count(*) FILTER (ts <> date_trunc('hour', ts))

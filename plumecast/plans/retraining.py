@@ -50,7 +50,10 @@ def retrain_flagged_sites(
         fits = materialize(_fit_every_holdout(rows, segments))
         return fits, materialize(_error_per_holdout(rows, fits, segments))
 
-    (fits, errors), drifts = run_together(spark, [fit_and_score, lambda: materialize(_drift_per_holdout(rows, segments))])
+    def measure_drift() -> DataFrame:
+        return materialize(_drift_per_holdout(rows, segments))
+
+    (fits, errors), drifts = run_together(spark, [fit_and_score, measure_drift])
     workspace = Workspace.open(spark, output_dir, "retraining")
     possible_steps = decide(errors.join(drifts, [*MODEL_KEY, "batch"]), policy)
     steps = workspace.table("decisions").replace(_walk(possible_steps, segments))

@@ -100,7 +100,7 @@ def read_table(
     Jobs that do much work per row pass ``spread``: a single file too small to give every core a split is then
     dealt out to all of them. Larger tables are never shuffled for this.
     """
-    supplied, published = (Location(spark, path) for path in (table_path(data_dir, name), f"{data_dir}/published/{name}"))
+    supplied, published = Location(spark, table_path(data_dir, name)), Location(spark, f"{data_dir}/published/{name}")
     if not supplied.exists() and published.exists():
         return read_published(Workspace(spark, str(data_dir).rstrip("/")), name)
     path, location = _locate(spark, data_dir, name)

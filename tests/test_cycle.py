@@ -52,7 +52,8 @@ def test_the_cycle_equals_its_steps_done_one_after_the_other(spark, sample_dir):
         figures = list(row[["n_files", "n_blocked", "n_batch", "mae", "degradation", "max_psi"]])
         expected = [len(blocked), blocked.sum(), len(batch), batch["error"].mean(), degradation, max_psi]
         assert figures == pytest.approx(expected, nan_ok=True)
-        decision = [["TODO_BIEN", "REVISAR_DATOS"], ["VIGILAR", "REENTRENAR"]][int(max_psi >= 0.25)][int(degradation > 0.25)]
+        decisions = [["TODO_BIEN", "REVISAR_DATOS"], ["VIGILAR", "REENTRENAR"]]
+        decision = decisions[int(max_psi >= 0.25)][int(degradation > 0.25)]
         assert row["decision"] == (decision if len(batch) >= 200 else "VIGILAR")
 
 
@@ -72,7 +73,8 @@ def test_later_runs_and_restarts_take_only_new_files(spark, tmp_path):
         (1, 2, 0, 1000, rows[-1]["ts"], "ok", 13 * 24),
         (2, 1, 1, 0, None, "too_short", 0),
     ]
-    assert rows_of(stored(spark, out, "gate/deliveries"), "file_id", "hard_failures") == [(1, []), (2, ["R02"]), (3, [])]
+    deliveries = stored(spark, out, "gate/deliveries")
+    assert rows_of(deliveries, "file_id", "hard_failures") == [(1, []), (2, ["R02"]), (3, [])]
     assert rows_of(stored(spark, out, "ingest/raw"), "file_id") == [(1,), (3,)]
     assert rows_of(stored(spark, out, "forecasts"), "version_no") == [(10,)]
     assert set(rows_of(null_profile(spark, str(out)), "n_rows")) == {(1000,)}

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from plumecast.operators.filters import near_values_of
 from plumecast.sources import store
 from plumecast.sources.store import MAX_UNFOLDED_WRITES, Workspace
-from plumecast.sources.tables import small_frame
 from plumecast.streaming.ingestion import stream_ingest_messages
 from tests.network import arrow_table, hours, observation
 from tests.support import rows_of
@@ -40,7 +39,7 @@ def test_folding_keeps_the_rows_and_leaves_the_bulk_alone(spark, tmp_path, monke
     table.upsert(spark.range(50_000).selectExpr("id", "5L AS version"))
     bulk = table.commits()[0]
     for key, version, gone in [(0, 9, False), (1, 6, True), (0, 7, False), (2, 4, False), (3, 6, True), (3, 8, False)]:
-        change = small_frame(spark, [{"id": key, "version": version, "gone": gone}], "id LONG, version LONG, gone BOOLEAN")
+        change = spark.range(key, key + 1).selectExpr("id", f"{version}L AS version", f"{gone} AS gone")
         table.upsert(change, delete_flag="gone")
         table.fold()
         table.discard_superseded()

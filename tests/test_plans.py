@@ -70,8 +70,8 @@ def test_the_gates_shuffle_no_channel(spark, sample_dir, plan_of):
     assert shuffled and not any("pt08" in columns for columns in shuffled)
 
 
-@pytest.mark.parametrize(("job", "n_scans"), [(exploration.exploration_report, 3), (quality.diagnose_data_quality, 4)])
-def test_reports_share_their_scans_of_the_readings(spark, network_dir, monkeypatch, job, n_scans):
+@pytest.mark.parametrize("job", [exploration.exploration_report, quality.diagnose_data_quality])
+def test_reports_scan_the_readings_three_times(spark, network_dir, monkeypatch, job):
     plans, make_writer = [], DataFrameWriter.__init__
 
     def note_plan(writer, rows):
@@ -80,7 +80,7 @@ def test_reports_share_their_scans_of_the_readings(spark, network_dir, monkeypat
 
     monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
     job(spark, network_dir).write.save(format="noop", mode="append")
-    assert "".join(plans).count("Relation [reading_id") == n_scans
+    assert "".join(plans).count("Relation [reading_id") == 3
 
 
 def test_recent_calls_are_limited_before_the_shuffle(spark, sample_dir, plan_of):

@@ -3,6 +3,7 @@ import math
 import pytest
 
 from plumecast.operators import gaps, gates, series
+from plumecast.operators.correlation import correlate_channels
 from plumecast.plans import cleaning, ingestion, quality
 from plumecast.settings import CHANNELS, KEPT_CHANNELS, GateLimits
 from plumecast.sources.store import MissingTableError, Workspace
@@ -133,3 +134,9 @@ def test_a_callers_rules_run_beside_built_in_ones_and_name_their_columns(spark,
     failed = stored(spark, tmp_path, "gate_results").where("rule_code = 'R05' AND NOT passed")
     assert rows_of(failed, "detail") == [("impossible values: 4 in rh, ah (must be = 0)",)]
     assert rows_of(stored(spark, tmp_path, "schema_checks"), "rule_code", "passed") == [("R01", True)]
+
+
+def test_correlations_from_value_counts_equal_those_from_the_rows(spark, network_dir, tmp_path):
+    quality.diagnose_data_quality(spark, network_dir, tmp_path)
+    from_rows = correlate_channels(read_table(spark, network_dir, "readings"), ["station_id"])
+    assert_same_tables(stored(spark, tmp_path, "correlations").toArrow(), from_rows.toArrow())

@@ -13,7 +13,6 @@ from tests.network import (
     HOUR,
     MINUTE,
     NOTHING,
-    at,
     feature_rows,
     hours,
     model_runs,
@@ -86,7 +85,8 @@ def test_an_absent_hour_neither_lengthens_nor_breaks_an_outage(run):
 
 def test_copies_are_told_from_conflicts(run):
     first, second, third = numbered(series(rh=[None, 2, 3]))
-    again = [first, first | {"reading_id": 4, "rh": nan}, second | {"reading_id": 5, "rh": 9, "ts": second["ts"] + MINUTE}]
+    corrected = second | {"reading_id": 5, "rh": 9, "ts": second["ts"] + MINUTE}
+    again = [first, first | {"reading_id": 4, "rh": nan}, corrected]
     assert run("repeated_hours", readings=[first, second, third, *again]) == [
         (1, first["ts"], 3, 2, 1, False, 4),
         (1, second["ts"], 2, 2, 2, True, 5),
