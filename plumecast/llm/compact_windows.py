@@ -9,9 +9,10 @@ to hold a subsequence of w tokens.
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from plumecast.llm.arrays import bounds_of, mix, row_of, run_starts, sliding_min
+from plumecast.llm.arrays import bounds_of, mix, ranges, row_of, run_starts, sliding_min
 
 LOWER_HALF = np.uint64((1 << 32) - 1)
 WINDOWS_AT_ONCE = 4096
@@ -58,6 +59,16 @@ def compact_windows(
         yield {name: values[centre >= origin] for name, values in windows.items()}
 
 
+def echoes(tokens: np.ndarray, bounds: np.ndarray, width: int, distance: int) -> np.ndarray:
+    """The starts of the subsequences whose very tokens their own text has had at least ``distance`` earlier."""
+    n_starts = np.diff(bounds) - width + 1
+    starts, sums = ranges(bounds[:-1], n_starts), np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens)])
+    salts = np.repeat(np.arange(len(n_starts), dtype=np.uint64), n_starts)
+    kinds = pc.dictionary_encode(sums[starts + width] - sums[starts] + salts).indices.to_numpy()
+    first_of_kind = starts[run_starts(np.maximum.accumulate(kinds))]
+    return starts[starts - first_of_kind[kinds] >= distance]
+
+
 def aligned_jaccard(first: np.ndarray, second: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The Jaccard similarity of the token sets of the two windows that begin at each start in two sequences."""
     similarity = np.ones(len(starts))

@@ -3,7 +3,8 @@
 The tokens are shingles of words. For each of several hash functions, a text's compact windows group its passages by
 their min-hash. Each window is linked with the first one in the corpus that has its signature, so a passage in a million
 documents makes a million links rather than their square. An interval join then finds the starts at which enough links
-to the same place overlap, and those passages are verified on their shingles.
+to the same place overlap, and those passages are verified on their shingles. Where a text merely echoes itself, which
+in junk can make a window of every word, that is settled before anything is shuffled.
 
 The first holder of a signature may share a mere fragment, and so hide a true source. The few passages that have an
 earlier holder for every signature and are still whole after that are grouped by their exact words. So no passage of the
@@ -22,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, mix, ranges, row_of
-from plumecast.llm.compact_windows import aligned_jaccard, compact_windows, window_sums
+from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, mix, ranges, row_of, run_starts
+from plumecast.llm.compact_windows import aligned_jaccard, compact_windows, echoes, window_sums
 from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, keyed, stored
 from plumecast.llm.spans import covered, map_documents, merge_spans, number_groups
 from plumecast.llm.tokens import SHINGLE_WORDS, hash_words, rolling_shingles, split_words
@@ -32,6 +33,7 @@ from plumecast.sources.files import keep_last_scratch
 
 ROUNDING = 1e-12
 
+WORDS = f"doc {KEY_TYPE}, words BINARY, echoes ARRAY<STRUCT<start: INT, end: INT>>"
 WINDOWS = f"signature BIGINT, doc {KEY_TYPE}, centre INT, start INT, end INT"
 INTERVALS = f"doc {KEY_TYPE}, source {KEY_TYPE}, shift INT, start INT, end INT"
 INTERVAL_NAMES = ["doc", "source", "shift", "start", "end"]
@@ -89,13 +91,16 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
 
 def _repeated_passages(corpus: DataFrame, likeness: Likeness) -> DataFrame:
-    words = stored(corpus.mapInArrow(partial(_hash_words, likeness), f"doc {KEY_TYPE}, words BINARY"))
+    words = stored(corpus.mapInArrow(partial(_hash_words, likeness), WORDS))
     intervals = keep_last_scratch(corpus.sparkSession, lambda: stored(_linked_intervals(words, likeness)))
     merge = partial(merge_spans, source_id=F.min("source_id"), similarity=F.max("similarity"))
     removed = stored(merge(_verified(intervals.where("source IS NOT NULL"), words, likeness)))
     shadowed = stored(_untouched(intervals.where("source IS NULL"), removed, likeness.min_words))
     verbatim = _verbatim_matches(shadowed, words, likeness.min_words)
-    return merge(removed.select("doc", F.inline("spans")).unionByName(verbatim))
+    echoed = words.select("doc", F.inline("echoes")).selectExpr(
+        "doc", "start", f"end + {likeness.min_words - 1} AS end", "doc.doc_id AS source_id", "1D AS similarity"
+    )
+    return merge(removed.select("doc", F.inline("spans")).unionByName(verbatim).unionByName(echoed))
 
 
 def _linked_intervals(words: DataFrame, likeness: Likeness) -> DataFrame:
@@ -164,7 +169,7 @@ def _verified(candidates: DataFrame, words: DataFrame, likeness: Likeness) -> Da
 
     with_source = candidates.join(words.withColumnRenamed("doc", "source"), "source")
     return (
-        stored(with_source.withColumn("theirs", words_from("start - shift")).drop("words"))
+        stored(with_source.withColumn("theirs", words_from("start - shift")).drop("words", "echoes"))
         .join(words, "doc")
         .select("doc", F.col("source.doc_id").alias("source_id"), "start", "theirs", words_from("start").alias("own"))
         .mapInArrow(partial(_verify, likeness), MATCHES)
@@ -195,13 +200,20 @@ def _verbatim_matches(intervals: DataFrame, words: DataFrame, min_words: int) ->
 
 
 def _hash_words(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text that is long enough, as four bytes per word."""
+    """Each text that is long enough, as four bytes per word, with the ranges of starts at which it echoes itself."""
     for batch in in_portions(batches, "text"):
         words, bounds = split_words(batch["text"])
+        long_enough = np.diff(bounds) >= likeness.min_words
         buffers = [None, pa.py_buffer(4 * bounds.astype(np.int32)), pa.py_buffer(hash_words(words).astype(np.uint32))]
-        packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
-        hashed = pa.record_batch({"doc": batch["doc"], "words": packed})
-        yield hashed.filter(np.diff(bounds) >= likeness.min_words)
+        packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers).filter(long_enough)
+
+        tokens, bounds = _tokens(*bytes_of(packed), likeness)
+        echoing = echoes(tokens, bounds, likeness.width, likeness.min_words)
+        runs = run_starts(echoing - np.arange(len(echoing)))
+        starts = np.int32(echoing[runs] - bounds[row_of(echoing[runs], bounds)])
+        spans = pa.record_batch({"start": starts, "end": starts + np.int32(np.diff(runs, append=len(echoing)))})
+        per_text = pa.ListArray.from_arrays(np.int32(np.searchsorted(echoing[runs], bounds)), spans.to_struct_array())
+        yield pa.record_batch({"doc": batch["doc"].filter(long_enough), "words": packed, "echoes": per_text})
 
 
 def _tokens(words: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
@@ -214,9 +226,15 @@ def _tokens(words: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[
 def _windows(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, "words"):
         tokens, bounds = _tokens(*bytes_of(batch["words"]), likeness)
+        spans, is_original = batch["echoes"].flatten(), np.ones(len(tokens), bool)
+        starts, ends = (field.to_numpy() for field in spans.flatten())
+        is_original[ranges(bounds[batch["echoes"].value_parent_indices().to_numpy()] + starts, ends - starts)] = False
+        n_original = bounds_of(is_original)
         for found in compact_windows(tokens, bounds, likeness.width, likeness.n_hashes):
-            places = {name: np.int32(found[name]) for name in ("centre", "start", "end")}
-            yield pa.record_batch({"signature": found["signature"], "doc": batch["doc"].take(found["row"]), **places})
+            origins, places = bounds[found["row"]], {name: np.int32(found[name]) for name in ("centre", "start", "end")}
+            columns = {"signature": found["signature"], "doc": batch["doc"].take(found["row"]), **places}
+            needed = n_original[origins + found["end"]] > n_original[origins + found["start"]]
+            yield pa.record_batch(columns).filter(needed)
 
 
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
