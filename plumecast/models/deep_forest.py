@@ -41,7 +41,7 @@ LABEL_GRID = 1 << 20
 JOINS_PER_LINEAGE = 6
 
 # Trees whose roots fit in a task all start from the same rows, so this many share one copy of them.
-TREES_PER_TASK = 25
+TREES_PER_TASK = 10
 
 # Cumulative Poisson(1) probabilities, out of a prime: how often a row is drawn into a tree's bootstrap sample.
 PRIME = (1 << 31) - 1
@@ -225,10 +225,8 @@ class DeepForest:
         row_hash = f"xxhash64({', '.join(ROW_KEY)}, {SEED})"
         drawn = named(label=f"rint(label * {LABEL_GRID}) / {LABEL_GRID}", draw=row_hash)
         binned = _with_bins(train, features, cuts).select("x", *drawn)
-        if train.count() <= MAX_TASK_ROWS:
-            rows = _at_roots(binned, n_trees, TREES_PER_TASK)
-        else:
-            rows = _bootstrap(_at_roots(materialize(binned), n_trees, 1))
+        if train.count() > MAX_TASK_ROWS:
+            rows = _bootstrap(_at_roots(binned := materialize(binned), n_trees, 1))
             for depth in range(max_depth + 1):
                 splits = materialize(_split_large_nodes(rows, len(features), min_leaf, may_split=depth < max_depth))
                 if splits.isEmpty():
@@ -237,7 +235,11 @@ class DeepForest:
                 rows = _descend(rows, splits).where("node > 0").drop("node_mean")
                 if len(levels) % JOINS_PER_LINEAGE == 0:
                     rows = materialize(rows)
-        subtrees = _finish_nodes(rows.drop("weight"), n_trees, 1 if levels else TREES_PER_TASK, max_depth, min_leaf)
+        if levels:
+            subtrees = _finish_nodes(rows.drop("weight"), n_trees, 1, max_depth, min_leaf)
+        else:
+            bundled = _at_roots(binned, n_trees, TREES_PER_TASK)
+            subtrees = _finish_nodes(bundled, n_trees, TREES_PER_TASK, max_depth, min_leaf)
         return cls(levels, materialize(subtrees), features, n_trees, cuts)
 
     def predict(self, rows: DataFrame) -> DataFrame:

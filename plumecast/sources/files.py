@@ -64,14 +64,15 @@ class Location:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    It is the cluster's checkpoint folder. Only a local session that names none is given a temporary one.
+    It is the cluster's checkpoint folder. Only a local session that names none gets one that lasts until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="plumecast-"))
+        context.setCheckpointDir(temporary := tempfile.mkdtemp(prefix="plumecast-"))
+        Location(spark, temporary).remove_at_exit()
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

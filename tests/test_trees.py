@@ -82,6 +82,10 @@ def test_the_task_limit_changes_where_nodes_are_split_but_no_prediction(spark, t
     outputs = {0: "root", 1: "stump", 30: "prediction"}
     in_tasks = DeepForest.fit(train, 6, 30, 2).predict_at_depths(test, outputs).toArrow()
 
+    # Above the size of every bootstrap sample, but below that of the table.
+    monkeypatch.setattr(deep_forest, "MAX_TASK_ROWS", 600)
+    assert_same_tables(DeepForest.fit(train, 6, 30, 2).predict_at_depths(test, outputs).toArrow(), in_tasks)
+
     monkeypatch.setattr(deep_forest, "MAX_TASK_ROWS", 150)
     monkeypatch.setattr(deep_forest, "JOINS_PER_LINEAGE", 2)
     export_model(DeepForest.fit(train.repartition(3), 6, 30, 2), Workspace(spark, str(tmp_path)), {})
