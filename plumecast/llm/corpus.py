@@ -66,3 +66,9 @@ def stored(rows: DataFrame) -> DataFrame:
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count a stored table of short rows and, if it is small, spare the other side of a join its shuffle."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def sample_of(rows: DataFrame, max_rows: int, draw: Column) -> DataFrame:
+    """The rows of a stored table with the lowest ``draw``, a 64-bit hash. A threshold thins them out where they lie."""
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)

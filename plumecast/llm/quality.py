@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumecast.llm.arrays import bytes_of, portions, run_starts, sum_by_row
-from plumecast.llm.corpus import stored, use_small_batches, whole_text
+from plumecast.llm.corpus import sample_of, stored, use_small_batches, whole_text
 from plumecast.llm.tokens import hash_words, rolling_shingles, split_words
 from plumecast.operators.skew import join_lookup
 
@@ -162,7 +162,7 @@ def _prior_strength(
 def _fit(measured: DataFrame, max_rows: int) -> Classifier:
     """Penalised logistic regression by Newton's method, with the sample's own odds taken out again."""
     labelled = measured.where("label IS NOT NULL AND signals IS NOT NULL")
-    sample = labelled.orderBy(F.xxhash64("doc_id", "signals")).limit(max_rows).select("signals", "label").toArrow()
+    sample = sample_of(labelled, max_rows, F.xxhash64("doc_id", "signals")).select("signals", "label").toArrow()
     labels = sample["label"].to_numpy()
     good_share = float((labels.sum() + 1) / (len(labels) + 2))
     if len(np.unique(labels)) < 2:

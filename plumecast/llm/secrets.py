@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from plumecast.llm import secret_candidates as cues
-from plumecast.llm.corpus import stored, use_small_batches, whole_text, with_fields
+from plumecast.llm.corpus import sample_of, stored, use_small_batches, whole_text, with_fields
 from plumecast.llm.secret_candidates import Featurizer, find_candidates
 from plumecast.llm.secret_examples import example_findings
 from plumecast.sources.files import scratch_folder, scratch_scope
@@ -93,7 +93,7 @@ def train_forest(
     usable = findings.dropna(subset=["value", "is_secret"]).select(*columns, label)
     with scratch_scope(spark):
         usable = stored(usable.distinct().withColumn("draw", F.xxhash64(*CANDIDATE_COLUMNS, "label", F.lit(seed))))
-        true, false = (usable.where(f"label = {kind}").orderBy("draw").limit(max_per_class) for kind in (1, 0))
+        true, false = (sample_of(usable.where(f"label = {kind}"), max_per_class, F.col("draw")) for kind in (1, 0))
         sample = stored(true.union(false))
         if sample.isEmpty():
             raise ValueError("There are no labelled findings to learn from")
