@@ -71,27 +71,33 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     are copies of each other.
     """
     corpus = keyed(docs)
-    classes = keep_last_scratch(docs.sparkSession, lambda: stored(_classify(corpus, similarity)))
+    halfway = (1 + similarity.threshold) / 2
+    classes = keep_last_scratch(docs.sparkSession, lambda: stored(_classify(corpus, similarity, halfway)))
     return classes.select("doc.doc_id", F.col("head.doc_id").alias("class_id"), "class_size", "n_links", "keep")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The one document of each class that ``jaccard_join`` keeps, with all its columns."""
+    """The one document of each class that ``jaccard_join`` keeps, with all its columns.
+
+    Links are not counted here, so all that is linked with a pivot is spared comparing, not just what is close to it.
+    """
     corpus = keyed(docs)
-    surplus = keep_last_scratch(
-        docs.sparkSession, lambda: stored(_classify(corpus, similarity).where("NOT keep").select("doc"))
-    )
+
+    def find_surplus() -> DataFrame:
+        return stored(_classify(corpus, similarity, similarity.threshold).where("NOT keep").select("doc"))
+
+    surplus = keep_last_scratch(docs.sparkSession, find_surplus)
     return corpus.join(broadcast_if_few(surplus), "doc", "anti").select("row.*")
 
 
-def _classify(corpus: DataFrame, similarity: Similarity) -> DataFrame:
+def _classify(corpus: DataFrame, similarity: Similarity, to_pivot: float) -> DataFrame:
     sign = partial(_sign, similarity.shingle_words, *similarity.banding())
     texts = corpus.select("doc", "text")
     signed = stored(texts.mapInArrow(sign, f"doc {KEY_TYPE}, digest BINARY, size BIGINT, bands ARRAY<BIGINT>"))
     alike = signed.groupBy("digest", "size", "bands")
     sets = stored(alike.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
 
-    links = _links(sets, texts, similarity)
+    links = _links(sets, texts, similarity, to_pivot)
     followers = connected_components(links.select("digest", "leader")).withColumnRenamed("node", "digest")
     classed = stored(
         sets.join(followers, "digest", "left")
@@ -106,7 +112,7 @@ def _classify(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, to_pivot: float) -> DataFrame:
     """Rows of a set's ``digest``, a part of its ``n_links``, and the ``leader`` that those links connect it to."""
     entries = sets.selectExpr("digest", f"greatest(size, {MIN_LOAD}) AS load", "explode(bands) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("load").alias("bucket_load"))
@@ -121,7 +127,7 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         unassigned = involved.withColumn("clique", F.lit(None).cast("binary"))
         return stored(_compare_tiles(tiles.join(unassigned, "digest"), texts, similarity))
 
-    cliques = _cliques(crowded, texts, similarity)
+    cliques = _cliques(crowded, texts, similarity, to_pivot)
     involved = stored(involved.join(cliques, "digest", "left"))
     tiles = tiles.unionByName(_cut_into_tiles(stored(crowded.join(cliques, "digest", "left")), block_load))
     totals = stored(involved.where("clique IS NOT NULL").groupBy("clique").agg(F.sum("copies").alias("total")))
@@ -131,8 +137,8 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     return stored(_compare_tiles(tiles.join(involved, "digest"), texts, similarity).unionByName(implied))
 
 
-def _cliques(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of crowded buckets that lie within half the allowed distance of a pivot, which names their clique.
+def _cliques(crowded: DataFrame, texts: DataFrame, similarity: Similarity, to_pivot: float) -> DataFrame:
+    """The members of crowded buckets whose similarity to a pivot reaches ``to_pivot``. It names their clique.
 
     The pivot is the most central set that a member shares a bucket with: the one whose buckets are the fullest.
     """
@@ -140,7 +146,7 @@ def _cliques(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     @F.arrow_udf("DOUBLE")
     def jaccard(first: pa.Array, second: pa.Array) -> pa.Array:
         pairs = zip(_gram_sets(first, similarity.shingle_words), _gram_sets(second, similarity.shingle_words))
-        ratios = [(len(a) + len(b)) / len(_sorted_set(np.concatenate([a, b]))) - 1 for a, b in pairs]
+        ratios = [(len(a) + len(b) - (n := len(_sorted_set(np.concatenate([a, b]))))) / n for a, b in pairs]
         return pa.array(ratios, pa.float64())
 
     centrality = crowded.groupBy("digest").agg(F.sum("bucket_load").alias("centrality"))
@@ -150,7 +156,7 @@ def _cliques(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return stored(
         stored(chosen.join(texts, "digest"))
         .join(texts.toDF("pivot_text", "clique"), "clique")
-        .where(jaccard("text", "pivot_text") >= (1 + similarity.threshold) / 2)
+        .where(jaccard("text", "pivot_text") >= to_pivot)
         .select("digest", "clique")
     )
 

@@ -42,7 +42,9 @@ def test_classes_and_links_are_those_of_all_pairs(spark, prose, block_size):
     at_threshold = [" ".join(edge[:n_words]) for n_words in (44, 54, 55)]
     texts = [*flood, *flood[-20:], *chain, *at_threshold, original.upper(), *(prose.text(40) for _ in range(20))]
     texts = dict(enumerate(prose.sample(texts, len(texts))))
-    assert outcome(jaccard_join(frame(spark, texts.items()), Similarity(block_size=block_size))) == brute_force(texts)
+    docs, similarity, expected = frame(spark, texts.items()), Similarity(block_size=block_size), brute_force(texts)
+    assert outcome(jaccard_join(docs, similarity)) == expected
+    assert set(by_id(drop_near_duplicates(docs, similarity))) == {class_id for class_id, _ in expected.values()}
 
 
 def test_the_sample_documents_match_brute_force(spark, sample_dir):
