@@ -37,7 +37,7 @@ WORDS = f"doc {KEY_TYPE}, words BINARY, echoes ARRAY<STRUCT<start: INT, end: INT
 WINDOWS = f"signature BIGINT, doc {KEY_TYPE}, centre INT, start INT, end INT"
 INTERVALS = f"doc {KEY_TYPE}, source {KEY_TYPE}, shift INT, start INT, end INT"
 INTERVAL_NAMES = ["doc", "source", "shift", "start", "end"]
-MATCHES = f"doc {KEY_TYPE}, start INT, end INT, source_id BIGINT, similarity DOUBLE"
+MATCHES = f"doc {KEY_TYPE}, start INT, end INT, source {KEY_TYPE}, similarity DOUBLE"
 
 
 class Likeness(NamedTuple):
@@ -64,24 +64,28 @@ class Likeness(NamedTuple):
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_passages``, ``n_removed_words``, the ``passages`` and the ``text`` left.
+    """One row per document: ``doc_id``, ``has_repeat``, ``n_passages``, ``n_removed_words``, ``passages``, ``text``.
 
     A passage goes if it is alike to an earlier one, in a document with a lower id or further up in the same, so the
     first occurrence stays. It is reported by its ``start`` and ``end`` in words, the lowest ``source_id`` and the best
     ``similarity``. It begins and ends with a shingle that its source has, and is at least ``min_words`` long. Shorter
-    texts stay as they are, and a null text becomes the empty one.
+    texts stay as they are, and a null text becomes the empty one. ``has_repeat`` is true for sources as well.
     """
     if likeness.width < 1:
         raise ValueError("A passage must be at least one shingle long")
     corpus = keyed(docs).select("doc", "text")
     spans = keep_last_scratch(docs.sparkSession, lambda: stored(_repeated_passages(corpus, likeness)))
+    sources = spans.selectExpr("explode(spans.source) AS doc").distinct()
+    involved = spans.join(sources, "doc", "full").withColumn("is_involved", F.lit(True))
+    reported = "transform(spans, s -> (s.start, s.end, s.source.doc_id AS source_id, s.similarity))"
     cut = F.arrow_udf(_cut, "STRING")
     return (
-        corpus.join(spans, "doc", "left")
+        corpus.join(involved, "doc", "left")
         .withColumn("text", F.coalesce(cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"), "text"))
-        .withColumn("passages", F.coalesce("spans", F.array()))
+        .withColumn("passages", F.coalesce(F.expr(reported), F.array()))
         .selectExpr(
             "doc.doc_id",
+            "is_involved IS NOT NULL AS has_repeat",
             "bigint(size(passages)) AS n_passages",
             "aggregate(passages, 0L, (n, passage) -> n + passage.end - passage.start) AS n_removed_words",
             "passages",
@@ -93,12 +97,12 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 def _repeated_passages(corpus: DataFrame, likeness: Likeness) -> DataFrame:
     words = stored(corpus.mapInArrow(partial(_hash_words, likeness), WORDS))
     intervals = keep_last_scratch(corpus.sparkSession, lambda: stored(_linked_intervals(words, likeness)))
-    merge = partial(merge_spans, source_id=F.min("source_id"), similarity=F.max("similarity"))
+    merge = partial(merge_spans, source=F.min("source"), similarity=F.max("similarity"))
     removed = stored(merge(_verified(intervals.where("source IS NOT NULL"), words, likeness)))
     shadowed = stored(_untouched(intervals.where("source IS NULL"), removed, likeness.min_words))
     verbatim = _verbatim_matches(shadowed, words, likeness.min_words)
     echoed = words.select("doc", F.inline("echoes")).selectExpr(
-        "doc", "start", f"end + {likeness.min_words - 1} AS end", "doc.doc_id AS source_id", "1D AS similarity"
+        "doc", "start", f"end + {likeness.min_words - 1} AS end", "doc AS source", "1D AS similarity"
     )
     return merge(removed.select("doc", F.inline("spans")).unionByName(verbatim).unionByName(echoed))
 
@@ -171,7 +175,7 @@ def _verified(candidates: DataFrame, words: DataFrame, likeness: Likeness) -> Da
     return (
         stored(with_source.withColumn("theirs", words_from("start - shift")).drop("words", "echoes"))
         .join(words, "doc")
-        .select("doc", F.col("source.doc_id").alias("source_id"), "start", "theirs", words_from("start").alias("own"))
+        .select("doc", "source", "start", "theirs", words_from("start").alias("own"))
         .mapInArrow(partial(_verify, likeness), MATCHES)
     )
 
@@ -195,7 +199,7 @@ def _verbatim_matches(intervals: DataFrame, words: DataFrame, min_words: int) ->
     )
     repeats = _link_to_first(stored(passages), "wording", min_words).where("is_apart")
     return repeats.selectExpr(
-        "doc", "centre AS start", f"centre + {min_words} AS end", "source.doc.doc_id AS source_id", "1D AS similarity"
+        "doc", "centre AS start", f"centre + {min_words} AS end", "source.doc AS source", "1D AS similarity"
     )
 
 
@@ -262,13 +266,13 @@ def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         runs = np.flatnonzero((np.diff(rows, prepend=-1) > 0) | (np.diff(starts, prepend=0) > likeness.min_words))
         first = shared[np.searchsorted(shared, starts[runs])]
         last = shared[np.searchsorted(shared, np.maximum.reduceat(starts, runs) + likeness.width) - 1]
-        matched = batch.select(["doc", "source_id", "start"]).take(rows[runs])
+        matched = batch.select(["doc", "source", "start"]).take(rows[runs])
         origins = matched["start"].to_numpy() - token_bounds[rows[runs]]
         matches = {
             "doc": matched["doc"],
             "start": np.int32(origins + first),
             "end": np.int32(origins + last + likeness.shingle_words),
-            "source_id": matched["source_id"],
+            "source": matched["source"],
             "similarity": np.maximum.reduceat(similarity[alike], runs),
         }
         yield pa.record_batch(matches).filter(last - first + 1 >= likeness.width)

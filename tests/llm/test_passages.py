@@ -57,6 +57,7 @@ def test_later_occurrences_go_and_the_first_stays(spark, prose):
     found = by_id(remove_repeated_passages(frame(spark, texts.items())))
     changed = {2: " Before.\nAfter it. ", 4: "start end", 6: f"{twice} again "}
     assert {doc_id: row.text for doc_id, row in found.items()} == texts | changed
+    assert {doc_id for doc_id, row in found.items() if row.has_repeat} == {1, 2, 4, 6}
     assert list(map(tuple, found[2].passages)) == [(1, 51, 1, 1.0)]
     assert found[4].n_removed_words == 200 and 0.8 <= found[4].passages[0].similarity < 1
 
