@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Semaphore
 from typing import ClassVar, Self
 
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +27,11 @@ MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 TASKS_BEFORE_GROWING = 32
 
+# Each fit holds the histograms of many nodes. Fewer at once than there are job threads also lets the many short jobs
+# of a boosted fit run beside a search over forests instead of after it.
+FOREST_MEMBERS = MAX_CONCURRENT_JOBS - 2
+_forest_fits = Semaphore(FOREST_MEMBERS)
+
 # No leaf holds under 20 rows or a 64th of them, so a boosted tree has at most 64 leaves however large the data.
 BOOSTING_MIN_LEAF = 20
 BOOSTING_MAX_LEAVES = 64
@@ -98,7 +104,7 @@ class RandomForest(_Ensemble):
 
         Spark ML adds the partition number to the seed, so the members' seeds are kept far apart.
         """
-        n_members = min(n_trees, MAX_CONCURRENT_JOBS)
+        n_members = min(n_trees, FOREST_MEMBERS)
         estimators = [
             RandomForestRegressor(
                 numTrees=len(range(i, n_trees, n_members)),
@@ -110,8 +116,13 @@ class RandomForest(_Ensemble):
             )
             for i in range(n_members)
         ]
+
+        def fit_member(estimator: RandomForestRegressor) -> RandomForestRegressionModel:
+            with _forest_fits:
+                return estimator.fit(vectors)
+
         with _training_set(train, train.count(), features) as vectors:
-            return cls(run_together(train.sparkSession, [partial(e.fit, vectors) for e in estimators]), features)
+            return cls(run_together(train.sparkSession, [partial(fit_member, e) for e in estimators]), features)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error."""
@@ -138,6 +149,7 @@ class BoostedTrees(_Ensemble):
 
         That is judged on the train rows themselves, so none has to be held back. By the principle of minimum
         description length, each leaf must explain ln(rows * cuts) / rows of the variance to pay for itself.
+        Spark ML gives the first tree full weight, so at least one whole step's worth of trees follows to correct it.
         """
         n_rows, leaves = train.count(), min(2**max_depth, BOOSTING_MAX_LEAVES)
         estimator = GBTRegressor(
@@ -154,6 +166,10 @@ class BoostedTrees(_Ensemble):
                 cost = min(leaves / n_rows, 1 / BOOSTING_MIN_LEAF) * math.log(n_rows * len(features) * BOOSTING_BINS)
                 # A shrunken step realises this share of what its tree explains.
                 realised = learning_rate * (2 - learning_rate)
-                estimator.setParams(validationIndicatorCol="watching", validationTol=realised * cost)
-                vectors = derive(vectors, watching="explode(array(false, true))")
+                stopping = {estimator.validationIndicatorCol: "watching", estimator.validationTol: realised * cost}
+                model = estimator.fit(derive(vectors, watching="explode(array(false, true))"), stopping)
+                fewest = min(n_trees, 1 + math.ceil(1 / learning_rate))
+                if model.getNumTrees >= fewest:
+                    return cls([model], features)
+                estimator.setMaxIter(fewest)
             return cls([estimator.fit(vectors)], features)
