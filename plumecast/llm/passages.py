@@ -108,8 +108,12 @@ def _repeated_passages(corpus: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _linked_intervals(words: DataFrame, likeness: Likeness) -> DataFrame:
+    def signatures_alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found.select(["signature"]) for found in _windows(likeness, batches))
+
+    signatures = words.mapInArrow(signatures_alone, "signature BIGINT")
     windows = words.mapInArrow(partial(_windows, likeness), WINDOWS)
-    repeated = stored(windows.groupBy("signature").count().where("count > 1").drop("count"))
+    repeated = stored(signatures.groupBy("signature").count().where("count > 1").drop("count"))
     shared = stored(windows.join(repeated, "signature", "semi"))
     links = _link_to_first(shared, "signature", likeness.min_words, "start", "end").selectExpr(
         "doc",
