@@ -60,7 +60,7 @@ def list_candidates(docs: DataFrame, path: Column) -> DataFrame:
 
 
 def starter_findings(docs: DataFrame, path: Column) -> DataFrame:
-    """Labelled findings without a reviewer: the corpus' candidates that leave no doubt, and made-up examples."""
+    """Findings labelled without a person: the corpus' candidates that leave no doubt, and made-up examples."""
     value, before = F.col("value"), F.col("before")
     random_looking = (F.length(value) >= 16) & value.rlike("^[A-Za-z0-9+/]+$") & value.rlike(r"\d[A-Za-z]+\d")
     obvious = (
