@@ -5,6 +5,7 @@ import pytest
 from pyspark import SparkContext
 
 from plumecast.models import deep_forest, ensembles
+from plumecast.models.algorithms import built_in
 from plumecast.models.deep_forest import DeepForest, grow_subtree
 from plumecast.models.registry import export_model, load_model
 from plumecast.models.tuning import BOOSTING, FOREST, TreeSetting
@@ -115,6 +116,12 @@ def test_the_forest_is_the_same_on_any_number_of_cores(train_and_test, monkeypat
     assert_same_tables(*predicted)
 
 
+@pytest.mark.parametrize(("depths", "learner"), [((2, 3), ensembles.RandomForest), ((2, None), DeepForest)])
+def test_the_chosen_forest_is_refitted_by_the_learner_that_scored_it(train_and_test, depths, learner):
+    forest = built_in(replace(SMALL_SEARCH, forest_depths=depths))[FOREST]
+    assert type(forest.fit(train_and_test[0], **forest.grid[0])) is learner
+
+
 def test_every_train_row_reaches_the_boosted_fit(train_and_test):
     train, _ = train_and_test
     model = TreeSetting(BOOSTING, 300, 2, learning_rate=0.1).fit(train)
