@@ -80,3 +80,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salted = derive(rows, salt=f"pmod(spark_partition_id(), {n_copies})")
     copies = derive(lookup, salt=f"explode(sequence(0, {n_copies} - 1))")
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two stored tables of distinct rows, either of which may have very many for one key.
+
+    A side's rows for its hot keys are dealt into blocks, and the other side's rows for them are copied to each block.
+    """
+
+    def split(dealt: DataFrame, copied: DataFrame, sizes: KeySizes, block: str) -> tuple[DataFrame, DataFrame]:
+        n_blocks = f"if({sizes.is_hot()}, {shuffle_tasks(dealt.sparkSession)}, 1)"
+        return (
+            derive(dealt, **{block: f"pmod({_hash_of(dealt.columns)}, {n_blocks})"}),
+            derive(copied, **{block: f"explode(sequence(0L, {n_blocks} - 1))"}),
+        )
+
+    left_sizes, right_sizes = KeySizes.of(left, keys), KeySizes.of(right, keys)
+    left, right = split(left, right, left_sizes, "_left_block")
+    right, left = split(right, left, right_sizes, "_right_block")
+    return left.join(right, [*keys, "_left_block", "_right_block"]).drop("_left_block", "_right_block")

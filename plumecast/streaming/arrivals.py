@@ -10,7 +10,7 @@ that overlap in time is fine when taken at once. A batch that reaches back too f
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,11 +35,15 @@ class OutOfOrderError(ValueError):
 
 
 class ArrivalClock:
-    """How far each feed's arrivals have come, kept as a small record per micro-batch."""
+    """How far each feed's arrivals have come, kept as a small record per micro-batch.
+
+    No hour closes before all ``n_feeds`` have been heard from.
+    """
 
     RECORD, COMPLETE = "arrivals.json", "_SUCCESS"
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, n_feeds: int = 1):
+        self._n_feeds = n_feeds
         self._folder = Location(workspace.spark, workspace.path("arrival_clock"))
         self._written: str | None = None
 
@@ -63,7 +67,7 @@ class ArrivalClock:
                     )
                 marks[feed] = max(mark or newest, newest)
             self._record({"no": last["no"] + 1, "tag": tag, "marks": marks})
-        return min(map(_first_open_hour, marks.values()), default=0)
+        return min(map(_first_open_hour, marks.values())) if len(marks) == self._n_feeds else 0
 
     def _record(self, record: dict) -> None:
         name = f"{record['no']:012d}-{uuid.uuid4().hex[:8]}"
@@ -79,11 +83,16 @@ def _first_open_hour(arrival: list[int]) -> int:
 
 
 def arrival_times(
-    rows: DataFrame, feed: str, happened: str = "ts", arrived: str = "received_at", row_id: str = "reading_id"
+    rows: DataFrame,
+    feed: str,
+    happened: str = "ts",
+    arrived: str = "received_at",
+    row_id: str = "reading_id",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``hour`` that each row names, and its place in the order of ``arrival``."""
+    """The ``hour`` that each row names, its place in the order of ``arrival``, and the columns to ``keep``."""
     arrival = f"array({epoch_micros(arrived)}, {row_id})"
-    return rows.select(*named(feed=string(feed), hour=hour_number(happened), arrival=arrival))
+    return rows.select(*named(feed=string(feed), hour=hour_number(happened), arrival=arrival), *keep)
 
 
 def watermarked(rows: DataFrame, event_time: str, arrived: str = "received_at") -> DataFrame:

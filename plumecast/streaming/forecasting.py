@@ -2,24 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumecast.functions.clock import epoch_micros, hour_instant
+from plumecast.functions.clock import MICROS_PER_HOUR, epoch_micros
 from plumecast.functions.numeric import is_finite
 from plumecast.functions.sql import all_of, derive, named, summarise
 from plumecast.models.registry import load_production_model
 from plumecast.operators.features import FEATURES, INPUT_CHANNELS, NEXT_DAY, FeatureSpec, hourly_features
 from plumecast.operators.hourly import ARRIVAL_ORDER, first_per_hour, on_time, with_hour
 from plumecast.operators.series import UP_TO_HERE, Series
+from plumecast.operators.skew import join_many
 from plumecast.settings import ROW_KEY, STATION, TARGET
+from plumecast.sources.files import materialize
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import stream_table
-from plumecast.streaming.arrivals import (
-    STATION_HOUR,
-    Arrivals,
-    arrival_times,
-    follow_readings,
-    run_watermarked,
-    watermarked,
-)
+from plumecast.streaming.arrivals import STATION_HOUR, ArrivalClock, Arrivals, arrival_times, follow_readings
+from plumecast.streaming.runner import run_stream
 
 
 def _still_needed(hours: DataFrame, arrivals: Arrivals, spec: FeatureSpec = NEXT_DAY) -> DataFrame:
@@ -88,23 +84,39 @@ def stream_late_labels(
 ) -> DataFrame:
     """Append each forecast and its measurement to ``pairs`` as soon as both have arrived: a live feed of errors.
 
-    Both streams are watermarked by the hour being forecast, so rows leave the join's state when that hour closes.
+    The table ``state`` remembers the rows of the hours that are still open, so even a long backlog leaves only its
+    last days there. Redelivered rows collapse in a partial aggregate, and a crowded hour is joined in blocks.
     """
-    forecasts = stream_table(spark, data_dir, "forecast_log", files_per_batch).where(on_time("base_ts", "issued_at"))
+    forecasts = stream_table(spark, data_dir, "forecast_log", files_per_batch).where(
+        f"{on_time('base_ts', 'issued_at')} AND {epoch_micros('target_ts')} % {MICROS_PER_HOUR} = 0"
+    )
     readings = stream_table(spark, data_dir, "readings", files_per_batch).where(f"{on_time()} AND {is_finite(TARGET)}")
-    forecast_times = arrival_times(forecasts, "forecast_log", "target_ts", "issued_at", "forecast_id")
-    key = [*STATION, "event_time"]
-
-    def once_each(rows: DataFrame, row_id: str, *columns: str) -> DataFrame:
-        return rows.selectExpr(*key, row_id, *columns).dropDuplicates([row_id, "event_time"])
+    issued, measured = ["forecast_id", "target_ts", "forecast"], ["reading_id", "actual"]
+    feeds = arrival_times(forecasts, "forecast_log", "target_ts", "issued_at", "forecast_id", [*STATION, *issued])
+    labels = arrival_times(derive(readings, actual=TARGET), "readings", keep=[*STATION, *measured])
 
-    forecasts = watermarked(forecasts, f"timestamp_micros({epoch_micros('target_ts')})", "issued_at")
-    issued = once_each(forecasts, "forecast_id", "target_ts", "forecast")
-    measured = once_each(watermarked(readings, hour_instant("ts")), "reading_id", f"{TARGET} AS actual")
-    pairs = issued.join(measured, key).selectExpr(
-        "forecast_id", "reading_id", *STATION, "target_ts", "forecast", "actual", "actual - forecast AS residual"
-    )
     workspace = Workspace.open(spark, output_dir, "stream-labels")
-    table = workspace.table("pairs")
-    run_watermarked(pairs, forecast_times.union(arrival_times(readings, "readings")), workspace, table, table.append)
+    table, state, clock = workspace.table("pairs"), workspace.table("state"), ArrivalClock(workspace, n_feeds=2)
+
+    def pair_up(batch: DataFrame, tag: str) -> None:
+        if state.has(tag):
+            return
+        first_open_hour, columns = clock.admit(batch, tag), [*STATION_HOUR, *issued, *measured]
+        rows = derive(batch.select(*columns), is_fresh="true")
+        if state.exists():
+            rows = rows.unionByName(derive(state.read(), is_fresh="false"))
+        known = materialize(summarise(rows, columns, is_fresh="every(is_fresh)"))
+        pairs = join_many(
+            known.where("forecast_id IS NOT NULL").selectExpr(*STATION_HOUR, *issued, "is_fresh AS new_forecast"),
+            known.where("reading_id IS NOT NULL").selectExpr(*STATION_HOUR, *measured, "is_fresh AS new_reading"),
+            STATION_HOUR,
+        )
+        new_pairs = pairs.where("new_forecast OR new_reading").selectExpr(
+            "forecast_id", "reading_id", *STATION, "target_ts", "forecast", "actual", "actual - forecast AS residual"
+        )
+        table.append(new_pairs, tag)
+        state.replace(known.where(f"hour >= {first_open_hour}").drop("is_fresh"), tag)
+        state.discard_superseded()
+
+    run_stream(feeds.unionByName(labels, allowMissingColumns=True), workspace, pair_up, [table])
     return table.read()

@@ -67,7 +67,8 @@ def stop_before_write(folder: Path, table_name: str, after: int = 0) -> Iterator
 @contextmanager
 def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
     """Start the work of a module's selected test cases at once, since most of its time at this size is planning."""
-    cases = [item for item in request.session.items if item.module is request.module]
+    own = [item for item in request.session.items if item.module is request.module]
+    cases = [item for item in own if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(5) as pool:
         yield {item.name: pool.submit(run, **item.callspec.params) for item in cases}
         pool.shutdown(cancel_futures=True)

@@ -98,3 +98,11 @@ def test_a_large_lookup_is_joined_with_salt(skewed, fixed_partitions, monkeypatc
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
     joined = skew.join_lookup(skewed, skewed.select("key").distinct(), ["key"])
     assert largest_share(joined) < 0.2 and joined.count() == skewed.count()
+
+
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_many_rows_meet_many_in_blocks(skewed, fixed_partitions, hot_side):
+    other = skewed.select("key").distinct().selectExpr("key", "explode(array(1, 2)) AS partner")
+    joined = skew.join_many(*((other, skewed) if hot_side else (skewed, other)), ["key"])
+    assert largest_share(joined) < 0.25
+    assert joined.count() == joined.distinct().count() == 2 * skewed.count()

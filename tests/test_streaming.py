@@ -30,9 +30,6 @@ STREAMS = {
     "stream_outages": (["readings"], "state"),
 }
 
-# How to read the state that Spark keeps for the streams with a watermark.
-WATERMARKED_STATE = {"stream_quality_windows": {}, "stream_late_labels": {"joinSide": "left"}}
-
 
 def deliver(source, folder, tables, pieces):
     """Put some of the five pieces of each table into the folder, to be picked up in the order given."""
@@ -84,6 +81,19 @@ def test_micro_batches_and_a_stop_do_not_change_the_result(request, outcomes, sp
         n_late = (readings["received_at"] - readings["ts"] > timedelta(hours=48)).sum()
         assert stored(spark, out, "late_readings").count() == n_late > 0
         assert stored(spark, out, "state").groupBy("station_id").count().where("count > 144 + 49").isEmpty()
-    if name in WATERMARKED_STATE:
-        state = spark.read.load(str(out / "checkpoint"), "statestore", **WATERMARKED_STATE[name])
-        assert 0 < state.count() < result.count() / 4
+    if name == "stream_quality_windows":
+        assert 0 < spark.read.load(str(out / "checkpoint"), "statestore").count() < result.count() / 4
+    if name == "stream_late_labels":
+        assert 0 < stored(spark, out, "state").where("forecast_id IS NOT NULL").count() < result.count() / 4
+
+
+def test_labels_wait_for_a_feed_that_starts_late_and_are_then_forgotten(spark, network_dir, tmp_path):
+    job, out = JOBS["stream_late_labels"], tmp_path / "out"
+    deliver(network_dir, tmp_path, ["readings"], range(5))
+    deliver(network_dir, tmp_path, ["forecast_log"], [])
+    assert job(spark, str(tmp_path), out).isEmpty()
+    n_waiting = stored(spark, out, "state").count()
+
+    deliver(network_dir, tmp_path, ["forecast_log"], range(5))
+    assert_matches_sql(job(spark, str(tmp_path), out), network_dir, statement_of(job))
+    assert 0 < stored(spark, out, "state").count() < n_waiting / 4
