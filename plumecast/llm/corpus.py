@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.operators.skew import MAX_BROADCAST_ROWS
+from plumecast.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from plumecast.sources.files import materialize
 from plumecast.sources.tables import read_table
 
@@ -13,6 +13,7 @@ KEY_TYPE = "STRUCT<doc_id: BIGINT, variant: BIGINT>"
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ROWS_PER_COPY = 1024
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,19 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def join_texts(rows: DataFrame, texts: DataFrame, key: str, rows_per_copy: int = ROWS_PER_COPY) -> DataFrame:
+    """Join texts of any length, one per key, onto stored rows of which any share may want the same one.
+
+    A text is copied once for every ``rows_per_copy`` rows that want it, and these are dealt among its copies.
+    """
+    demand = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_copy).alias("n_copies"))
+    popular, n_copies = stored(demand.where("n_copies > 1")), F.coalesce("n_copies", F.lit(1))
+    one_copy, all_copies = F.pmod(F.xxhash64(*rows.columns), n_copies), F.explode(F.sequence(F.lit(0), n_copies - 1))
+    dealt = join_lookup(rows, popular, [key], "left").withColumn("copy_no", one_copy)
+    copied = texts.join(broadcast_if_few(popular), key, "left").withColumn("copy_no", all_copies)
+    return dealt.join(copied, [key, "copy_no"]).drop("copy_no", "n_copies")
+
+
 def sample_of(rows: DataFrame, max_rows: int, draw: Column) -> DataFrame:
     """The rows of a stored table with the lowest ``draw``, a 64-bit hash. A threshold thins them out where they lie."""
     share = (2 * max_rows + 100) / max(rows.count(), 1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, mix, ranges, row_of, run_starts
 from plumecast.llm.compact_windows import aligned_jaccard, compact_windows, echoes, window_sums
-from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, keyed, stored
+from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, join_texts, keyed, stored
 from plumecast.llm.spans import covered, map_documents, merge_spans, number_groups
 from plumecast.llm.tokens import SHINGLE_WORDS, hash_words, rolling_shingles, split_words
 from plumecast.operators.skew import join_lookup
@@ -170,14 +170,14 @@ def _interval_join(likeness: Likeness, links: pa.RecordBatch) -> Iterator[pa.Rec
 
 
 def _verified(candidates: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
-    """Only a candidate's own words leave each join, so a long source of many passages is never copied whole."""
+    """Only a candidate's own words leave each join, so a long source is not copied for each of its passages."""
 
     def words_from(start: str) -> Column:
         return F.expr(f"substring(words, 4 * ({start}) + 1, 4 * (end - start + {likeness.min_words - 1}))")
 
-    with_source = candidates.join(words.withColumnRenamed("doc", "source"), "source")
+    with_source = join_texts(candidates, words.selectExpr("doc AS source", "words"), "source")
     return (
-        stored(with_source.withColumn("theirs", words_from("start - shift")).drop("words", "echoes"))
+        stored(with_source.withColumn("theirs", words_from("start - shift")).drop("words"))
         .join(words, "doc")
         .select("doc", "source", "start", "theirs", words_from("start").alias("own"))
         .mapInArrow(partial(_verify, likeness), MATCHES)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from plumecast.llm.arrays import GOLDEN, in_portions, map_groups, mix, portions, ranges, run_starts
 from plumecast.llm.components import connected_components, local_leaders
-from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, keyed, stored
+from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, join_texts, keyed, stored
 from plumecast.llm.tokens import SHINGLE_WORDS, hash_shingles
 from plumecast.operators.skew import join_lookup
 from plumecast.sources.files import keep_last_scratch
@@ -153,12 +153,9 @@ def _cliques(crowded: DataFrame, texts: DataFrame, similarity: Similarity, to_pi
     most_central = F.max(F.struct("centrality", "digest")).alias("pivot")
     pivots = stored(crowded.join(centrality, "digest").groupBy("bucket").agg(most_central))
     chosen = join_lookup(crowded, pivots, ["bucket"]).groupBy("digest").agg(F.max("pivot").digest.alias("clique"))
-    return stored(
-        stored(chosen.join(texts, "digest"))
-        .join(texts.toDF("pivot_text", "clique"), "clique")
-        .where(jaccard("text", "pivot_text") >= to_pivot)
-        .select("digest", "clique")
-    )
+    members, pivot_texts = stored(chosen.join(texts, "digest")), texts.toDF("pivot_text", "clique")
+    paired = join_texts(members, pivot_texts, "clique", similarity.block_size)
+    return stored(paired.where(jaccard("text", "pivot_text") >= to_pivot).select("digest", "clique"))
 
 
 def _cut_into_tiles(crowded: DataFrame, block_load: int) -> DataFrame:
