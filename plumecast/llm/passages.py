@@ -6,9 +6,10 @@ documents makes a million links rather than their square. An interval join then
 to the same place overlap, and those passages are verified on their shingles. Where a text merely echoes itself, which
 in junk can make a window of every word, that is settled before anything is shuffled.
 
-The first holder of a signature may share a mere fragment, and so hide a true source. The few passages that have an
-earlier holder for every signature and are still whole after that are grouped by their exact words. So no passage of the
-input is left whole in two separate places.
+The first holder of a signature may share a mere fragment, and so hide a true source. Wherever a signature has more
+than two holders, all shingles are therefore counted. A passage there that still keeps a shingle seen earlier is linked
+with ever more holders of its rarest shingles, until it has gone or no holder is left. So what else the corpus holds
+does not lower the chance of finding a source.
 """
 
 import re
@@ -26,17 +27,21 @@ from pyspark.sql import functions as F
 from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, mix, ranges, row_of, run_starts
 from plumecast.llm.compact_windows import aligned_jaccard, compact_windows, echoes, window_sums
 from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, join_texts, keyed, stored
+from plumecast.llm.rare_shingles import anchors
 from plumecast.llm.spans import covered, map_documents, merge_spans, number_groups
 from plumecast.llm.tokens import SHINGLE_WORDS, hash_words, rolling_shingles, split_words
-from plumecast.operators.skew import join_lookup
+from plumecast.operators.skew import join_lookup, join_many
 from plumecast.sources.files import keep_last_scratch
 
 ROUNDING = 1e-12
+# Each tier of a shingle's holders is this many times as large as the one before it.
+TIER_GROWTH = 32
 
 WORDS = f"doc {KEY_TYPE}, words BINARY, echoes ARRAY<STRUCT<start: INT, end: INT>>"
 WINDOWS = f"signature BIGINT, doc {KEY_TYPE}, centre INT, start INT, end INT"
 INTERVALS = f"doc {KEY_TYPE}, source {KEY_TYPE}, shift INT, start INT, end INT"
 INTERVAL_NAMES = ["doc", "source", "shift", "start", "end"]
+ANCHORS = f"shingle BIGINT, count BIGINT, doc {KEY_TYPE}, centre INT, start INT, end INT, size INT, largest INT"
 MATCHES = f"doc {KEY_TYPE}, start INT, end INT, source {KEY_TYPE}, similarity DOUBLE"
 
 
@@ -49,8 +54,8 @@ class Likeness(NamedTuple):
     min_words: int = 50
     similarity: float = 0.8
     shingle_words: int = SHINGLE_WORDS
-    n_hashes: int = 4
-    recall: float = 0.95
+    n_hashes: int = 6
+    recall: float = 0.99
 
     @property
     def width(self) -> int:
@@ -68,8 +73,8 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
     A passage goes if it is alike to an earlier one, in a document with a lower id or further up in the same, so the
     first occurrence stays. It is reported by its ``start`` and ``end`` in words, the lowest ``source_id`` and the best
-    ``similarity``. It begins and ends with a shingle that its source has, and is at least ``min_words`` long. Shorter
-    texts stay as they are, and a null text becomes the empty one. ``has_repeat`` is true for sources as well.
+    ``similarity`` found. It begins and ends with a shingle that its source has, and is at least ``min_words`` long.
+    Shorter texts stay as they are, and a null text becomes the empty one. ``has_repeat`` is true for sources as well.
     """
     if likeness.width < 1:
         raise ValueError("A passage must be at least one shingle long")
@@ -97,14 +102,17 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 def _repeated_passages(corpus: DataFrame, likeness: Likeness) -> DataFrame:
     words = stored(corpus.mapInArrow(partial(_hash_words, likeness), WORDS))
     intervals = keep_last_scratch(corpus.sparkSession, lambda: stored(_linked_intervals(words, likeness)))
-    merge = partial(merge_spans, source=F.min("source"), similarity=F.max("similarity"))
-    removed = stored(merge(_verified(intervals.where("source IS NOT NULL"), words, likeness)))
-    shadowed = stored(_untouched(intervals.where("source IS NULL"), removed, likeness.min_words))
-    verbatim = _verbatim_matches(shadowed, words, likeness.min_words)
     echoed = words.select("doc", F.inline("echoes")).selectExpr(
         "doc", "start", f"end + {likeness.min_words - 1} AS end", "doc AS source", "1D AS similarity"
     )
-    return merge(removed.select("doc", F.inline("spans")).unionByName(verbatim).unionByName(echoed))
+    removed = stored(_merged(_verified(intervals.where("source IS NOT NULL"), words, likeness).unionByName(echoed)))
+    contested = intervals.where("source IS NULL").select("doc", "start", "end")
+    regions = keep_last_scratch(corpus.sparkSession, lambda: stored(_counted_regions(contested, words, likeness)))
+    return _with_hidden_matches(removed, regions, words, likeness)
+
+
+def _merged(matches: DataFrame) -> DataFrame:
+    return merge_spans(matches, source=F.min("source"), similarity=F.max("similarity"))
 
 
 def _linked_intervals(words: DataFrame, likeness: Likeness) -> DataFrame:
@@ -113,12 +121,13 @@ def _linked_intervals(words: DataFrame, likeness: Likeness) -> DataFrame:
 
     signatures = words.mapInArrow(signatures_alone, "signature BIGINT")
     windows = words.mapInArrow(partial(_windows, likeness), WINDOWS)
-    repeated = stored(signatures.groupBy("signature").count().where("count > 1").drop("count"))
-    shared = stored(windows.join(repeated, "signature", "semi"))
-    links = _link_to_first(shared, "signature", likeness.min_words, "start", "end").selectExpr(
+    repeated = stored(signatures.groupBy("signature").count().where("count > 1"))
+    shared = stored(windows.join(repeated.selectExpr("signature", "count > 2 AS is_crowded"), "signature"))
+    links = _link_to_first(shared, likeness.min_words).selectExpr(
         "doc",
         "source.doc AS source",
         "shift",
+        "is_crowded",
         "start",
         "end",
         "greatest(start, source.start + shift) AS common_start",
@@ -127,38 +136,39 @@ def _linked_intervals(words: DataFrame, likeness: Likeness) -> DataFrame:
     return map_documents(links, partial(_interval_join, likeness), INTERVALS)
 
 
-def _link_to_first(windows: DataFrame, key: str, min_words: int, *details: str) -> DataFrame:
-    """The later windows of each key, with the first as their ``source`` and the ``shift`` from it.
+def _link_to_first(windows: DataFrame, min_words: int) -> DataFrame:
+    """All windows, with the first of their signature as ``source`` and the ``shift`` from it.
 
     A passage is alike to any that it largely overlaps, so it is a repeat only if it ``is_apart`` from its source.
     """
-    firsts = windows.groupBy(key).agg(F.min(F.struct("doc", "centre", *details)).alias("source"))
-    return (
-        join_lookup(windows, stored(firsts), [key])
-        .withColumn("shift", F.expr("centre - source.centre"))
-        .withColumn("is_apart", F.expr(f"doc != source.doc OR shift >= {min_words}"))
-        .where("is_apart OR shift > 0")
-    )
+    firsts = windows.groupBy("signature").agg(F.min(F.struct("doc", "centre", "start", "end")).alias("source"))
+    return _with_shift(join_lookup(windows, stored(firsts), ["signature"]), min_words)
+
+
+def _with_shift(links: DataFrame, min_words: int) -> DataFrame:
+    is_apart = F.expr(f"doc > source.doc OR doc = source.doc AND shift >= {min_words}")
+    return links.withColumn("shift", F.expr("centre - source.centre")).withColumn("is_apart", is_apart)
 
 
 def _interval_join(likeness: Likeness, links: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The ranges of starts to verify: those in which links with one source and shift overlap deeply enough.
 
-    A verbatim repeat has a link for every hash function, though maybe to different places. Starts like that are
-    returned too, without a source, and each of their links is worth verifying on its own.
+    Starts that have enough shared signatures, a crowded one among them, can have or be a hidden source. Their ranges
+    are returned too, without a source.
     """
     start, end, common_start, common_end = (
         links[name].to_numpy() for name in ("start", "end", "common_start", "common_end")
     )
     doc_nos, doc_rows = number_groups(*links["doc"].flatten())
-    full_docs, full_starts, full_ends = covered(doc_nos, start, end, np.ones_like(start), likeness.n_hashes)
-    unsourced = [pa.nulls(len(full_docs), links[name].type) for name in ("source", "shift")]
-    yield pa.record_batch([links["doc"].take(doc_rows[full_docs]), *unsourced, full_starts, full_ends], INTERVAL_NAMES)
-
-    usable = common_start < common_end
-    n_full_begun = np.searchsorted((full_docs << 32) + full_starts, (doc_nos << 32) + common_end)
-    n_full_over = np.searchsorted((full_docs << 32) + full_ends, (doc_nos << 32) + common_start, side="right")
-    votes = usable * np.where(n_full_begun > n_full_over, likeness.agreeing_hashes, 1)
+    weights = 1 + likeness.n_hashes * links["is_crowded"].to_numpy(zero_copy_only=False)
+    docs, lows, highs = covered(doc_nos, start, end, weights, likeness.n_hashes + likeness.agreeing_hashes)
+    if len(docs):
+        docs, lows, highs = covered(docs, lows, highs + likeness.min_words, np.ones_like(lows), 1)
+        unsourced = [pa.nulls(len(docs), links[name].type) for name in ("source", "shift")]
+        keys = links["doc"].take(doc_rows[docs])
+        yield pa.record_batch([keys, *unsourced, lows, highs - likeness.min_words], INTERVAL_NAMES)
+
+    votes = np.int32(common_start < common_end)
     pair_nos, pair_rows = number_groups(pa.array(doc_nos), *links["source"].flatten(), links["shift"])
     deep_pairs, deep_starts, _ = covered(pair_nos, common_start, common_end, votes, likeness.agreeing_hashes)
 
@@ -170,40 +180,104 @@ def _interval_join(likeness: Likeness, links: pa.RecordBatch) -> Iterator[pa.Rec
 
 
 def _verified(candidates: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
-    """Only a candidate's own words leave each join, so a long source is not copied for each of its passages."""
+    """Only a candidate's own words leave each join, so a long source is not copied for each of its passages.
+
+    They reach a shingle further on both sides, as far as both texts do, so that no match is cut short at an edit.
+    """
 
-    def words_from(start: str) -> Column:
-        return F.expr(f"substring(words, 4 * ({start}) + 1, 4 * (end - start + {likeness.min_words - 1}))")
+    def words_from(start: str, column: str = "words") -> Column:
+        return F.expr(f"substring({column}, 4 * ({start}) + 1, 4 * (end - start + {likeness.min_words - 1}))")
 
-    with_source = join_texts(candidates, words.selectExpr("doc AS source", "words"), "source")
+    n_starts = f"int(length(words) DIV 4) - {likeness.min_words - 1}"
+    with_source = (
+        join_texts(candidates, words.selectExpr("doc AS source", "words"), "source")
+        .withColumn("start", F.expr(f"greatest(start - {likeness.shingle_words}, shift, 0)"))
+        .withColumn("end", F.expr(f"least(end + {likeness.shingle_words}, {n_starts} + shift)"))
+    )
     return (
         stored(with_source.withColumn("theirs", words_from("start - shift")).drop("words"))
         .join(words, "doc")
-        .select("doc", "source", "start", "theirs", words_from("start").alias("own"))
+        .withColumn("end", F.expr(f"least(end, {n_starts})"))
+        .select("doc", "source", "start", words_from("0", "theirs").alias("theirs"), words_from("start").alias("own"))
         .mapInArrow(partial(_verify, likeness), MATCHES)
     )
 
 
-def _untouched(intervals: DataFrame, removed: DataFrame, min_words: int) -> DataFrame:
-    """The parts of ranges of starts whose passages lie wholly between the removed spans."""
-    gaps = f"""zip_with(array_prepend(spans.end, 0), spans.start,
-        (low, high) -> (greatest(start, low) AS start, least(end, high - {min_words - 1}) AS end))"""
-    return (
-        intervals.join(removed, "doc", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .selectExpr("doc", f"inline(filter({gaps}, gap -> gap.start < gap.end))")
+def _counted_regions(intervals: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
+    """The words of each range of starts, with the ``places`` and ``counts`` of the shingles that these ranges repeat.
+
+    ``is_later`` tells for each of those whether an earlier range has it. Ranges too original to match are left out.
+    """
+
+    def shingles_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, "words"):
+            tokens, bounds = _tokens(*bytes_of(batch["words"]), likeness)
+            lengths = np.diff(bounds)
+            region, place = np.repeat(batch["region"].to_numpy(), lengths), ranges(np.zeros_like(lengths), lengths)
+            yield pa.record_batch({"shingle": tokens.view(np.int64), "region": region, "place": np.int32(place)})
+
+    def promising(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, "words"):
+            _, bounds, _, starts = _counted_tokens(batch, likeness)
+            yield batch.take(np.unique(row_of(starts, bounds)))
+
+    numbered = stored(intervals.orderBy("doc", "start").withColumn("region", F.monotonically_increasing_id()))
+    own_words = f"substring(words, 4 * start + 1, 4 * (end - start + {likeness.min_words - 1})) AS words"
+    regions = stored(words.join(broadcast_if_few(numbered), "doc").selectExpr("region", "doc", "start", own_words))
+    shingles = regions.select("region", "words").mapInArrow(shingles_of, "shingle BIGINT, region BIGINT, place INT")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.min("region").alias("first"))
+    repeats = (
+        stored(shingles.join(stored(counts.where("count > 1")), "shingle").drop("shingle"))
+        .groupBy("region")
+        .agg(F.expr("collect_list((place, count, region > first AS is_later)) AS found"))
+        .selectExpr("region", "found.place AS places", "found.count AS counts", "found.is_later AS is_later")
     )
+    counted = regions.join(repeats.hint("merge"), "region").drop("region")
+    return counted.mapInArrow(promising, counted.schema)
+
 
+def _with_hidden_matches(removed: DataFrame, regions: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add to the removed spans what matches any earlier holder of an anchor.
 
-def _verbatim_matches(intervals: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
-    passages = (
-        words.join(broadcast_if_few(intervals), "doc")
-        .selectExpr("doc", "words", "explode(sequence(start, end - 1)) AS centre")
-        .selectExpr("doc", "centre", f"unhex(md5(substring(words, 4 * centre + 1, {4 * min_words}))) AS wording")
+    The holders are tried in tiers of growing size, so a passage with a million sources has gone after a few of them.
+    """
+
+    def unsettled() -> DataFrame:
+        with_spans = regions.join(removed.hint("merge"), "doc", "left")
+        return stored(with_spans.mapInArrow(partial(_anchors, likeness), ANCHORS))
+
+    def with_matches_in(tier: int) -> DataFrame:
+        candidates = stored(_anchored_intervals(wanted, holders.where(F.col("tier") == tier), likeness))
+        needed = stored(candidates.selectExpr("explode(array(doc, source)) AS doc").distinct())
+        matches = _verified(candidates, stored(words.join(broadcast_if_few(needed), "doc", "semi")), likeness)
+        return stored(_merged(removed.select("doc", F.inline("spans")).unionByName(matches)))
+
+    wanted = unsettled()
+    holders = stored(
+        regions.mapInArrow(partial(_anchors, likeness), ANCHORS)
+        .join(broadcast_if_few(stored(wanted.select("shingle").distinct())), "shingle", "semi")
+        .withColumn("tier", F.expr(f"int(log({TIER_GROWTH}, 1 + count * (xxhash64(doc) / pow(2, 64) + 0.5D)))"))
     )
-    repeats = _link_to_first(stored(passages), "wording", min_words).where("is_apart")
-    return repeats.selectExpr(
-        "doc", "centre AS start", f"centre + {min_words} AS end", "source.doc AS source", "1D AS similarity"
+    for turn, (tier,) in enumerate(sorted(holders.select("tier").distinct().collect())):
+        if turn:
+            wanted = unsettled()
+        removed = keep_last_scratch(words.sparkSession, partial(with_matches_in, tier))
+    return removed
+
+
+def _anchored_intervals(wanted: DataFrame, holders: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ranges of starts to verify for each pair of anchors with one shingle whose sizes suit each other."""
+    sizes = F.expr(f"explode(sequence(int(ceil({likeness.similarity - ROUNDING}D * size)), largest))")
+    sources = holders.selectExpr("shingle", "size AS source_size", "(doc, centre, start, end, largest) AS source")
+    pairs = join_many(wanted.withColumn("source_size", sizes), sources, ["shingle", "source_size"])
+    common = {"start": "greatest(start, source.start + shift)", "end": "least(end, source.end + shift)"}
+    return (
+        _with_shift(pairs, likeness.min_words)
+        .withColumns({name: F.expr(value) for name, value in common.items()})
+        .where("is_apart AND size <= source.largest AND start < end")
+        .groupBy("doc", F.col("source.doc").alias("source"), "shift", F.expr(f"start DIV {4 * likeness.min_words}"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select(INTERVAL_NAMES)
     )
 
 
@@ -245,6 +319,51 @@ def _windows(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch(columns).filter(needed)
 
 
+def _counted_tokens(regions: pa.RecordBatch, likeness: Likeness) -> tuple[np.ndarray, ...]:
+    """The shingles, their bounds and counts, and the starts of the passages with few enough unique ones to match."""
+    tokens, bounds = _tokens(*bytes_of(regions["words"]), likeness)
+    counts = np.ones(len(tokens), np.int64)
+    counts[_repeated_places(regions, bounds)] = regions["counts"].flatten().to_numpy()
+    starts = ranges(bounds[:-1], np.diff(bounds) - likeness.width + 1)
+    tolerated = (1 - likeness.similarity + ROUNDING) * likeness.width
+    return tokens, bounds, counts, starts[window_sums(counts == 1, starts, likeness.width) <= tolerated]
+
+
+def _repeated_places(regions: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    return bounds[regions["places"].value_parent_indices().to_numpy()] + regions["places"].flatten().to_numpy()
+
+
+def _kept_repeats(regions: pa.RecordBatch, tokens: np.ndarray, bounds: np.ndarray, shingle_words: int) -> np.ndarray:
+    """Whether each shingle occurs earlier too and yet lies in none of the removed ``spans``."""
+    lengths, is_repeat = np.diff(bounds), np.ones(len(tokens), bool)
+    salts = np.repeat(np.arange(len(regions), dtype=np.uint64), lengths)
+    is_repeat[run_starts(np.maximum.accumulate(pc.dictionary_encode(tokens + salts).indices.to_numpy()))] = False
+    is_repeat[_repeated_places(regions, bounds)] |= regions["is_later"].flatten().to_numpy(zero_copy_only=False)
+
+    spans, rows = regions["spans"].flatten(), regions["spans"].value_parent_indices().to_numpy()
+    origins = regions["start"].to_numpy()[rows]
+    lows = np.clip(spans.field("start").to_numpy() - origins, 0, lengths[rows])
+    highs = np.clip(spans.field("end").to_numpy() - origins - shingle_words + 1, lows, lengths[rows])
+    is_repeat[ranges(bounds[rows] + lows, highs - lows)] = False
+    return is_repeat
+
+
+def _anchors(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of counted regions. Given the removed ``spans``, only those of passages that still keep a repeat."""
+    for batch in in_portions(batches, "words"):
+        tokens, bounds, counts, starts = _counted_tokens(batch, likeness)
+        if "spans" in batch.schema.names:
+            kept = _kept_repeats(batch, tokens, bounds, likeness.shingle_words)
+            starts = starts[window_sums(kept, starts, likeness.width) > 0]
+        for found in anchors(tokens, counts, starts, likeness.width, likeness.similarity):
+            centres = found["centre"]
+            rows = row_of(centres, bounds)
+            origins = batch["start"].to_numpy()[rows] - bounds[rows]
+            places = {name: np.int32(origins + found[name]) for name in ("centre", "start", "end")}
+            shingles = {"shingle": tokens[centres].view(np.int64), "count": counts[centres]}
+            yield pa.record_batch({**shingles, "doc": batch["doc"].take(rows), **found, **places})
+
+
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each run of overlapping windows that are alike, cut to the shingles that its source has."""
     for batch in in_portions(batches, "own"):

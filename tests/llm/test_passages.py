@@ -74,6 +74,21 @@ def test_fragments_that_hold_every_signature_first_hide_no_verbatim_repeat(spark
     assert {doc_id: removed_words(row) for doc_id, row in found.items()} == seen_before(texts, 50)
 
 
+def test_lines_and_fragments_that_occur_earlier_hide_no_near_copy(spark, prose):
+    texts, sources = [], {}
+    for _ in range(30):
+        passage = prose.words(60)
+        parts = [passage[:20], passage[20:40], passage[40:], passage[:36], passage[24:]] * 3
+        texts += [f"{prose.text(50, 'west')} {' '.join(words)} {prose.text(50, 'west')}" for words in parts]
+        # The near copy is made up for the test.
+        texts += [" ".join(passage), " ".join([*passage[:30], "changed", *passage[31:]])]
+        sources[len(texts) - 1] = len(texts) - 2
+    found = by_id(remove_repeated_passages(frame(spark, enumerate(texts))))
+    removed = {doc_id: [passage[:3] for passage in row.passages] for doc_id, row in found.items() if row.passages}
+    assert len(removed) == len(sources)
+    assert removed == {doc_id: [(0, 60, source_id)] for doc_id, source_id in sources.items()}
+
+
 def test_on_the_samples_no_passage_is_left_twice_and_documents_without_a_repeat_stay(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     texts = dict(docs.select("doc_id", "text").collect())
