@@ -2,7 +2,7 @@
 
 Spark counts the character 4-grams of all labelled texts and derives the smoothing statistics. The models travel to
 the tasks as sorted arrays of hashes. A text gets the language whose model needs the fewest bits per character, and
-is rejected if even that is more than held-back texts of the language ever need.
+is rejected if even that is nearer to what a foreign language needs than to what the language's own texts do.
 
 A 4-gram is packed into 64 bits, oldest character lowest, so a right shift gives the next lower order.
 """
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.llm.arrays import eight_bytes, mix, portions, sum_by_row
+from plumecast.llm.arrays import eight_bytes, in_portions, mix, portions, sum_by_row
 from plumecast.llm.corpus import stored, use_small_batches, whole_text, with_fields
 from plumecast.llm.tokens import SPACE, Alphabet
 from plumecast.operators.skew import join_lookup
@@ -32,6 +32,8 @@ STEADY_CHARS = 200
 # The cost of a character varies by at least this many bits, however alike a handful of held-back texts may be.
 MIN_DEVIATION = 1.0
 EXCESS_STEP = 1 / 16
+# A language that costs fewer further bits per character than this is a variety, and sets no limit of its own.
+MIN_GAP = 2.0
 
 VERDICT = "lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, n_symbols BIGINT, rejected BOOLEAN"
 
@@ -80,12 +82,13 @@ class CharacterModel:
 
 
 def train_models(
-    labelled: DataFrame, false_rejections: float = 0.001, max_grams: int = 1_000_000
+    labelled: DataFrame, false_rejections: float | None = None, max_grams: int = 1_000_000
 ) -> list[CharacterModel]:
     """Learn from the ``text`` and ``lang`` of all rows that have both, and calibrate each language's rejection.
 
     For calibration, a tenth of the texts is scored by models counted without it; copies fall on the same side. Each
-    language then accepts all but ``false_rejections`` of its own texts, or everything if it had none in that tenth.
+    language then accepts up to halfway to the nearest foreign one, or everything if it had no text in that tenth. To
+    trim the least typical texts of known languages too, give the share that may go at most as ``false_rejections``.
 
     ``max_grams`` bounds the grams per order in all models together, and so what is collected and sent to tasks. The
     probability of grams too rare for it goes to the lower order.
@@ -96,7 +99,8 @@ def train_models(
     with scratch_scope(labelled.sparkSession):
         grams = _kneser_ney_grams(texts, max_grams).toArrow()
         trial = _models_of(grams.filter(~pc.field("complete")))
-        limits = _rejection_limits(texts.where("held"), trial, false_rejections)
+        held = texts.where("held")
+        limits = _gap_limits(held, trial) if false_rejections is None else _rate_limits(held, trial, false_rejections)
     return [replace(model, **limits.get(model.lang, {})) for model in _models_of(grams.filter(pc.field("complete")))]
 
 
@@ -197,7 +201,53 @@ def _spread[T: (Column, np.ndarray)](n_symbols: T) -> T:
     return (1 / n_symbols + 1 / STEADY_CHARS) ** 0.5
 
 
-def _rejection_limits(held: DataFrame, trial: Sequence[CharacterModel], false_rejections: float) -> dict[str, dict]:
+def _text_bits(texts: pa.Array, models: Sequence[CharacterModel], letters: Alphabet) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each text under each model, and its number of symbols."""
+    grams, bounds = _grams_of(texts, letters)
+    encoded = pc.dictionary_encode(grams)
+    distinct, gram_no = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    bits = np.zeros((len(texts), max(len(models), 1)))
+    for column, model in enumerate(models):
+        bits[:, column] = sum_by_row(model.bits(distinct).take(gram_no), bounds)
+    return bits, np.diff(bounds)
+
+
+def _gap_limits(held: DataFrame, trial: Sequence[CharacterModel]) -> dict[str, dict]:
+    """For a long text, the middle between what a model needs for its own language and for the nearest foreign one.
+
+    Its own texts read backwards count as foreign too, so a lone language has a limit. Both ends are means, which more
+    texts make more exact but do not move.
+    """
+
+    def entropies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = Alphabet(str.isalpha)
+        for batch in in_portions(batches, "text", SCORING_PORTION):
+            bits, n_symbols = _text_bits(batch["text"], trial, letters)
+            backwards, _ = _text_bits(pc.utf8_reverse(batch["text"]), trial, letters)
+            best = np.where(n_symbols > 0, bits.argmin(axis=1), -1)
+            for own in np.unique(best[best >= 0]):
+                rows = best == own
+                totals = (np.column_stack([bits[rows], backwards[rows, own]]) / n_symbols[rows, None]).sum(axis=0)
+                pairs = {"model": np.int64([*range(len(trial)), own]), "written": np.int64([own] * len(trial) + [-1])}
+                yield pa.record_batch({**pairs, "total": totals, "n": np.full(len(totals), rows.sum())})
+
+    if not trial:
+        return {}
+    means = (
+        held.mapInArrow(entropies, "model BIGINT, written BIGINT, total DOUBLE, n BIGINT")
+        .groupBy("model", "written")
+        .agg(F.expr("round(sum(total) / sum(n), 3) AS bits"))
+        .groupBy("model")
+        .agg(F.expr("min(bits) FILTER (WHERE written = model)"), F.expr("min(bits) FILTER (WHERE written != model)"))
+    )
+    return {
+        trial[no].lang: {"usual_bits": usual, "tolerance": max(foreign - usual, MIN_GAP) / 2 / _spread(np.inf)}
+        for no, usual, foreign in means.collect()
+        if usual is not None
+    }
+
+
+def _rate_limits(held: DataFrame, trial: Sequence[CharacterModel], false_rejections: float) -> dict[str, dict]:
     """The tighter of two limits that hold whatever the distribution: the conformal quantile of the excess, which
     takes ``1 / false_rejections`` texts to exist, and Cantelli's inequality.
     """
@@ -229,14 +279,7 @@ def _verdict(models: Sequence[CharacterModel]) -> Column:
     usual_bits, tolerance = np.array([(model.usual_bits, model.tolerance) for model in models] or [(np.inf, 0)]).T
 
     def judge(texts: pa.Array) -> pa.StructArray:
-        grams, bounds = _grams_of(texts, letters)
-        encoded = pc.dictionary_encode(grams)
-        distinct, gram_no = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        bits = np.zeros((len(texts), len(names)))
-        for column, model in enumerate(models):
-            bits[:, column] = sum_by_row(model.bits(distinct).take(gram_no), bounds)
-
-        n_symbols = np.diff(bounds)
+        bits, n_symbols = _text_bits(texts, models, letters)
         judged, length = (n_symbols > 0) & bool(models), np.maximum(n_symbols, 1)
         best, fewest = bits.argmin(axis=1), bits.min(axis=1)
         limit = usual_bits[best] + tolerance[best] * _spread(length)

@@ -70,6 +70,15 @@ def test_rejection_keeps_to_its_rate_and_catches_unknown_languages(spark, prose,
     assert 0.02 < sum(row.rejected for row in verdicts) / len(verdicts) < 0.16
 
 
+def test_clean_texts_stay_and_an_unknown_language_goes_at_every_corpus_size(spark, prose):
+    clean = [(lang, prose.text(prose.randint(5, 40), lang)) for _ in range(15_000) for lang in ("north", "south")]
+    docs = frame(spark, clean + [("west", prose.text(30, "west")) for _ in range(100)], LABELLED)
+    for n_rows in (4_000, len(clean)):
+        learned = language.train_models(frame(spark, clean[:n_rows], LABELLED))
+        rejected = language.identify_language(docs, learned).where("rejected").collect()
+        assert Counter(row.lang for row in rejected) == {"west": 100}
+
+
 def test_odd_rows(spark, prose, models):
     long = prose.text(300_000, "west")
     rows = [(1, None), (2, ""), (3, "12 + 3 = ²?"), (None, long), (4, "𝒜"), *[(5, "GLIZIO!")] * 2]
