@@ -90,8 +90,8 @@ def train_models(
     language then accepts up to halfway to the nearest foreign one, or everything if it had no text in that tenth. To
     trim the least typical texts of known languages too, give the share that may go at most as ``false_rejections``.
 
-    ``max_grams`` bounds the grams per order in all models together, and so what is collected and sent to tasks. The
-    probability of grams too rare for it goes to the lower order.
+    ``max_grams`` bounds the grams per order in all models together, and so what is collected and sent to tasks. Only
+    an order that exceeds it loses its relatively rarest grams, whose probability goes to the order below.
     """
     use_small_batches(labelled.sparkSession)
     texts = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -173,10 +173,19 @@ def _kneser_ney_grams(texts: DataFrame, max_grams: int) -> DataFrame:
             F.sum("n").alias("n_all"), F.expr(f"least(greatest({ney_discount}, 0.5D), 0.9D) AS discount")
         )
     )
-    n_languages = totals.where("complete AND size = 1").count()
+    grams = join_lookup(weights, totals, model).withColumn("frequency", F.col("n") / F.col("n_all"))
+    order = ["complete", "size"]
+    floors = (
+        grams.groupBy(*order, "frequency")
+        .count()
+        .withColumn("n_kept", F.sum("count").over(Window.partitionBy(order).orderBy(F.desc("frequency"))))
+        .where(F.col("n_kept") <= max_grams)
+        .groupBy(order)
+        .agg(F.min("frequency").alias("lowest"))
+    )
     return (
-        join_lookup(weights, totals, model)
-        .where(F.col("n") >= F.col("n_all") * (n_languages / max_grams))
+        grams.join(F.broadcast(floors), order)
+        .where("frequency >= lowest")
         .select(*model, "gram", F.expr("(weight - discount) / context_weight AS share"))
     )
 

@@ -61,6 +61,12 @@ def test_pruned_models_are_bounded_and_still_sum_to_one(spark, training_rows):
         assert np.exp2(-model.bits(context | np.arange(1 << 16, dtype=np.uint64) << 48)).sum() == pytest.approx(1)
 
 
+def test_no_gram_is_dropped_while_the_models_fit(spark, training_rows):
+    n_grams = len({(lang, gram) for lang, text in training_rows for gram in grams_of(text)})
+    whole = language.train_models(frame(spark, training_rows, LABELLED), max_grams=n_grams)
+    assert sum(len(model.shares[3].hashes) for model in whole) == n_grams
+
+
 def test_rejection_keeps_to_its_rate_and_catches_unknown_languages(spark, prose, training_rows):
     strict = language.train_models(frame(spark, training_rows, LABELLED), false_rejections=0.1)
     known = [(lang, prose.text(prose.randint(2, 40), lang)) for lang in SYLLABLES for _ in range(400)]
