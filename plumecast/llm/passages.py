@@ -73,8 +73,9 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
     A passage goes if it is alike to an earlier one, in a document with a lower id or further up in the same, so the
     first occurrence stays. It is reported by its ``start`` and ``end`` in words, the lowest ``source_id`` and the best
-    ``similarity`` found. It begins and ends with a shingle that its source has, and is at least ``min_words`` long.
-    Shorter texts stay as they are, and a null text becomes the empty one. ``has_repeat`` is true for sources as well.
+    ``similarity`` found. It reaches from the first to the last shingle that its source has, and over the words that
+    still agree beyond an edit next to those, and is at least ``min_words`` long. Shorter texts stay as they are, and a
+    null text becomes the empty one. ``has_repeat`` is true for sources as well.
     """
     if likeness.width < 1:
         raise ValueError("A passage must be at least one shingle long")
@@ -365,7 +366,7 @@ def _anchors(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run of overlapping windows that are alike, cut to the shingles that its source has."""
+    """Each run of overlapping windows that are alike, cut to the words in which it agrees with its source."""
     for batch in in_portions(batches, "own"):
         (own, bounds), (theirs, _) = bytes_of(batch["own"]), bytes_of(batch["theirs"])
         tokens, token_bounds = _tokens(own, bounds, likeness)
@@ -389,6 +390,12 @@ def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         runs = np.flatnonzero((np.diff(rows, prepend=-1) > 0) | (np.diff(starts, prepend=0) > likeness.min_words))
         first = shared[np.searchsorted(shared, starts[runs])]
         last = shared[np.searchsorted(shared, np.maximum.reduceat(starts, runs) + likeness.width) - 1]
+        agrees = own.view(np.uint32) == theirs.view(np.uint32)
+        low, high = bounds[rows[runs]] // 4, bounds[rows[runs] + 1] // 4
+        to_word = low - token_bounds[rows[runs]]
+        steps = np.arange(1, likeness.shingle_words + 1)
+        first -= _agreeing_reach(agrees, (first + to_word)[:, None] - steps, low, high)
+        last += _agreeing_reach(agrees, (last + to_word + likeness.shingle_words - 1)[:, None] + steps, low, high)
         matched = batch.select(["doc", "source", "start"]).take(rows[runs])
         origins = matched["start"].to_numpy() - token_bounds[rows[runs]]
         matches = {
@@ -401,6 +408,13 @@ def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(matches).filter(last - first + 1 >= likeness.width)
 
 
+def _agreeing_reach(agrees: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How many of each row's places a match takes in: an edit at the first, if agreeing words follow, and those."""
+    goes_on = (places >= low[:, None]) & (places < high[:, None]) & agrees.take(places, mode="clip")
+    n_agreeing = np.logical_and.accumulate(goes_on[:, 1:], axis=1).sum(axis=1)
+    return n_agreeing + (n_agreeing > 0)
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Take runs of words out of texts, each with the white space that follows it."""
 

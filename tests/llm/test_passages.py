@@ -89,6 +89,17 @@ def test_lines_and_fragments_that_occur_earlier_hide_no_near_copy(spark, prose):
     assert removed == {doc_id: [(0, 60, source_id)] for doc_id, source_id in sources.items()}
 
 
+def test_an_edit_near_either_end_does_not_make_a_passage_too_short(spark, prose):
+    texts = []
+    for place in (1, 2, 3, 4, 47, 48, 49, 50):
+        passage = prose.words(52)
+        # The near copy is made up for the test.
+        copy = [*passage[:place], "changed", *passage[place + 1 :]]
+        texts += [" ".join(passage), f"before {' '.join(copy)} after"]
+    found = by_id(remove_repeated_passages(frame(spark, enumerate(texts))))
+    assert [found[n].text for n in sorted(found)] == ["before after" if n % 2 else text for n, text in enumerate(texts)]
+
+
 def test_on_the_samples_no_passage_is_left_twice_and_documents_without_a_repeat_stay(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     texts = dict(docs.select("doc_id", "text").collect())
