@@ -116,6 +116,18 @@ def test_the_forest_is_the_same_on_any_number_of_cores(train_and_test, monkeypat
     assert_same_tables(*predicted)
 
 
+def test_the_members_of_a_forest_share_the_tasks_and_store_no_node_ids(train_and_test, monkeypatch):
+    def note_fit(estimator, vectors):
+        return vectors.rdd.getNumPartitions(), vectors.count(), estimator.getNumTrees(), estimator.getCacheNodeIds()
+
+    train, _ = train_and_test
+    monkeypatch.setattr(ensembles, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(ensembles.RandomForestRegressor, "fit", note_fit)
+    partitions, n_rows, n_trees, cached = zip(*modelling.DEFAULT_FOREST.fit(train).members)
+    assert sum(partitions) == ensembles.TASKS_BEFORE_GROWING and not any(cached)
+    assert set(n_rows) == {train.count()} and sum(n_trees) == 200
+
+
 @pytest.mark.parametrize(("depths", "learner"), [((2, 3), ensembles.RandomForest), ((2, None), DeepForest)])
 def test_the_chosen_forest_is_refitted_by_the_learner_that_scored_it(train_and_test, depths, learner):
     forest = built_in(replace(SMALL_SEARCH, forest_depths=depths))[FOREST]
