@@ -67,3 +67,13 @@ def test_hot_keys_are_found_even_if_they_outnumber_the_partitions(spark, small_t
 
 def test_the_diagnosis_spreads_stations_over_as_many_tasks_as_they_fill(spark, first_width):
     assert first_width("diagnose_data_quality", "station_id") > session.shuffle_tasks(spark)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_feature_table",
+    ],
+)
+def test_feature_blocks_are_spread_over_as_many_tasks_as_they_fill(spark, first_width, name):
+    assert first_width(name, "station_id", "block") > session.shuffle_tasks(spark)
