@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 from plumecast import session
 from plumecast.catalog import JOBS
 from plumecast.operators import skew
-from plumecast.sources.tables import read_table
+from plumecast.sources.store import Workspace
+from plumecast.sources.tables import read_table, stream_table
+from plumecast.streaming.runner import run_stream
 from tests.support import Stopped
 
 
@@ -77,3 +79,11 @@ def test_the_diagnosis_spreads_stations_over_as_many_tasks_as_they_fill(spark, f
 )
 def test_feature_blocks_are_spread_over_as_many_tasks_as_they_fill(spark, first_width, name):
     assert first_width(name, "station_id", "block") > session.shuffle_tasks(spark)
+
+
+def test_a_large_micro_batch_is_shuffled_more_widely(spark, network_dir, tmp_path, small_tasks):
+    usual, widths = session.shuffle_tasks(spark), []
+    readings, workspace = stream_table(spark, network_dir, "readings"), Workspace(spark, str(tmp_path))
+    run_stream(readings, workspace, lambda batch, _: widths.append(session.shuffle_tasks(batch.sparkSession)), [])
+    assert widths == [session.tasks_to_hold(read_table(spark, network_dir, "readings"))]
+    assert widths[0] > usual == session.shuffle_tasks(spark)
