@@ -75,6 +75,7 @@ def test_the_diagnosis_spreads_stations_over_as_many_tasks_as_they_fill(spark, f
     "name",
     [
         "build_feature_table",
+        "refresh_features_incrementally",
     ],
 )
 def test_feature_blocks_are_spread_over_as_many_tasks_as_they_fill(spark, first_width, name):
