@@ -11,7 +11,7 @@ from plumecast.operators import skew
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import read_table, stream_table
 from plumecast.streaming.runner import run_stream
-from tests.support import Stopped
+from tests.support import Stopped, assert_matches_sql, statement_of
 
 
 @pytest.fixture
@@ -89,3 +89,23 @@ def test_a_large_micro_batch_is_shuffled_more_widely(spark, network_dir, tmp_pat
     run_stream(readings, workspace, lambda batch, _: widths.append(session.shuffle_tasks(batch.sparkSession)), [])
     assert widths == [session.tasks_to_hold(read_table(spark, network_dir, "readings"))]
     assert widths[0] > usual == session.shuffle_tasks(spark)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "drift_jensen_shannon",
+    ],
+)
+def test_sites_are_spread_over_as_many_tasks_as_they_fill(spark, first_width, name):
+    assert first_width(name, "site_id") > session.shuffle_tasks(spark)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "drift_jensen_shannon",
+    ],
+)
+def test_more_tasks_change_no_result(spark, network_dir, small_tasks, name):
+    assert_matches_sql(JOBS[name](spark, network_dir), network_dir, statement_of(JOBS[name]))
