@@ -1,5 +1,6 @@
 """More data means more tasks, not larger ones. A task's share is made tiny here, so that small tables show it."""
 
+import re
 from contextlib import suppress
 
 import pytest
@@ -111,7 +112,14 @@ def test_sites_are_spread_over_as_many_tasks_as_they_fill(spark, first_width, na
     "name",
     [
         "drift_jensen_shannon",
+        "training_serving_skew",
     ],
 )
 def test_more_tasks_change_no_result(spark, network_dir, small_tasks, name):
     assert_matches_sql(JOBS[name](spark, network_dir), network_dir, statement_of(JOBS[name]))
+
+
+def test_training_and_live_features_are_paired_without_shuffling_them(spark, network_dir, capsys):
+    JOBS["training_serving_skew"](spark, network_dir).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("lag168" in columns for columns in shuffled)
