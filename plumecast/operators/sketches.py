@@ -1,6 +1,7 @@
 """Approximate profiles and drift from fixed-size sketches, for histories whose exact value counts cost too much."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,10 @@ def approx_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
         records.append({"variable": string(column), **{name: f"{name}_{i}" for name in figures}})
 
     sizes = KeySizes.of(rows, keys)
-    per_key = (summarise_in_two_steps if sizes.hot else summarise)(sizes.gather(rows), keys, **aggregates)
+    # A small key's sketches are as large as its rows, so its rows travel. A hot key is sketched where it is read.
+    per_key = summarise(replace(sizes, hot=()).gather(rows.where(f"NOT ({sizes.is_hot()})")), keys, **aggregates)
+    if sizes.hot:
+        per_key = per_key.unionByName(summarise_in_two_steps(rows.where(sizes.is_hot()), keys, **aggregates))
     sketched = unroll(per_key, keys, records).where("n_values > 0")
     estimated = derive(
         derive(sketched, quartiles=quantiles_of("ranks", [0.25, 0.5, 0.75])),

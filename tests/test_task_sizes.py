@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from plumecast import session
 from plumecast.catalog import JOBS
-from plumecast.operators import skew
+from plumecast.operators import sketches, skew
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import read_table, stream_table
 from plumecast.streaming.runner import run_stream
@@ -102,6 +102,7 @@ def test_a_large_micro_batch_is_shuffled_more_widely(spark, network_dir, tmp_pat
         "drift_ks",
         "drift_psi",
         "drift_wasserstein",
+        "approx_channel_profile",
     ],
 )
 def test_sites_are_spread_over_as_many_tasks_as_they_fill(spark, first_width, name):
@@ -123,3 +124,11 @@ def test_training_and_live_features_are_paired_without_shuffling_them(spark, net
     JOBS["training_serving_skew"](spark, network_dir).explain("formatted")
     shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled and not any("lag168" in columns for columns in shuffled)
+
+
+def test_a_hot_key_is_sketched_without_gathering_its_rows(spark, capsys):
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "id AS x")
+    profile = sketches.approx_profile(rows, ["key"], ["x"])
+    profile.explain()
+    assert "shufflepartitionidpassthrough" not in capsys.readouterr().out.lower()
+    assert dict(profile.select("key", "n_values").collect()) == dict(rows.groupBy("key").count().collect())
