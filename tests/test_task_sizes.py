@@ -104,6 +104,7 @@ def test_a_large_micro_batch_is_shuffled_more_widely(spark, network_dir, tmp_pat
         "drift_wasserstein",
         "approx_channel_profile",
         "iqr_outliers",
+        "describe_channels",
     ],
 )
 def test_sites_are_spread_over_as_many_tasks_as_they_fill(spark, first_width, name):
