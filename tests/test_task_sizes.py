@@ -81,6 +81,7 @@ def test_the_diagnosis_spreads_stations_over_as_many_tasks_as_they_fill(spark, f
         "longer_horizon_features",
         "train_and_serve_horizon",
         "score_station_hours",
+        "predictor_ranking",
     ],
 )
 def test_feature_blocks_are_spread_over_as_many_tasks_as_they_fill(spark, first_width, name):
