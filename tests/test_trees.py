@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -187,3 +188,17 @@ def test_a_restarted_search_repeats_no_fit(spark, data_dir, tmp_path):
     writes = sorted((tmp_path / "fit_scores").iterdir())
     assert_same_tables(modelling.tree_grid_search(spark, data_dir, tmp_path, space).toArrow(), first.toArrow())
     assert sorted((tmp_path / "fit_scores").iterdir()) == writes
+
+
+def test_a_large_subtree_is_grown_a_few_features_at_a_time_and_comes_out_the_same(monkeypatch):
+    random = np.random.default_rng(0)
+    x = np.tile(random.integers(128, size=(40_000, 9), dtype=np.int8), 2)
+    sample = (x, np.rint(random.normal(x[:, 0], 9)), random.integers(1, 4, len(x)).astype(float), 12, 1, np.arange(18))
+    tracemalloc.start()
+    in_blocks = grow_subtree(*sample)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30 * x.size
+    monkeypatch.setattr(deep_forest, "CELLS_AT_ONCE", x.size)
+    assert all(np.array_equal(part, in_blocks[name]) for name, part in grow_subtree(*sample).items())
+    assert in_blocks["feature"].max() < 9
