@@ -11,10 +11,11 @@ from plumecast.models.deep_forest import DeepForest, grow_subtree
 from plumecast.models.registry import export_model, load_model
 from plumecast.models.tuning import BOOSTING, FOREST, TreeSetting
 from plumecast.plans import modelling
+from plumecast.session import MAX_CONCURRENT_JOBS
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import read_table
 from tests.network import feature_rows, write_tables
-from tests.support import SMALL_SEARCH, assert_same_tables, read_input, rows_of, stored
+from tests.support import SMALL_SEARCH, Stopped, assert_same_tables, read_input, rows_of, stored
 
 
 @pytest.fixture(scope="module")
@@ -202,3 +203,19 @@ def test_a_large_subtree_is_grown_a_few_features_at_a_time_and_comes_out_the_sam
     monkeypatch.setattr(deep_forest, "CELLS_AT_ONCE", x.size)
     assert all(np.array_equal(part, in_blocks[name]) for name, part in grow_subtree(*sample).items())
     assert in_blocks["feature"].max() < 9
+
+
+def test_the_boosted_fits_of_a_search_share_the_tasks(spark, data_dir, monkeypatch):
+    seen = []
+
+    def note_fit(_, vectors, *stopping):
+        seen.append((vectors.rdd.getNumPartitions(), vectors.where("NOT watching").count()))
+        raise Stopped
+
+    monkeypatch.setattr(ensembles, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(ensembles.GBTRegressor, "fit", note_fit)
+    with pytest.raises(Stopped):
+        modelling.tree_grid_search(spark, data_dir, space=replace(SMALL_SEARCH, forest_depths=()))
+    partitions, n_rows = zip(*seen)
+    assert set(partitions) == {ensembles.TASKS_BEFORE_GROWING // MAX_CONCURRENT_JOBS}
+    assert max(n_rows) == 648 - 648 // 5
