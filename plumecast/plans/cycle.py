@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from plumecast.functions.sql import derive, summarise
 from plumecast.models.registry import load_production_model
 from plumecast.operators.decisions import WATCH
+from plumecast.operators.features import INPUT_CHANNELS
 from plumecast.operators.hourly import with_hour
 from plumecast.operators.skew import join_lookup
 from plumecast.plans import features, ingestion, monitoring, scoring
 from plumecast.session import run_together
 from plumecast.settings import (
     RETRAIN_POLICY,
+    ROW_KEY,
     STATION,
     TRAILING_SEGMENTS,
     DriftLimits,
@@ -21,6 +23,7 @@ from plumecast.settings import (
     RetrainPolicy,
     TrailingSegments,
 )
+from plumecast.sources.files import materialize
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import publish, read_table, small_frame
 
@@ -54,7 +57,8 @@ def run_production_cycle(
     deliveries = ingestion.gate_new_files(files, workspace.child("gate"), limits)
     passed = join_lookup(files, deliveries.where("NOT blocked").select("file_id"), ["file_id"], "semi")
     ingestion.publish_history(readings, passed, workspace)
-    hourly = with_hour(read_table(spark, workspace.root, "readings"))
+    # Reading the history joins it with its corrections, so that is done once for both of its readers.
+    hourly = with_hour(materialize(read_table(spark, workspace.root, "readings").select(*ROW_KEY, *INPUT_CHANNELS)))
 
     def forecast() -> DataFrame:
         return workspace.table("forecasts").replace(scoring.forecast_stations(hourly, model))

@@ -164,9 +164,16 @@ def latest_station_forecast(spark: SparkSession, data_dir: str, registry_dir: st
 
 
 def forecast_stations(hourly: DataFrame, model: ProductionModel) -> DataFrame:
-    """From one row per station and hour, each station's forecast from its newest hour, with the model's version."""
-    ages = named(n_hours=f"count(*) {over(STATION)}", age=f"max(hour) {over(STATION)} - hour")
-    recent = hourly.select(*STATION, "hour", *INPUT_CHANNELS, *ages).where(f"age < {model.spec.history_hours}")
-    newest = add_features(with_ts(densify(recent)), HOURLY, model.spec).where("age = 0")
+    """From one row per station and hour, each station's forecast from its newest hour, with the model's version.
+
+    Only the last rows of each station are shuffled; the earlier ones are counted where they lie.
+    """
+    needed, station = model.spec.history_hours, f"struct({', '.join(STATION)})"
+    last = derive(hourly, place=f"row_number() {over(STATION, 'hour DESC')}").where(f"place <= {needed}")
+    aged = last.select(*STATION, "hour", *INPUT_CHANNELS, *named(age=f"max(hour) {over(STATION)} - hour"))
+    newest = add_features(with_ts(densify(aged.where(f"age < {needed}"))), HOURLY, model.spec).where("age = 0")
+    # Inside a struct, a null id equals itself.
+    sizes = summarise(hourly, STATION, n_hours="count(*)").select(*named(station=station), "n_hours")
+    newest = derive(newest, station=station).join(sizes, "station")
     outcome = ("status", "missing_features", "forecast", "version_no")
     return _forecast_newest(newest, "n_hours", model).select(*STATION, "n_hours", *model.forecast_times, *outcome)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from plumecast.operators import skew
 from plumecast.operators.gates import judge_deliveries, measure
 from plumecast.operators.traffic import instance_metrics
-from plumecast.plans import exploration, features, monitoring, quality
+from plumecast.plans import exploration, features, monitoring, quality, scoring
 from plumecast.sources.logger_files import parse_files
 from plumecast.sources.tables import read_table
 
@@ -106,3 +106,8 @@ def test_many_rows_meet_many_in_blocks(skewed, fixed_partitions, hot_side):
     joined = skew.join_many(*((other, skewed) if hot_side else (skewed, other)), ["key"])
     assert largest_share(joined) < 0.25
     assert joined.count() == joined.distinct().count() == 2 * skewed.count()
+
+
+def test_only_the_last_hours_of_a_station_are_gathered_for_its_forecast(spark, network_dir, plan_of):
+    plan = plan_of(scoring.latest_station_forecast(spark, network_dir))
+    assert re.search(r"WindowGroupLimit .* 145, Partial", plan)
