@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from plumecast import session
 from plumecast.catalog import JOBS
-from plumecast.operators import sketches, skew
+from plumecast.operators import hourly, sketches, skew
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import read_table, stream_table
 from plumecast.streaming.runner import run_stream
@@ -136,3 +136,26 @@ def test_a_hot_key_is_sketched_without_gathering_its_rows(spark, capsys):
     profile.explain()
     assert "shufflepartitionidpassthrough" not in capsys.readouterr().out.lower()
     assert dict(profile.select("key", "n_values").collect()) == dict(rows.groupBy("key").count().collect())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "build_feature_table",
+    ],
+)
+def test_readings_are_reduced_to_hours_in_as_many_tasks_as_they_fill(spark, network_dir, monkeypatch, capsys, job):
+    def stop(hours):
+        hours.explain()
+        raise Stopped
+
+    own = spark.newSession()
+    for name in session.TASK_BYTES_SETTINGS:
+        own.conf.set(name, "64m")
+    monkeypatch.setattr(session, "MAX_TASK_BYTES", 100)
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 16 << 10)
+    monkeypatch.setattr(hourly, "map_channels", stop)
+    with pytest.raises((Stopped, StreamingQueryException)):
+        JOBS[job](own, network_dir)
+    (width,) = re.findall(r"Exchange hashpartitioning\(station_id#\w+, hour#\w+, (\d+)\)", capsys.readouterr().out)
+    assert int(width) >= session.tasks_to_hold(read_table(own, network_dir, "readings")) > session.shuffle_tasks(spark)
