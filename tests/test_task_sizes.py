@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from plumecast import session
 from plumecast.catalog import JOBS
-from plumecast.operators import hourly, sketches, skew
+from plumecast.operators import distributions, hourly, sketches, skew
 from plumecast.sources.store import Workspace
 from plumecast.sources.tables import read_table, stream_table
 from plumecast.streaming.runner import run_stream
@@ -159,3 +159,23 @@ def test_readings_are_reduced_to_hours_in_as_many_tasks_as_they_fill(spark, netw
         JOBS[job](own, network_dir)
     (width,) = re.findall(r"Exchange hashpartitioning\(station_id#\w+, hour#\w+, (\d+)\)", capsys.readouterr().out)
     assert int(width) >= session.tasks_to_hold(read_table(own, network_dir, "readings")) > session.shuffle_tasks(spark)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "drift_ks",
+    ],
+)
+def test_value_counts_are_spread_by_their_number_however_small_their_files(spark, network_dir, monkeypatch, job):
+    shares = []
+
+    def stop(counts, *layout):
+        shares.append(counts.count() / skew.partition_by(counts, *layout).rdd.getNumPartitions())
+        raise Stopped
+
+    monkeypatch.setattr(skew, "GATHERED_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(distributions, "partition_by", stop)
+    with pytest.raises(Stopped):
+        JOBS[job](spark, network_dir)
+    assert 0 < shares[0] <= skew.GATHERED_ROWS_PER_TASK
