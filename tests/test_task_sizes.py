@@ -143,6 +143,7 @@ def test_a_hot_key_is_sketched_without_gathering_its_rows(spark, capsys):
     [
         "build_feature_table",
         "refresh_features_incrementally",
+        "stream_scoring",
     ],
 )
 def test_readings_are_reduced_to_hours_in_as_many_tasks_as_they_fill(spark, network_dir, monkeypatch, capsys, job):
