@@ -173,6 +173,7 @@ def test_readings_are_reduced_to_hours_in_as_many_tasks_as_they_fill(spark, netw
         "drift_ks",
         "drift_psi",
         "drift_wasserstein",
+        "iqr_outliers",
     ],
 )
 def test_value_counts_are_spread_by_their_number_however_small_their_files(spark, network_dir, monkeypatch, job):
