@@ -219,3 +219,50 @@ def test_the_boosted_fits_of_a_search_share_the_tasks(spark, data_dir, monkeypat
     partitions, n_rows = zip(*seen)
     assert set(partitions) == {ensembles.TASKS_BEFORE_GROWING // MAX_CONCURRENT_JOBS}
     assert max(n_rows) == 648 - 648 // 5
+
+
+def test_the_final_boosted_fit_shares_the_tasks_with_the_other_algorithms(train_and_test, monkeypatch):
+    def note_fit(estimator, vectors):
+        return vectors.rdd.getNumPartitions(), vectors.count(), estimator.getMaxIter()
+
+    train, algorithms = train_and_test[0], built_in()
+    monkeypatch.setattr(ensembles, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(ensembles.GBTRegressor, "fit", note_fit)
+    model = algorithms[BOOSTING].fit(train, **algorithms[BOOSTING].grid[0])
+    assert model.members == [(ensembles.TASKS_BEFORE_GROWING // len(algorithms), train.count(), 300)]
+
+
+def test_a_row_travels_once_for_all_trees_that_send_it_to_the_same_node(train_and_test, monkeypatch):
+    def note_parcels(parcels, *_):
+        raise Stopped(*parcels.selectExpr("sum(n)", "min(node)").first())
+
+    train, _ = train_and_test
+    monkeypatch.setattr(deep_forest, "MAX_TASK_ROWS", 350)
+    monkeypatch.setattr(deep_forest, "_finish_nodes", note_parcels)
+    with pytest.raises(Stopped) as stop:
+        DeepForest.fit(train, 20, 30, 1)
+    n_sent, highest_node = stop.value.args
+    assert highest_node > 1 and train.count() < n_sent < 4 * train.count()
+
+
+def test_rows_that_visit_in_portions_get_the_vote_of_every_tree(train_and_test, monkeypatch):
+    train, test = train_and_test
+    whole = DeepForest.fit(train, 13, 30, 2).predict(test).toArrow()
+    monkeypatch.setattr(deep_forest, "MAX_TASK_ROWS", 410)
+    forest = DeepForest.fit(train, 13, 30, 2)
+    assert 0 < forest.levels[0].count() < 13
+    monkeypatch.setattr(deep_forest, "MAX_TASK_ROWS", 60)
+    monkeypatch.setattr(deep_forest, "MAX_TASK_VISITORS", 100)
+    assert_same_tables(forest.predict(test).toArrow(), whole)
+    assert forest.predict(test.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("min_leaf", [1, 5])
+def test_counting_and_sorting_find_the_same_cuts(monkeypatch, min_leaf):
+    random, trees = np.random.default_rng(1), []
+    x = 3 * random.integers(40, size=(3000, 5), dtype=np.int8)
+    sample = (x, np.rint(random.normal(x[:, 0] / 50)), random.integers(1, 4, len(x)).astype(float))
+    for limit in (1, len(x)):
+        monkeypatch.setattr(deep_forest, "MAX_SORTED_ROWS", limit)
+        trees.append(grow_subtree(*sample, 30, min_leaf, np.roll(np.arange(5), 2)))
+    assert all(np.array_equal(part, trees[1][name]) for name, part in trees[0].items())
