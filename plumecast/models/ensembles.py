@@ -9,7 +9,7 @@ from typing import ClassVar, Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.functions.sql import derive
 from plumecast.operators.features import FEATURES
@@ -34,6 +34,9 @@ BOOSTING_MIN_LEAF = 20
 BOOSTING_MAX_LEAVES = 64
 BOOSTING_BINS = 64
 
+# To stop by itself, Spark ML keeps and updates a second copy of the rows. More rows than these seldom stop it early.
+MAX_WATCHED_ROWS = 1_000_000
+
 
 def uniform_draw(*salts: object) -> str:
     """A number in 0..1 that looks random but depends only on the row's key, so a retried task draws the same."""
@@ -124,6 +127,20 @@ class RandomForest(_Ensemble):
         return dict(zip(self.features, (shares / self.n_trees).tolist(), strict=True))
 
 
+def _worthwhile_rounds(errors: Sequence[float], tolerance: float) -> int:
+    """How many rounds precede the first that lowers the error too little, as Spark ML's ``validationTol`` has it."""
+    idle = (n for n in range(1, len(errors)) if errors[n - 1] - errors[n] < tolerance * max(errors[n], 0.01))
+    return next(idle, len(errors))
+
+
+def _first_rounds(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
+    if n_trees == model.getNumTrees:
+        return model
+    # Only the Java API has a constructor for given trees.
+    whole, kind = model._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    return GBTRegressionModel(kind(model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
+
+
 class BoostedTrees(_Ensemble):
     """Gradient boosting with squared error."""
 
@@ -145,6 +162,7 @@ class BoostedTrees(_Ensemble):
         That is judged on the train rows themselves, so none has to be held back. By the principle of minimum
         description length, each leaf must explain ln(rows * cuts) / rows of the variance to pay for itself.
         Spark ML gives the first tree full weight, so at least one whole step's worth of trees follows to correct it.
+        A large table is held only once: all rounds are fitted, and the same rule then tells how many of them to keep.
 
         Every level of every tree is a job, so ``n_fits`` that run side by side share the tasks that one would take.
         """
@@ -159,14 +177,16 @@ class BoostedTrees(_Ensemble):
             seed=SEED,
         )
         with _training_set(train, n_rows, features, n_fits) as vectors:
-            if stop_early:
-                cost = min(leaves / n_rows, 1 / BOOSTING_MIN_LEAF) * math.log(n_rows * len(features) * BOOSTING_BINS)
-                # A shrunken step realises this share of what its tree explains.
-                realised = learning_rate * (2 - learning_rate)
-                stopping = {estimator.validationIndicatorCol: "watching", estimator.validationTol: realised * cost}
-                model = estimator.fit(derive(vectors, watching="explode(array(false, true))"), stopping)
-                fewest = min(n_trees, 1 + math.ceil(1 / learning_rate))
-                if model.getNumTrees >= fewest:
-                    return cls([model], features)
-                estimator.setMaxIter(fewest)
-            return cls([estimator.fit(vectors)], features)
+            if not stop_early:
+                return cls([estimator.fit(vectors)], features)
+            cost = min(leaves / n_rows, 1 / BOOSTING_MIN_LEAF) * math.log(n_rows * len(features) * BOOSTING_BINS)
+            # A shrunken step realises this share of what its tree explains.
+            realised = learning_rate * (2 - learning_rate)
+            fewest = min(n_trees, 1 + math.ceil(1 / learning_rate))
+            if n_rows > MAX_WATCHED_ROWS:
+                model = estimator.fit(vectors)
+                worthwhile = _worthwhile_rounds(model.evaluateEachIteration(vectors, "squared"), realised * cost)
+                return cls([_first_rounds(model, max(worthwhile, fewest))], features)
+            stopping = {estimator.validationIndicatorCol: "watching", estimator.validationTol: realised * cost}
+            model = estimator.fit(derive(vectors, watching="explode(array(false, true))"), stopping)
+            return cls([model if model.getNumTrees >= fewest else estimator.setMaxIter(fewest).fit(vectors)], features)

@@ -266,3 +266,21 @@ def test_counting_and_sorting_find_the_same_cuts(monkeypatch, min_leaf):
         monkeypatch.setattr(deep_forest, "MAX_SORTED_ROWS", limit)
         trees.append(grow_subtree(*sample, 30, min_leaf, np.roll(np.arange(5), 2)))
     assert all(np.array_equal(part, trees[1][name]) for name, part in trees[0].items())
+
+
+@pytest.mark.parametrize("features", [("lag24", "lag168", "mean3h"), ("rh_lag24",)])
+def test_boosting_holds_a_large_table_once_and_keeps_the_same_trees(
+    spark, train_and_test, tmp_path, monkeypatch, features
+):
+    def note_fit(estimator, vectors, *stopping):
+        held.append(vectors.count())
+        return fit(estimator, vectors, *stopping)
+
+    (train, test), setting = train_and_test, TreeSetting(BOOSTING, 40, 2, learning_rate=0.5)
+    watched, held, fit = setting.fit(train, features), [], ensembles.GBTRegressor.fit
+    monkeypatch.setattr(ensembles, "MAX_WATCHED_ROWS", 100)
+    monkeypatch.setattr(ensembles.GBTRegressor, "fit", note_fit)
+    export_model(setting.fit(train, features), Workspace(spark, str(tmp_path)), {})
+    model = load_model(Workspace(spark, str(tmp_path)))
+    assert held == [train.count()] and model.n_trees == watched.n_trees < 40
+    assert_same_tables(model.predict(test).toArrow(), watched.predict(test).toArrow())
