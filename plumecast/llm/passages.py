@@ -28,22 +28,30 @@ from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, mix, ranges,
 from plumecast.llm.compact_windows import aligned_jaccard, compact_windows, echoes, window_sums
 from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, join_texts, keyed, stored
 from plumecast.llm.rare_shingles import anchors
-from plumecast.llm.spans import covered, map_documents, merge_spans, number_groups
+from plumecast.llm.spans import covered, merge_spans, number_groups
+from plumecast.llm.tallies import BLOCK_BYTES, look_up, map_with_repeats, number_blocks
 from plumecast.llm.tokens import SHINGLE_WORDS, hash_words, rolling_shingles, split_words
-from plumecast.operators.skew import join_lookup, join_many
+from plumecast.operators.skew import join_many
 from plumecast.sources.files import keep_last_scratch
 
 ROUNDING = 1e-12
 # Each tier of a shingle's holders is this many times as large as the one before it.
 TIER_GROWTH = 32
 
-WORDS = f"doc {KEY_TYPE}, words BINARY, echoes ARRAY<STRUCT<start: INT, end: INT>>"
-WINDOWS = f"signature BIGINT, doc {KEY_TYPE}, centre INT, start INT, end INT"
+WORDS = f"doc {KEY_TYPE}, words BINARY, echoes ARRAY<STRUCT<start: INT, end: INT>>, block BIGINT"
+REGIONS = f"region BIGINT, doc {KEY_TYPE}, start INT, words BINARY, block BIGINT"
+COUNTED = f"doc {KEY_TYPE}, start INT, words BINARY, places ARRAY<INT>, counts ARRAY<BIGINT>, is_later ARRAY<BOOLEAN>"
 INTERVALS = f"doc {KEY_TYPE}, source {KEY_TYPE}, shift INT, start INT, end INT"
 INTERVAL_NAMES = ["doc", "source", "shift", "start", "end"]
 ANCHORS = f"shingle BIGINT, count BIGINT, doc {KEY_TYPE}, centre INT, start INT, end INT, size INT, largest INT"
 MATCHES = f"doc {KEY_TYPE}, start INT, end INT, source {KEY_TYPE}, similarity DOUBLE"
 
+# What is tallied for a window and for a shingle. A document without an id comes before all others.
+DOC_FIELDS = {"has_id": bool, "doc_id": np.int64, "variant": np.int64}
+PLACE_FIELDS = dict.fromkeys(("centre", "start", "end"), np.int32)
+WINDOW_ENTRY = np.dtype([("key", np.int64), ("count", np.int64), *DOC_FIELDS.items(), *PLACE_FIELDS.items()])
+SHINGLE_ENTRY = np.dtype([("key", np.int64), ("count", np.int64), ("region", np.int64)])
+
 
 class Likeness(NamedTuple):
     """Two runs of ``min_words`` words are alike if their sets of shingles have this Jaccard ``similarity``.
@@ -101,14 +109,16 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
 
 def _repeated_passages(corpus: DataFrame, likeness: Likeness) -> DataFrame:
-    words = stored(corpus.mapInArrow(partial(_hash_words, likeness), WORDS))
+    in_blocks = partial(number_blocks, "words", BLOCK_BYTES)
+    words = stored(corpus.mapInArrow(lambda batches: in_blocks(_hash_words(likeness, batches)), WORDS))
     intervals = keep_last_scratch(corpus.sparkSession, lambda: stored(_linked_intervals(words, likeness)))
     echoed = words.select("doc", F.inline("echoes")).selectExpr(
         "doc", "start", f"end + {likeness.min_words - 1} AS end", "doc AS source", "1D AS similarity"
     )
-    removed = stored(_merged(_verified(intervals.where("source IS NOT NULL"), words, likeness).unionByName(echoed)))
-    contested = intervals.where("source IS NULL").select("doc", "start", "end")
-    regions = keep_last_scratch(corpus.sparkSession, lambda: stored(_counted_regions(contested, words, likeness)))
+    candidates = intervals.where("source IS NOT NULL").drop("words")
+    removed = stored(_merged(_verified(candidates, words, likeness).unionByName(echoed)))
+    contested = intervals.where("source IS NULL").select("doc", "start", "words")
+    regions = keep_last_scratch(corpus.sparkSession, lambda: stored(_counted_regions(contested, likeness)))
     return _with_hidden_matches(removed, regions, words, likeness)
 
 
@@ -117,36 +127,56 @@ def _merged(matches: DataFrame) -> DataFrame:
 
 
 def _linked_intervals(words: DataFrame, likeness: Likeness) -> DataFrame:
-    def signatures_alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (found.select(["signature"]) for found in _windows(likeness, batches))
-
-    signatures = words.mapInArrow(signatures_alone, "signature BIGINT")
-    windows = words.mapInArrow(partial(_windows, likeness), WINDOWS)
-    repeated = stored(signatures.groupBy("signature").count().where("count > 1"))
-    shared = stored(windows.join(repeated.selectExpr("signature", "count > 2 AS is_crowded"), "signature"))
-    links = _link_to_first(shared, likeness.min_words).selectExpr(
-        "doc",
-        "source.doc AS source",
-        "shift",
-        "is_crowded",
-        "start",
-        "end",
-        "greatest(start, source.start + shift) AS common_start",
-        "if(is_apart, least(end, source.end + shift), 0) AS common_end",
-    )
-    return map_documents(links, partial(_interval_join, likeness), INTERVALS)
+    def entries_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return map(_window_entries, _windows(likeness, batches))
+
+    def intervals_of(block: pa.RecordBatch, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+        windows = pa.concat_batches(list(_windows(likeness, [block])))
+        for intervals in _interval_join(likeness, _link_to_first(windows, repeated, likeness.min_words)):
+            yield intervals.append_column("words", _contested_words(block, intervals, likeness.min_words))
+
+    return map_with_repeats(words, WINDOW_ENTRY, entries_of, intervals_of, f"{INTERVALS}, words BINARY")
+
+
+def _contested_words(texts: pa.RecordBatch, intervals: pa.RecordBatch, min_words: int) -> pa.Array:
+    """The words of each range of starts that has no source, cut out while its text is at hand; none for the others."""
+    doc_nos, _ = number_groups(*pa.concat_arrays([texts["doc"], intervals["doc"]]).flatten())
+    (words, bounds), start, end = bytes_of(texts["words"]), intervals["start"].to_numpy(), intervals["end"].to_numpy()
+    lengths = (end - start + min_words - 1) * intervals["source"].is_null().to_numpy(zero_copy_only=False)
+    chosen = words.view(np.uint32)[ranges(bounds[doc_nos[len(texts) :]] // 4 + start, lengths)]
+    buffers = [None, pa.py_buffer(np.int32(4 * bounds_of(lengths))), pa.py_buffer(chosen)]
+    return pa.Array.from_buffers(pa.binary(), len(intervals), buffers)
+
+
+def _window_entries(windows: pa.RecordBatch) -> np.ndarray:
+    ids, variants = windows["doc"].flatten()
+    holder = [ids.is_valid(), ids.fill_null(0), variants, *(windows[name] for name in PLACE_FIELDS)]
+    return np.rec.fromarrays([windows["signature"], np.ones(len(windows), np.int64), *holder], WINDOW_ENTRY)
 
 
-def _link_to_first(windows: DataFrame, min_words: int) -> DataFrame:
-    """All windows, with the first of their signature as ``source`` and the ``shift`` from it.
+def _link_to_first(windows: pa.RecordBatch, repeated: np.ndarray, min_words: int) -> pa.RecordBatch:
+    """The windows whose signature repeats, with the ``source`` that has it first and the ``shift`` from there.
 
-    A passage is alike to any that it largely overlaps, so it is a repeat only if it ``is_apart`` from its source.
+    They have starts in common with it only if they lie apart from it.
     """
-    firsts = windows.groupBy("signature").agg(F.min(F.struct("doc", "centre", "start", "end")).alias("source"))
-    return _with_shift(join_lookup(windows, stored(firsts), ["signature"]), min_words)
+    places, first = look_up(windows["signature"].to_numpy(), repeated)
+    own = _window_entries(windows := windows.take(places))
+    shift = own["centre"] - first["centre"]
+    is_apart = np.any([shift >= min_words, *(own[name] != first[name] for name in DOC_FIELDS)], axis=0)
+    source = [pa.array(first["doc_id"].copy(), mask=~first["has_id"]), first["variant"].copy()]
+    links = {
+        **{name: windows[name] for name in ("doc", "start", "end")},
+        "source": pa.StructArray.from_arrays(source, ["doc_id", "variant"]),
+        "shift": shift,
+        "is_crowded": first["count"] > 2,
+        "common_start": np.maximum(own["start"], first["start"] + shift),
+        "common_end": np.minimum(own["end"], first["end"] + shift) * is_apart,
+    }
+    return pa.record_batch(links)
 
 
 def _with_shift(links: DataFrame, min_words: int) -> DataFrame:
+    """A passage is alike to any that it largely overlaps, so it is a repeat only if it ``is_apart`` from its source."""
     is_apart = F.expr(f"doc > source.doc OR doc = source.doc AND shift >= {min_words}")
     return links.withColumn("shift", F.expr("centre - source.centre")).withColumn("is_apart", is_apart)
 
@@ -204,37 +234,33 @@ def _verified(candidates: DataFrame, words: DataFrame, likeness: Likeness) -> Da
     )
 
 
-def _counted_regions(intervals: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
+def _counted_regions(intervals: DataFrame, likeness: Likeness) -> DataFrame:
     """The words of each range of starts, with the ``places`` and ``counts`` of the shingles that these ranges repeat.
 
     ``is_later`` tells for each of those whether an earlier range has it. Ranges too original to match are left out.
     """
 
-    def shingles_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in in_portions(batches, "words"):
             tokens, bounds = _tokens(*bytes_of(batch["words"]), likeness)
-            lengths = np.diff(bounds)
-            region, place = np.repeat(batch["region"].to_numpy(), lengths), ranges(np.zeros_like(lengths), lengths)
-            yield pa.record_batch({"shingle": tokens.view(np.int64), "region": region, "place": np.int32(place)})
-
-    def promising(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, "words"):
+            holders = np.repeat(batch["region"].to_numpy(), np.diff(bounds))
+            yield np.rec.fromarrays([tokens.view(np.int64), np.ones_like(holders), holders], SHINGLE_ENTRY)
+
+    def promising(block: pa.RecordBatch, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+        tokens, bounds = _tokens(*bytes_of(block["words"]), likeness)
+        places, first = look_up(tokens.view(np.int64), repeated)
+        rows, offsets = row_of(places, bounds), np.int32(np.searchsorted(places, bounds))
+        is_later, counted = block["region"].to_numpy()[rows] > first["region"], block.select(["doc", "start", "words"])
+        found = {"places": np.int32(places - bounds[rows]), "counts": first["count"].copy(), "is_later": is_later}
+        for name, values in found.items():
+            counted = counted.append_column(name, pa.ListArray.from_arrays(offsets, values))
+        for batch in in_portions([counted.filter(np.diff(offsets) > 0)], "words"):
             _, bounds, _, starts = _counted_tokens(batch, likeness)
             yield batch.take(np.unique(row_of(starts, bounds)))
 
-    numbered = stored(intervals.orderBy("doc", "start").withColumn("region", F.monotonically_increasing_id()))
-    own_words = f"substring(words, 4 * start + 1, 4 * (end - start + {likeness.min_words - 1})) AS words"
-    regions = stored(words.join(broadcast_if_few(numbered), "doc").selectExpr("region", "doc", "start", own_words))
-    shingles = regions.select("region", "words").mapInArrow(shingles_of, "shingle BIGINT, region BIGINT, place INT")
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.min("region").alias("first"))
-    repeats = (
-        stored(shingles.join(stored(counts.where("count > 1")), "shingle").drop("shingle"))
-        .groupBy("region")
-        .agg(F.expr("collect_list((place, count, region > first AS is_later)) AS found"))
-        .selectExpr("region", "found.place AS places", "found.count AS counts", "found.is_later AS is_later")
-    )
-    counted = regions.join(repeats.hint("merge"), "region").drop("region")
-    return counted.mapInArrow(promising, counted.schema)
+    regions = intervals.orderBy("doc", "start").select(F.monotonically_increasing_id().alias("region"), "*")
+    blocks = stored(regions.mapInArrow(partial(number_blocks, "words", BLOCK_BYTES), REGIONS))
+    return map_with_repeats(blocks, SHINGLE_ENTRY, entries_of, promising, COUNTED)
 
 
 def _with_hidden_matches(removed: DataFrame, regions: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
@@ -243,8 +269,8 @@ def _with_hidden_matches(removed: DataFrame, regions: DataFrame, words: DataFram
     The holders are tried in tiers of growing size, so a passage with a million sources has gone after a few of them.
     """
 
-    def unsettled() -> DataFrame:
-        with_spans = regions.join(removed.hint("merge"), "doc", "left")
+    def unsettled(among: DataFrame) -> DataFrame:
+        with_spans = among.join(removed.hint("merge"), "doc", "left")
         return stored(with_spans.mapInArrow(partial(_anchors, likeness), ANCHORS))
 
     def with_matches_in(tier: int) -> DataFrame:
@@ -253,7 +279,7 @@ def _with_hidden_matches(removed: DataFrame, regions: DataFrame, words: DataFram
         matches = _verified(candidates, stored(words.join(broadcast_if_few(needed), "doc", "semi")), likeness)
         return stored(_merged(removed.select("doc", F.inline("spans")).unionByName(matches)))
 
-    wanted = unsettled()
+    wanted, open_regions = unsettled(regions), regions
     holders = stored(
         regions.mapInArrow(partial(_anchors, likeness), ANCHORS)
         .join(broadcast_if_few(stored(wanted.select("shingle").distinct())), "shingle", "semi")
@@ -261,7 +287,8 @@ def _with_hidden_matches(removed: DataFrame, regions: DataFrame, words: DataFram
     )
     for turn, (tier,) in enumerate(sorted(holders.select("tier").distinct().collect())):
         if turn:
-            wanted = unsettled()
+            waiting = broadcast_if_few(stored(wanted.select("doc").distinct()))
+            wanted = unsettled(open_regions := stored(open_regions.join(waiting, "doc", "semi")))
         removed = keep_last_scratch(words.sparkSession, partial(with_matches_in, tier))
     return removed
 
@@ -334,35 +361,44 @@ def _repeated_places(regions: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
     return bounds[regions["places"].value_parent_indices().to_numpy()] + regions["places"].flatten().to_numpy()
 
 
-def _kept_repeats(regions: pa.RecordBatch, tokens: np.ndarray, bounds: np.ndarray, shingle_words: int) -> np.ndarray:
-    """Whether each shingle occurs earlier too and yet lies in none of the removed ``spans``."""
-    lengths, is_repeat = np.diff(bounds), np.ones(len(tokens), bool)
-    salts = np.repeat(np.arange(len(regions), dtype=np.uint64), lengths)
+def _seen_earlier(regions: pa.RecordBatch, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each shingle occurs earlier too, in its own region or in another."""
+    salts, is_repeat = np.repeat(np.arange(len(regions), dtype=np.uint64), np.diff(bounds)), np.ones(len(tokens), bool)
     is_repeat[run_starts(np.maximum.accumulate(pc.dictionary_encode(tokens + salts).indices.to_numpy()))] = False
     is_repeat[_repeated_places(regions, bounds)] |= regions["is_later"].flatten().to_numpy(zero_copy_only=False)
+    return is_repeat
 
+
+def _kept_shingles(regions: pa.RecordBatch, bounds: np.ndarray, shingle_words: int) -> np.ndarray:
+    """Whether each shingle lies in none of the removed ``spans``."""
+    lengths, is_kept = np.diff(bounds), np.ones(bounds[-1], bool)
     spans, rows = regions["spans"].flatten(), regions["spans"].value_parent_indices().to_numpy()
     origins = regions["start"].to_numpy()[rows]
     lows = np.clip(spans.field("start").to_numpy() - origins, 0, lengths[rows])
     highs = np.clip(spans.field("end").to_numpy() - origins - shingle_words + 1, lows, lengths[rows])
-    is_repeat[ranges(bounds[rows] + lows, highs - lows)] = False
-    return is_repeat
+    is_kept[ranges(bounds[rows] + lows, highs - lows)] = False
+    return is_kept
 
 
 def _anchors(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of counted regions. Given the removed ``spans``, only those of passages that still keep a repeat."""
+    """The anchors of counted regions. Given the removed ``spans``, only those of passages that still keep a repeat.
+
+    Of these, an anchor that nothing earlier holds can lead to no source, and is left out as well.
+    """
     for batch in in_portions(batches, "words"):
         tokens, bounds, counts, starts = _counted_tokens(batch, likeness)
+        is_needed = np.ones(len(tokens), bool)
         if "spans" in batch.schema.names:
-            kept = _kept_repeats(batch, tokens, bounds, likeness.shingle_words)
+            is_needed = _seen_earlier(batch, tokens, bounds)
+            kept = is_needed & _kept_shingles(batch, bounds, likeness.shingle_words)
             starts = starts[window_sums(kept, starts, likeness.width) > 0]
         for found in anchors(tokens, counts, starts, likeness.width, likeness.similarity):
             centres = found["centre"]
-            rows = row_of(centres, bounds)
+            rows, needed = row_of(centres, bounds), is_needed[centres]
             origins = batch["start"].to_numpy()[rows] - bounds[rows]
             places = {name: np.int32(origins + found[name]) for name in ("centre", "start", "end")}
             shingles = {"shingle": tokens[centres].view(np.int64), "count": counts[centres]}
-            yield pa.record_batch({**shingles, "doc": batch["doc"].take(rows), **found, **places})
+            yield pa.record_batch({**shingles, "doc": batch["doc"].take(rows), **found, **places}).filter(needed)
 
 
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

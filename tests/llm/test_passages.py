@@ -1,5 +1,6 @@
 import numpy as np
 
+from plumecast.llm import passages
 from plumecast.llm.compact_windows import aligned_jaccard, cartesian_nodes
 from plumecast.llm.passages import Likeness, remove_repeated_passages
 from tests.llm.support import by_id, frame, with_clashing_columns
@@ -122,3 +123,26 @@ def test_odd_rows(spark, prose):
     found = {doc_id: row.text for doc_id, row in by_id(remove_repeated_passages(docs)).items()}
     assert found == {1: "", 2: "", None: shared, 3: f"{long} ", 4: once, 5: "la " * 50}
     assert remove_repeated_passages(docs.limit(0)).isEmpty()
+
+
+def test_a_first_occurrence_with_a_known_line_in_it_seeks_no_source(spark, prose, monkeypatch):
+    def note_seekers(wanted, *others):
+        seekers.update(row.doc.doc_id for row in wanted.collect())
+        return seek(wanted, *others)
+
+    line, seekers, seek = prose.text(20), set(), passages._anchored_intervals
+    original = f"{prose.text(60)} {line} {prose.text(60)}"
+    earlier = f"{prose.text(60, 'west')} {line} {prose.text(60, 'west')}"
+    monkeypatch.setattr(passages, "_anchored_intervals", note_seekers)
+    found = by_id(remove_repeated_passages(frame(spark, enumerate([earlier] * 3 + [original] * 3))))
+    assert [found[n].text for n in range(6)] == [earlier, "", "", original, "", ""]
+    assert not seekers
+
+
+def test_sources_are_found_across_blocks(spark, prose, monkeypatch):
+    shared = [prose.text(60) for _ in range(5)]
+    texts = {n: f"{prose.text(60, 'west')} in{n} {shared[n % 5]} out{n}" for n in range(30)}
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 1000)
+    found = by_id(remove_repeated_passages(frame(spark, reversed(texts.items())).coalesce(2)))
+    assert {doc_id: removed_words(row) for doc_id, row in found.items()} == seen_before(texts, 50)
+    assert all(passage.source_id == doc_id % 5 for doc_id, row in found.items() for passage in row.passages)
