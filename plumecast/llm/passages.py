@@ -9,7 +9,8 @@ in junk can make a window of every word, that is settled before anything is shuf
 The first holder of a signature may share a mere fragment, and so hide a true source. Wherever a signature has more
 than two holders, all shingles are therefore counted. A passage there that still keeps a shingle seen earlier is linked
 with ever more holders of its rarest shingles, until it has gone or no holder is left. So what else the corpus holds
-does not lower the chance of finding a source.
+does not lower the chance of finding a source. A frequent passage that is too short to go, or has gone already, meets
+only the holders that also have the words beyond it which a further match would need.
 """
 
 import re
@@ -27,16 +28,20 @@ from pyspark.sql import functions as F
 from plumecast.llm.arrays import bounds_of, bytes_of, in_portions, mix, ranges, row_of, run_starts
 from plumecast.llm.compact_windows import aligned_jaccard, compact_windows, echoes, window_sums
 from plumecast.llm.corpus import KEY_TYPE, broadcast_if_few, join_texts, keyed, stored
+from plumecast.llm.crowded_anchors import PROBE_FIELDS, Surroundings
 from plumecast.llm.rare_shingles import anchors
 from plumecast.llm.spans import covered, merge_spans, number_groups
 from plumecast.llm.tallies import BLOCK_BYTES, look_up, map_with_repeats, number_blocks
 from plumecast.llm.tokens import SHINGLE_WORDS, hash_words, rolling_shingles, split_words
-from plumecast.operators.skew import join_many
+from plumecast.operators.skew import MAX_BROADCAST_ROWS, join_many
 from plumecast.sources.files import keep_last_scratch
 
 ROUNDING = 1e-12
 # Each tier of a shingle's holders is this many times as large as the one before it.
 TIER_GROWTH = 32
+# The holders of a rarer shingle are so few that all of them are compared.
+CROWDED_FROM = TIER_GROWTH
+ANCHORS_AT_ONCE = 256
 
 WORDS = f"doc {KEY_TYPE}, words BINARY, echoes ARRAY<STRUCT<start: INT, end: INT>>, block BIGINT"
 REGIONS = f"region BIGINT, doc {KEY_TYPE}, start INT, words BINARY, block BIGINT"
@@ -44,6 +49,9 @@ COUNTED = f"doc {KEY_TYPE}, start INT, words BINARY, places ARRAY<INT>, counts A
 INTERVALS = f"doc {KEY_TYPE}, source {KEY_TYPE}, shift INT, start INT, end INT"
 INTERVAL_NAMES = ["doc", "source", "shift", "start", "end"]
 ANCHORS = f"shingle BIGINT, count BIGINT, doc {KEY_TYPE}, centre INT, start INT, end INT, size INT, largest INT"
+HOLDERS = f"{ANCHORS}, is_plain BOOLEAN, context BIGINT"
+PROBE = f"STRUCT<{', '.join(f'{name}: INT' for name in PROBE_FIELDS)}>"
+SEEKERS = f"{ANCHORS}, is_plain BOOLEAN, probes ARRAY<{PROBE}>, near_start INT, near_end INT"
 MATCHES = f"doc {KEY_TYPE}, start INT, end INT, source {KEY_TYPE}, similarity DOUBLE"
 
 # What is tallied for a window and for a shingle. A document without an id comes before all others.
@@ -91,6 +99,8 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     spans = keep_last_scratch(docs.sparkSession, lambda: stored(_repeated_passages(corpus, likeness)))
     sources = spans.selectExpr("explode(spans.source) AS doc").distinct()
     involved = spans.join(sources, "doc", "full").withColumn("is_involved", F.lit(True))
+    if spans.select(F.explode("spans.start")).count() <= MAX_BROADCAST_ROWS:
+        involved = F.broadcast(involved)
     reported = "transform(spans, s -> (s.start, s.end, s.source.doc_id AS source_id, s.similarity))"
     cut = F.arrow_udf(_cut, "STRING")
     return (
@@ -271,44 +281,94 @@ def _with_hidden_matches(removed: DataFrame, regions: DataFrame, words: DataFram
 
     def unsettled(among: DataFrame) -> DataFrame:
         with_spans = among.join(removed.hint("merge"), "doc", "left")
-        return stored(with_spans.mapInArrow(partial(_anchors, likeness), ANCHORS))
+        return stored(with_spans.mapInArrow(partial(_seekers, likeness), SEEKERS))
 
     def with_matches_in(tier: int) -> DataFrame:
-        candidates = stored(_anchored_intervals(wanted, holders.where(F.col("tier") == tier), likeness))
+        candidates = stored(_anchored_intervals(wanted, holders.where(F.col("tier") == tier), words, likeness))
         needed = stored(candidates.selectExpr("explode(array(doc, source)) AS doc").distinct())
         matches = _verified(candidates, stored(words.join(broadcast_if_few(needed), "doc", "semi")), likeness)
         return stored(_merged(removed.select("doc", F.inline("spans")).unionByName(matches)))
 
     wanted, open_regions = unsettled(regions), regions
-    holders = stored(
-        regions.mapInArrow(partial(_anchors, likeness), ANCHORS)
-        .join(broadcast_if_few(stored(wanted.select("shingle").distinct())), "shingle", "semi")
-        .withColumn("tier", F.expr(f"int(log({TIER_GROWTH}, 1 + count * (xxhash64(doc) / pow(2, 64) + 0.5D)))"))
-    )
+    holders = keep_last_scratch(words.sparkSession, lambda: stored(_earlier_holders(wanted, regions, likeness)))
     for turn, (tier,) in enumerate(sorted(holders.select("tier").distinct().collect())):
         if turn:
-            waiting = broadcast_if_few(stored(wanted.select("doc").distinct()))
+            untried = holders.where(F.col("tier") >= tier).select("shingle").distinct()
+            hopeful = wanted.where("probes IS NULL OR size(probes) > 0").join(untried, "shingle", "semi")
+            waiting = broadcast_if_few(stored(hopeful.select("doc").distinct()))
+            if waiting.isEmpty():
+                break
             wanted = unsettled(open_regions := stored(open_regions.join(waiting, "doc", "semi")))
         removed = keep_last_scratch(words.sparkSession, partial(with_matches_in, tier))
     return removed
 
 
-def _anchored_intervals(wanted: DataFrame, holders: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ranges of starts to verify for each pair of anchors with one shingle whose sizes suit each other."""
-    sizes = F.expr(f"explode(sequence(int(ceil({likeness.similarity - ROUNDING}D * size)), largest))")
-    sources = holders.selectExpr("shingle", "size AS source_size", "(doc, centre, start, end, largest) AS source")
-    pairs = join_many(wanted.withColumn("source_size", sizes), sources, ["shingle", "source_size"])
+def _earlier_holders(wanted: DataFrame, regions: DataFrame, likeness: Likeness) -> DataFrame:
+    """The anchors that lie before some seeker of their shingle, each with its ``tier``.
+
+    Of a tier's holders with one ``context`` the first is enough: it matches whatever the others match.
+    """
+    last_seekers = stored(wanted.groupBy("shingle").agg(F.max(F.struct("doc", "centre")).alias("seeker")))
+    holders = stored(
+        regions.mapInArrow(partial(_holders, likeness), HOLDERS)
+        .join(broadcast_if_few(last_seekers), "shingle")
+        .where(f"seeker.doc > doc OR seeker.doc = doc AND seeker.centre - centre >= {likeness.min_words}")
+        .withColumn("tier", F.expr(f"int(log({TIER_GROWTH}, 1 + count * (xxhash64(doc) / pow(2, 64) + 0.5D)))"))
+        .drop("seeker", "count")
+    )
+    kind, place = ["tier", "shingle", "is_plain", "size", "largest"], ["doc", *PLACE_FIELDS]
+    firsts = holders.where("context != 0").groupBy(*kind, "context").agg(F.min(F.struct(*place)).alias("place"))
+    return firsts.select(*kind, "place.*").unionByName(holders.where("context = 0").select(*kind, *place))
+
+
+def _anchored_intervals(wanted: DataFrame, holders: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ranges of starts to verify for each pair of anchors with one shingle whose sizes and probed words suit."""
+    seekers, sources = _probed(wanted, holders, words)
+    smallest = f"if(is_plain, largest, int(ceil({likeness.similarity - ROUNDING}D * size)))"
+    keys = ["shingle", "is_plain", "beyond"]
+    pairs = join_many(
+        seekers.withColumn("source_size", F.expr(f"explode(sequence({smallest}, largest))")),
+        sources.selectExpr(*keys, "size AS source_size", "(doc, centre, start, end, largest) AS source"),
+        [*keys, "source_size"],
+    )
     common = {"start": "greatest(start, source.start + shift)", "end": "least(end, source.end + shift)"}
     return (
         _with_shift(pairs, likeness.min_words)
         .withColumns({name: F.expr(value) for name, value in common.items()})
         .where("is_apart AND size <= source.largest AND start < end")
         .groupBy("doc", F.col("source.doc").alias("source"), "shift", F.expr(f"start DIV {4 * likeness.min_words}"))
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min(F.least("start", "near_start")).alias("start"), F.max(F.greatest("end", "near_end")).alias("end"))
         .select(INTERVAL_NAMES)
     )
 
 
+def _probed(wanted: DataFrame, holders: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The anchors of both sides, once for each probe of their shingle, with a hash of its words as ``beyond``.
+
+    That is zero where a seeker asks for no words.
+    """
+    kind, asks_nothing = ["shingle", "is_plain"], F.expr("exists(probes, p -> p.n_before + p.n_after = 0) IS NOT FALSE")
+    seekers = wanted.where(asks_nothing).drop("count", "probes").withColumn("beyond", F.expr("0L"))
+    sources = holders.withColumn("beyond", F.expr("0L"))
+    asking = wanted.where(~asks_nothing & (F.size("probes") > 0)).drop("count")
+    if asking.isEmpty():
+        return seekers, sources
+
+    asked = asking.select(*kind, F.explode("probes")).groupBy(*kind).agg(F.collect_set("col").alias("probes"))
+    answering = holders.join(asked, kind).withColumn("seeks", F.lit(False))
+    both = stored(asking.withColumn("seeks", F.lit(True)).unionByName(answering, allowMissingColumns=True))
+    texts = words.select("doc", "words").join(broadcast_if_few(stored(both.select("doc").distinct())), "doc", "semi")
+    fitting = "filter(probes, p -> centre + p.before >= 0 AND 4 * (centre + p.after + p.n_after) <= length(words))"
+    runs = ", ".join(f"substring(words, 4 * (centre + p.{side}) + 1, 4 * p.n_{side})" for side in ("before", "after"))
+    hashes = F.expr(f"transform({fitting}, p -> xxhash64(p, {runs}))")
+    probed = stored(both.join(texts, "doc").withColumn("beyond", hashes).drop("words", "probes"))
+    probed = probed.withColumn("beyond", F.explode("beyond"))
+    return (
+        seekers.unionByName(probed.where("seeks").select(seekers.columns)),
+        sources.unionByName(probed.where("NOT seeks").select(sources.columns)),
+    )
+
+
 def _hash_words(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text that is long enough, as four bytes per word, with the ranges of starts at which it echoes itself."""
     for batch in in_portions(batches, "text"):
@@ -380,25 +440,75 @@ def _kept_shingles(regions: pa.RecordBatch, bounds: np.ndarray, shingle_words: i
     return is_kept
 
 
-def _anchors(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of counted regions. Given the removed ``spans``, only those of passages that still keep a repeat.
+def _holders(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All anchors of counted regions. Text that repeats itself has very many equal ones, which get one ``context``."""
+    for batch in in_portions(batches, "words"):
+        tokens, bounds, counts, starts = _counted_tokens(batch, likeness)
+        around = Surroundings(tokens, bounds, counts, likeness.width, likeness.shingle_words)
+        for found in anchors(tokens, counts, starts, likeness.width, likeness.similarity):
+            is_crowded, context = counts[found["centre"]] >= CROWDED_FROM, np.zeros(len(found["centre"]), np.int64)
+            repetitive = is_crowded & (found["size"] < likeness.width)
+            context[repetitive] = around.contexts(*(found[name][repetitive] for name in PLACE_FIELDS))
+            found |= {"is_plain": is_crowded & around.is_plain(found["centre"]), "context": context}
+            yield _anchor_rows(batch, around, found)
+
+
+def _seekers(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of the passages that keep a repeat outside the removed ``spans``, if anything earlier holds them.
 
-    Of these, an anchor that nothing earlier holds can lead to no source, and is left out as well.
+    A crowded anchor has its ``probes``, once for plain holders and once for the others. A stretch that needs a probe
+    can still be part of a neighbour's match, so its starts are verified with those of the anchors near it.
     """
     for batch in in_portions(batches, "words"):
         tokens, bounds, counts, starts = _counted_tokens(batch, likeness)
-        is_needed = np.ones(len(tokens), bool)
-        if "spans" in batch.schema.names:
-            is_needed = _seen_earlier(batch, tokens, bounds)
-            kept = is_needed & _kept_shingles(batch, bounds, likeness.shingle_words)
-            starts = starts[window_sums(kept, starts, likeness.width) > 0]
-        for found in anchors(tokens, counts, starts, likeness.width, likeness.similarity):
-            centres = found["centre"]
-            rows, needed = row_of(centres, bounds), is_needed[centres]
-            origins = batch["start"].to_numpy()[rows] - bounds[rows]
-            places = {name: np.int32(origins + found[name]) for name in ("centre", "start", "end")}
-            shingles = {"shingle": tokens[centres].view(np.int64), "count": counts[centres]}
-            yield pa.record_batch({**shingles, "doc": batch["doc"].take(rows), **found, **places}).filter(needed)
+        is_seen = _seen_earlier(batch, tokens, bounds)
+        kept = is_seen & _kept_shingles(batch, bounds, likeness.shingle_words)
+        starts = starts[window_sums(kept, starts, likeness.width) > 0]
+        if not (parts := list(anchors(tokens, counts, starts, likeness.width, likeness.similarity))):
+            continue
+        found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        around = Surroundings(tokens, bounds, counts, likeness.width, likeness.shingle_words)
+        is_needed, is_crowded = is_seen[found["centre"]], counts[found["centre"]] >= CROWDED_FROM
+        is_covered = around.is_between_equals(found, likeness.similarity - ROUNDING)
+        rare, crowded = np.flatnonzero(is_needed & ~is_crowded), np.flatnonzero(is_needed & is_crowded & ~is_covered)
+        chosen = np.concatenate([rare, crowded, crowded[found["largest"][crowded] == likeness.width]])
+        found = {name: values[chosen] for name, values in found.items()}
+        found["is_plain"] = np.arange(len(chosen)) >= len(rare) + len(crowded)
+
+        n_begun = np.cumsum(np.bincount(starts + likeness.width, minlength=len(tokens) + likeness.width))
+        is_sought = n_begun[likeness.width :] > n_begun[: -likeness.width]
+        kept_words = _kept_shingles(batch, bytes_of(batch["words"])[1] // 4, 1)
+        probes = [pa.nulls(len(rare), pa.list_(pa.struct(dict.fromkeys(PROBE_FIELDS, pa.int32()))))]
+        for low in range(len(rare), len(chosen), ANCHORS_AT_ONCE):
+            part = {name: values[low : low + ANCHORS_AT_ONCE] for name, values in found.items()}
+            first, last, lacking = around.stretches(part, is_seen, is_sought, likeness.similarity - ROUNDING)
+            probes.append(around.probes(part["centre"], first, last, lacking, kept_words))
+        found["probes"] = pa.concat_arrays(probes)
+        near = _probed_starts_near(found, bounds, likeness.min_words + likeness.width)
+        yield _anchor_rows(batch, around, found | near)
+
+
+def _probed_starts_near(found: dict, bounds: np.ndarray, distance: int) -> dict[str, np.ndarray]:
+    """For each anchor, the range of starts within a distance of its own whose anchors ask for words, or null."""
+    probes, owners = found["probes"].flatten(), found["probes"].value_parent_indices().to_numpy()
+    is_probed = found["probes"].is_valid().to_numpy(zero_copy_only=False)
+    is_probed[owners[probes.field("n_before").to_numpy() + probes.field("n_after").to_numpy() == 0]] = False
+    starts = np.unique(ranges(found["start"], (found["end"] - found["start"]) * is_probed))
+    rows = row_of(found["centre"], bounds)
+    lows = np.searchsorted(starts, np.maximum(found["start"] - distance, bounds[rows]))
+    highs = np.searchsorted(starts, np.minimum(found["end"] + distance, bounds[rows + 1]))
+    ends = {"near_start": np.append(starts, 0)[lows], "near_end": np.append(0, starts + 1)[highs]}
+    return {name: np.ma.array(values, mask=lows == highs) for name, values in ends.items()}
+
+
+def _anchor_rows(regions: pa.RecordBatch, around: Surroundings, found: dict) -> pa.RecordBatch:
+    """Anchors with their shingle and document, and their positions counted from that document's start."""
+    rows = row_of(centres := found["centre"], around.bounds)
+    origins = regions["start"].to_numpy()[rows] - around.bounds[rows]
+    positions = found.keys() & {*PLACE_FIELDS, "near_start", "near_end"}
+    places = {name: pa.array((found[name] + origins).astype(np.int32)) for name in positions}
+    shingles = {"shingle": around.tokens[centres].view(np.int64), "count": around.counts[centres]}
+    return pa.record_batch({**shingles, "doc": regions["doc"].take(rows), **found, **places})
 
 
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

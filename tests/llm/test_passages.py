@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from plumecast.llm import passages
 from plumecast.llm.compact_windows import aligned_jaccard, cartesian_nodes
@@ -146,3 +147,58 @@ def test_sources_are_found_across_blocks(spark, prose, monkeypatch):
     found = by_id(remove_repeated_passages(frame(spark, reversed(texts.items())).coalesce(2)))
     assert {doc_id: removed_words(row) for doc_id, row in found.items()} == seen_before(texts, 50)
     assert all(passage.source_id == doc_id % 5 for doc_id, row in found.items() for passage in row.passages)
+
+
+@pytest.fixture
+def n_pairs(monkeypatch) -> list[int]:
+    """How many pairs of anchors each join makes, before any of them is filtered out."""
+
+    def counted(*sides):
+        counts.append((pairs := join(*sides)).count())
+        return pairs
+
+    counts, join = [], passages.join_many
+    monkeypatch.setattr(passages, "join_many", counted)
+    return counts
+
+
+def framed(words: list[str], n: int) -> list[str]:
+    """The words between others that no further document has. These are made up for the test."""
+    return [*(f"in{n}.{place}" for place in range(20)), *words, *(f"out{n}.{place}" for place in range(20))]
+
+
+def test_a_common_line_too_short_to_go_is_paired_only_where_words_beyond_it_agree(spark, prose, n_pairs):
+    line = prose.words(46)
+    texts = [framed(line, n) for n in range(200)]
+    agreeing = {(3, 150): [18, 67], (90, 160): [67, 68, 69], (120, 170): [16, 17, 18], (5, 180): [67]}
+    for (source, copy), places in agreeing.items():
+        for place in places:
+            texts[copy][place] = texts[source][place]
+    found = by_id(remove_repeated_passages(frame(spark, enumerate(map(" ".join, texts)))))
+    removed = {doc_id: [passage[:3] for passage in row.passages] for doc_id, row in found.items() if row.passages}
+    assert removed == {150: [(18, 68, 3)], 160: [(20, 70, 90)], 170: [(16, 66, 120)]}
+    assert sum(n_pairs) < 100 * len(texts)
+
+
+def test_a_common_passage_that_has_gone_is_not_paired_again_for_a_repeat_beside_it(spark, prose, n_pairs):
+    passage, phrases = prose.words(60), [prose.words(5, "west") for _ in range(200)]
+    texts = [framed([*phrases[n - 1], f"a{n}", *passage, f"b{n}", *phrases[n]], n) for n in range(200)]
+    texts = dict(enumerate(map(" ".join, texts)))
+    found = by_id(remove_repeated_passages(frame(spark, texts.items())))
+    assert {doc_id: removed_words(row) for doc_id, row in found.items()} == seen_before(texts, 50)
+    assert sum(n_pairs) < 100 * len(texts)
+
+
+def test_runs_of_one_word_are_not_paired_start_by_start(spark, n_pairs):
+    texts = dict(enumerate(" ".join(framed(["la"] * (120 if n else 10), n)) for n in range(12)))
+    found = by_id(remove_repeated_passages(frame(spark, texts.items())))
+    assert {doc_id: removed_words(row) for doc_id, row in found.items()} == seen_before(texts, 50)
+    assert sum(n_pairs) < 2000 * len(texts)
+
+
+def test_a_few_removed_passages_go_to_the_texts_so_that_these_are_not_shuffled(spark, prose):
+    session, shared = spark.newSession(), prose.text(60)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = remove_repeated_passages(frame(session, enumerate([shared, shared])))
+    assert "BroadcastHashJoin" in result._jdf.queryExecution().executedPlan().toString()
+    assert {doc_id: row.text for doc_id, row in by_id(result).items()} == {0: shared, 1: ""}
